@@ -1,0 +1,15 @@
+"""Ordered data-quality rules."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def first_failure(rules: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The code of the first rule whose condition is true, so that a bad row has exactly one reason."""
+    (code, broken), *later = rules.items()
+    verdict = F.when(broken, code)
+    for code, broken in later:
+        verdict = verdict.when(broken, code)
+    return verdict.otherwise(otherwise)

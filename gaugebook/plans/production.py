@@ -1,0 +1,151 @@
+"""Production over time and across the portfolio.
+
+Readings are summed per hour, day or month before any window sees them. A window over one asset then
+grows with the length of its history, not with how often it reports.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from gaugebook.functions.numbers import exact_sum, is_productive, ratio
+from gaugebook.functions.times import (
+    HOUR_SECONDS,
+    epoch_seconds,
+    event_date,
+    from_date_key,
+    from_epoch_days,
+    from_epoch_seconds,
+    period_number,
+)
+from gaugebook.operators.intervals import expand_range
+from gaugebook.operators.rules import first_failure
+from gaugebook.plans.kpi import dated_production
+from gaugebook.schema import TOTAL_TYPE, VOLUMES
+
+
+def wells(assets: DataFrame) -> DataFrame:
+    """The id and field of every well, active or not."""
+    return assets.where(F.col("asset_type") == "WELL").select("asset_id", "field_id")
+
+
+def hourly_resample(readings: DataFrame) -> DataFrame:
+    """One row per asset and clock hour. A reading accounts for the time since the last, so it is spread backwards."""
+    hour, span = F.col("hour"), F.col("span")
+    hours = (
+        readings.groupBy("asset_id", period_number(epoch_seconds("prod_dt"), HOUR_SECONDS).alias("hour"))
+        .agg(F.count("*").alias("readings"), *(F.sum(volume).cast("double").alias(volume) for volume in VOLUMES))
+        .withColumn("span", F.coalesce(hour - F.lag(hour).over(Window.partitionBy("asset_id").orderBy(hour)), F.lit(1)))
+    )
+    return expand_range(hours, "grid_hour", hour - span + 1, hour).select(
+        "asset_id",
+        from_epoch_seconds(F.col("grid_hour") * HOUR_SECONDS).alias("hour_start"),
+        F.when(F.col("grid_hour") == hour, F.col("readings")).otherwise(0).alias("readings"),
+        *((F.col(volume) / span).alias(volume) for volume in VOLUMES),
+    )
+
+
+def fill_missing_days(readings: DataFrame) -> DataFrame:
+    """Each asset's daily volumes, with days between its readings filled in on a straight line."""
+    day = F.col("day")
+    history = Window.partitionBy("asset_id").orderBy(day)
+    known = (
+        dated_production(readings)
+        .select("asset_id", day, *(F.col(volume).cast("double") for volume in VOLUMES))
+        .withColumns({f"next_{name}": F.lead(name).over(history) for name in ("day", *VOLUMES)})
+    )
+    is_estimated = F.col("grid_day") != day
+    progress = (F.col("grid_day") - day) / (F.col("next_day") - day)
+    drift = {name: F.when(is_estimated, (F.col(f"next_{name}") - F.col(name)) * progress).otherwise(0) for name in VOLUMES}
+    return expand_range(known, "grid_day", day, F.coalesce(F.col("next_day") - 1, day)).select(
+        "asset_id",
+        from_epoch_days(F.col("grid_day")).alias("prod_date"),
+        *((F.col(volume) + drift[volume]).alias(volume) for volume in VOLUMES),
+        is_estimated.alias("is_estimated"),
+    )
+
+
+def rolling_production(readings: DataFrame) -> DataFrame:
+    """Daily oil with its mean over seven calendar days, its change since the day before, and its running total."""
+    oil = F.col("oil_bbl")
+    history = Window.partitionBy("asset_id").orderBy("day")
+    week = history.rangeBetween(-6, 0)
+    change = F.when(F.lag("day").over(history) == F.col("day") - 1, oil - F.lag(oil).over(history))
+    return dated_production(readings).select(
+        "asset_id",
+        "prod_date",
+        oil.cast(TOTAL_TYPE),
+        ratio(F.sum(oil).over(week), F.count("*").over(week)).alias("oil_avg_7d"),
+        change.cast(TOTAL_TYPE).alias("oil_change"),
+        F.sum(oil).over(history).cast(TOTAL_TYPE).alias("oil_cumulative"),
+    )
+
+
+def monthly_production(readings: DataFrame) -> DataFrame:
+    """Exact sums of the volumes per asset and ``month_start``."""
+    first_of_month = (F.col("date_key") - F.col("date_key") % 100 + 1).alias("first_key")
+    sums = readings.groupBy("asset_id", first_of_month).agg(*(F.sum(volume).alias(volume) for volume in VOLUMES))
+    return sums.select("asset_id", from_date_key("first_key").alias("month_start"), *VOLUMES)
+
+
+def monthly_production_rollup(readings: DataFrame, assets: DataFrame, fields: DataFrame) -> DataFrame:
+    """Monthly volumes and reporting assets per FIELD, per OPERATOR and over ALL, as ``row_scope`` says."""
+    levels = ["month_start", "operator_name", "field_id"]
+    scope = F.when(F.grouping("field_id") == 0, "FIELD").when(F.grouping("operator_name") == 0, "OPERATOR").otherwise("ALL")
+    return (
+        monthly_production(readings)
+        .join(assets.join(fields, "field_id"), "asset_id")
+        .groupingSets([levels, levels[:2], levels[:1]], *levels)
+        .agg(scope.alias("row_scope"), F.count("*").alias("assets"), *(exact_sum(name).alias(name) for name in VOLUMES))
+        .select("month_start", "row_scope", "operator_name", "field_id", "assets", *VOLUMES)
+    )
+
+
+def top_wells_by_field(readings: DataFrame, assets: DataFrame, top: int = 3) -> DataFrame:
+    """The ``top`` oil wells of each field and month, with their share of the oil of all its producing wells."""
+    group = ["month_start", "field_id"]
+    producing = monthly_production(readings).where(F.col("oil_bbl") > 0).join(wells(assets), "asset_id")
+    # The total is grouped apart from the ranking, so that Spark can cut a large field down before the shuffle.
+    totals = producing.groupBy(*group).agg(F.sum("oil_bbl").alias("field_oil"))
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("oil_bbl"), "asset_id"))
+    best = producing.withColumn("well_rank", rank).where(F.col("well_rank") <= top)
+    return best.join(totals, group).select(
+        *group,
+        "well_rank",
+        "asset_id",
+        F.col("oil_bbl").cast(TOTAL_TYPE),
+        ratio(F.col("oil_bbl"), F.col("field_oil")).alias("field_share"),
+    )
+
+
+def well_fluid_ratios(readings: DataFrame, assets: DataFrame) -> DataFrame:
+    """Each well's monthly water cut and gas-oil ratio, and the water cut of the calendar month before."""
+    oil, gas, water = map(F.col, VOLUMES)
+    history = Window.partitionBy("asset_id").orderBy("month_start")
+    follows_directly = F.lag("month_start").over(history) == F.add_months("month_start", -1)
+    return (
+        monthly_production(readings)
+        .join(wells(assets), "asset_id")
+        .select("asset_id", "month_start", ratio(water, oil + water).alias("water_cut"), ratio(gas, oil).alias("gas_oil_ratio"))
+        .withColumn("previous_water_cut", F.when(follows_directly, F.lag("water_cut").over(history)))
+    )
+
+
+def asset_status_mismatches(readings: DataFrame, assets: DataFrame, recent_days: int = 7) -> DataFrame:
+    """Assets whose listed status contradicts their output in the last ``recent_days`` days of the facts."""
+    activity = readings.groupBy("asset_id").agg(
+        F.max(F.when(is_productive(), F.col("prod_dt"))).alias("last_productive_dt")
+    )
+    latest_date = readings.agg(F.max("date_key").alias("key")).select(from_date_key("key")).scalar()
+    produces = F.coalesce(F.datediff(latest_date, event_date("last_productive_dt")) < recent_days, F.lit(False))
+    finding = first_failure(
+        {
+            "ACTIVE_BUT_IDLE": (F.col("status") == "ACTIVE") & ~F.col("produces"),
+            "INACTIVE_BUT_PRODUCING": (F.col("status") == "INACTIVE") & F.col("produces"),
+        }
+    )
+    return (
+        assets.join(activity, "asset_id", "left")
+        .withColumn("produces", produces)
+        .select("asset_id", "asset_name", finding.alias("finding"), "last_productive_dt")
+        .where(F.col("finding").isNotNull())
+    )

@@ -1,0 +1,198 @@
+"""Streams that watch the feeds: reject rates, silent assets, and output reported during downtime.
+
+Without a watermark, Spark's state store could never let go of anything. So these streams keep their state
+in date-partitioned tables instead, where a batch pays only for the dates that it touches and adaptive
+execution can still split hot keys.
+"""
+
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from gaugebook.functions.numbers import is_productive, ratio
+from gaugebook.functions.times import (
+    HOUR_SECONDS,
+    epoch_seconds,
+    event_date,
+    from_epoch_days,
+    from_epoch_seconds,
+    period_number,
+)
+from gaugebook.jobs.loads import date_keys
+from gaugebook.operators.intervals import join_points_to_intervals, merge_intervals
+from gaugebook.plans.validation import (
+    downtime_fact_rows,
+    is_accepted,
+    one_asset_per_name,
+    production_fact_rows,
+    validate_downtime,
+    validate_production,
+)
+from gaugebook.schema import DIM_ASSET, DIM_DATE, VOLUME_COLUMNS, ColumnSpec, Table, id_column, time_column
+from gaugebook.sources.scratch import materialized
+from gaugebook.sources.warehouse import Warehouse
+from gaugebook.streaming.runner import start_paired_stream, start_stream
+
+REJECT_RATES = Table(
+    "reject_rates",
+    (
+        id_column("month_key"),
+        time_column("window_start"),
+        ColumnSpec("source_system"),
+        ColumnSpec("staged_rows", "bigint"),
+        ColumnSpec("rejected_rows", "bigint"),
+        ColumnSpec("reject_rate", "double"),
+    ),
+    key=("window_start", "source_system"),
+    partition_by="month_key",
+)
+
+REPORTING_SESSIONS = Table(
+    "reporting_sessions",
+    (
+        id_column("month_key"),
+        id_column("asset_id"),
+        time_column("first_dt"),
+        time_column("last_dt"),
+        ColumnSpec("messages", "bigint"),
+    ),
+    key=("asset_id", "first_dt"),
+    partition_by="month_key",
+)
+
+DOWNTIME_ALERTS = Table(
+    "readings_in_downtime",
+    (id_column("asset_id"), id_column("reading_load_id"), id_column("incident_load_id"), time_column("prod_dt"), *VOLUME_COLUMNS),
+    key=("asset_id", "reading_load_id", "incident_load_id"),
+)
+
+WATCHED_READINGS = Table(
+    "watched_readings",
+    (id_column("date_key"), id_column("asset_id"), id_column("reading_load_id"), time_column("prod_dt"), *VOLUME_COLUMNS),
+    partition_by="date_key",
+)
+
+WATCHED_INCIDENTS = Table(
+    "watched_incidents",
+    (id_column("month_key"), id_column("asset_id"), id_column("incident_load_id"), time_column("start_dt"), time_column("end_dt")),
+    partition_by="month_key",
+)
+
+
+def _month_key(time: Column | str) -> Column:
+    """A time's month as the number yyyymm."""
+    return (F.year(time) * 100 + F.month(time)).cast("bigint").alias("month_key")
+
+
+def stream_reject_rates(
+    warehouse: Warehouse, readings: DataFrame, every: str | None = None, window_hours: int = 6
+) -> StreamingQuery:
+    """Keep each source's reject rate in ``reject_rates``, for windows of arrival time that start every hour."""
+    return start_stream(warehouse, "reject_rates", readings, partial(_add_reject_counts, warehouse, window_hours), every)
+
+
+def _add_reject_counts(warehouse: Warehouse, window_hours: int, staged: DataFrame) -> None:
+    counts = ("staged_rows", "rejected_rows")
+    hourly = (
+        validate_production(staged, one_asset_per_name(warehouse.read(DIM_ASSET)), warehouse.read(DIM_DATE))
+        .groupBy(F.window("load_dtm", "1 hour"), "source_system")
+        .agg(F.count("*").alias("staged_rows"), F.count_if(~is_accepted()).alias("rejected_rows"))
+        .select(F.col("window.start").alias("hour"), "source_system", *counts)
+    )
+    # The hourly counts are copied into the overlapping windows, rather than every row.
+    window_start = F.window("hour", f"{window_hours} hours", "1 hour")["start"].alias("window_start")
+    windowed = hourly.select(window_start, "source_system", *counts).select("*", _month_key("window_start"))
+    with materialized(windowed) as added:
+        months = [row[0] for row in added.select("month_key").distinct().collect()]
+        totals = (
+            added.unionByName(warehouse.read(REJECT_RATES, months).drop("reject_rate"))
+            .groupBy("month_key", *REJECT_RATES.key)
+            .agg(*(F.sum(count).alias(count) for count in counts))
+            .withColumn("reject_rate", ratio(F.col("rejected_rows"), F.col("staged_rows")))
+        )
+        warehouse.replace_partitions(REJECT_RATES, totals, months)
+
+
+def stream_reporting_sessions(
+    warehouse: Warehouse, readings: DataFrame, every: str | None = None, gap_hours: int = 36
+) -> StreamingQuery:
+    """Keep each asset's stretches of readings at most ``gap_hours`` apart in ``reporting_sessions``.
+
+    A late reading can lengthen an old session or unite two.
+    """
+    extend = partial(_extend_sessions, warehouse, gap_hours * HOUR_SECONDS)
+    return start_stream(warehouse, "reporting_sessions", readings, extend, every)
+
+
+def _extend_sessions(warehouse: Warehouse, gap: int, staged: DataFrame) -> None:
+    second = epoch_seconds("prod_dt")
+    # Readings within one period of the gap's length belong together for certain.
+    stretches = (
+        production_fact_rows(validate_production(staged, warehouse.read(DIM_ASSET), warehouse.read(DIM_DATE)))
+        .groupBy("asset_id", period_number(second, gap).alias("period"))
+        .agg(F.min(second).alias("start"), F.max(second).alias("end"), F.count("*").alias("messages"))
+        .drop("period")
+    )
+    with materialized(stretches) as added:
+        # Sessions are filed under the month of their end. Those that ended before this one are out of reach.
+        first_month = added.agg(_month_key(from_epoch_seconds(F.min("start") - gap))).first()[0]
+        if first_month is None:
+            return
+        months = [month for month in warehouse.partitions(REPORTING_SESSIONS) if month >= first_month]
+        stored = warehouse.read(REPORTING_SESSIONS, months).select(
+            "asset_id", epoch_seconds("first_dt").alias("start"), epoch_seconds("last_dt").alias("end"), "messages"
+        )
+        sessions = merge_intervals(added.unionByName(stored), ["asset_id"], F.col("messages"), gap).select(
+            "asset_id",
+            from_epoch_seconds(F.col("start")).alias("first_dt"),
+            from_epoch_seconds(F.col("end")).alias("last_dt"),
+            F.col("weight").alias("messages"),
+        )
+        warehouse.replace_partitions(REPORTING_SESSIONS, sessions.select("*", _month_key("last_dt")), months)
+
+
+def stream_readings_in_downtime(
+    warehouse: Warehouse, readings: DataFrame, incidents: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Append an alert to ``readings_in_downtime`` for each productive reading and incident that covers it.
+
+    The alert is raised by whichever of the two arrives last, however long after the other.
+    """
+    return start_paired_stream(warehouse, "readings_in_downtime", readings, incidents, partial(_raise_alerts, warehouse), every)
+
+
+def _raise_alerts(warehouse: Warehouse, staged_readings: DataFrame, staged_incidents: DataFrame) -> None:
+    """Match new incidents with earlier readings, then new readings with all incidents. No pair is met twice."""
+    assets = warehouse.read(DIM_ASSET)
+    incidents = downtime_fact_rows(validate_downtime(staged_incidents, assets)).select("*", _month_key("end_dt"))
+    new_incidents = _remember(warehouse, WATCHED_INCIDENTS, incidents.withColumnRenamed("load_id", "incident_load_id"))
+    earlier_readings = warehouse.read(WATCHED_READINGS, _days_covered(new_incidents))
+
+    readings = production_fact_rows(validate_production(staged_readings, assets, warehouse.read(DIM_DATE)))
+    productive = readings.where(is_productive()).withColumnRenamed("load_id", "reading_load_id")
+    new_readings = _remember(warehouse, WATCHED_READINGS, productive)
+    first_month = new_readings.agg(F.floor(F.min("date_key") / 100)).scalar()
+    open_incidents = warehouse.read(WATCHED_INCIDENTS).where(F.col("month_key") >= first_month)
+
+    alerts = _covered(earlier_readings, new_incidents).unionByName(_covered(new_readings, open_incidents))
+    warehouse.append(DOWNTIME_ALERTS, alerts.hint("rebalance"))
+
+
+def _remember(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Append rows, and return them as read back so that they are not computed again."""
+    before = warehouse.position(table)
+    warehouse.append(table, rows)
+    return warehouse.read_written(table, before)
+
+
+def _days_covered(incidents: DataFrame) -> list[int]:
+    """The date keys that incidents reach into; at most one per calendar day."""
+    days = F.explode(F.sequence(F.unix_date(event_date("start_dt")), F.unix_date(event_date("end_dt"))))
+    return date_keys(incidents.select(days.alias("day")).select(from_epoch_days(F.col("day")).alias("date")), "date")
+
+
+def _covered(readings: DataFrame, incidents: DataFrame) -> DataFrame:
+    intervals = incidents.withColumns({"start": epoch_seconds("start_dt"), "end": epoch_seconds("end_dt")})
+    return join_points_to_intervals(readings, intervals, ["asset_id"], epoch_seconds("prod_dt")).select(*DOWNTIME_ALERTS.names)
