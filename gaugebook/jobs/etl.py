@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugebook.functions.times import run_time
+from gaugebook.functions.times import run_time, to_date_key
 from gaugebook.jobs import loads
 from gaugebook.jobs.kpi import kpi_view, refresh_kpi_days
 from gaugebook.jobs.staging import stage_files
@@ -15,7 +15,7 @@ from gaugebook.plans.rejects import downtime_rejects, production_rejects
 from gaugebook.plans.validation import downtime_fact_rows, production_fact_rows
 from gaugebook.plans.views import kpi_report
 from gaugebook.schema import FACT_DOWNTIME, FEEDS
-from gaugebook.sources.warehouse import Warehouse
+from gaugebook.sources.warehouse import Warehouse, distinct_periods
 
 STEPS = ("log_rejected_readings", "merge_readings", "log_rejected_incidents", "append_incidents")
 
@@ -100,7 +100,7 @@ def load_and_refresh(warehouse: Warehouse, readings: DataFrame, incidents: DataF
         reading_days = loads.load_production(warehouse, readings, now, keep_newer=True)
         before = warehouse.position(FACT_DOWNTIME)
         loads.load_downtime(warehouse, incidents, now)
-        incident_days = loads.date_keys(warehouse.read_written(FACT_DOWNTIME, before), "start_dt")
+        incident_days = distinct_periods(warehouse.read_written(FACT_DOWNTIME, before), to_date_key("start_dt"))
         refresh_kpi_days(warehouse, {*reading_days, *incident_days}, now)
 
 

@@ -10,7 +10,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.functions.times import to_date_key
 from gaugebook.jobs.tables import append_numbered
 from gaugebook.operators.constraints import ConstraintViolation
 from gaugebook.operators.merge import keep_latest, merge_upsert
@@ -25,7 +24,7 @@ from gaugebook.plans.validation import (
 )
 from gaugebook.schema import DIM_ASSET, DIM_DATE, ERROR_LOG, FACT_DOWNTIME, FACT_PRODUCTION, STG_DOWNTIME, STG_PRODUCTION
 from gaugebook.sources.scratch import cached, materialize
-from gaugebook.sources.warehouse import Warehouse
+from gaugebook.sources.warehouse import Warehouse, distinct_periods
 
 # A name can match several assets, so it takes both columns to tell validated rows apart.
 VALIDATED_KEY = ("load_id", "asset_id")
@@ -104,7 +103,7 @@ def upsert_readings(warehouse: Warehouse, readings: DataFrame, keep_newer: bool
     Among rows of one key the highest ``load_id`` wins, and it replaces the stored reading. With
     ``keep_newer``, a stored reading that came from a higher load id stays, so rows may arrive in any order.
     """
-    days = date_keys(readings)
+    days = distinct_periods(readings, "date_key")
     # Times differ far more often than assets do, so sorting by them first settles most comparisons.
     key = ["prod_dt", "asset_id"]
     with warehouse.transaction():
@@ -116,8 +115,3 @@ def upsert_readings(warehouse: Warehouse, readings: DataFrame, keep_newer: bool
         if days:
             warehouse.replace_partitions(FACT_PRODUCTION, merged, days)
     return days
-
-
-def date_keys(rows: DataFrame, time: str | None = None) -> list[int]:
-    """The days on which rows fall, by their ``date_key`` or a time column. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(to_date_key(time) if time else "date_key").distinct().collect())

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.times import key_of_date, run_time
-from gaugebook.jobs.loads import date_keys
 from gaugebook.jobs.tables import last_id
 from gaugebook.operators.constraints import conform_schema
 from gaugebook.operators.merge import keep_latest
@@ -25,7 +24,7 @@ from gaugebook.schema import (
 )
 from gaugebook.sources.feeds import feed_records, parsed_feed_lines, read_feed_lines, refused_lines
 from gaugebook.sources.scratch import cached, materialize
-from gaugebook.sources.warehouse import Warehouse
+from gaugebook.sources.warehouse import Warehouse, distinct_periods
 
 
 def cluster_table(warehouse: Warehouse, table: Table) -> None:
@@ -72,7 +71,7 @@ def replay_rejected_readings(warehouse: Warehouse) -> DataFrame:
     """
     candidates = recoverable_readings(*map(warehouse.read, (ERROR_LOG, DIM_ASSET, DIM_DATE)))
     with warehouse.transaction(), cached(candidates.withColumnRenamed("load_id", "err_id")) as candidates:
-        stored = warehouse.read(FACT_PRODUCTION, date_keys(candidates))
+        stored = warehouse.read(FACT_PRODUCTION, distinct_periods(candidates, "date_key"))
         # Looking up the few candidates first spares the facts a shuffle whenever they fit a broadcast.
         taken = stored.select(*READING_KEY).join(candidates, READING_KEY, "left_semi")
         recovered = materialize(candidates.join(taken, READING_KEY, "left_anti"))

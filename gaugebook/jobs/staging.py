@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.times import run_time
 from gaugebook.jobs.tables import last_id
-from gaugebook.operators.constraints import conform_schema
-from gaugebook.schema import FEEDS, QUARANTINED_LINES
+from gaugebook.operators.constraints import check_width, conform_schema, refuse_violations
+from gaugebook.operators.running import running, total_before
+from gaugebook.schema import FEEDS, QUARANTINED_LINES, Table, record_columns
 from gaugebook.sources.feeds import feed_records, parsed_feed_lines, read_feed_lines, refused_lines
+from gaugebook.sources.scratch import materialized
 from gaugebook.sources.warehouse import Warehouse
 
 
@@ -33,6 +35,23 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, feeds: Collection[str],
         warehouse.append(QUARANTINED_LINES, conform_schema(refused_lines(parsed), QUARANTINED_LINES, now))
 
 
+def stage_rows(warehouse: Warehouse, feed: str, rows: DataFrame, now: datetime | None = None) -> None:
+    """Stage raw rows from any other source, such as a historian's export, numbered in the frame's order.
+
+    Omitted fields are null. Text that is too long raises `ConstraintViolation`, and nothing is staged.
+    """
+    table = FEEDS[feed]
+    fields = Table(table.name, record_columns(table))
+    placed = conform_schema(rows, fields).withColumns(
+        {"feed": F.lit(feed), "block": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    )
+    with materialized(placed) as frozen, warehouse.transaction():
+        refuse_violations({f"over-long text for {table.name}": check_width(frozen, "place", fields.columns)})
+        counted = running(frozen, ["feed"], "block", ["place"], {"earlier": total_before(F.lit(1))})
+        numbered = counted.withColumn("load_id", last_id(warehouse, table) + F.col("earlier") + 1)
+        warehouse.append(table, conform_schema(numbered, table, now))
+
+
 def clear_staging(warehouse: Warehouse) -> None:
     """Empty both staging tables. Later rows still get higher load ids than the cleared ones had."""
     with warehouse.transaction():

@@ -17,7 +17,7 @@ from gaugebook.operators.constraints import (
 )
 from gaugebook.operators.ids import assign_surrogate_ids
 from gaugebook.schema import MART_TABLES, Table
-from gaugebook.sources.warehouse import Warehouse
+from gaugebook.sources.warehouse import Warehouse, distinct_periods
 
 
 def create_warehouse(spark: SparkSession, location: str, imports: Mapping[Table, DataFrame] | None = None) -> Warehouse:
@@ -46,13 +46,15 @@ def create_warehouse(spark: SparkSession, location: str, imports: Mapping[Table,
 def insert_rows(warehouse: Warehouse, table: Table, rows: DataFrame, now: datetime | None = None) -> None:
     """Insert rows by column name, with defaults for omitted columns, or raise `ConstraintViolation` and insert none.
 
-    The rows must meet the table's required columns, widths and allowed values, bring only new keys, and
-    have their parents in those parent tables that the warehouse holds.
+    The rows must meet the table's required columns, widths, allowed values and checks, bring only new
+    keys, and have their parents in those parent tables that the warehouse holds.
     """
     rows = conform_schema(rows, table, now)
     checks = {f"invalid rows for {table.name}": rows.where(any_of(row_rules(table).values()))}
     if table.key:
-        keys = rows.select(*table.key).unionByName(warehouse.read(table).select(*table.key))
+        # A key determines its partition, so only the partitions that get rows can hold a clash.
+        stored = warehouse.read(table, distinct_periods(rows, table.partition_by) if table.partition_by else None)
+        keys = rows.select(*table.key).unionByName(stored.select(*table.key))
         checks[f"bad keys for {table.name}"] = check_primary_key(keys, table.key)
     parents = {parent.name: parent for parent in MART_TABLES if warehouse.exists(parent)}
     for column in table.columns:
@@ -70,16 +72,17 @@ def last_id(warehouse: Warehouse, table: Table) -> int:
     are not given out again.
     """
     (id_name,) = table.key
-    name = f"last_id/{table.name}"
     with warehouse.transaction():
-        known = warehouse.progress(name, {"id": None, "position": 0})
-        position = warehouse.position(table)
-        if position > known["position"]:
-            highest = F.greatest(F.max(id_name), F.lit(known["id"]).cast("bigint"))
-            written = warehouse.read_written(table, known["position"], position)
-            known = {"id": written.agg(highest).first()[0], "position": position}
-            warehouse.record_progress(name, known)
-    return known["id"] or 0
+        highest, position = warehouse.progress(f"last_id/{table.name}", [None, 0])
+        if warehouse.position(table) > position:
+            written = warehouse.read_written(table, position)
+            highest = written.agg(F.greatest(F.max(id_name), F.lit(highest).cast("bigint"))).first()[0]
+            _remember_last_id(warehouse, table, highest)
+    return highest or 0
+
+
+def _remember_last_id(warehouse: Warehouse, table: Table, highest: int | None) -> None:
+    warehouse.record_progress(f"last_id/{table.name}", [highest, warehouse.position(table)])
 
 
 def append_numbered(
@@ -87,5 +90,8 @@ def append_numbered(
 ) -> None:
     """Append rows under new ids that continue the table's without a gap. ``unique_by`` tells the rows apart."""
     with warehouse.transaction():
-        numbered = assign_surrogate_ids(rows, table.key[0], unique_by, last_id(warehouse, table))
-        warehouse.append(table, conform_schema(numbered, table, now))
+        after = last_id(warehouse, table)
+        numbered, last = assign_surrogate_ids(rows, table.key[0], unique_by, after)
+        if last > after:
+            warehouse.append(table, conform_schema(numbered, table, now))
+            _remember_last_id(warehouse, table, last)

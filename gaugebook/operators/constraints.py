@@ -62,7 +62,7 @@ def row_rules(table: Table) -> dict[str, Column]:
             rules[f"TOO_LONG {column.name}"] = too_long(value, column)
         if column.allowed:
             rules[f"NOT_ALLOWED {column.name}"] = not_allowed(value, column)
-    return rules
+    return rules | {f"BREAKS {check}": ~F.expr(check) for check in table.checks}
 
 
 def check_primary_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

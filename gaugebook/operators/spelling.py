@@ -37,7 +37,7 @@ def _with_remainders(rows: DataFrame, name: str, deletions: int) -> DataFrame:
         return F.substring(rest, position, 1)
 
     # Each name becomes hundreds of rows, which Spark cannot foresee: spread the names and rule out a broadcast.
-    rows = rows.repartition(shuffle_partitions(rows.sparkSession), name)
+    rows = rows.repartition(shuffle_partitions(rows.sparkSession))
     rows = rows.withColumns({"_rest": F.col(name), "_cut": F.length(name) + 1})
     for _ in range(deletions):
         # Cuts move from right to left, and position 0 deletes nothing. In a stretch of equal characters

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import any_of, checked_cast, uptime_pct
-from gaugebook.functions.times import to_date_key
+from gaugebook.functions.times import from_date_key, to_date_key
 from gaugebook.operators.merge import keep_latest
 from gaugebook.operators.rules import first_failure
 from gaugebook.plans.kpi import ASSET_DAY, daily_downtime, daily_kpis, daily_production
@@ -37,18 +37,24 @@ def production_change_feed(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return changes.where(F.col("change_type").isNotNull())
 
 
+def late_readings(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The staged readings for days that already have stored ones. No other can restate a KPI.
+
+    A bare cast is enough to place a row, and spares most of staging the full validation.
+    """
+    # One row per calendar day at most.
+    stored_days = F.broadcast(stored.select("date_key").distinct().select(from_date_key("date_key").alias("day")))
+    return staged.join(stored_days, F.col("prod_ts").try_cast("date") == F.col("day"), "left_semi")
+
+
 def kpi_restatements(
     readings: DataFrame, incidents: DataFrame, new_readings: DataFrame, new_incidents: DataFrame
 ) -> DataFrame:
     """The already reported KPI rows that loading the new fact rows would change, and by how much.
 
-    The changes are summed from the incoming rows alone, so no second set of KPIs is computed. Most of
-    those rows belong to days that were never reported, and are dropped before the first shuffle.
+    The changes are summed from the incoming rows alone, so no second set of KPIs is computed.
     """
-    # One row per calendar day at most.
-    reported_days = F.broadcast(readings.select("date_key").distinct())
-    changes = production_change_feed(readings, new_readings.join(reported_days, "date_key", "left_semi"))
-    differences = changes.select(
+    differences = production_change_feed(readings, new_readings).select(
         "asset_id",
         to_date_key("prod_dt").alias("date_key"),
         *((F.col(f"new_{volume}") - F.zeroifnull(f"old_{volume}")).alias(volume) for volume in VOLUMES),

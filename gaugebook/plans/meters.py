@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import any_of, from_hundredths, to_hundredths
 from gaugebook.functions.times import HOUR_SECONDS, epoch_seconds, from_epoch_seconds
-from gaugebook.operators.merge import join_summary
 from gaugebook.operators.quantiles import exact_quantiles
 from gaugebook.schema import PRODUCTS, VOLUME_TYPE, VOLUMES
 from gaugebook.sources.scratch import materialize
@@ -120,7 +119,8 @@ def production_anomalies(readings: DataFrame, deviations: int = 6) -> DataFrame:
             deviation.alias("median_deviation"),
         )
         findings.append(F.when(tests[-1], finding))
-    flagged = join_summary(readings, per_asset, ["asset_id"]).where(any_of(tests))
+    # Once written, the limits have a known size, so Spark shuffles the readings only if it has to.
+    flagged = readings.join(materialize(per_asset), "asset_id").where(any_of(tests))
     return flagged.select("asset_id", "prod_dt", F.inline(F.array_compact(F.array(*findings))))
 
 

@@ -54,12 +54,12 @@ FROM {sql.kpis(sql.LOADED_READINGS, sql.LOADED_INCIDENTS)} WHERE date_key BETWEE
 
 def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported KPI rows that loading staging would change, so that their readers can be told."""
-    readings, incidents, assets, calendar = read_tables(spark, data_dir, STG_PRODUCTION, STG_DOWNTIME, DIM_ASSET, DIM_DATE)
-    return corrections.kpi_restatements(
-        *read_tables(spark, data_dir, FACT_PRODUCTION, FACT_DOWNTIME),
-        production_fact_rows(validate_production(readings, assets, calendar)),
-        downtime_fact_rows(validate_downtime(incidents, assets)),
-    )
+    readings, incidents = read_tables(spark, data_dir, FACT_PRODUCTION, FACT_DOWNTIME)
+    assets, calendar = read_tables(spark, data_dir, DIM_ASSET, DIM_DATE)
+    late = corrections.late_readings(read_table(spark, data_dir, STG_PRODUCTION), readings)
+    new_readings = production_fact_rows(validate_production(late, assets, calendar))
+    new_incidents = downtime_fact_rows(validate_downtime(read_table(spark, data_dir, STG_DOWNTIME), assets))
+    return corrections.kpi_restatements(readings, incidents, new_readings, new_incidents)
 
 
 KPI_RESTATEMENTS_SQL = f"""

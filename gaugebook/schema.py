@@ -36,8 +36,9 @@ class ColumnSpec:
 class Table:
     """One declared table.
 
-    ``partition_by`` names a bigint column whose values each get a folder, and ``sort_by`` orders the
-    rows in a file. ``lineage`` columns are stored for the loaders' use and hidden from ordinary reads.
+    ``partition_by`` names a day or month key whose values each get a folder, and ``sort_by`` orders the
+    rows in a file. ``lineage`` columns say where a row came from, and are hidden from ordinary reads.
+    ``checks`` are SQL conditions that every row has to meet.
     """
 
     name: str
@@ -46,6 +47,7 @@ class Table:
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     lineage: tuple[ColumnSpec, ...] = ()
+    checks: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -129,6 +131,7 @@ FACT_PRODUCTION = Table(
     partition_by="date_key",
     sort_by=("date_key", "asset_id", "prod_dt"),
     lineage=(ColumnSpec("load_id", "bigint"),),
+    checks=("date_key = year(prod_dt) * 10000 + month(prod_dt) * 100 + day(prod_dt)",),
 )
 
 FACT_DOWNTIME = Table(

@@ -5,21 +5,27 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # The joins rely on adaptive execution to broadcast sides that prove small and to split hot keys.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing costs far more than reading, so even a small delivery is worth spreading over many tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Every load and micro-batch runs the same few hundred generated classes again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each column expression would triple the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with adaptive execution, which the joins need to split hot keys.
+    """Start or join a session with the recommended `SETTINGS` and any others.
 
     Leave ``master`` out under ``spark-submit``, so that the cluster's own settings apply.
     """
-    builder = (
-        SparkSession.builder.appName("gaugebook")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("gaugebook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -19,7 +19,7 @@ from threading import RLock
 from typing import Any, TypedDict
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.operators.merge import union_all
@@ -147,9 +147,7 @@ class Warehouse:
         """Add existing Parquet data to a table without copying it. Later changes leave its files alone."""
         partitions = None
         if table.partition_by:
-            # One row per calendar day at most.
-            values = self.spark.read.schema(table.ddl).parquet(path).select(table.partition_by).distinct().collect()
-            partitions = sorted(row[0] for row in values)
+            partitions = distinct_periods(self.spark.read.schema(table.ddl).parquet(path), table.partition_by)
         self._add(table, Folder(self.spark, path).location, True, partitions)
 
     def append(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
@@ -198,6 +196,11 @@ class Warehouse:
             self.append(table, rows)
 
 
+def distinct_periods(rows: DataFrame, period: Column | str) -> list[int]:
+    """The day or month keys that occur in rows. The calendar bounds their number, however many rows there are."""
+    return sorted(row[0] for row in rows.select(period).distinct().collect() if row[0] is not None)
+
+
 def _restrict(parts: list[Part], partitions: set[int]) -> list[Part]:
     narrowed = (Part(part, partitions=sorted(partitions.intersection(part["partitions"]))) for part in parts)
     return [part for part in narrowed if part["partitions"]]

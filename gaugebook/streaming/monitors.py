@@ -19,8 +19,8 @@ from gaugebook.functions.times import (
     from_epoch_days,
     from_epoch_seconds,
     period_number,
+    to_date_key,
 )
-from gaugebook.jobs.loads import date_keys
 from gaugebook.operators.intervals import join_points_to_intervals, merge_intervals
 from gaugebook.plans.validation import (
     downtime_fact_rows,
@@ -32,7 +32,7 @@ from gaugebook.plans.validation import (
 )
 from gaugebook.schema import DIM_ASSET, DIM_DATE, VOLUME_COLUMNS, ColumnSpec, Table, id_column, time_column
 from gaugebook.sources.scratch import materialized
-from gaugebook.sources.warehouse import Warehouse
+from gaugebook.sources.warehouse import Warehouse, distinct_periods
 from gaugebook.streaming.runner import start_paired_stream, start_stream
 
 REJECT_RATES = Table(
@@ -105,7 +105,7 @@ def _add_reject_counts(warehouse: Warehouse, window_hours: int, staged: DataFram
     window_start = F.window("hour", f"{window_hours} hours", "1 hour")["start"].alias("window_start")
     windowed = hourly.select(window_start, "source_system", *counts).select("*", _month_key("window_start"))
     with materialized(windowed) as added:
-        months = [row[0] for row in added.select("month_key").distinct().collect()]
+        months = distinct_periods(added, "month_key")
         totals = (
             added.unionByName(warehouse.read(REJECT_RATES, months).drop("reject_rate"))
             .groupBy("month_key", *REJECT_RATES.key)
@@ -190,7 +190,7 @@ def _remember(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
 def _days_covered(incidents: DataFrame) -> list[int]:
     """The date keys that incidents reach into; at most one per calendar day."""
     days = F.explode(F.sequence(F.unix_date(event_date("start_dt")), F.unix_date(event_date("end_dt"))))
-    return date_keys(incidents.select(days.alias("day")).select(from_epoch_days(F.col("day")).alias("date")), "date")
+    return distinct_periods(incidents.select(days.alias("day")), to_date_key(from_epoch_days(F.col("day"))))
 
 
 def _covered(readings: DataFrame, incidents: DataFrame) -> DataFrame:
