@@ -1,25 +1,18 @@
 """Exact decimal arithmetic. Ties go away from zero, which floating point would get wrong."""
 
-import operator
-from collections.abc import Iterable
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gaugebook.functions.conditions import any_of
 from gaugebook.functions.times import HOUR_SECONDS, seconds_between
-from gaugebook.schema import TOTAL_TYPE, VOLUME_TYPE, VOLUMES
+from gaugebook.schema import TOTAL_TYPE, VOLUMES, VOLUME_TYPE
 
 # A sign and digits with at most one point. A bare cast would also take exponents and tabs.
 NUMBER_PATTERN = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++) *+\z"
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if any of the conditions is, and false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
-
-
 def is_productive() -> Column:
     """Whether a reading has any volume above zero."""
     return any_of(F.col(volume) > 0 for volume in VOLUMES)

@@ -21,6 +21,11 @@ def time_literal(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def date_literal(day: date) -> Column:
+    """A Python date as a constant, by way of text so that neither a zone nor the Julian calendar can shift it."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def run_time(now: datetime | None = None) -> datetime:
     """The time that a run stamps on its rows, in whole seconds: ``now`` if given, else the clock."""
     return (now or datetime.now()).replace(microsecond=0, tzinfo=None)
@@ -46,6 +51,11 @@ def to_date_key(time: Column | str) -> Column:
     return (F.year(time) * 10_000 + F.month(time) * 100 + F.dayofmonth(time)).cast("bigint")
 
 
+def to_month_key(time: Column | str) -> Column:
+    """The month of a date or time as the number yyyymm."""
+    return (F.year(time) * 100 + F.month(time)).cast("bigint")
+
+
 def from_date_key(key: str) -> Column:
     """The date that a yyyymmdd column stands for."""
     number = F.col(key)

@@ -13,7 +13,9 @@ from gaugebook.sources.scratch import materialize
 ORPHANS_VIEW = "foreign_key_orphans"
 
 
-def audit_foreign_keys(children: Mapping[Table, DataFrame], parents: Mapping[str, DataFrame], orphan_dir: str) -> DataFrame:
+def audit_foreign_keys(
+    children: Mapping[Table, DataFrame], parents: Mapping[str, DataFrame], orphan_dir: str
+) -> DataFrame:
     """Count the orphans of every relationship that the child tables declare, one row per ``child_column``.
 
     The orphan rows are written to ``orphan_dir`` as JSON text beside their ``child_column``, and offered as

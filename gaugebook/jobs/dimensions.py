@@ -6,32 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.times import event_date
-from gaugebook.operators.constraints import conform_schema
+from gaugebook.jobs.tables import quarantine
 from gaugebook.operators.merge import merge_upsert
 from gaugebook.plans.dimensions import build_dim_date, screen_assets, screen_fields
 from gaugebook.plans.validation import MISSING_DIM_DATE, validate_production
-from gaugebook.schema import DIM_ASSET, DIM_DATE, DIM_FIELD, QUARANTINED_ASSETS, QUARANTINED_FIELDS, STG_PRODUCTION, Table
+from gaugebook.schema import (
+    DIM_ASSET,
+    DIM_DATE,
+    DIM_FIELD,
+    QUARANTINED_ASSETS,
+    QUARANTINED_FIELDS,
+    STG_PRODUCTION,
+    Table,
+)
 from gaugebook.sources.warehouse import Warehouse
 
+QUARANTINES = {DIM_FIELD: QUARANTINED_FIELDS, DIM_ASSET: QUARANTINED_ASSETS}
+
 
 def load_dim_field(warehouse: Warehouse, records: DataFrame, now: datetime | None = None) -> None:
     """Upsert supplied field records. ``quarantined_fields`` then holds the ones that this load refused."""
     with warehouse.transaction():
         accepted, refused = screen_fields(records)
-        _load_dimension(warehouse, DIM_FIELD, accepted, QUARANTINED_FIELDS, refused, now)
+        _load_dimension(warehouse, DIM_FIELD, accepted, refused, now)
 
 
 def load_dim_asset(warehouse: Warehouse, records: DataFrame, now: datetime | None = None) -> None:
     """Upsert supplied asset records. ``quarantined_assets`` then holds the ones that this load refused."""
     with warehouse.transaction():
         accepted, refused = screen_assets(records, warehouse.read(DIM_ASSET), warehouse.read(DIM_FIELD))
-        _load_dimension(warehouse, DIM_ASSET, accepted, QUARANTINED_ASSETS, refused, now)
+        _load_dimension(warehouse, DIM_ASSET, accepted, refused, now)
 
 
 def _load_dimension(
-    warehouse: Warehouse, table: Table, accepted: DataFrame, quarantine: Table, refused: DataFrame, now: datetime | None
+    warehouse: Warehouse, table: Table, accepted: DataFrame, refused: DataFrame, now: datetime | None
 ) -> None:
-    warehouse.replace_all(quarantine, conform_schema(refused, quarantine, now))
+    warehouse.clear(QUARANTINES[table])
+    quarantine(warehouse, QUARANTINES[table], refused, now)
     warehouse.replace_all(table, merge_upsert(warehouse.read(table), accepted, table.key))
 
 

@@ -1,9 +1,11 @@
 """Whole runs: both loads with restart, incremental loading, and the way from feed files to the report."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from datetime import datetime
-from uuid import uuid4
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,17 +13,34 @@ from gaugebook.functions.times import run_time, to_date_key
 from gaugebook.jobs import loads
 from gaugebook.jobs.kpi import kpi_view, refresh_kpi_days
 from gaugebook.jobs.staging import stage_files
-from gaugebook.plans.rejects import downtime_rejects, production_rejects
-from gaugebook.plans.validation import downtime_fact_rows, production_fact_rows
 from gaugebook.plans.views import kpi_report
 from gaugebook.schema import FACT_DOWNTIME, FEEDS
 from gaugebook.sources.warehouse import Warehouse, distinct_periods
 
-STEPS = ("log_rejected_readings", "merge_readings", "log_rejected_incidents", "append_incidents")
+logger = logging.getLogger(__name__)
+
+
+class FeedLoad(NamedTuple):
+    """One feed's share of a run: a step that logs its rejects, then a step that loads its other rows."""
+
+    screen: Callable[[Warehouse, DataFrame], AbstractContextManager[loads.Screened]]
+    load: Callable[[Warehouse, DataFrame], object]
+    log_step: str
+    load_step: str
+
+
+FEED_LOADS = {
+    "production": FeedLoad(loads.screened_readings, loads.upsert_readings, "log_reading_rejects", "merge_readings"),
+    "downtime": FeedLoad(loads.screened_incidents, loads.append_incidents, "log_incident_rejects", "append_incidents"),
+}
+STEPS = tuple(step for load in FEED_LOADS.values() for step in (load.log_step, load.load_step))
 
 # The progress entry that says up to which position each feed's staging table has been loaded.
 LOADED = "loaded_staging"
 
+# All that is kept of a named run once it has ended.
+FINISHED = "finished"
+
 
 def run_etl(
     spark: SparkSession,
@@ -32,53 +51,54 @@ def run_etl(
 ) -> Warehouse:
     """Load all staged readings and then all staged incidents of the warehouse at a location. KPIs are not refreshed.
 
-    Each of the `STEPS` is stored together with the note that it is done. Calling again with the same
-    ``run_id`` therefore carries on where a crash or ``stop_after`` left off, with the rows that were
-    staged when the run began, and does nothing once the run has finished. A call without an id, or with
-    a new one, is a new run, and loads all of staging again.
+    Each of the `STEPS` is stored together with the note that it is done. After a crash or ``stop_after``,
+    the same call therefore carries on where the run left off, with the rows that were staged when it began.
+    Once a run has finished, a call with its ``run_id`` does nothing. A call without an id, or with a new
+    one, starts a new run and loads all of staging again.
     """
     if stop_after not in (None, *STEPS):
         raise ValueError(f"stop_after must be one of {', '.join(STEPS)}")
-    warehouse = Warehouse(spark, location)
-    name = f"run/{run_id or uuid4().hex}"
-    run = warehouse.progress(name, {"staged": _staging_positions(warehouse), "done": [], "finished": False})
-    if run["finished"]:
+    warehouse, now, name = Warehouse(spark, location), run_time(now), f"run/{run_id or ''}"
+    run = warehouse.progress(name) or {"staged": _staging_positions(warehouse), "done": []}
+    if run == FINISHED:
+        logger.info("Run %s has already finished", run_id)
         return warehouse
-    staged = {feed: warehouse.read_written(table, 0, run["staged"][feed]) for feed, table in FEEDS.items()}
-    with _steps(warehouse, staged, run_time(now)) as steps:
-        for step in STEPS[len(run["done"]) :]:
-            with warehouse.transaction():
-                steps[step]()
-                run["done"].append(step)
-                warehouse.record_progress(name, run)
-            if step == stop_after:
-                return warehouse
+    for feed, load in FEED_LOADS.items():
+        if load.load_step in run["done"]:
+            continue
+        with load.screen(warehouse, warehouse.read_written(FEEDS[feed], 0, run["staged"][feed])) as screened:
+            steps = {
+                load.log_step: partial(loads.log_errors, warehouse, screened.rejects, now),
+                load.load_step: partial(load.load, warehouse, screened.accepted),
+            }
+            for step, work in steps.items():
+                _do_once(warehouse, name, run, step, work)
+                if step == stop_after:
+                    return warehouse
     with warehouse.transaction():
-        warehouse.record_progress(name, {"finished": True})
-        loaded = warehouse.progress(LOADED, {})
-        warehouse.record_progress(LOADED, {feed: max(at, loaded.get(feed, 0)) for feed, at in run["staged"].items()})
+        warehouse.record_progress(name, FINISHED if run_id else None)
+        loaded = _loaded_positions(warehouse)
+        warehouse.record_progress(LOADED, {feed: max(loaded[feed], run["staged"][feed]) for feed in FEEDS})
     return warehouse
 
 
-@contextmanager
-def _steps(warehouse: Warehouse, staged: Mapping[str, DataFrame], now: datetime) -> Iterator[dict[str, Callable]]:
-    """The work of each step. A feed is validated only when one of its steps runs."""
-    with (
-        loads.validated_readings(warehouse, staged["production"]) as readings,
-        loads.validated_incidents(warehouse, staged["downtime"]) as incidents,
-    ):
-        yield {
-            "log_rejected_readings": lambda: loads.log_errors(warehouse, production_rejects(readings), now),
-            "merge_readings": lambda: loads.upsert_readings(warehouse, production_fact_rows(readings)),
-            "log_rejected_incidents": lambda: loads.log_errors(warehouse, downtime_rejects(incidents), now),
-            "append_incidents": lambda: loads.append_incidents(warehouse, downtime_fact_rows(incidents)),
-        }
+def _do_once(warehouse: Warehouse, name: str, run: dict, step: str, work: Callable[[], object]) -> None:
+    if step not in run["done"]:
+        logger.info("Starting step %s", step)
+        with warehouse.transaction():
+            work()
+            run["done"].append(step)
+            warehouse.record_progress(name, run)
 
 
 def _staging_positions(warehouse: Warehouse) -> dict[str, int]:
     return {feed: warehouse.position(table) for feed, table in FEEDS.items()}
 
 
+def _loaded_positions(warehouse: Warehouse) -> dict[str, int]:
+    return warehouse.progress(LOADED, dict.fromkeys(FEEDS, 0))
+
+
 def load_new_rows(warehouse: Warehouse, now: datetime | None = None) -> None:
     """Load the staged rows that no earlier run took, and refresh the KPIs of the days they touch.
 
@@ -86,14 +106,18 @@ def load_new_rows(warehouse: Warehouse, now: datetime | None = None) -> None:
     out of order and old staging files are never opened. The run takes effect as a whole or not at all.
     """
     with warehouse.transaction():
-        loaded, reached = warehouse.progress(LOADED, dict.fromkeys(FEEDS, 0)), _staging_positions(warehouse)
-        if any(reached[feed] > loaded[feed] for feed in FEEDS):
-            new = {feed: warehouse.read_written(table, loaded[feed], reached[feed]) for feed, table in FEEDS.items()}
-            load_and_refresh(warehouse, new["production"], new["downtime"], now)
-            warehouse.record_progress(LOADED, reached)
-
-
-def load_and_refresh(warehouse: Warehouse, readings: DataFrame, incidents: DataFrame, now: datetime | None = None) -> None:
+        loaded, reached = _loaded_positions(warehouse), _staging_positions(warehouse)
+        if all(reached[feed] <= loaded[feed] for feed in FEEDS):
+            logger.info("Nothing new has been staged")
+            return
+        new = {feed: warehouse.read_written(table, loaded[feed]) for feed, table in FEEDS.items()}
+        load_and_refresh(warehouse, new["production"], new["downtime"], now)
+        warehouse.record_progress(LOADED, reached)
+
+
+def load_and_refresh(
+    warehouse: Warehouse, readings: DataFrame, incidents: DataFrame, now: datetime | None = None
+) -> None:
     """Load one delivery of raw readings and incidents and refresh the KPIs of its days, in one transaction."""
     now = run_time(now)
     with warehouse.transaction():

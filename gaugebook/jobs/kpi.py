@@ -9,7 +9,16 @@ from gaugebook.functions.times import date_of_key, key_of_date
 from gaugebook.operators.constraints import conform_schema
 from gaugebook.plans import views
 from gaugebook.plans.kpi import daily_kpis, filter_start_date_range
-from gaugebook.schema import DIM_ASSET, DIM_DATE, DIM_FIELD, FACT_DOWNTIME, FACT_PRODUCTION, KPI_DAILY
+from gaugebook.schema import (
+    DIM_ASSET,
+    DIM_DATE,
+    DIM_FIELD,
+    FACT_DOWNTIME,
+    FACT_PRODUCTION,
+    KPI_DAILY,
+    MART_TABLES,
+    QUARANTINE_TABLES,
+)
 from gaugebook.sources.warehouse import Warehouse
 
 
@@ -36,8 +45,9 @@ def refresh_kpi_days(warehouse: Warehouse, days: Collection[int], now: datetime
     """Recompute the KPIs of some date keys. A day without readings ends up empty; other days are not touched."""
     if not days:
         return
+    first, last = date_of_key(min(days)), date_of_key(max(days))
     with warehouse.transaction():
-        incidents = filter_start_date_range(warehouse.read(FACT_DOWNTIME), date_of_key(min(days)), date_of_key(max(days)))
+        incidents = filter_start_date_range(warehouse.read(FACT_DOWNTIME), first, last)
         kpis = daily_kpis(warehouse.read(FACT_PRODUCTION, days), incidents)
         warehouse.replace_partitions(KPI_DAILY, conform_schema(kpis, KPI_DAILY, now), days)
 
@@ -48,7 +58,9 @@ def kpi_view(warehouse: Warehouse) -> DataFrame:
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Offer the three reporting views to SQL in this session. They show the tables as they are at this moment."""
+    """Offer the tables and the three reporting views to SQL in this session, as they are at this moment."""
+    for table in (*MART_TABLES, *QUARANTINE_TABLES):
+        warehouse.read(table).createOrReplaceTempView(table.name)
     readings, incidents, calendar, assets = map(warehouse.read, (FACT_PRODUCTION, FACT_DOWNTIME, DIM_DATE, DIM_ASSET))
     kpi_view(warehouse).createOrReplaceTempView(views.KPI_VIEW)
     views.vw_downtime_reason_daily(incidents, assets).createOrReplaceTempView(views.DOWNTIME_VIEW)

@@ -4,30 +4,44 @@ Staging is read in full and left as it is. Loading it again leaves the readings
 incidents and log entries a second time. `gaugebook.jobs.etl` has the runs that are safe to repeat.
 """
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.jobs.tables import append_numbered
 from gaugebook.operators.constraints import ConstraintViolation
 from gaugebook.operators.merge import keep_latest, merge_upsert
 from gaugebook.plans.corrections import repeated_readings
-from gaugebook.plans.rejects import READING_PAYLOAD, downtime_rejects, production_rejects
+from gaugebook.plans.rejects import incident_log_entry, reading_log_entry
 from gaugebook.plans.validation import (
-    downtime_fact_rows,
+    INCIDENT_COLUMNS,
+    READING_COLUMNS,
     is_accepted,
-    production_fact_rows,
     validate_downtime,
     validate_production,
 )
-from gaugebook.schema import DIM_ASSET, DIM_DATE, ERROR_LOG, FACT_DOWNTIME, FACT_PRODUCTION, STG_DOWNTIME, STG_PRODUCTION
-from gaugebook.sources.scratch import cached, materialize
+from gaugebook.schema import (
+    DIM_ASSET,
+    DIM_DATE,
+    ERROR_LOG,
+    FACT_DOWNTIME,
+    FACT_PRODUCTION,
+    STG_DOWNTIME,
+    STG_PRODUCTION,
+)
+from gaugebook.sources.scratch import materialize, materialized
 from gaugebook.sources.warehouse import Warehouse, distinct_periods
 
-# A name can match several assets, so it takes both columns to tell validated rows apart.
-VALIDATED_KEY = ("load_id", "asset_id")
+
+class Screened(NamedTuple):
+    """Validated rows, split into the fact rows to load and the entries to log."""
+
+    accepted: DataFrame
+    rejects: DataFrame
 
 
 class RepeatedReadingsError(ConstraintViolation):
@@ -43,9 +57,9 @@ def load_production(
 ) -> list[int]:
     """Load the staged readings, or the given ones, in one transaction. Returns the date keys that got readings."""
     staged = warehouse.read(STG_PRODUCTION) if staged is None else staged
-    with warehouse.transaction(), validated_readings(warehouse, staged) as validated:
-        log_errors(warehouse, production_rejects(validated), now)
-        return upsert_readings(warehouse, production_fact_rows(validated), keep_newer)
+    with warehouse.transaction(), screened_readings(warehouse, staged) as screened:
+        log_errors(warehouse, screened.rejects, now)
+        return upsert_readings(warehouse, screened.accepted, keep_newer)
 
 
 def load_production_strict(warehouse: Warehouse, now: datetime | None = None) -> list[int]:
@@ -53,48 +67,52 @@ def load_production_strict(warehouse: Warehouse, now: datetime | None = None) ->
 
     The rejects are logged either way.
     """
-    with validated_readings(warehouse, warehouse.read(STG_PRODUCTION)) as validated:
-        log_errors(warehouse, production_rejects(validated), now)
-        readings = production_fact_rows(validated)
-        conflicts = materialize(repeated_readings(readings))
+    with screened_readings(warehouse, warehouse.read(STG_PRODUCTION)) as screened:
+        log_errors(warehouse, screened.rejects, now)
+        conflicts = materialize(repeated_readings(screened.accepted))
         if not conflicts.isEmpty():
             raise RepeatedReadingsError(conflicts)
-        return upsert_readings(warehouse, readings)
+        return upsert_readings(warehouse, screened.accepted)
 
 
 def load_downtime(warehouse: Warehouse, staged: DataFrame | None = None, now: datetime | None = None) -> None:
     """Load the staged incidents, or the given ones, in one transaction. Repeats are loaded like any other."""
     staged = warehouse.read(STG_DOWNTIME) if staged is None else staged
-    with warehouse.transaction(), validated_incidents(warehouse, staged) as validated:
-        log_errors(warehouse, downtime_rejects(validated), now)
-        append_incidents(warehouse, downtime_fact_rows(validated))
+    with warehouse.transaction(), screened_incidents(warehouse, staged) as screened:
+        log_errors(warehouse, screened.rejects, now)
+        append_incidents(warehouse, screened.accepted)
 
 
-def validated_readings(warehouse: Warehouse, staged: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Validate readings once for all the steps of a load. Only rejected rows keep their raw text."""
+def screened_readings(warehouse: Warehouse, staged: DataFrame) -> AbstractContextManager[Screened]:
+    """Validate readings once for all the steps of a load."""
     validated = validate_production(staged, warehouse.read(DIM_ASSET), warehouse.read(DIM_DATE))
-    raw_text = (F.when(~is_accepted(), F.col(name)).alias(name) for name in READING_PAYLOAD.values())
-    return cached(validated.select(*FACT_PRODUCTION.names, "load_id", "outcome", *raw_text))
+    return _screened(validated, READING_COLUMNS, reading_log_entry())
 
 
-def validated_incidents(warehouse: Warehouse, staged: DataFrame) -> AbstractContextManager[DataFrame]:
+def screened_incidents(warehouse: Warehouse, staged: DataFrame) -> AbstractContextManager[Screened]:
     """Validate incidents once for all the steps of a load."""
-    return cached(validate_downtime(staged, warehouse.read(DIM_ASSET)))
+    return _screened(validate_downtime(staged, warehouse.read(DIM_ASSET)), INCIDENT_COLUMNS, incident_log_entry())
+
+
+@contextmanager
+def _screened(validated: DataFrame, columns: Sequence[str], entry: Column) -> Iterator[Screened]:
+    """Parsing is the dearest part of a load, so its result is written down. Only rejects keep their raw text."""
+    with materialized(validated.select(*columns, F.when(~is_accepted(), entry).alias("entry"))) as rows:
+        is_rejected = F.col("entry.err_msg").isNotNull()
+        yield Screened(rows.where(~is_rejected).drop("entry"), rows.where(is_rejected).select("load_id", "entry.*"))
 
 
-def log_errors(
-    warehouse: Warehouse, entries: DataFrame, now: datetime | None = None, unique_by: tuple[str, ...] = VALIDATED_KEY
-) -> None:
+def log_errors(warehouse: Warehouse, entries: DataFrame, now: datetime | None = None) -> None:
     """Append entries to the error log, each with a new id and the run's time.
 
     An entry needs ``process_name`` and ``err_msg``, and may have ``record_key`` and ``row_payload``.
     """
-    append_numbered(warehouse, ERROR_LOG, entries, unique_by, now)
+    append_numbered(warehouse, ERROR_LOG, entries, now)
 
 
 def append_incidents(warehouse: Warehouse, incidents: DataFrame) -> None:
     """Append fact rows to the downtime facts under new event ids."""
-    append_numbered(warehouse, FACT_DOWNTIME, incidents, VALIDATED_KEY)
+    append_numbered(warehouse, FACT_DOWNTIME, incidents)
 
 
 def upsert_readings(warehouse: Warehouse, readings: DataFrame, keep_newer: bool = False) -> list[int]:
@@ -104,6 +122,8 @@ def upsert_readings(warehouse: Warehouse, readings: DataFrame, keep_newer: bool
     ``keep_newer``, a stored reading that came from a higher load id stays, so rows may arrive in any order.
     """
     days = distinct_periods(readings, "date_key")
+    if not days:
+        return days
     # Times differ far more often than assets do, so sorting by them first settles most comparisons.
     key = ["prod_dt", "asset_id"]
     with warehouse.transaction():
@@ -112,6 +132,5 @@ def upsert_readings(warehouse: Warehouse, readings: DataFrame, keep_newer: bool
             merged = keep_latest(readings.unionByName(stored), key, "load_id")
         else:
             merged = merge_upsert(stored, readings, key, "load_id")
-        if days:
-            warehouse.replace_partitions(FACT_PRODUCTION, merged, days)
+        warehouse.replace_partitions(FACT_PRODUCTION, merged, days)
     return days

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.times import key_of_date, run_time
-from gaugebook.jobs.tables import last_id
-from gaugebook.operators.constraints import conform_schema
+from gaugebook.jobs.tables import last_id, quarantine
 from gaugebook.operators.merge import keep_latest
 from gaugebook.plans.corrections import READING_KEY, distinct_incidents, recoverable_readings
 from gaugebook.plans.validation import is_accepted, validate_production
@@ -17,24 +16,27 @@ from gaugebook.schema import (
     ERROR_LOG,
     FACT_DOWNTIME,
     FACT_PRODUCTION,
+    FEEDS,
     QUARANTINED_LINES,
     QUARANTINED_READINGS,
     VOLUMES,
     Table,
 )
 from gaugebook.sources.feeds import feed_records, parsed_feed_lines, read_feed_lines, refused_lines
-from gaugebook.sources.scratch import cached, materialize
+from gaugebook.sources.scratch import materialize, materialized
 from gaugebook.sources.warehouse import Warehouse, distinct_periods
 
 
 def cluster_table(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite a fact or KPI table so that each file holds one narrow, sorted range of its sort columns.
+    """Rewrite a table so that each file holds one narrow range of its sort columns, or else of its key.
 
     This does the work of an index: Parquet's statistics let a lookup skip the other files. It also
     compacts the small files that many loads leave behind.
     """
-    if not table.sort_by:
-        raise ValueError(f"{table.name} declares no sort order")
+    if table in FEEDS.values():
+        raise ValueError(f"Rewriting {table.name} would make its rows look newly staged")
+    if not table.key:
+        raise ValueError(f"{table.name} has no key to cluster by")
     with warehouse.transaction():
         warehouse.replace_all(table, warehouse.read(table.with_lineage), clustered=True)
 
@@ -53,12 +55,11 @@ def replace_production_range(
     now, first, last = run_time(now), key_of_date(from_date), key_of_date(to_date)
     lines = read_feed_lines(warehouse.spark.read, {"production": folder})
     with warehouse.transaction(), parsed_feed_lines(lines, ["production"]) as parsed:
-        warehouse.append(QUARANTINED_LINES, conform_schema(refused_lines(parsed), QUARANTINED_LINES, now))
-        records = feed_records(parsed, "production")
-        with cached(validate_production(records, warehouse.read(DIM_ASSET), warehouse.read(DIM_DATE))) as validated:
+        quarantine(warehouse, QUARANTINED_LINES, refused_lines(parsed), now)
+        assets, calendar = warehouse.read(DIM_ASSET), warehouse.read(DIM_DATE)
+        with materialized(validate_production(feed_records(parsed, "production"), assets, calendar)) as validated:
             as_sent = {"reason": F.col("outcome"), **{volume: F.col(f"{volume}_text") for volume in VOLUMES}}
-            rejected = validated.where(~is_accepted()).withColumns(as_sent)
-            warehouse.append(QUARANTINED_READINGS, conform_schema(rejected, QUARANTINED_READINGS, now))
+            quarantine(warehouse, QUARANTINED_READINGS, validated.where(~is_accepted()).withColumns(as_sent), now)
             in_range = validated.where(is_accepted() & F.col("date_key").between(first, last))
             stale_days = [day for day in warehouse.partitions(FACT_PRODUCTION) if first <= day <= last]
             warehouse.replace_partitions(FACT_PRODUCTION, keep_latest(in_range, READING_KEY, "record_no"), stale_days)
@@ -69,8 +70,8 @@ def replay_rejected_readings(warehouse: Warehouse) -> DataFrame:
 
     A stored reading is never overwritten and the log is left as it is, so a second replay finds nothing.
     """
-    candidates = recoverable_readings(*map(warehouse.read, (ERROR_LOG, DIM_ASSET, DIM_DATE)))
-    with warehouse.transaction(), cached(candidates.withColumnRenamed("load_id", "err_id")) as candidates:
+    recoverable = recoverable_readings(*map(warehouse.read, (ERROR_LOG, DIM_ASSET, DIM_DATE)))
+    with warehouse.transaction(), materialized(recoverable.withColumnRenamed("load_id", "err_id")) as candidates:
         stored = warehouse.read(FACT_PRODUCTION, distinct_periods(candidates, "date_key"))
         # Looking up the few candidates first spares the facts a shuffle whenever they fit a broadcast.
         taken = stored.select(*READING_KEY).join(candidates, READING_KEY, "left_semi")
@@ -82,6 +83,7 @@ def replay_rejected_readings(warehouse: Warehouse) -> DataFrame:
 def remove_duplicate_incidents(warehouse: Warehouse) -> DataFrame:
     """Keep one copy of each incident that reruns stored several times. Returns the kept rows with their ``copies``."""
     with warehouse.transaction():
+        # Asking now keeps the ids of removed copies from being given out again.
         last_id(warehouse, FACT_DOWNTIME)
         kept = materialize(distinct_incidents(warehouse.read(FACT_DOWNTIME)))
         warehouse.replace_all(FACT_DOWNTIME, kept, clustered=True)

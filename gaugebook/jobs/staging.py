@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.times import run_time
-from gaugebook.jobs.tables import last_id
+from gaugebook.jobs.tables import last_id, quarantine
 from gaugebook.operators.constraints import check_width, conform_schema, refuse_violations
 from gaugebook.operators.running import running, total_before
 from gaugebook.schema import FEEDS, QUARANTINED_LINES, Table, record_columns
@@ -32,7 +32,7 @@ def stage_lines(warehouse: Warehouse, lines: DataFrame, feeds: Collection[str],
             table = FEEDS[feed]
             records = feed_records(parsed, feed).withColumn("load_id", F.col("record_no") + last_id(warehouse, table))
             warehouse.append(table, conform_schema(records, table.with_lineage, now))
-        warehouse.append(QUARANTINED_LINES, conform_schema(refused_lines(parsed), QUARANTINED_LINES, now))
+        quarantine(warehouse, QUARANTINED_LINES, refused_lines(parsed), now)
 
 
 def stage_rows(warehouse: Warehouse, feed: str, rows: DataFrame, now: datetime | None = None) -> None:

@@ -1,16 +1,17 @@
 """Creating tables, and inserting into them under their declarations."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.functions.numbers import any_of
+from gaugebook.functions.conditions import any_of
 from gaugebook.operators.constraints import (
     check_foreign_key,
     check_not_null,
     check_primary_key,
+    check_unique,
     conform_schema,
     refuse_violations,
     row_rules,
@@ -47,22 +48,41 @@ def insert_rows(warehouse: Warehouse, table: Table, rows: DataFrame, now: dateti
     """Insert rows by column name, with defaults for omitted columns, or raise `ConstraintViolation` and insert none.
 
     The rows must meet the table's required columns, widths, allowed values and checks, bring only new
-    keys, and have their parents in those parent tables that the warehouse holds.
+    keys, and have their parents in those parent tables that the warehouse holds. They are checked as
+    written, before the write takes effect, so the input is computed only once.
     """
-    rows = conform_schema(rows, table, now)
-    checks = {f"invalid rows for {table.name}": rows.where(any_of(row_rules(table).values()))}
+    with warehouse.transaction():
+        inserted = append_and_read(warehouse, table, conform_schema(rows, table, now))
+        refuse_violations(_insert_checks(warehouse, table, inserted))
+
+
+def _insert_checks(warehouse: Warehouse, table: Table, inserted: DataFrame) -> dict[str, DataFrame]:
+    checks = {f"invalid rows for {table.name}": inserted.where(any_of(row_rules(table).values()))}
     if table.key:
-        # A key determines its partition, so only the partitions that get rows can hold a clash.
-        stored = warehouse.read(table, distinct_periods(rows, table.partition_by) if table.partition_by else None)
-        keys = rows.select(*table.key).unionByName(stored.select(*table.key))
-        checks[f"bad keys for {table.name}"] = check_primary_key(keys, table.key)
+        # A key determines its partition, so only the partitions that got rows can hold a clash.
+        periods = distinct_periods(inserted, table.partition_by) if table.partition_by else None
+        checks[f"bad keys for {table.name}"] = check_primary_key(warehouse.read(table, periods), table.key)
     parents = {parent.name: parent for parent in MART_TABLES if warehouse.exists(parent)}
     for column in table.columns:
+        if column.unique:
+            checks[f"repeated {column.name}"] = check_unique(warehouse.read(table), column.name, table.key[0])
         if column.parent in parents:
-            orphans = check_foreign_key(rows, warehouse.read(parents[column.parent]), column.name)
-            checks[f"{column.name} not in {column.parent}"] = orphans
-    refuse_violations(checks)
-    warehouse.append(table, rows)
+            values, parent = inserted.select(column.name).distinct(), warehouse.read(parents[column.parent])
+            checks[f"{column.name} not in {column.parent}"] = check_foreign_key(values, parent, column.name)
+    return checks
+
+
+def append_and_read(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Append rows, and return them as read back so that they are not computed again."""
+    with warehouse.transaction():
+        before = warehouse.position(table)
+        warehouse.append(table, rows)
+        return warehouse.read_written(table, before)
+
+
+def quarantine(warehouse: Warehouse, table: Table, refused: DataFrame, now: datetime | None = None) -> None:
+    """Append refused input to a quarantine table. It is thinly spread over many tasks, so it is gathered first."""
+    warehouse.append(table, conform_schema(refused, table, now).hint("rebalance"))
 
 
 def last_id(warehouse: Warehouse, table: Table) -> int:
@@ -85,13 +105,11 @@ def _remember_last_id(warehouse: Warehouse, table: Table, highest: int | None) -
     warehouse.record_progress(f"last_id/{table.name}", [highest, warehouse.position(table)])
 
 
-def append_numbered(
-    warehouse: Warehouse, table: Table, rows: DataFrame, unique_by: Sequence[str], now: datetime | None = None
-) -> None:
-    """Append rows under new ids that continue the table's without a gap. ``unique_by`` tells the rows apart."""
+def append_numbered(warehouse: Warehouse, table: Table, rows: DataFrame, now: datetime | None = None) -> None:
+    """Append rows under new ids that continue the table's without a gap."""
     with warehouse.transaction():
         after = last_id(warehouse, table)
-        numbered, last = assign_surrogate_ids(rows, table.key[0], unique_by, after)
+        numbered, last = assign_surrogate_ids(rows, table.key[0], after)
         if last > after:
             warehouse.append(table, conform_schema(numbered, table, now))
             _remember_last_id(warehouse, table, last)

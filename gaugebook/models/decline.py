@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import ratio
-from gaugebook.functions.times import DAY_SECONDS, from_epoch_days, time_literal
+from gaugebook.functions.times import DAY_SECONDS, date_literal, from_epoch_days, time_literal
 from gaugebook.plans.kpi import dated_production
 from gaugebook.plans.outages import down_seconds_by_day
-from gaugebook.plans.production import wells
+from gaugebook.plans.portfolio import wells
 from gaugebook.schema import TOTAL_TYPE
 
 MIN_DAYS = 14
@@ -157,18 +157,18 @@ def forecast_daily_oil(
     """
     oil, offset = F.col("oil_bbl"), F.col("offset")
     is_past = offset < 0
-    first_day = F.unix_date(F.lit(first_date))
+    first_day = F.unix_date(date_literal(first_date))
     days = (
         _well_days(readings, incidents.where(F.col("start_dt") < time_literal(first_date)), assets)
         .withColumn("offset", F.col("day") - first_day)
         .where(offset < horizon_days)
     )
     is_calm = F.col("uptime") >= CALM_UPTIME
-    preference = F.row_number().over(Window.partitionBy("asset_id").orderBy(F.desc(is_past), F.desc(is_calm), F.desc(offset)))
+    best_first = Window.partitionBy("asset_id").orderBy(F.desc(is_past), F.desc(is_calm), F.desc(offset))
     sets_level = is_past & (F.col("preference") <= LEVEL_DAYS)
     trend = F.regr_slope(F.when(is_past & is_calm, F.log(oil)), offset)
     models = (
-        days.withColumn("preference", preference)
+        days.withColumn("preference", F.row_number().over(best_first))
         .groupBy("asset_id")
         .agg(
             F.count_if(is_past).alias("past_days"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import is_productive
-from gaugebook.functions.times import event_date
+from gaugebook.functions.times import date_literal, event_date
 from gaugebook.plans.kpi import dated_production
 from gaugebook.plans.outages import is_unplanned
 from gaugebook.sources.scratch import materialize
@@ -21,8 +21,9 @@ def failure_risk_scores(
 
     ``failed_next_day`` says what really happened, so that the scores can be checked.
     """
-    examples = materialize(failure_examples(readings, incidents, assets).where(F.col("score_date") <= F.lit(last_date)))
-    is_past = F.col("score_date") < F.lit(first_date)
+    score_date = F.col("score_date")
+    examples = materialize(failure_examples(readings, incidents, assets).where(score_date <= date_literal(last_date)))
+    is_past = score_date < date_literal(first_date)
     risk = _learn_risk(examples.where(is_past))
     return examples.where(~is_past).select("asset_id", "score_date", risk.alias("risk"), "failed_next_day")
 
@@ -32,8 +33,9 @@ def failure_examples(readings: DataFrame, incidents: DataFrame, assets: DataFram
     day, failed = F.col("day"), F.col("failed")
     failure_days = (
         incidents.where(is_unplanned())
-        .select("asset_id", F.unix_date(event_date("start_dt")).cast("bigint").alias("day"), F.lit(True).alias("failed"))
+        .select("asset_id", F.unix_date(event_date("start_dt")).cast("bigint").alias("day"))
         .distinct()
+        .withColumn("failed", F.lit(True))
     )
     history = Window.partitionBy("asset_id").orderBy(day)
     failures, days_known = F.count(failed).over(history), day - F.min(day).over(history) + 1

@@ -62,7 +62,8 @@ def _steady_stretches(hundredths: Column, min_days: int, min_ratio: float) -> Co
             if cut is not None and is_shift(sums, start, cut, stop):
                 pending += [(cut, stop), (start, cut)]
             else:
-                found.append({"start": start, "stop": stop, "mean_oil": (sums[stop] - sums[start]) / (100 * (stop - start))})
+                mean_oil = (sums[stop] - sums[start]) / (100 * (stop - start))
+                found.append({"start": start, "stop": stop, "mean_oil": mean_oil})
         return found
 
     @F.pandas_udf("array<struct<start: int, stop: int, mean_oil: double>>")

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from gaugebook.functions.numbers import ratio
 from gaugebook.plans.kpi import daily_production
 from gaugebook.schema import PRODUCTS
-from gaugebook.sources.scratch import materialize
+from gaugebook.sources.scratch import materialize, materialized
 
 LEVELS = {f"{product}_level": volume for product, volume in PRODUCTS.items()}
 
+# Assets whose volumes agree to about half a percent train as one weighted point.
+CELL_WIDTH = 0.005
+
 
 def asset_peer_groups(readings: DataFrame, groups: int = 5, starts: int = 3) -> DataFrame:
     """Cluster assets by k-means on ln(1 + mean daily volume) of each product.
 
     The logarithm keeps a few large facilities from claiming all the groups. K-means can settle on a poor
-    split, so the tightest of several seeded starts is kept.
+    split, so the tightest of several seeded starts is kept. Its many passes read the occupied cells of a
+    fine grid, whose number levels off as assets are added.
     """
     means = {level: ratio(F.sum(volume), F.count("*")) for level, volume in LEVELS.items()}
     levels = materialize(
@@ -27,6 +31,12 @@ def asset_peer_groups(readings: DataFrame, groups: int = 5, starts: int = 3) ->
     )
     if levels.isEmpty():
         return levels.withColumn("peer_group", F.lit(0))
-    points = levels.withColumn("features", array_to_vector(F.array(*LEVELS)))
-    models = [KMeans(k=groups, seed=seed, maxIter=100, predictionCol="peer_group").fit(points) for seed in range(starts)]
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
+    features = array_to_vector(F.array(*LEVELS)).alias("features")
+    cells = levels.groupBy(*(F.floor(F.col(level) / CELL_WIDTH) for level in LEVELS)).agg(
+        F.count("*").alias("assets"), *(F.avg(level).alias(level) for level in LEVELS)
+    )
+    k_means = KMeans(k=groups, maxIter=100, weightCol="assets", predictionCol="peer_group")
+    with materialized(cells.select(features, "assets")) as points:
+        models = [k_means.fit(points, {k_means.seed: seed}) for seed in range(starts)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(levels.select("*", features)).drop("features")

@@ -54,7 +54,8 @@ def _naive_bayes(examples: DataFrame, texts: DataFrame) -> DataFrame:
     )
     words = texts.select("text", word)
     lengths = join_summary(words, vocabulary, ["word"]).groupBy("text").agg(F.count("*").alias("known_words"))
-    evidence = words.join(counts, "word").groupBy("text", "code").agg(F.sum(F.log1p(F.col("uses") / SMOOTHING)).alias("evidence"))
+    word_weight = F.log1p(F.col("uses") / SMOOTHING)
+    evidence = words.join(counts, "word").groupBy("text", "code").agg(F.sum(word_weight).alias("evidence"))
     score = F.col("log_prior") + F.col("evidence") - F.col("known_words") * F.col("log_uses")
     # Rounding keeps the order of floating-point additions from deciding a tie.
     scored = join_summary(evidence, codes, ["code"]).join(lengths, "text").withColumn("score", F.round(score, 9))

@@ -32,19 +32,17 @@ def failure_interval_weibull(incidents: DataFrame, assets: DataFrame, min_interv
         .where((F.col("intervals") >= min_intervals) & (F.col("shortest") < F.col("longest")))
     )
     pool = [*POOL, "intervals", "longest"]
-    bins = (
+    summary = F.struct(F.count("*").alias("n"), F.avg("depth").alias("mean"), F.stddev_pop("depth").alias("sd"))
+    scale = F.col("fit.relative_scale") * F.col("longest") / HOUR_SECONDS
+    return (
         join_summary(intervals, pools, POOL)
         .withColumn("depth", F.log1p((F.col("longest") - F.col("seconds")) / F.col("seconds")))
         .groupBy(*pool, F.floor(F.log("depth") * BINS_PER_E))
-        .agg(F.struct(F.count("*").alias("n"), F.avg("depth").alias("mean"), F.stddev_pop("depth").alias("sd")).alias("bin"))
-    )
-    return (
-        bins.groupBy(*pool)
+        .agg(summary.alias("bin"))
+        .groupBy(*pool)
         .agg(F.sort_array(F.collect_list("bin")).alias("bins"))
         .withColumn("fit", _solve(F.col("bins.n"), F.col("bins.mean"), F.col("bins.sd")))
-        .select(
-            *POOL, "intervals", "fit.shape", (F.col("fit.relative_scale") * F.col("longest") / HOUR_SECONDS).alias("scale_hours")
-        )
+        .select(*POOL, "intervals", "fit.shape", scale.alias("scale_hours"))
     )
 
 

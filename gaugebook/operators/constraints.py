@@ -6,10 +6,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.functions.numbers import NUMBER_PATTERN, any_of
+from gaugebook.functions.conditions import any_of, first_match
+from gaugebook.functions.numbers import NUMBER_PATTERN
 from gaugebook.functions.times import run_time, time_literal
 from gaugebook.operators.merge import union_all
-from gaugebook.operators.rules import first_failure
 from gaugebook.schema import ColumnSpec, Table
 
 
@@ -52,7 +52,7 @@ def not_allowed(value: Column, column: ColumnSpec) -> Column:
 
 
 def row_rules(table: Table) -> dict[str, Column]:
-    """The constraints that a single row can break, as rules for `first_failure`."""
+    """The constraints that a single row can break, as rules for `first_match`."""
     rules = {}
     for column in table.columns:
         value = F.col(column.name)
@@ -67,7 +67,7 @@ def row_rules(table: Table) -> dict[str, Column]:
 
 def check_primary_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys with a null part (``NULL_KEY``) or several rows (``REPEATED_KEY``), with their ``row_count``."""
-    problem = first_failure(
+    problem = first_match(
         {"NULL_KEY": any_of(F.col(key).isNull() for key in keys), "REPEATED_KEY": F.col("row_count") > 1}
     )
     counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))

@@ -1,6 +1,5 @@
 """Gap-free surrogate ids without a single-task sort."""
 
-from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -11,19 +10,17 @@ from gaugebook.session import shuffle_partitions
 BUCKETS_PER_TASK = 4
 
 
-def assign_surrogate_ids(
-    rows: DataFrame, name: str, unique_by: Sequence[str], after: int = 0
-) -> tuple[DataFrame, int]:
+def assign_surrogate_ids(rows: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
     """Number rows ``after + 1``, ``after + 2`` and so on, in no particular order. Returns them and the last id.
 
-    Rows are hashed into buckets on the columns that tell them apart, and each bucket counts on from the
-    sizes of the buckets before it. An id depends only on the data, so a retried task assigns the same
-    ones. The rows are read twice; cache them if they are expensive.
+    Rows are hashed into buckets, and each bucket counts on from the sizes of the buckets before it. An id
+    depends only on the data, so a retried task assigns the same ones. The rows are read twice. If many of
+    them may be alike, leave in a column that tells them apart, or they will all share a bucket.
     """
     buckets = BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*unique_by), F.lit(buckets)).cast("int"))
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(buckets)).cast("int"))
     sizes = dict(bucketed.groupBy("_bucket").count().collect())
     *offsets, last = accumulate((sizes.get(bucket, 0) for bucket in range(buckets)), initial=after)
     offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[F.col("_bucket")]
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*unique_by))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*rows.columns))
     return bucketed.withColumn(name, offset + place).drop("_bucket"), last

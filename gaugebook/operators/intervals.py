@@ -11,6 +11,11 @@ from gaugebook.operators.running import highest_before, running
 MAX_ARRAY_LENGTH = 4_096
 
 
+def interval_length() -> Column:
+    """The seconds that an interval covers."""
+    return F.col("end") - F.col("start")
+
+
 def expand_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat each row for every whole number from ``first`` up to ``last``, without building one huge array."""
     chunks = rows.withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(MAX_ARRAY_LENGTH))))
@@ -24,20 +29,32 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], weight: Column, g
     Returns the keys, ``start``, ``end`` and the summed ``weight``. Intervals with one start are united
     first, so a task never sorts more than a day's 86,400 starts of a key.
     """
-    starts = (
-        intervals.groupBy(*keys, "start")
-        .agg(F.max("end").alias("end"), F.sum(weight).alias("weight"))
-        .withColumn("day", period_number(F.col("start"), DAY_SECONDS))
-    )
-    reached = running(starts, keys, "day", ["start"], {"reach": highest_before("end")})
+    starts = intervals.groupBy(*keys, "start").agg(F.max("end").alias("end"), F.sum(weight).alias("weight"))
     opens = F.col("reach").isNull() | (F.col("start") > F.col("reach") + gap)
-    marked = reached.withColumn("opening", F.when(opens, F.col("start")))
+    marked = _with_reach(starts, keys).withColumn("opening", F.when(opens, F.col("start")))
     labelled = running(marked, keys, "day", ["start"], {"last_opening": highest_before("opening")})
     return labelled.groupBy(*keys, F.coalesce("opening", "last_opening").alias("start")).agg(
         F.max("end").alias("end"), F.sum("weight").alias("weight")
     )
 
 
+def trim_overlaps(intervals: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """Shorten each key's labelled intervals so that every covered second is left to the one that began first.
+
+    Among intervals with one start the longest wins, and then the lowest label.
+    """
+    winner = F.min(F.struct(-F.col("end"), label))[label]
+    starts = intervals.groupBy(*keys, "start").agg(F.max("end").alias("end"), winner.alias(label))
+    trimmed = _with_reach(starts, keys).select(*keys, label, F.greatest("start", "reach").alias("start"), "end")
+    return trimmed.where(interval_length() > 0)
+
+
+def _with_reach(starts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each interval's start ``day``, and as ``reach`` the latest end of those that start before it."""
+    dated = starts.withColumn("day", period_number(F.col("start"), DAY_SECONDS))
+    return running(dated, keys, "day", ["start"], {"reach": highest_before("end")})
+
+
 def split_intervals(intervals: DataFrame, name: str, length: int) -> DataFrame:
     """Cut non-empty intervals at the bounds of periods of ``length`` seconds, numbering the period as ``name``.
 

@@ -1,10 +1,9 @@
 """Combining tables: unions, latest-wins, upserts and lookups."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,13 +12,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def split_at(rows: DataFrame, position: Column, bounds: list[Column]) -> Iterator[DataFrame]:
-    """All rows, cut into consecutive slices at ascending bounds of a position that is never null."""
-    for low, high in pairwise([None, *bounds, None]):
-        above = rows if low is None else rows.where(position >= low)
-        yield above if high is None else above.where(position < high)
-
-
 def keep_latest(rows: DataFrame, keys: Sequence[str], *versions: str) -> DataFrame:
     """The row with the highest version for each key. A null version is the oldest.
 

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.functions.numbers import any_of, whole_quotient
+from gaugebook.functions.conditions import any_of
+from gaugebook.functions.numbers import whole_quotient
 
 # A block spans about a million values, and twelve-digit values fall into about a million blocks.
 BLOCK_BITS = 20

@@ -96,13 +96,15 @@ def _coinciding_pairs(slots: DataFrame, partners: DataFrame, tile_assets: int) -
     place = ["field_id", "slot"]
     tiles = slots.groupBy(*place).agg(F.ceil(F.count("*") / tile_assets).alias("tiles"))
     dealt = join_summary(slots, tiles, place).withColumn("tile", F.pmod(F.xxhash64("asset_id"), "tiles"))
-    copied = join_summary(partners, tiles, place).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    copied = join_summary(partners, tiles, place).withColumn("tile", every_tile)
     # The join gives more rows than it reads, so its tasks must not be merged by input size.
     spread = dealt.repartition(shuffle_partitions(slots.sparkSession), *place, "tile")
     return (
         spread.join(copied, [*place, "tile"])
         .where(_coincide())
-        .groupBy("field_id", F.least("asset_id", "partner").alias("left"), F.greatest("asset_id", "partner").alias("right"))
+        .withColumns({"left": F.least("asset_id", "partner"), "right": F.greatest("asset_id", "partner")})
+        .groupBy("field_id", "left", "right")
         .agg((F.min(_day_of_slot()) < F.max(_day_of_slot())).alias("repeated"))
     )
 

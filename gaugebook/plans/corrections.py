@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.functions.numbers import any_of, checked_cast, uptime_pct
+from gaugebook.functions.conditions import any_of, first_match
+from gaugebook.functions.numbers import checked_cast, uptime_pct
 from gaugebook.functions.times import from_date_key, to_date_key
 from gaugebook.operators.merge import keep_latest
-from gaugebook.operators.rules import first_failure
 from gaugebook.plans.kpi import ASSET_DAY, daily_downtime, daily_kpis, daily_production
 from gaugebook.plans.rejects import logged_readings
 from gaugebook.plans.validation import UNKNOWN_ASSET, production_fact_rows, validate_production
@@ -31,10 +31,13 @@ def production_change_feed(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     old = stored.select(*READING_KEY, F.lit(True).alias("is_stored"), *(F.col(c).alias(f"old_{c}") for c in compared))
     new = keep_latest(incoming, READING_KEY, "load_id").withColumnsRenamed({c: f"new_{c}" for c in compared})
     differs = any_of(~F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in compared)
-    change_type = first_failure({"INSERT": F.col("is_stored").isNull(), "UPDATE": differs})
+    change_type = first_match({"INSERT": F.col("is_stored").isNull(), "UPDATE": differs})
     values = (f"{side}_{name}" for name in compared for side in ("old", "new"))
-    changes = new.join(old, READING_KEY, "left").select(*READING_KEY, change_type.alias("change_type"), "load_id", *values)
-    return changes.where(F.col("change_type").isNotNull())
+    return (
+        new.join(old, READING_KEY, "left")
+        .select(*READING_KEY, change_type.alias("change_type"), "load_id", *values)
+        .where(F.col("change_type").isNotNull())
+    )
 
 
 def late_readings(staged: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,18 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.functions.conditions import first_match
 from gaugebook.functions.text import normalize_name
-from gaugebook.functions.times import to_date_key
+from gaugebook.functions.times import date_literal, to_date_key
 from gaugebook.operators.constraints import check_unique, conform_schema, row_rules
 from gaugebook.operators.merge import join_summary, keep_latest
-from gaugebook.operators.rules import first_failure
 from gaugebook.operators.running import highest_before, lowest_after, running, total_before, with_range_blocks
 from gaugebook.schema import DIM_ASSET, DIM_DATE, DIM_FIELD
 
 
 def screen_fields(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each field's newest record that meets the declaration, and the failing records with their ``reason``."""
-    passed, failed = _split(records.withColumn("reason", first_failure(row_rules(DIM_FIELD))))
+    passed, failed = _split(records.withColumn("reason", first_match(row_rules(DIM_FIELD))))
     return keep_latest(passed, DIM_FIELD.key, "load_id"), failed
 
 
@@ -28,8 +28,8 @@ def screen_assets(records: DataFrame, assets: DataFrame, fields: DataFrame) -> t
     """
     rules = {**row_rules(DIM_ASSET), "UNKNOWN field_id": F.col("_known_field").isNull()}
     known_fields = fields.select("field_id", F.lit(True).alias("_known_field"))
-    checked = records.join(known_fields, "field_id", "left").select(*records.columns, first_failure(rules).alias("reason"))
-    passed, failed = _split(checked)
+    located = records.join(known_fields, "field_id", "left")
+    passed, failed = _split(located.select(*records.columns, first_match(rules).alias("reason")))
 
     name_key = normalize_name("asset_name").alias("name_key")
     candidates = keep_latest(passed, DIM_ASSET.key, "load_id")
@@ -47,7 +47,7 @@ def _split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def build_dim_date(spark: SparkSession, first: date, last: date) -> DataFrame:
     """A calendar row for every day of the inclusive range; none if the range is reversed."""
-    day = F.date_add(F.lit(first.isoformat()).cast("date"), F.col("id").cast("int"))
+    day = F.date_add(date_literal(first), F.col("id").cast("int"))
     days = spark.range(max((last - first).days + 1, 0)).select(
         to_date_key(day).alias("date_key"),
         day.alias("full_date"),
@@ -65,7 +65,8 @@ def asset_status_history(records: DataFrame) -> DataFrame:
     Records count in ``load_id`` order. Those without an asset, a field or an allowed status are ignored.
     """
     state = F.struct("status", "field_id")
-    usable = records.dropna(subset=["asset_id", "field_id"]).where(F.col("status").isin(*DIM_ASSET.column("status").allowed))
+    has_status = F.col("status").isin(*DIM_ASSET.column("status").allowed)
+    usable = records.dropna(subset=["asset_id", "field_id"]).where(has_status)
     keys, order = ["asset_id"], ["load_id"]
     blocks = with_range_blocks(usable.select(*keys, *order, "load_dtm", state.alias("state")), keys, order, "block")
     compared = running(blocks, keys, "block", order, {"previous": highest_before(F.struct("load_id", "state"))})

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import exact_sum, is_productive, ratio
 from gaugebook.functions.times import DAY_SECONDS, from_date_key, from_epoch_days, seconds_between
+from gaugebook.operators.intervals import interval_length, split_intervals, trim_overlaps
 from gaugebook.operators.merge import join_summary
 from gaugebook.operators.running import as_of, highest_before, lowest_after, total_before
 from gaugebook.plans.kpi import ASSET_DAY, daily_downtime, dated_production
-from gaugebook.plans.outages import down_seconds_by_day
+from gaugebook.plans.outages import down_seconds_by_day, incident_intervals, tidy_reason
 from gaugebook.schema import TOTAL_TYPE, VOLUMES
+from gaugebook.sources.scratch import materialize
 
 
 def downtime_without_production(incidents: DataFrame, readings: DataFrame) -> DataFrame:
@@ -36,8 +38,9 @@ def production_during_downtime(incidents: DataFrame, readings: DataFrame) -> Dat
     counts = {"readings": F.lit(1), "productive_readings": is_productive().cast("int")}
     measured = readings.select("asset_id", "prod_dt", *VOLUMES).withColumns(counts)
     bounds = _incident_bounds(incidents.withColumn("end_dt", F.greatest("start_dt", "end_dt")))
-    totals = as_of(bounds, measured, ["asset_id"], "prod_dt", {name: total_before(name) for name in (*counts, *VOLUMES)})
-    signed = {name: F.when(F.col("is_end"), F.col(name)).otherwise(-F.col(name)) for name in (*counts, *VOLUMES)}
+    folds = {name: total_before(name) for name in (*counts, *VOLUMES)}
+    totals = as_of(bounds, measured, ["asset_id"], "prod_dt", folds)
+    signed = {name: F.when(F.col("is_end"), F.col(name)).otherwise(-F.col(name)) for name in folds}
     return (
         join_summary(bounds, totals, ["asset_id", "prod_dt"])
         .groupBy("event_id", "asset_id")
@@ -78,22 +81,49 @@ def readings_around_incidents(incidents: DataFrame, readings: DataFrame) -> Data
 
 def deferred_oil(incidents: DataFrame, readings: DataFrame, lookback_days: int = 14) -> DataFrame:
     """The oil lost on each day with downtime, at the mean rate of the asset's recent days without any."""
-    down = F.col("down_seconds")
-    days = dated_production(readings).join(down_seconds_by_day(incidents), ["asset_id", "day"], "full")
-    recent = Window.partitionBy("asset_id").orderBy("day").rangeBetween(-lookback_days, -1)
-    undisturbed_oil = F.when(down.isNull(), F.col("oil_bbl"))
-    baseline = ratio(F.col("baseline_total"), F.col("baseline_days"))
+    return _with_baselines(down_seconds_by_day(incidents), readings, lookback_days).select(
+        "asset_id",
+        from_epoch_days(F.col("day")).alias("down_date"),
+        "down_seconds",
+        "baseline_days",
+        "baseline_oil",
+        (F.col("baseline_oil") * F.col("down_seconds") / DAY_SECONDS).alias("deferred_oil_bbl"),
+    )
+
+
+def deferred_oil_by_reason(incidents: DataFrame, readings: DataFrame, lookback_days: int = 14) -> DataFrame:
+    """`deferred_oil` per month and reason, which ranks causes by barrels where the dashboard ranks them by hours.
+
+    A second that several incidents cover is charged to the one that began first, so the reasons add up to
+    the whole loss. ``unvalued_seconds`` fell on days without a baseline and add no oil.
+    """
+    seconds, baseline = F.col("seconds"), F.col("baseline_oil")
+    intervals = incident_intervals(incidents.withColumn("reason", tidy_reason()), "reason")
+    charged = materialize(
+        split_intervals(trim_overlaps(intervals, ["asset_id"], "reason"), "day", DAY_SECONDS)
+        .groupBy("asset_id", "day", "reason")
+        .agg(F.sum(interval_length()).alias("seconds"))
+    )
+    down_days = charged.groupBy("asset_id", "day").agg(F.sum(seconds).alias("down_seconds"))
     return (
-        days.withColumns(
-            {"baseline_days": F.count(undisturbed_oil).over(recent), "baseline_total": F.sum(undisturbed_oil).over(recent)}
-        )
-        .where(down.isNotNull())
-        .select(
-            "asset_id",
-            from_epoch_days(F.col("day")).alias("down_date"),
-            down,
-            "baseline_days",
-            baseline.alias("baseline_oil"),
-            (baseline * down / DAY_SECONDS).alias("deferred_oil_bbl"),
+        charged.join(_with_baselines(down_days, readings, lookback_days), ["asset_id", "day"])
+        .groupBy(F.trunc(from_epoch_days(F.col("day")), "month").alias("month_start"), "reason")
+        .agg(
+            F.sum(seconds).alias("down_seconds"),
+            F.sum(F.when(baseline.isNull(), seconds).otherwise(0)).alias("unvalued_seconds"),
+            F.sum(F.zeroifnull(baseline) * seconds / DAY_SECONDS).alias("deferred_oil_bbl"),
         )
     )
+
+
+def _with_baselines(down_days: DataFrame, readings: DataFrame, lookback_days: int) -> DataFrame:
+    """Add the number and the mean oil of the recent days on which the asset had readings and no downtime."""
+    recent = Window.partitionBy("asset_id").orderBy("day").rangeBetween(-lookback_days, -1)
+    undisturbed_oil = F.when(F.col("down_seconds").isNull(), F.col("oil_bbl"))
+    days, oil = F.count(undisturbed_oil).over(recent), F.sum(undisturbed_oil).over(recent)
+    return (
+        dated_production(readings)
+        .join(down_days, ["asset_id", "day"], "full")
+        .select(*down_days.columns, days.alias("baseline_days"), ratio(oil, days).alias("baseline_oil"))
+        .where(F.col("down_seconds").isNotNull())
+    )

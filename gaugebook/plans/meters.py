@@ -8,10 +8,11 @@ days are then joined up from a few rows each.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.functions.numbers import any_of, from_hundredths, to_hundredths
-from gaugebook.functions.times import HOUR_SECONDS, epoch_seconds, from_epoch_seconds
+from gaugebook.functions.conditions import any_of
+from gaugebook.functions.numbers import from_hundredths, ratio, to_hundredths
+from gaugebook.functions.times import HOUR_SECONDS, epoch_seconds, from_date_key, from_epoch_seconds
 from gaugebook.operators.quantiles import exact_quantiles
-from gaugebook.schema import PRODUCTS, VOLUME_TYPE, VOLUMES
+from gaugebook.schema import PRODUCTS, VOLUMES, VOLUME_TYPE
 from gaugebook.sources.scratch import materialize
 
 
@@ -45,6 +46,25 @@ def reading_gaps(readings: DataFrame, tolerance: float = 1.5) -> DataFrame:
     )
 
 
+def incomplete_reporting_days(readings: DataFrame, min_percent: int = 90) -> DataFrame:
+    """Days on which an asset sent under ``min_percent`` of its usual number of readings, the median over its days.
+
+    The KPIs add up whatever arrived, so on these days they show a drop in output that may never have happened.
+    """
+    count, usual = F.col("readings"), F.col("usual_readings")
+    asset = Window.partitionBy("asset_id")
+    in_upper_half = F.count("*").over(asset.orderBy(count)) * 2 >= F.count("*").over(asset)
+    return (
+        readings.groupBy("asset_id", "date_key")
+        .agg(F.count("*").alias("readings"))
+        .withColumn("upper_count", F.when(in_upper_half, count))
+        .withColumn("usual_readings", F.min("upper_count").over(asset))
+        .where(count * 100 < usual * min_percent)
+        .select("asset_id", from_date_key("date_key").alias("prod_date"), count, usual)
+        .withColumn("completeness", ratio(count, usual))
+    )
+
+
 def stuck_meter_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
     """Runs of at least ``min_readings`` consecutive readings with the same volumes, not all of them zero."""
     volumes = F.col("volumes")
@@ -59,7 +79,11 @@ def stuck_meter_runs(readings: DataFrame, min_readings: int = 6) -> DataFrame:
         .withColumn("run_no", F.count_if(~F.col("continues")).over(in_order))
         .select("*", "volumes.*")
         .groupBy("asset_id", "own_day", "run_no", *VOLUMES)
-        .agg(F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"), F.sum("readings").alias("readings"))
+        .agg(
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
+            F.sum("readings").alias("readings"),
+        )
         .where((F.col("readings") >= min_readings) & any_of(F.col(volume) != 0 for volume in VOLUMES))
         .select("asset_id", "run_start", "run_end", "readings", *VOLUMES)
     )
@@ -73,9 +97,8 @@ def _runs_within_days(readings: DataFrame) -> DataFrame:
     here = F.struct("place", "prod_dt")
     return (
         readings.select("asset_id", "date_key", "prod_dt", F.struct(*VOLUMES).alias("volumes"))
-        .withColumns(
-            {"place": F.row_number().over(day), "previous": F.lag(volumes).over(day), "following": F.lead(volumes).over(day)}
-        )
+        .withColumn("place", F.row_number().over(day))
+        .withColumns({"previous": F.lag(volumes).over(day), "following": F.lead(volumes).over(day)})
         .where((opens != closes) | previous.isNull() | following.isNull())
         .withColumn("first", F.when(opens, here).otherwise(F.lag(here).over(day)))
         .where(closes)

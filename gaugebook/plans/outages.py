@@ -7,94 +7,75 @@ however many incidents cover it. An incident covers its start but not its end.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.functions.numbers import ratio, sum_or_zero
 from gaugebook.functions.text import normalize_or_null
-from gaugebook.functions.times import (
-    DAY_SECONDS,
-    HOUR_SECONDS,
-    epoch_seconds,
-    from_epoch_days,
-    from_epoch_seconds,
-    period_number,
-)
-from gaugebook.operators.intervals import merge_intervals, split_intervals
-from gaugebook.operators.merge import join_summary
-from gaugebook.operators.running import running, total_before, with_range_blocks
+from gaugebook.functions.times import DAY_SECONDS, epoch_seconds, from_epoch_days, from_epoch_seconds, period_number
+from gaugebook.operators.intervals import interval_length, merge_intervals, split_intervals
+from gaugebook.operators.running import running, total_before
 from gaugebook.schema import KPI_DAILY
 from gaugebook.sources.scratch import materialize
 
 
 def is_unplanned() -> Column:
+    """Whether an incident was a breakdown rather than planned work."""
     return F.col("is_planned") == "N"
 
 
-def _length() -> Column:
-    return F.col("end") - F.col("start")
+def tidy_reason() -> Column:
+    """An incident's reason code without regard to case and outer spaces, or UNSPECIFIED."""
+    return F.coalesce(normalize_or_null("reason_code"), F.lit("UNSPECIFIED"))
 
 
-def _merged(incidents: DataFrame, *keys: str) -> DataFrame:
-    """Disjoint intervals per asset and any further keys, weighted by their number of incidents."""
-    intervals = incidents.where(F.col("end_dt") > F.col("start_dt")).select(
-        "asset_id", *keys, epoch_seconds("start_dt").alias("start"), epoch_seconds("end_dt").alias("end")
+def incident_intervals(incidents: DataFrame, *columns: str) -> DataFrame:
+    """The incidents that cover any time, as intervals with their asset and any further columns."""
+    return incidents.where(F.col("end_dt") > F.col("start_dt")).select(
+        "asset_id", *columns, epoch_seconds("start_dt").alias("start"), epoch_seconds("end_dt").alias("end")
     )
-    return merge_intervals(intervals, ["asset_id", *keys], F.lit(1))
+
+
+def outage_intervals(incidents: DataFrame, *keys: str) -> DataFrame:
+    """Disjoint intervals per asset and any further keys, weighted by their number of incidents."""
+    return merge_intervals(incident_intervals(incidents, *keys), ["asset_id", *keys], F.lit(1))
 
 
 def merge_overlapping_downtime(incidents: DataFrame) -> DataFrame:
     """One row per outage: a chain of one asset's incidents that overlap or touch."""
-    return _merged(incidents).select(
+    return outage_intervals(incidents).select(
         "asset_id",
         from_epoch_seconds(F.col("start")).alias("outage_start"),
         from_epoch_seconds(F.col("end")).alias("outage_end"),
-        _length().alias("outage_seconds"),
+        interval_length().alias("outage_seconds"),
         F.col("weight").alias("incidents"),
     )
 
 
 def down_seconds_by_day(incidents: DataFrame) -> DataFrame:
     """The ``down_seconds`` of every asset and epoch ``day`` that an incident covers."""
-    pieces = split_intervals(_merged(incidents), "day", DAY_SECONDS)
-    return pieces.groupBy("asset_id", "day").agg(F.sum(_length()).alias("down_seconds"))
+    pieces = split_intervals(outage_intervals(incidents), "day", DAY_SECONDS)
+    return pieces.groupBy("asset_id", "day").agg(F.sum(interval_length()).alias("down_seconds"))
 
 
 def calendar_day_uptime(incidents: DataFrame) -> DataFrame:
     """Seconds down, seconds down unplanned, and an uptime between 0 and 100, per asset and day with downtime."""
     scopes = F.when(is_unplanned(), F.lit([False, True])).otherwise(F.lit([False]))
-    outages = _merged(incidents.withColumn("unplanned_only", F.explode(scopes)), "unplanned_only")
+    outages = outage_intervals(incidents.withColumn("unplanned_only", F.explode(scopes)), "unplanned_only")
     days = (
         split_intervals(outages, "day", DAY_SECONDS)
         .groupBy("asset_id", from_epoch_days(F.col("day")).alias("down_date"))
         .agg(
-            F.sum(F.when(F.col("unplanned_only"), 0).otherwise(_length())).alias("down_seconds"),
-            F.sum(F.when(F.col("unplanned_only"), _length()).otherwise(0)).alias("unplanned_seconds"),
+            F.sum(F.when(F.col("unplanned_only"), 0).otherwise(interval_length())).alias("down_seconds"),
+            F.sum(F.when(F.col("unplanned_only"), interval_length()).otherwise(0)).alias("unplanned_seconds"),
         )
     )
     uptime = (DAY_SECONDS - F.col("down_seconds")).cast("decimal(5,0)") * 100 / DAY_SECONDS
     return days.withColumn("uptime_pct", uptime.cast(KPI_DAILY.column("uptime_pct").type))
 
 
-def asset_reliability(incidents: DataFrame, assets: DataFrame) -> DataFrame:
-    """Every asset's unplanned outages, their mean length, and the mean time from one to the next."""
-    failures = F.col("failures")
-    history = (
-        _merged(incidents.where(is_unplanned()))
-        .groupBy("asset_id")
-        .agg(F.count("*").alias("failures"), F.sum(_length()).alias("down"), (F.max("end") - F.min("start")).alias("span"))
-    )
-    return assets.join(history, "asset_id", "left").select(
-        "asset_id",
-        F.zeroifnull(failures).alias("failures"),
-        ratio(F.col("down"), failures * HOUR_SECONDS).alias("mttr_hours"),
-        ratio(F.col("span") - F.col("down"), (failures - 1) * HOUR_SECONDS).alias("mtbf_hours"),
-    )
-
-
 def field_peak_outages(incidents: DataFrame, assets: DataFrame) -> DataFrame:
     """The most assets of each field that were down at once, when that first happened, and for how long in all."""
     second, change = F.col("second"), F.col("change")
     edges = F.stack(F.lit(2), F.col("start"), F.lit(1), F.col("end"), F.lit(-1)).alias("second", "change")
     changes = materialize(
-        _merged(incidents)
+        outage_intervals(incidents)
         .join(assets, "asset_id")
         .select("field_id", edges)
         .groupBy("field_id", second)
@@ -109,7 +90,8 @@ def field_peak_outages(incidents: DataFrame, assets: DataFrame) -> DataFrame:
     levels = swept.groupBy("field_id", upper_level.alias("peak_assets_down")).agg(
         from_epoch_seconds(F.min(second)).alias("first_peak_dt"), F.sum(exit_or_entry).alias("seconds")
     )
-    peaks = levels.groupBy("field_id").agg(F.max(F.struct("peak_assets_down", "first_peak_dt", "seconds")).alias("peak"))
+    highest = F.max(F.struct("peak_assets_down", "first_peak_dt", "seconds"))
+    peaks = levels.groupBy("field_id").agg(highest.alias("peak"))
     sizes = assets.groupBy("field_id").agg(F.count("*").alias("field_assets"))
     return peaks.join(sizes, "field_id").select(
         "field_id",
@@ -118,30 +100,3 @@ def field_peak_outages(incidents: DataFrame, assets: DataFrame) -> DataFrame:
         "peak.first_peak_dt",
         F.col("peak.seconds").cast("bigint").alias("seconds_at_peak"),
     )
-
-
-def downtime_pareto(incidents: DataFrame, assets: DataFrame) -> DataFrame:
-    """The causes of unplanned downtime per asset type, worst first, with their cumulative share of the hours.
-
-    Reason codes are free text and there are only three types, so the ranking is not left to three tasks.
-    """
-    hours = F.col("downtime_hours")
-    reason = F.coalesce(normalize_or_null("reason_code"), F.lit("UNSPECIFIED"))
-    causes = (
-        incidents.where(is_unplanned())
-        .join(assets, "asset_id")
-        .groupBy("asset_type", reason.alias("reason"))
-        .agg(F.count("*").alias("incidents"), sum_or_zero("duration_hours").alias("downtime_hours"))
-        .withColumn("worst_first", -hours)
-    )
-    keys, order = ["asset_type"], ["worst_first", "reason"]
-    blocks = with_range_blocks(causes, keys, order, "block")
-    ranked = running(blocks, keys, "block", order, {"ahead": total_before(F.lit(1)), "hours_ahead": total_before(hours)})
-    return join_summary(ranked, blocks.groupBy(*keys).agg(F.sum(hours).alias("type_hours")), keys).select(
-        "asset_type",
-        "reason",
-        "incidents",
-        hours,
-        (F.col("ahead") + 1).cast("int").alias("reason_rank"),
-        ratio(F.col("hours_ahead") + hours, F.col("type_hours")).alias("cumulative_share"),
-    )

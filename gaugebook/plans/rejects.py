@@ -24,38 +24,40 @@ MISSING_DATE_PAYLOAD = {"asset_id": "asset_id", "prod_dt": "prod_dt", "date_key"
 INCIDENT_PAYLOAD = {"asset_name": "asset_name", "start_ts": "start_ts", "end_ts": "end_ts", "reason": "reason_code"}
 
 
-def production_rejects(validated: DataFrame) -> DataFrame:
-    """A log entry for each rejected reading, beside its ``load_id`` and ``asset_id``.
+def reading_log_entry() -> Column:
+    """The log entry of a validated reading that was rejected, as a struct.
 
     A faulty row is quoted as it was sent. A sound row for which the calendar lacks a day is described by
     its typed values, because the fault lies with the warehouse.
     """
     outcome = F.col("outcome")
-    missing_date = _entry(MISSING_DATE_PAYLOAD, concat_text(outcome, F.lit(" date_key="), F.col("date_key")))
-    entry = F.when(outcome == MISSING_DIM_DATE, missing_date).otherwise(_entry(READING_PAYLOAD, outcome))
-    return _entries(validated, PRODUCTION_PROCESS, entry)
+    missing_day = concat_text(outcome, F.lit(" date_key="), F.col("date_key"))
+    described = _entry(PRODUCTION_PROCESS, MISSING_DATE_PAYLOAD, missing_day)
+    quoted = _entry(PRODUCTION_PROCESS, READING_PAYLOAD, outcome)
+    return F.when(outcome == MISSING_DIM_DATE, described).otherwise(quoted)
 
 
-def downtime_rejects(validated: DataFrame) -> DataFrame:
-    """A log entry that quotes each rejected incident, beside its ``load_id`` and ``asset_id``."""
-    return _entries(validated, DOWNTIME_PROCESS, _entry(INCIDENT_PAYLOAD, F.col("outcome")))
+def incident_log_entry() -> Column:
+    """The log entry of a validated incident that was rejected, as a struct. It quotes the row as it was sent."""
+    return _entry(DOWNTIME_PROCESS, INCIDENT_PAYLOAD, F.col("outcome"))
 
 
-def _entry(payload: Mapping[str, str], problem: Column) -> Column:
+def log_entries(validated: DataFrame, entry: Column) -> DataFrame:
+    """The given kind of log entry for every rejected row, beside its ``load_id``."""
+    return validated.where(~is_accepted()).withColumn("entry", entry).select("load_id", "entry.*")
+
+
+def _entry(process_name: str, payload: Mapping[str, str], problem: Column) -> Column:
     """Every payload starts with the row's asset and time, which also form the record key."""
     asset, time, *_ = payload.values()
     return F.struct(
+        F.lit(process_name).alias("process_name"),
         concat_text(F.col(asset), F.lit("|"), F.col(time)).alias("record_key"),
         concat_text(F.lit(REJECT_PREFIX), problem).alias("err_msg"),
         labelled_text(payload).alias("row_payload"),
     )
 
 
-def _entries(validated: DataFrame, process_name: str, entry: Column) -> DataFrame:
-    rejected = validated.where(~is_accepted()).withColumn("entry", entry)
-    return rejected.select("load_id", "asset_id", F.lit(process_name).alias("process_name"), "entry.*")
-
-
 def reject_code(message: Column) -> Column:
     """The reject code that a log message names, or OTHER for messages of another kind."""
     first_word = F.substring_index(F.substr(message, F.lit(len(REJECT_PREFIX) + 1)), " ", 1)

@@ -28,9 +28,9 @@ DAILY_ASSET_SKETCHES = Table(
 def approx_volume_quantiles(readings: DataFrame, assets: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Percentiles of each product's reading volumes per asset type and month, within ``rank_error`` of their rank."""
     # Half of the allowance is kept back for the error that merging many tasks' summaries adds.
-    accuracy = math.ceil(2 / rank_error)
+    accuracy, ranks = math.ceil(2 / rank_error), list(QUANTILES.values())
     estimates = (
-        F.struct(F.lit(product).alias("product"), F.percentile_approx(volume, list(QUANTILES.values()), accuracy).alias("at"))
+        F.struct(F.lit(product).alias("product"), F.percentile_approx(volume, ranks, accuracy).alias("at"))
         for product, volume in PRODUCTS.items()
     )
     return (
@@ -61,11 +61,12 @@ def approx_producing_assets(sketches: DataFrame) -> DataFrame:
     """Estimated numbers of producing assets per DAY, WEEK and MONTH, from the daily sketches alone."""
     day = from_date_key("date_key")
     starts = {"DAY": day, "WEEK": F.trunc(day, "week"), "MONTH": F.trunc(day, "month")}
-    periods = (F.struct(F.lit(kind).alias("period_type"), start.alias("period_start")) for kind, start in starts.items())
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("assets"))
     return (
-        sketches.select(F.inline(F.array(*periods)), "readings", "assets")
+        sketches.withColumns(starts)
+        .unpivot(["readings", "assets"], list(starts), "period_type", "period_start")
         .groupBy("period_type", "period_start")
-        .agg(F.sum("readings").alias("readings"), F.hll_sketch_estimate(F.hll_union_agg("assets")).alias("producing_assets"))
+        .agg(F.sum("readings").alias("readings"), estimate.alias("producing_assets"))
     )
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.functions.numbers import any_of, duration_hours, try_decimal
+from gaugebook.functions.conditions import any_of, first_match
+from gaugebook.functions.numbers import duration_hours, try_decimal
 from gaugebook.functions.text import normalize_name, planned_flag
 from gaugebook.functions.times import to_date_key, try_timestamp
-from gaugebook.operators.rules import first_failure
 from gaugebook.schema import FACT_DOWNTIME, FACT_PRODUCTION, VOLUMES
 
 ACCEPTED = "ACCEPTED"
@@ -17,8 +17,13 @@ NEGATIVE_VOLUME = "NEGATIVE_VOLUME"
 MISSING_DIM_DATE = "MISSING_DIM_DATE"
 END_BEFORE_START = "END_BEFORE_START"
 
+# What a load keeps of an accepted row: the load id that brought it, and its fact columns but for the event id.
+READING_COLUMNS = ("load_id", *FACT_PRODUCTION.names)
+INCIDENT_COLUMNS = ("load_id", *(name for name in FACT_DOWNTIME.names if name != "event_id"))
+
 
 def is_accepted() -> Column:
+    """Whether a validated row may be loaded."""
     return F.col("outcome") == ACCEPTED
 
 
@@ -55,7 +60,7 @@ def validate_production(staged: DataFrame, assets: DataFrame, calendar: DataFram
     """
     # At most one small row for each day up to the year 9999, whatever the size of the facts.
     days = F.broadcast(calendar.select("date_key", F.lit(True).alias("_in_calendar")))
-    outcome = first_failure(
+    outcome = first_match(
         {
             UNKNOWN_ASSET: F.col("asset_id").isNull(),
             BAD_TIMESTAMP: F.col("prod_dt").isNull(),
@@ -86,7 +91,7 @@ def validate_downtime(staged: DataFrame, assets: DataFrame) -> DataFrame:
     Open incidents and those of no length are rejected. The calendar plays no part.
     """
     start, end = F.col("start_dt"), F.col("end_dt")
-    outcome = first_failure(
+    outcome = first_match(
         {
             UNKNOWN_ASSET: F.col("asset_id").isNull(),
             BAD_TIMESTAMP: start.isNull() | end.isNull(),
@@ -103,10 +108,9 @@ def validate_downtime(staged: DataFrame, assets: DataFrame) -> DataFrame:
 
 def production_fact_rows(validated: DataFrame) -> DataFrame:
     """The accepted readings as fact rows, each with the ``load_id`` that brought it. Keys may repeat."""
-    return validated.where(is_accepted()).select(*FACT_PRODUCTION.names, "load_id")
+    return validated.where(is_accepted()).select(*READING_COLUMNS)
 
 
 def downtime_fact_rows(validated: DataFrame) -> DataFrame:
     """The accepted incidents as fact rows, with their ``load_id`` and as yet without an event id."""
-    columns = [name for name in FACT_DOWNTIME.names if name not in FACT_DOWNTIME.key]
-    return validated.where(is_accepted()).select(*columns, "load_id")
+    return validated.where(is_accepted()).select(*INCIDENT_COLUMNS)

@@ -12,7 +12,9 @@ DOWNTIME_VIEW = "vw_downtime_reason_daily"
 PRODUCTION_VIEW = "vw_production_hourly"
 
 
-def join_dimensions(facts: DataFrame, calendar: DataFrame, assets: DataFrame, fields: DataFrame | None = None) -> DataFrame:
+def join_dimensions(
+    facts: DataFrame, calendar: DataFrame, assets: DataFrame, fields: DataFrame | None = None
+) -> DataFrame:
     """Add ``full_date`` and the columns of the asset and, if given, of its field. Rows without them drop out.
 
     Fields join the assets first, so the facts are shuffled at most once. Only the calendar, with one row

@@ -4,3 +4,20 @@ Every query takes ``(spark, data_dir)`` and returns a DataFrame. One that writes
 under ``spark.checkpoint.dir``, and leaves the data set as it is. Where SQL can state a query's answer, a
 DuckDB statement stands beside it; the tests hold the two against each other.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from gaugebook.queries import downtime, loads, maintenance, models, production, quality, reports, streams
+
+
+def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name, grouped by topic."""
+    return {
+        name: function
+        for topic in (loads, maintenance, reports, quality, production, downtime, models, streams)
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }

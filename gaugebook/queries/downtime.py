@@ -2,38 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugebook.plans import co_failures, downtime_impact, outages
+from gaugebook.plans import co_failures, downtime_impact, outages, reliability
 from gaugebook.queries import sql_parts as sql
 from gaugebook.schema import DIM_ASSET, FACT_DOWNTIME, FACT_PRODUCTION
 from gaugebook.sources.dataset import read_table, read_tables
 
+_UNPLANNED = "is_planned = 'N'"
+_REASON = f"coalesce(nullif({sql.name_key('reason_code')}, ''), 'UNSPECIFIED')"
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def _outages_sql(condition: str = "true") -> str:
     return f"""(
     SELECT asset_id, min(start_dt) AS outage_start, max(end_dt) AS outage_end,
         date_diff('second', outage_start, outage_end) AS outage_seconds, count(*) AS incidents
     FROM (
-        SELECT *, count(*) FILTER (start_dt > reach) OVER (PARTITION BY asset_id ORDER BY start_dt, event_id) AS outage_no
+        SELECT *,
+            count(*) FILTER (start_dt > reach) OVER (PARTITION BY asset_id ORDER BY start_dt, event_id) AS outage_no
         FROM (
-            SELECT *, max(end_dt) OVER (
-                PARTITION BY asset_id ORDER BY start_dt, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+            SELECT *, max(end_dt) OVER (PARTITION BY asset_id ORDER BY start_dt, event_id {_EARLIER_ROWS}) AS reach
             FROM fact_downtime_events WHERE end_dt > start_dt AND {condition}))
     GROUP BY asset_id, outage_no)"""
 
 
-def _down_days_sql(condition: str = "true") -> str:
+def _down_days_sql(stretches: str, keys: str = "asset_id") -> str:
     return f"""(
-    SELECT asset_id, midnight::DATE AS down_date,
+    SELECT {keys}, midnight::DATE AS down_date,
         sum(date_diff('second', greatest(outage_start, midnight), least(outage_end, midnight + INTERVAL 1 DAY)))::BIGINT
             AS down_seconds
-    FROM (
-        SELECT *, unnest(range(outage_start::DATE, outage_end, INTERVAL 1 DAY)) AS midnight FROM {_outages_sql(condition)})
+    FROM (SELECT *, unnest(range(outage_start::DATE, outage_end, INTERVAL 1 DAY)) AS midnight FROM {stretches})
     GROUP BY ALL)"""
 
 
-_UNPLANNED = "is_planned = 'N'"
-
-
 def merge_overlapping_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's overlapping and repeated incidents, merged into distinct outages."""
     return outages.merge_overlapping_downtime(read_table(spark, data_dir, FACT_DOWNTIME))
@@ -50,25 +50,27 @@ def calendar_day_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
 CALENDAR_UPTIME_SQL = f"""
 SELECT total.*, coalesce(unplanned.down_seconds, 0) AS unplanned_seconds,
     {sql.two_places("(86400 - total.down_seconds) * 100", 864, 6)} AS uptime_pct
-FROM {_down_days_sql()} total LEFT JOIN {_down_days_sql(_UNPLANNED)} unplanned USING (asset_id, down_date)"""
+FROM {_down_days_sql(_outages_sql())} total
+LEFT JOIN {_down_days_sql(_outages_sql(_UNPLANNED))} unplanned USING (asset_id, down_date)"""
 
 
 def asset_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures, mean time to repair and mean time between failures of every asset."""
-    return outages.asset_reliability(*read_tables(spark, data_dir, FACT_DOWNTIME, DIM_ASSET))
+    return reliability.asset_reliability(*read_tables(spark, data_dir, FACT_DOWNTIME, DIM_ASSET))
 
 
 RELIABILITY_SQL = f"""
-SELECT asset_id, count(outage_start) AS failures, avg(outage_seconds) / 3600 AS mttr_hours, avg(pause) / 3600 AS mtbf_hours
+SELECT asset_id, count(outage_start) AS failures, avg(outage_seconds) / 3600 AS mttr_hours,
+    avg(date_diff('second', previous_end, outage_start)) / 3600 AS mtbf_hours
 FROM dim_asset LEFT JOIN (
-    SELECT *, date_diff('second', lag(outage_end) OVER (PARTITION BY asset_id ORDER BY outage_start), outage_start) AS pause
+    SELECT *, lag(outage_end) OVER (PARTITION BY asset_id ORDER BY outage_start) AS previous_end
     FROM {_outages_sql(_UNPLANNED)}) USING (asset_id)
 GROUP BY ALL"""
 
 
 def downtime_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """The causes of unplanned downtime per asset type, ranked, to show which few account for most of it."""
-    return outages.downtime_pareto(*read_tables(spark, data_dir, FACT_DOWNTIME, DIM_ASSET))
+    return reliability.downtime_pareto(*read_tables(spark, data_dir, FACT_DOWNTIME, DIM_ASSET))
 
 
 RANKED_CAUSES_SQL = f"""
@@ -76,12 +78,51 @@ SELECT *, row_number() OVER worst_first::INTEGER AS reason_rank,
     sum(downtime_hours) OVER worst_first::DOUBLE / nullif(sum(downtime_hours) OVER (PARTITION BY asset_type), 0)
         AS cumulative_share
 FROM (
-    SELECT asset_type, coalesce(nullif({sql.name_key("reason_code")}, ''), 'UNSPECIFIED') AS reason,
-        count(*) AS incidents, sum(coalesce(duration_hours, 0)) AS downtime_hours
+    SELECT asset_type, {_REASON} AS reason, count(*) AS incidents, sum(coalesce(duration_hours, 0)) AS downtime_hours
     FROM fact_downtime_events JOIN dim_asset USING (asset_id) WHERE {_UNPLANNED} GROUP BY ALL)
 WINDOW worst_first AS (PARTITION BY asset_type ORDER BY downtime_hours DESC, reason)"""
 
 
+def chronic_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which an asset failed three times or more for one reason, never more than 72 hours apart."""
+    return reliability.chronic_failures(read_table(spark, data_dir, FACT_DOWNTIME))
+
+
+FAILURE_SPELLS_SQL = f"""
+WITH failures AS (
+    SELECT asset_id, {_REASON} AS reason, start_dt, max(end_dt) AS end_dt
+    FROM fact_downtime_events WHERE {_UNPLANNED} AND end_dt > start_dt GROUP BY ALL),
+reached AS (
+    SELECT *, max(end_dt) OVER (PARTITION BY asset_id, reason ORDER BY start_dt {_EARLIER_ROWS}) AS reach
+    FROM failures)
+SELECT asset_id, reason, min(start_dt) AS first_start, max(end_dt) AS last_end, count(*) AS failures
+FROM (
+    SELECT *, count(*) FILTER (start_dt > reach + INTERVAL 72 HOUR) OVER history AS spell_no
+    FROM reached WINDOW history AS (PARTITION BY asset_id, reason ORDER BY start_dt))
+GROUP BY asset_id, reason, spell_no HAVING count(*) >= 3"""
+
+
+def maintenance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures in the week before and the week after planned stops, to see which kinds of work pay off."""
+    return reliability.maintenance_effect(*read_tables(spark, data_dir, FACT_DOWNTIME, DIM_ASSET))
+
+
+FAILURES_AROUND_STOPS_SQL = f"""
+WITH failures AS (SELECT DISTINCT asset_id, start_dt AS failed FROM fact_downtime_events WHERE {_UNPLANNED}),
+stops AS (
+    SELECT DISTINCT asset_id, asset_type, {_REASON} AS reason, start_dt, end_dt,
+        start_dt - INTERVAL 7 DAY AS opening, end_dt + INTERVAL 7 DAY AS closing
+    FROM fact_downtime_events JOIN dim_asset USING (asset_id) WHERE is_planned = 'Y' AND end_dt > start_dt)
+SELECT asset_type, reason, count(DISTINCT (asset_id, start_dt, end_dt)) AS stops,
+    count(*) FILTER (opening <= failed AND failed < start_dt) AS failures_before,
+    count(*) FILTER (end_dt <= failed AND failed < closing) AS failures_after,
+    failures_after / nullif(failures_before, 0) AS failure_ratio
+FROM stops LEFT JOIN failures USING (asset_id)
+WHERE opening >= (SELECT min(start_dt) FROM fact_downtime_events)
+    AND closing <= (SELECT max(start_dt) FROM fact_downtime_events)
+GROUP BY asset_type, reason"""
+
+
 def field_peak_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most assets of each field that were down at the same moment."""
     return outages.field_peak_outages(*read_tables(spark, data_dir, FACT_DOWNTIME, DIM_ASSET))
@@ -148,7 +189,7 @@ def deferred_oil(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEFERRED_OIL_SQL = f"""
-WITH down AS {_down_days_sql()},
+WITH down AS {_down_days_sql(_outages_sql())},
 calm AS (FROM {sql.DAILY_VOLUMES} days ANTI JOIN down ON days.asset_id = down.asset_id AND prod_date = down_date)
 SELECT down.*, count(prod_date) AS baseline_days, avg(oil_bbl)::DOUBLE AS baseline_oil,
     baseline_oil * down_seconds / 86400 AS deferred_oil_bbl
@@ -156,6 +197,27 @@ FROM down LEFT JOIN calm ON down.asset_id = calm.asset_id AND down_date - prod_d
 GROUP BY down.asset_id, down_date, down_seconds"""
 
 
+def deferred_oil_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The oil that each cause of downtime cost per month, with every lost second charged to just one cause."""
+    return downtime_impact.deferred_oil_by_reason(*read_tables(spark, data_dir, FACT_DOWNTIME, FACT_PRODUCTION))
+
+
+OIL_LOST_PER_REASON_SQL = f"""
+WITH covering AS (SELECT *, {_REASON} AS reason FROM fact_downtime_events WHERE end_dt > start_dt),
+stretches AS (
+    SELECT *, lead(outage_start) OVER (PARTITION BY asset_id ORDER BY outage_start) AS outage_end
+    FROM (SELECT asset_id, start_dt AS outage_start FROM covering UNION SELECT asset_id, end_dt FROM covering)),
+charged AS (
+    SELECT asset_id, outage_start, outage_end, first(reason ORDER BY start_dt, end_dt DESC, reason) AS reason
+    FROM stretches JOIN covering USING (asset_id) WHERE start_dt <= outage_start AND outage_start < end_dt
+    GROUP BY ALL)
+SELECT date_trunc('month', down_date)::DATE AS month_start, reason, sum(part.down_seconds)::BIGINT AS down_seconds,
+    sum(if(baseline_oil IS NULL, part.down_seconds, 0))::BIGINT AS unvalued_seconds,
+    sum(coalesce(baseline_oil, 0) * part.down_seconds / 86400) AS deferred_oil_bbl
+FROM {_down_days_sql("charged", "asset_id, reason")} part JOIN ({DEFERRED_OIL_SQL}) USING (asset_id, down_date)
+GROUP BY month_start, reason"""
+
+
 def co_failing_asset_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of assets that repeatedly fail within five minutes of each other."""
     return co_failures.co_failing_asset_groups(*read_tables(spark, data_dir, FACT_DOWNTIME, DIM_ASSET))

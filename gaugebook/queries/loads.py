@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import sum_or_zero
-from gaugebook.functions.times import time_literal
 from gaugebook.jobs import etl, kpi, loads
 from gaugebook.jobs.staging import stage_files
-from gaugebook.operators.merge import split_at, union_all
+from gaugebook.operators.merge import union_all
 from gaugebook.plans import validation
 from gaugebook.plans.corrections import repeated_readings
-from gaugebook.plans.rejects import downtime_rejects, production_rejects
+from gaugebook.plans.rejects import incident_log_entry, log_entries, reading_log_entry
 from gaugebook.queries import sql_parts as sql
 from gaugebook.schema import (
     DIM_ASSET,
@@ -22,8 +21,8 @@ from gaugebook.schema import (
     ERROR_LOG,
     FACT_DOWNTIME,
     FACT_PRODUCTION,
-    FEED_LINES,
     FEEDS,
+    FEED_LINES,
     KPI_DAILY,
     STG_DOWNTIME,
     STG_PRODUCTION,
@@ -31,9 +30,9 @@ from gaugebook.schema import (
     VOLUMES,
 )
 from gaugebook.sources.dataset import read_table, read_tables, working_copy
-from gaugebook.sources.feeds import land_feed_lines
-from gaugebook.sources.scratch import cached, scratch_folder
-from gaugebook.sources.warehouse import Warehouse
+from gaugebook.sources.landing import land_feed_lines
+from gaugebook.sources.scratch import materialized, scratch_folder
+from gaugebook.streaming.replay import write_arrival_waves
 
 # What the loads look up and write, besides staging.
 LOAD_TABLES = (DIM_ASSET, DIM_DATE, FACT_PRODUCTION, FACT_DOWNTIME, ERROR_LOG)
@@ -56,7 +55,9 @@ def stage_production_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage_archive(spark, data_dir, "production")
 
 
-STAGED_READINGS_SQL = "FROM " + sql.staged_lines("production", "(SELECT coalesce(max(load_id), 0) FROM stg_production_hourly)")
+STAGED_READINGS_SQL = "FROM " + sql.staged_lines(
+    "production", after="(SELECT coalesce(max(load_id), 0) FROM stg_production_hourly)"
+)
 
 
 def stage_downtime_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,9 @@ def stage_downtime_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage_archive(spark, data_dir, "downtime")
 
 
-STAGED_INCIDENTS_SQL = "FROM " + sql.staged_lines("downtime", "(SELECT coalesce(max(load_id), 0) FROM stg_downtime_events)")
+STAGED_INCIDENTS_SQL = "FROM " + sql.staged_lines(
+    "downtime", after="(SELECT coalesce(max(load_id), 0) FROM stg_downtime_events)"
+)
 
 
 def validate_production(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +76,8 @@ def validate_production(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated.select("load_id", "asset_id", "prod_dt", *VOLUMES, "outcome")
 
 
-READING_OUTCOMES_SQL = f"SELECT load_id, asset_id, prod_dt, oil_bbl, gas_mcf, water_bbl, outcome FROM {sql.validated_readings()}"
+READING_OUTCOMES_SQL = f"""
+SELECT load_id, asset_id, prod_dt, oil_bbl, gas_mcf, water_bbl, outcome FROM {sql.validated_readings()}"""
 
 
 def validate_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,15 +93,15 @@ SELECT load_id, asset_id, start_dt, end_dt, duration_hours, is_planned, outcome
 def _log(spark: SparkSession, data_dir: str, entries: DataFrame) -> DataFrame:
     warehouse = working_copy(spark, data_dir, ERROR_LOG)
     before = warehouse.position(ERROR_LOG)
-    with cached(entries):
-        loads.log_errors(warehouse, entries)
+    with materialized(entries) as rejects:
+        loads.log_errors(warehouse, rejects)
     return warehouse.read_written(ERROR_LOG, before).drop("err_dtm")
 
 
 def production_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every rejected staged reading, and return the entries that the log gained."""
     validated = validation.validate_production(*read_tables(spark, data_dir, STG_PRODUCTION, DIM_ASSET, DIM_DATE))
-    return _log(spark, data_dir, production_rejects(validated))
+    return _log(spark, data_dir, log_entries(validated, reading_log_entry()))
 
 
 READING_REJECTS_WITHOUT_IDS_SQL = f"""
@@ -116,7 +120,7 @@ SELECT 'sp_load_production_hourly' AS process_name, * FROM (
 def downtime_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every rejected staged incident, and return the entries that the log gained."""
     validated = validation.validate_downtime(*read_tables(spark, data_dir, STG_DOWNTIME, DIM_ASSET))
-    return _log(spark, data_dir, downtime_rejects(validated))
+    return _log(spark, data_dir, log_entries(validated, incident_log_entry()))
 
 
 INCIDENT_REJECTS_WITHOUT_IDS_SQL = f"""
@@ -191,11 +195,13 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TABLE_GAINS_SQL = f"""
 SELECT 'fact_production_hourly' AS table_name, (SELECT count(*) FROM fact_production_hourly) AS rows_before,
-    (SELECT count(*) FROM fact_production_hourly SEMI JOIN {sql.winning_readings()} USING (asset_id, prod_dt)) AS rows_matched,
+    (SELECT count(*) FROM fact_production_hourly SEMI JOIN {sql.winning_readings()} USING (asset_id, prod_dt))
+        AS rows_matched,
     count(*) AS rows_after, CAST(coalesce(sum(oil_bbl), 0) AS DECIMAL(38, 2)) AS total_after
 FROM {sql.LOADED_READINGS}
 UNION ALL
-SELECT 'fact_downtime_events', (SELECT count(*) FROM fact_downtime_events), 0, count(*), coalesce(sum(duration_hours), 0)
+SELECT 'fact_downtime_events', (SELECT count(*) FROM fact_downtime_events), 0,
+    count(*), coalesce(sum(duration_hours), 0)
 FROM {sql.LOADED_INCIDENTS}
 UNION ALL
 SELECT 'etl_error_log', count(*), 0,
@@ -220,7 +226,7 @@ KPIS_AFTER_TWO_RUNS_SQL = "FROM " + sql.kpis(
 
 
 def resume_etl_after_stop(
-    spark: SparkSession, data_dir: str, stops: Sequence[str] = ("log_rejected_readings", "append_incidents")
+    spark: SparkSession, data_dir: str, stops: Sequence[str] = ("log_reading_rejects", "append_incidents")
 ) -> DataFrame:
     """Stop one run after some steps, restarting it each time, and report the rows, keys and total of its tables."""
     warehouse = working_copy(spark, data_dir, STG_PRODUCTION, STG_DOWNTIME, *LOAD_TABLES)
@@ -238,7 +244,8 @@ def resume_etl_after_stop(
 
 
 TABLE_TOTALS_SQL = f"""
-SELECT table_name, rows_after AS row_count, rows_after AS distinct_keys, total_after AS total FROM ({TABLE_GAINS_SQL})"""
+SELECT table_name, rows_after AS row_count, rows_after AS distinct_keys, total_after AS total
+FROM ({TABLE_GAINS_SQL})"""
 
 
 def incremental_load(
@@ -247,12 +254,11 @@ def incremental_load(
     """Load staging as it stood on each run date and at the end, taking only new rows, and return the final KPIs."""
     warehouse = working_copy(spark, data_dir, *LOAD_TABLES)
     kpi.rebuild_kpi_daily(warehouse)
-    bounds = [time_literal(run_date) for run_date in run_dates]
-    arrivals = (split_at(read_table(spark, data_dir, table), F.col("load_dtm"), bounds) for table in FEEDS.values())
-    for delivery in zip(*arrivals):
-        warehouse = Warehouse(spark, warehouse.location)
-        for table, rows in zip(FEEDS.values(), delivery):
-            warehouse.append(table, rows)
+    arrivals = {table: write_arrival_waves(read_table(spark, data_dir, table), run_dates) for table in FEEDS.values()}
+    for run in range(len(run_dates) + 1):
+        warehouse = warehouse.reopen()
+        for table, folders in arrivals.items():
+            warehouse.attach(table, folders[run])
         etl.load_new_rows(warehouse)
     return warehouse.read(KPI_DAILY).drop("refresh_dtm")
 

@@ -17,28 +17,29 @@ from gaugebook.schema import (
     FACT_DOWNTIME,
     FACT_PRODUCTION,
     FEED_LINES,
-    KPI_DAILY,
     MART_TABLES,
     STG_ASSET,
     STG_FIELD,
     STG_PRODUCTION,
     VOLUMES,
 )
-from gaugebook.sources.dataset import read_table, working_copy
-from gaugebook.sources.feeds import land_feed_lines
+from gaugebook.sources.dataset import read_mart, read_table, working_copy
+from gaugebook.sources.landing import land_feed_lines
 from gaugebook.sources.scratch import scratch_folder
 
 
 def create_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Import the data set into a warehouse with an empty KPI table, and account for every stored column."""
-    imports = {table: read_table(spark, data_dir, table) for table in MART_TABLES if table != KPI_DAILY}
-    warehouse = tables.create_warehouse(spark, location or scratch_folder(spark, "warehouse"), imports)
+    location = location or scratch_folder(spark, "warehouse")
+    warehouse = tables.create_warehouse(spark, location, read_mart(spark, data_dir))
     return column_profile({table.name: warehouse.read(table) for table in MART_TABLES})
 
 
-COLUMN_PROFILE_SQL = "\nUNION ALL ".join(
-    f"SELECT '{table.name}' AS table_name, '{name}' AS column_name, {position} AS column_position, "
-    + ("0, 0" if table == KPI_DAILY else f"count(*) AS row_count, count(*) - count({name}) AS null_count FROM {table.name}")
+_NO_KPIS = f"WITH kpi_daily_asset AS (SELECT *, NULL AS refresh_dtm FROM {sql.kpis()} WHERE false)\n"
+
+COLUMN_PROFILE_SQL = _NO_KPIS + "\nUNION ALL ".join(
+    f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name, {position} AS column_position,
+        count(*) AS row_count, count(*) - count({name}) AS null_count FROM {table.name}"""
     for table in MART_TABLES
     for position, name in enumerate(table.names, 1)
 )
@@ -61,7 +62,7 @@ FROM winners UNION ALL FROM dim_field ANTI JOIN winners USING (field_id)"""
 
 
 def load_dim_asset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the sound supplied asset records with a name of their own, quarantine the others, and return the dimension."""
+    """Upsert the sound, uniquely named asset records, quarantine the others, and return the dimension."""
     warehouse = working_copy(spark, data_dir, DIM_ASSET, DIM_FIELD)
     dimensions.load_dim_asset(warehouse, read_table(spark, data_dir, STG_ASSET))
     return warehouse.read(DIM_ASSET)

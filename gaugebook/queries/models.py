@@ -32,7 +32,8 @@ def remaining_reserves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_daily_oil(spark: SparkSession, data_dir: str, first_date: date = date(2026, 1, 4)) -> DataFrame:
     """Each well's predicted daily oil for a week, beside what it really produced."""
-    return decline.forecast_daily_oil(*read_tables(spark, data_dir, FACT_PRODUCTION, FACT_DOWNTIME, DIM_ASSET), first_date)
+    tables = read_tables(spark, data_dir, FACT_PRODUCTION, FACT_DOWNTIME, DIM_ASSET)
+    return decline.forecast_daily_oil(*tables, first_date)
 
 
 def production_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

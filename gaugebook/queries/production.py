@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugebook.plans import meters, production, sketches
+from gaugebook.plans import meters, portfolio, series, sketches
 from gaugebook.queries import sql_parts as sql
 from gaugebook.schema import DIM_ASSET, DIM_FIELD, FACT_PRODUCTION, VOLUMES
 from gaugebook.sources.dataset import read_table, read_tables, working_copy
@@ -18,8 +18,21 @@ WITH steps AS (
     SELECT asset_id, lag(prod_dt) OVER (PARTITION BY asset_id ORDER BY prod_dt) AS gap_start, prod_dt AS gap_end,
         date_diff('second', gap_start, gap_end) AS gap_seconds
     FROM fact_production_hourly)
-FROM steps JOIN (SELECT asset_id, quantile_disc(gap_seconds, 0.5) AS usual_seconds FROM steps GROUP BY ALL) USING (asset_id)
-WHERE gap_seconds > 3600 AND 2 * gap_seconds > 3 * usual_seconds"""
+SELECT *, quantile_disc(gap_seconds, 0.5) OVER (PARTITION BY asset_id) AS usual_seconds
+FROM steps QUALIFY gap_seconds > 3600 AND 2 * gap_seconds > 3 * usual_seconds"""
+
+
+def incomplete_reporting_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asset-days with under 90 percent of the usual number of readings, whose KPI volumes are likely too low."""
+    return meters.incomplete_reporting_days(read_table(spark, data_dir, FACT_PRODUCTION))
+
+
+INCOMPLETE_DAYS_SQL = """
+SELECT *, readings / usual_readings AS completeness
+FROM (
+    SELECT *, quantile_disc(readings, 0.5) OVER (PARTITION BY asset_id) AS usual_readings
+    FROM (SELECT asset_id, prod_dt::DATE AS prod_date, count(*) AS readings FROM fact_production_hourly GROUP BY ALL))
+WHERE 10 * readings < 9 * usual_readings"""
 
 
 def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +57,8 @@ def production_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ANOMALIES_SQL = """
 WITH volumes AS (
-    SELECT asset_id, prod_dt, unnest(['oil', 'gas', 'water']) AS product, unnest([oil_bbl, gas_mcf, water_bbl]) AS volume
+    SELECT asset_id, prod_dt,
+        unnest(['oil', 'gas', 'water']) AS product, unnest([oil_bbl, gas_mcf, water_bbl]) AS volume
     FROM fact_production_hourly),
 centred AS (
     SELECT *, quantile_disc(volume, 0.5) OVER (PARTITION BY asset_id, product) AS median_volume
@@ -57,7 +71,7 @@ FROM centred QUALIFY median_deviation > 0 AND abs(volume - median_volume) > 6 *
 
 def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every asset on one hourly grid, whatever its reporting interval, with its totals unchanged."""
-    return production.hourly_resample(read_table(spark, data_dir, FACT_PRODUCTION))
+    return series.hourly_resample(read_table(spark, data_dir, FACT_PRODUCTION))
 
 
 HOURLY_GRID_SQL = f"""
@@ -76,7 +90,7 @@ WINDOW sharing AS (PARTITION BY grid.asset_id, reported_hour)"""
 
 def fill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken daily series for every asset, with estimates for the days without readings."""
-    return production.fill_missing_days(read_table(spark, data_dir, FACT_PRODUCTION))
+    return series.fill_missing_days(read_table(spark, data_dir, FACT_PRODUCTION))
 
 
 FILLED_DAYS_SQL = f"""
@@ -98,20 +112,21 @@ FROM placed"""
 
 def rolling_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily oil per asset with its seven-day mean, day-on-day change and cumulative total."""
-    return production.rolling_production(read_table(spark, data_dir, FACT_PRODUCTION))
+    return series.rolling_production(read_table(spark, data_dir, FACT_PRODUCTION))
 
 
 ROLLING_OIL_SQL = f"""
 SELECT asset_id, prod_date, oil_bbl,
     avg(oil_bbl) OVER (history RANGE INTERVAL 6 DAY PRECEDING)::DOUBLE AS oil_avg_7d,
-    oil_bbl - sum(oil_bbl) OVER (history RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS oil_change,
+    oil_bbl - sum(oil_bbl) OVER (history RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+        AS oil_change,
     sum(oil_bbl) OVER history AS oil_cumulative
 FROM {sql.DAILY_VOLUMES} WINDOW history AS (PARTITION BY asset_id ORDER BY prod_date)"""
 
 
 def monthly_production_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volumes by field, with subtotals per operator and a total per month."""
-    return production.monthly_production_rollup(*read_tables(spark, data_dir, FACT_PRODUCTION, DIM_ASSET, DIM_FIELD))
+    return portfolio.monthly_production_rollup(*read_tables(spark, data_dir, FACT_PRODUCTION, DIM_ASSET, DIM_FIELD))
 
 
 MONTHLY_ROLLUP_SQL = """
@@ -130,7 +145,7 @@ _WELL_MONTHS = """(
 
 def top_wells_by_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best oil wells of each field and month."""
-    return production.top_wells_by_field(*read_tables(spark, data_dir, FACT_PRODUCTION, DIM_ASSET))
+    return portfolio.top_wells_by_field(*read_tables(spark, data_dir, FACT_PRODUCTION, DIM_ASSET))
 
 
 TOP_WELLS_SQL = f"""
@@ -142,7 +157,7 @@ WINDOW peers AS (PARTITION BY month_start, field_id) QUALIFY well_rank <= 3"""
 
 def well_fluid_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each well's monthly water cut and gas-oil ratio. A rising water cut is the first sign of an ageing well."""
-    return production.well_fluid_ratios(*read_tables(spark, data_dir, FACT_PRODUCTION, DIM_ASSET))
+    return portfolio.well_fluid_ratios(*read_tables(spark, data_dir, FACT_PRODUCTION, DIM_ASSET))
 
 
 FLUID_RATIOS_SQL = f"""
@@ -155,9 +170,52 @@ FROM ratios LEFT JOIN ratios earlier
 ON ratios.asset_id = earlier.asset_id AND ratios.month_start = earlier.month_start + INTERVAL 1 MONTH"""
 
 
+def well_type_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The low, median and high daily oil of each basin's wells by age, as a yardstick for old and planned wells."""
+    return portfolio.well_type_curves(*read_tables(spark, data_dir, FACT_PRODUCTION, DIM_ASSET, DIM_FIELD))
+
+
+TYPE_CURVES_SQL = f"""
+WITH rates AS (
+    SELECT asset_id, basin,
+        year(prod_date) - year(start_date) - (strftime(prod_date, '%m%d') < strftime(start_date, '%m%d'))::INTEGER
+            AS years_in_service,
+        {sql.two_places("sum(oil_bbl) * 100", "count(*)", 38)} AS rate
+    FROM {sql.DAILY_VOLUMES} JOIN dim_asset USING (asset_id) JOIN dim_field USING (field_id)
+    WHERE asset_type = 'WELL' AND oil_bbl > 0 AND prod_date >= start_date GROUP BY ALL)
+SELECT basin, years_in_service, count(*) AS wells,
+    list(rate ORDER BY rate)[(count(*) + 9) // 10] AS low_oil_bbl,
+    list(rate ORDER BY rate)[(count(*) + 1) // 2] AS median_oil_bbl,
+    list(rate ORDER BY rate)[(9 * count(*) + 9) // 10] AS high_oil_bbl
+FROM rates GROUP BY basin, years_in_service"""
+
+
+def weekly_oil_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each field's change in oil from week to week, split among assets that started, stopped, gained and lost."""
+    return portfolio.weekly_oil_bridge(*read_tables(spark, data_dir, FACT_PRODUCTION, DIM_ASSET))
+
+
+OIL_BRIDGE_SQL = """
+WITH weeks AS (
+    SELECT asset_id, date_trunc('week', prod_dt)::DATE AS week_start, sum(oil_bbl) AS total
+    FROM fact_production_hourly GROUP BY ALL),
+pairs AS (
+    SELECT asset_id, week_start, coalesce(weeks.total, 0) AS oil, coalesce(earlier.total, 0) AS previous
+    FROM weeks FULL JOIN (SELECT * REPLACE (week_start + 7 AS week_start) FROM weeks) earlier
+    USING (asset_id, week_start))
+SELECT field_id, week_start, sum(previous) AS previous_oil_bbl,
+    sum(if(previous = 0, oil, 0)) AS started_bbl, sum(if(oil = 0, previous, 0)) AS stopped_bbl,
+    sum(if(0 IN (oil, previous), 0, greatest(oil - previous, 0))) AS gained_bbl,
+    sum(if(0 IN (oil, previous), 0, greatest(previous - oil, 0))) AS lost_bbl, sum(oil) AS oil_bbl
+FROM pairs JOIN dim_asset USING (asset_id)
+WHERE week_start - 7 >= (SELECT min(prod_dt)::DATE FROM fact_production_hourly)
+    AND week_start + 6 <= (SELECT max(prod_dt)::DATE FROM fact_production_hourly)
+GROUP BY ALL"""
+
+
 def asset_status_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active assets that have stopped producing, and inactive ones that still produce."""
-    return production.asset_status_mismatches(*read_tables(spark, data_dir, FACT_PRODUCTION, DIM_ASSET))
+    return portfolio.asset_status_mismatches(*read_tables(spark, data_dir, FACT_PRODUCTION, DIM_ASSET))
 
 
 STATUS_MISMATCHES_SQL = f"""

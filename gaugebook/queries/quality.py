@@ -21,8 +21,8 @@ from gaugebook.schema import (
     STG_DOWNTIME,
     STG_FIELD,
     STG_PRODUCTION,
-    VOLUME_COLUMNS,
     VOLUMES,
+    VOLUME_COLUMNS,
     Table,
 )
 from gaugebook.sources.dataset import read_table, read_tables
@@ -90,24 +90,27 @@ WHERE asset_name IS NOT NULL GROUP BY ALL HAVING assets > 1"""
 
 def check_foreign_keys(spark: SparkSession, data_dir: str, orphan_dir: str | None = None) -> DataFrame:
     """Orphan counts for each declared relationship and for the supplied assets; see `audit_foreign_keys`."""
-    rows = {table: read_table(spark, data_dir, table) for table in (DIM_ASSET, FACT_PRODUCTION, FACT_DOWNTIME, STG_ASSET)}
+    children = DIM_ASSET, FACT_PRODUCTION, FACT_DOWNTIME, STG_ASSET
+    rows = {table: read_table(spark, data_dir, table) for table in children}
     rows[KPI_DAILY] = _kpi_keys(spark, data_dir)
     parents = {table.name: read_table(spark, data_dir, table) for table in (DIM_FIELD, DIM_ASSET, DIM_DATE)}
     return audit_foreign_keys(rows, parents, orphan_dir or scratch_folder(spark, "orphans"))
 
 
-ORPHAN_COUNTS_SQL = "\nUNION ALL ".join(
+_KPI_KEYS = "WITH kpi_daily_asset AS (SELECT DISTINCT date_key, asset_id FROM fact_production_hourly)\n"
+
+ORPHAN_COUNTS_SQL = _KPI_KEYS + "\nUNION ALL ".join(
     f"""SELECT '{child}.{key}' AS child_column, count({key}) AS checked_rows, count(orphan) AS orphan_rows,
         count(DISTINCT orphan) AS orphan_values
-    FROM (SELECT {key}, CASE WHEN {key} NOT IN (SELECT {key} FROM {parent}) THEN {key} END AS orphan FROM {rows or child})"""
-    for child, key, parent, rows in (
-        ("dim_asset", "field_id", "dim_field", None),
-        ("stg_asset", "field_id", "dim_field", None),
-        ("fact_production_hourly", "asset_id", "dim_asset", None),
-        ("fact_production_hourly", "date_key", "dim_date", None),
-        ("fact_downtime_events", "asset_id", "dim_asset", None),
-        ("kpi_daily_asset", "asset_id", "dim_asset", "(SELECT DISTINCT date_key, asset_id FROM fact_production_hourly)"),
-        ("kpi_daily_asset", "date_key", "dim_date", "(SELECT DISTINCT date_key, asset_id FROM fact_production_hourly)"),
+    FROM (SELECT {key}, CASE WHEN {key} NOT IN (SELECT {key} FROM {parent}) THEN {key} END AS orphan FROM {child})"""
+    for child, key, parent in (
+        ("dim_asset", "field_id", "dim_field"),
+        ("stg_asset", "field_id", "dim_field"),
+        ("fact_production_hourly", "asset_id", "dim_asset"),
+        ("fact_production_hourly", "date_key", "dim_date"),
+        ("fact_downtime_events", "asset_id", "dim_asset"),
+        ("kpi_daily_asset", "asset_id", "dim_asset"),
+        ("kpi_daily_asset", "date_key", "dim_date"),
     )
 )
 
@@ -160,6 +163,10 @@ def check_value_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _overflows_sql(text: str) -> str:
+    return f"{sql.is_number(text)} AND TRY_CAST({text} AS DECIMAL(12, 2)) IS NULL"
+
+
 OVERSIZED_VALUES_SQL = "\nUNION ALL ".join(
     f"""SELECT '{table}' AS table_name, load_id, '{name}' AS column_name, '{problem}' AS problem, {name} AS bad_value
     FROM {table} WHERE {condition}"""
@@ -171,10 +178,7 @@ OVERSIZED_VALUES_SQL = "\nUNION ALL ".join(
         ("stg_asset", "asset_name", "TOO_LONG", "length(asset_name) > 100"),
         ("stg_asset", "asset_type", "TOO_LONG", "length(asset_type) > 30"),
         ("stg_asset", "status", "TOO_LONG", "length(status) > 20"),
-        *(
-            ("stg_production_hourly", name, "TOO_LARGE", f"{sql.is_number(name)} AND TRY_CAST({name} AS DECIMAL(12, 2)) IS NULL")
-            for name in VOLUMES
-        ),
+        *(("stg_production_hourly", name, "TOO_LARGE", _overflows_sql(name)) for name in VOLUMES),
     )
 )
 
@@ -196,7 +200,8 @@ UNION ALL SELECT 'dim_date', count(*) FROM dim_date"""
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row accounted for by feed, arrival day and outcome, to watch data quality over time."""
-    return monitoring.load_reconciliation(*read_tables(spark, data_dir, STG_PRODUCTION, STG_DOWNTIME, DIM_ASSET, DIM_DATE))
+    tables = read_tables(spark, data_dir, STG_PRODUCTION, STG_DOWNTIME, DIM_ASSET, DIM_DATE)
+    return monitoring.load_reconciliation(*tables)
 
 
 OUTCOME_SHARES_SQL = f"""
@@ -211,7 +216,8 @@ GROUP BY feed, load_date, outcome"""
 def production_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the production load: the readings it would insert or change, with old and new values."""
     validated = validate_production(*read_tables(spark, data_dir, STG_PRODUCTION, DIM_ASSET, DIM_DATE))
-    return corrections.production_change_feed(read_table(spark, data_dir, FACT_PRODUCTION), production_fact_rows(validated))
+    stored = read_table(spark, data_dir, FACT_PRODUCTION)
+    return corrections.production_change_feed(stored, production_fact_rows(validated))
 
 
 READING_CHANGES_SQL = f"""

@@ -17,6 +17,7 @@ from gaugebook.schema import (
     DIM_FIELD,
     FACT_DOWNTIME,
     FACT_PRODUCTION,
+    FEEDS,
     KPI_DAILY,
     STG_DOWNTIME,
     STG_PRODUCTION,
@@ -38,7 +39,7 @@ def refresh_kpi_daily(
     spark: SparkSession, data_dir: str, from_date: date = date(2026, 1, 1), to_date: date = date(2026, 1, 5)
 ) -> DataFrame:
     """Store the KPIs, load staging, refresh one date range, and return the KPI table. Other days stay as they were."""
-    warehouse = working_copy(spark, data_dir, FACT_PRODUCTION, FACT_DOWNTIME, STG_PRODUCTION, STG_DOWNTIME, DIM_ASSET, DIM_DATE)
+    warehouse = working_copy(spark, data_dir, *FEEDS.values(), FACT_PRODUCTION, FACT_DOWNTIME, DIM_ASSET, DIM_DATE)
     kpi.rebuild_kpi_daily(warehouse)
     loads.load_production(warehouse)
     loads.load_downtime(warehouse)
@@ -124,7 +125,9 @@ _HEADLINE = f"""sum(oil_bbl_day) AS total_oil, sum(gas_mcf_day) AS total_gas, su
 HEADLINE_FIGURES_SQL = f"SELECT {_HEADLINE} FROM {sql.kpi_view(sql.kpis())}"
 
 
-def dashboard_asset_filter(spark: SparkSession, data_dir: str, names: DataFrame | Collection[str] | None = None) -> DataFrame:
+def dashboard_asset_filter(
+    spark: SparkSession, data_dir: str, names: DataFrame | Collection[str] | None = None
+) -> DataFrame:
     """The headline figures of chosen assets, singly and together. The choice defaults to all active wells."""
     if names is None:
         assets = read_table(spark, data_dir, DIM_ASSET)
@@ -148,7 +151,8 @@ def daily_oil_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_OIL_SQL = """
 SELECT full_date, asset_name, sum(oil_bbl) AS oil_bbl
-FROM fact_production_hourly JOIN dim_date USING (date_key) JOIN dim_asset USING (asset_id) JOIN dim_field USING (field_id)
+FROM fact_production_hourly
+JOIN dim_date USING (date_key) JOIN dim_asset USING (asset_id) JOIN dim_field USING (field_id)
 GROUP BY ALL"""
 
 

@@ -5,14 +5,17 @@ DuckDB divides decimals in floating point, which gets ties wrong, so quotients a
 
 
 def name_key(text: str) -> str:
+    """Text as names are compared."""
     return f"upper(trim({text}, ' '))"
 
 
 def date_key(time: str) -> str:
+    """A time as the number yyyymmdd."""
     return f"CAST(year({time}) * 10000 + month({time}) * 100 + day({time}) AS BIGINT)"
 
 
 def is_number(text: str) -> str:
+    """Whether text is a well-formed number of any size."""
     return rf"regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+) *')"
 
 
@@ -36,7 +39,12 @@ def two_places(hundredths: str, divisor: str | int, precision: int) -> str:
 PRODUCTIVE = "(oil_bbl > 0 OR gas_mcf > 0 OR water_bbl > 0)"
 
 
+def _with_assets(staged: str) -> str:
+    return f"{staged} sent LEFT JOIN dim_asset ON {name_key('sent.asset_name')} = {name_key('dim_asset.asset_name')}"
+
+
 def validated_readings(staged: str = "stg_production_hourly") -> str:
+    """Staged readings with their asset, typed values and outcome. The raw row is kept as ``sent``."""
     return f"""(
     SELECT *, CASE
         WHEN asset_id IS NULL THEN 'UNKNOWN_ASSET'
@@ -48,10 +56,12 @@ def validated_readings(staged: str = "stg_production_hourly") -> str:
     FROM (
         SELECT sent, load_id, asset_id, source_system, {_time("prod_ts")} AS prod_dt, {date_key("prod_dt")} AS date_key,
             {_number("oil_bbl")} AS oil_bbl, {_number("gas_mcf")} AS gas_mcf, {_number("water_bbl")} AS water_bbl
-        FROM {staged} sent LEFT JOIN dim_asset ON {name_key("sent.asset_name")} = {name_key("dim_asset.asset_name")}))"""
+        FROM {_with_assets(staged)}))"""
 
 
 def validated_incidents(staged: str = "stg_downtime_events") -> str:
+    """Staged incidents with their asset, typed values and outcome. The raw row is kept as ``sent``."""
+    hours = two_places("date_diff('second', start_dt, end_dt)", 36, 8)
     return f"""(
     SELECT sent, load_id, asset_id, reason_code, reason_desc,
         {_time("start_ts")} AS start_dt, {_time("end_ts")} AS end_dt,
@@ -61,11 +71,12 @@ def validated_incidents(staged: str = "stg_downtime_events") -> str:
             WHEN start_dt < end_dt THEN 'ACCEPTED'
             WHEN start_dt >= end_dt THEN 'END_BEFORE_START'
             ELSE 'BAD_TIMESTAMP' END AS outcome,
-        CASE WHEN outcome = 'ACCEPTED' THEN {two_places("date_diff('second', start_dt, end_dt)", 36, 8)} END AS duration_hours
-    FROM {staged} sent LEFT JOIN dim_asset ON {name_key("sent.asset_name")} = {name_key("dim_asset.asset_name")})"""
+        CASE WHEN outcome = 'ACCEPTED' THEN {hours} END AS duration_hours
+    FROM {_with_assets(staged)})"""
 
 
 def winning_readings(staged: str = "stg_production_hourly") -> str:
+    """The newest accepted reading of each asset and time."""
     return f"""(
     SELECT asset_id, date_key, prod_dt, oil_bbl, gas_mcf, water_bbl, source_system, load_id
     FROM {validated_readings(staged)} WHERE outcome = 'ACCEPTED'
@@ -73,6 +84,7 @@ def winning_readings(staged: str = "stg_production_hourly") -> str:
 
 
 def accepted_incidents(staged: str = "stg_downtime_events") -> str:
+    """The accepted incidents as fact rows without an id."""
     return f"""(
     SELECT asset_id, start_dt, end_dt, duration_hours, reason_code, reason_desc, is_planned
     FROM {validated_incidents(staged)} WHERE outcome = 'ACCEPTED')"""
@@ -87,6 +99,7 @@ LOADED_INCIDENTS = f"(SELECT * EXCLUDE (event_id) FROM fact_downtime_events UNIO
 
 
 def kpis(readings: str = "fact_production_hourly", incidents: str = "fact_downtime_events") -> str:
+    """The KPI row of every asset and day with readings."""
     return f"""(
     SELECT date_key, asset_id,
         CAST(sum(oil_bbl) AS DECIMAL(14, 2)) AS oil_bbl_day,
@@ -101,15 +114,17 @@ def kpis(readings: str = "fact_production_hourly", incidents: str = "fact_downti
 
 
 def kpi_view(kpi_rows: str) -> str:
+    """KPI rows with their date, asset, field and operator."""
     return f"""(
     SELECT full_date, asset_name, asset_type, field_name, operator_name, kpi.* EXCLUDE (date_key, asset_id)
-    FROM {kpi_rows} kpi JOIN dim_asset USING (asset_id) JOIN dim_field USING (field_id) JOIN dim_date USING (date_key))"""
+    FROM {kpi_rows} kpi
+    JOIN dim_asset USING (asset_id) JOIN dim_field USING (field_id) JOIN dim_date USING (date_key))"""
 
 
 # Each feed's fields and their greatest lengths.
 _FEED_WIDTHS = {
-    "production": {"asset_name": 100, "prod_ts": 19, "oil_bbl": 50, "gas_mcf": 50, "water_bbl": 50, "source_system": 30},
-    "downtime": {"asset_name": 100, "start_ts": 19, "end_ts": 19, "reason_code": 20, "reason_desc": 200, "is_planned": 5},
+    "production": dict(asset_name=100, prod_ts=19, oil_bbl=50, gas_mcf=50, water_bbl=50, source_system=30),
+    "downtime": dict(asset_name=100, start_ts=19, end_ts=19, reason_code=20, reason_desc=200, is_planned=5),
 }
 
 
@@ -129,6 +144,7 @@ def parsed_lines(feed: str) -> str:
 
 
 def staged_lines(feed: str, after: str = "0") -> str:
+    """A feed's sound lines as staging rows, numbered on from ``after``."""
     return f"""(
     SELECT {after} + row_number() OVER (ORDER BY file_name, line_no) AS load_id, {", ".join(_FEED_WIDTHS[feed])}
     FROM {parsed_lines(feed)} WHERE sound)"""

@@ -13,8 +13,8 @@ from gaugebook.schema import (
     ERROR_LOG,
     FACT_DOWNTIME,
     FACT_PRODUCTION,
-    FEED_LINES,
     FEEDS,
+    FEED_LINES,
     KPI_DAILY,
     QUARANTINED_LINES,
     STG_DOWNTIME,
@@ -23,11 +23,13 @@ from gaugebook.schema import (
 )
 from gaugebook.sources.dataset import read_table, working_copy
 from gaugebook.sources.warehouse import Warehouse
-from gaugebook.streaming import ingest, monitors
+from gaugebook.streaming import alerts, ingest, reject_rates, sessions
 from gaugebook.streaming.replay import replay_feed_files, replay_staged_rows
 
 
-def _replay(spark: SparkSession, data_dir: str, start: Callable, streamed: Sequence[Table], *stored: Table) -> Warehouse:
+def _replay(
+    spark: SparkSession, data_dir: str, start: Callable, streamed: Sequence[Table], *stored: Table
+) -> Warehouse:
     archives = {table: read_table(spark, data_dir, table) for table in streamed}
     return replay_staged_rows(working_copy(spark, data_dir, *stored), start, archives)
 
@@ -85,21 +87,23 @@ DISTINCT_MESSAGES_SQL = "SELECT DISTINCT * EXCLUDE (load_id, load_dtm) FROM stg_
 
 def stream_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source system's reject rate over sliding six-hour windows of arrival time."""
-    warehouse = _replay(spark, data_dir, monitors.stream_reject_rates, [STG_PRODUCTION], DIM_ASSET, DIM_DATE)
-    return warehouse.read(monitors.REJECT_RATES).drop("month_key")
+    warehouse = _replay(spark, data_dir, reject_rates.stream_reject_rates, [STG_PRODUCTION], DIM_ASSET, DIM_DATE)
+    return warehouse.read(reject_rates.REJECT_RATES).drop("month_key")
 
 
 REJECT_RATES_SQL = f"""
 SELECT date_trunc('hour', load_dtm) - to_hours(back) AS window_start, source_system, count(*) AS staged_rows,
     count(*) FILTER (outcome <> 'ACCEPTED') AS rejected_rows, rejected_rows / staged_rows AS reject_rate
-FROM (SELECT DISTINCT load_id, sent.load_dtm, source_system, outcome, unnest(range(6)) AS back FROM {sql.validated_readings()})
+FROM (
+    SELECT DISTINCT load_id, sent.load_dtm, source_system, outcome, unnest(range(6)) AS back
+    FROM {sql.validated_readings()})
 GROUP BY window_start, source_system"""
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's unbroken stretches of reporting. The end of one is where the asset fell silent."""
-    warehouse = _replay(spark, data_dir, monitors.stream_reporting_sessions, [STG_PRODUCTION], DIM_ASSET, DIM_DATE)
-    return warehouse.read(monitors.REPORTING_SESSIONS).drop("month_key")
+    warehouse = _replay(spark, data_dir, sessions.stream_reporting_sessions, [STG_PRODUCTION], DIM_ASSET, DIM_DATE)
+    return warehouse.read(sessions.REPORTING_SESSIONS).drop("month_key")
 
 
 REPORTING_SESSIONS_SQL = f"""
@@ -116,12 +120,13 @@ GROUP BY asset_id, session_no"""
 def stream_readings_in_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every reading that reports output while an incident says that its asset is down."""
     streamed = [STG_PRODUCTION, STG_DOWNTIME]
-    warehouse = _replay(spark, data_dir, monitors.stream_readings_in_downtime, streamed, DIM_ASSET, DIM_DATE)
-    return warehouse.read(monitors.DOWNTIME_ALERTS)
+    warehouse = _replay(spark, data_dir, alerts.stream_readings_in_downtime, streamed, DIM_ASSET, DIM_DATE)
+    return warehouse.read(alerts.DOWNTIME_ALERTS)
 
 
 DOWNTIME_ALERTS_SQL = f"""
-SELECT asset_id, reading.load_id AS reading_load_id, down.load_id AS incident_load_id, prod_dt, oil_bbl, gas_mcf, water_bbl
+SELECT asset_id, reading.load_id AS reading_load_id, down.load_id AS incident_load_id,
+    prod_dt, oil_bbl, gas_mcf, water_bbl
 FROM {sql.validated_readings()} reading JOIN {sql.validated_incidents()} down USING (asset_id)
 WHERE reading.outcome = 'ACCEPTED' AND down.outcome = 'ACCEPTED' AND {sql.PRODUCTIVE}
     AND start_dt <= prod_dt AND prod_dt < end_dt"""

@@ -25,6 +25,7 @@ class ColumnSpec:
     name: str
     type: str = "string"
     required: bool = False
+    unique: bool = False
     width: int | None = None
     allowed: tuple[str, ...] = ()
     parent: str | None = None
@@ -71,10 +72,12 @@ class Table:
 
 
 def id_column(name: str, parent: str | None = None) -> ColumnSpec:
+    """A required whole number that identifies something."""
     return ColumnSpec(name, "bigint", required=True, parent=parent)
 
 
 def time_column(name: str, stamped: bool = False) -> ColumnSpec:
+    """A required wall-clock time."""
     return ColumnSpec(name, "timestamp_ntz", required=True, stamped=stamped)
 
 
@@ -96,7 +99,7 @@ DIM_ASSET = Table(
     "dim_asset",
     (
         id_column("asset_id"),
-        ColumnSpec("asset_name", required=True, width=100),
+        ColumnSpec("asset_name", required=True, unique=True, width=100),
         ColumnSpec("asset_type", required=True, width=30, allowed=("WELL", "COMPRESSOR", "FACILITY")),
         id_column("field_id", parent="dim_field"),
         ColumnSpec("status", required=True, width=20, allowed=("ACTIVE", "INACTIVE")),
@@ -194,6 +197,11 @@ def record_columns(staging: Table) -> tuple[ColumnSpec, ...]:
     return staging.columns[1:-1]
 
 
+def record_names(staging: Table) -> list[str]:
+    """The names of the `record_columns`."""
+    return [column.name for column in record_columns(staging)]
+
+
 STG_PRODUCTION = _staging(
     "stg_production_hourly",
     ColumnSpec("asset_name", width=100),
@@ -245,6 +253,8 @@ QUARANTINED_READINGS = _quarantine(
     *record_columns(STG_PRODUCTION),
 )
 
+QUARANTINE_TABLES = (QUARANTINED_LINES, QUARANTINED_FIELDS, QUARANTINED_ASSETS, QUARANTINED_READINGS)
+
 MART_TABLES = (
     DIM_FIELD,
     DIM_ASSET,

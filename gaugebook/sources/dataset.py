@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugebook.schema import Table
+from gaugebook.schema import KPI_DAILY, MART_TABLES, Table
 from gaugebook.sources.scratch import scratch_folder
 from gaugebook.sources.warehouse import Warehouse
 
 
 def table_path(data_dir: str, table: Table) -> str:
+    """Where a data set keeps a table."""
     return f"{data_dir}/{table.name}.parquet"
 
 
@@ -17,9 +18,15 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """`read_table` for each of several tables."""
     return [read_table(spark, data_dir, table) for table in tables]
 
 
+def read_mart(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
+    """The tables of a data set that a warehouse imports. KPIs are always computed, never supplied."""
+    return {table: read_table(spark, data_dir, table) for table in MART_TABLES if table != KPI_DAILY}
+
+
 def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A new warehouse in scratch space that starts out with some tables of a data set."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))

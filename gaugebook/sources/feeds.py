@@ -12,21 +12,18 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from gaugebook.functions.numbers import any_of
+from gaugebook.functions.conditions import any_of, first_match
 from gaugebook.operators.constraints import too_long
 from gaugebook.operators.merge import union_all
-from gaugebook.operators.rules import first_failure
-from gaugebook.schema import FEEDS, record_columns
-from gaugebook.session import shuffle_partitions
-from gaugebook.sources.files import Folder
+from gaugebook.schema import FEEDS, record_columns, record_names
+from gaugebook.sources.landing import delivered_name, lines_in_earlier_pieces
 from gaugebook.sources.scratch import materialized
 
 # A quoted field, in which a doubled quote means one, or a field that does not open with a quote.
 FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
-# `land_feed_lines` writes each piece of a file into a folder named ``piece=<lines before it>-<file name>``.
-PIECE_PATTERN = r"/piece=(\d+)-([^/]*)/[^/]*\z"
-PIECE_LINES = 1_000_000
+# The stretch of a file that one task reads from start to end.
+SPLIT = ["feed", "file_path", "split_start"]
 
 
 def read_feed_lines(reader: DataFrameReader | DataStreamReader, folders: Mapping[str, str]) -> DataFrame:
@@ -50,29 +47,24 @@ def parsed_feed_lines(lines: DataFrame, feeds: Collection[str]) -> Iterator[Data
     ``line_text``. A sound one has its fields in a struct named after its feed, and a ``record_no`` that
     counts the feed's sound lines from 1, by file name and then line.
 
-    Lines are counted within each file split, so a huge file is shared among tasks. Only the splits'
-    totals, one row for each split that Spark has already listed, are added up in one place.
+    No line is sorted for this. Each task counts as it reads, and the counts are then shifted by the
+    totals of the splits before, so a huge file is shared among tasks like any other input.
     """
-    split = ["feed", "file_path", "split_start"]
-    with materialized(_parse_within_splits(lines, feeds, split)) as parsed:
-        totals = parsed.groupBy(*split).agg(F.max("line_no").alias("lines"), F.max("record_no").alias("records"))
-        earlier_in_file = Window.partitionBy("feed", "file_path").orderBy("split_start")
-        earlier_in_feed = Window.partitionBy("feed").orderBy("file_name", "file_path", "split_start")
-        in_earlier_pieces = F.zeroifnull(F.regexp_extract("file_path", PIECE_PATTERN, 1).try_cast("bigint"))
-        offsets = totals.withColumn("file_name", _file_name(F.col("file_path"))).select(
-            *split,
-            "file_name",
-            (in_earlier_pieces + F.sum("lines").over(earlier_in_file) - F.col("lines")).alias("lines_before"),
-            (F.sum("records").over(earlier_in_feed) - F.col("records")).alias("records_before"),
-        )
-        yield parsed.where(~F.col("skipped")).join(offsets, split).select(
-            "feed",
-            "file_name",
-            (F.col("lines_before") + F.col("line_no")).alias("line_no"),
-            (F.col("records_before") + F.col("record_no")).alias("record_no"),
-            "reason",
-            "line_text",
-            *feeds,
+    is_header = (F.col("split_start") == 0) & (F.col("line_id") == F.col("first_line_id"))
+    is_empty = F.col("record_id").isNull() & F.col("reason").isNull()
+    with materialized(_parse_lines(lines, feeds)) as parsed, materialized(_split_shifts(parsed)) as shifts:
+        yield (
+            parsed.join(shifts, SPLIT)
+            .where(~is_header & ~is_empty)
+            .select(
+                "feed",
+                "file_name",
+                (F.col("line_id") + F.col("line_shift")).alias("line_no"),
+                (F.col("record_id") + F.col("record_shift")).alias("record_no"),
+                "reason",
+                "line_text",
+                *feeds,
+            )
         )
 
 
@@ -87,72 +79,54 @@ def refused_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "feed", "line_text", "reason")
 
 
-def _parse_within_splits(lines: DataFrame, feeds: Collection[str], split: list[str]) -> DataFrame:
+def _parse_lines(lines: DataFrame, feeds: Collection[str]) -> DataFrame:
+    """Add the fields or a ``reason``. Within a split, ``line_id`` counts all lines and ``record_id`` the sound ones."""
     text = F.col("line_text")
-    # One task reads a split from start to end, so these ids rise in line order, also when it is retried.
-    so_far = Window.partitionBy(*split).orderBy("read_order").rowsBetween(Window.unboundedPreceding, 0)
-    is_header = (F.col("split_start") == 0) & (F.col("line_no") == 1)
     overlong = (too_long(F.col(feed)[column.name], column) for feed in feeds for column in record_columns(FEEDS[feed]))
-    reason = first_failure(
+    reason = first_match(
         {"MALFORMED_LINE": ~any_of(F.col(feed).isNotNull() for feed in feeds), "FIELD_TOO_LONG": any_of(overlong)}
     )
+    is_sound = (text != "") & F.col("reason").isNull()
     return (
-        lines.withColumn("read_order", F.monotonically_increasing_id())
-        .withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
-        .withColumn("line_no", F.count("*").over(so_far))
+        lines.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
         .withColumns({feed: F.when(F.col("feed") == feed, _parse_record(text, feed)) for feed in feeds})
-        .withColumns({"skipped": is_header | (text == ""), "reason": reason})
-        .withColumn("record_no", F.count_if(~F.col("skipped") & F.col("reason").isNull()).over(so_far))
-        .withColumn("line_text", F.when(F.col("reason").isNotNull(), text))
-        .drop("read_order")
+        .withColumn("reason", F.when(text != "", reason))
+        .withColumns(
+            {
+                "line_id": F.monotonically_increasing_id(),
+                "record_id": F.when(is_sound, F.monotonically_increasing_id()),
+                "line_text": F.when(~is_sound, text),
+            }
+        )
     )
 
 
 def _parse_record(line: Column, feed: str) -> Column:
     """A line's fields as a struct of text, or null unless it has exactly the feed's fields."""
-    names = [column.name for column in record_columns(FEEDS[feed])]
+    names = record_names(FEEDS[feed])
     commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
     pattern = r"\A" + ",".join([FIELD_PATTERN] * len(names)) + r"\z"
     well_formed = F.when(line.contains('"'), line.rlike(pattern)).otherwise(commas == len(names) - 1)
     return F.when(well_formed, F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'}))
 
 
-def _file_name(path: Column) -> Column:
-    """The name under which a file was delivered."""
-
-    def unescape(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    # A landed name is escaped by `land_feed_lines`, by Spark's folder naming and by the path's URI form.
-    landed = F.url_decode(unescape(unescape(F.regexp_extract(path, PIECE_PATTERN, 2))))
-    return F.when(path.rlike(PIECE_PATTERN), landed).otherwise(unescape(F.substring_index(path, "/", -1)))
-
-
-def land_feed_lines(
-    lines: DataFrame, landing: str, feeds: Collection[str] = tuple(FEEDS), piece_lines: int = PIECE_LINES
-) -> dict[str, str]:
-    """Write archived lines (rows of ``feed_lines``) back out as CSV files, and return each feed's folder.
-
-    A long file is cut into pieces, each with a header of its own, so that no task writes all of it.
-    """
-    earlier_lines = F.greatest(F.col("line_no") - 2, F.lit(0))
-    placed = lines.where(F.col("feed").isin(*feeds)).withColumn("offset", earlier_lines - earlier_lines % piece_lines)
-    header = F.coalesce(
-        *(F.when(F.col("feed") == feed, ",".join(c.name for c in record_columns(FEEDS[feed]))) for feed in feeds)
+def _split_shifts(parsed: DataFrame) -> DataFrame:
+    """What to add to each split's ids to get line and record numbers. The windows see one row per split."""
+    header_was_counted = (F.col("split_start") == 0) & F.min_by(F.col("record_id").isNotNull(), "line_id")
+    splits = parsed.groupBy(*SPLIT).agg(
+        F.min("line_id").alias("first_line_id"),
+        F.max("line_id").alias("last_line_id"),
+        F.count("line_id").alias("lines"),
+        F.max("record_id").alias("last_record_id"),
+        (F.count("record_id") - header_was_counted.cast("int")).alias("records"),
     )
-    headers = placed.select("feed", "file_name", "offset").distinct().withColumn("line_text", header)
-    (
-        placed.where(F.col("line_no") != 1)
-        .unionByName(headers, allowMissingColumns=True)
-        .withColumn("piece", F.concat(F.lpad("offset", 13, "0"), F.lit("-"), F.url_encode("file_name")))
-        .repartition(shuffle_partitions(lines.sparkSession), "feed", "piece")
-        .sortWithinPartitions("feed", "piece", F.asc_nulls_first("line_no"))
-        .select("feed", "piece", "line_text")
-        .write.mode("append")
-        .partitionBy("feed", "piece")
-        .text(landing, lineSep="\r\n")
+    file_so_far = Window.partitionBy("feed", "file_path").orderBy("split_start")
+    feed_so_far = Window.partitionBy("feed").orderBy("file_name", "file_path", "split_start")
+    last_line_no = lines_in_earlier_pieces(F.col("file_path")) + F.sum("lines").over(file_so_far)
+    return splits.withColumn("file_name", delivered_name(F.col("file_path"))).select(
+        *SPLIT,
+        "file_name",
+        "first_line_id",
+        (F.sum("records").over(feed_so_far) - F.col("last_record_id")).alias("record_shift"),
+        (last_line_no - F.col("last_line_id")).alias("line_shift"),
     )
-    folders = {feed: f"{landing}/feed={feed}" for feed in feeds}
-    for folder in folders.values():
-        Folder(lines.sparkSession, folder).create()
-    return folders

@@ -19,8 +19,22 @@ class Folder:
     def _child(self, name: str):
         return self._new_path(f"{self.location}/{name}")
 
-    def create(self) -> None:
+    def subfolder(self, name: str) -> str:
+        """The location of a subfolder, which is made if it does not exist."""
+        self._fs.mkdirs(self._child(name))
+        return f"{self.location}/{name}"
+
+    def receive(self, source: str, name: str) -> None:
+        """Move a finished folder in under a new name, so that a reader sees all of its files at once."""
         self._fs.mkdirs(self._new_path(self.location))
+        self._rename(self._new_path(source), name)
+
+    def _rename(self, source, name: str) -> None:
+        target = self._child(name)
+        if self._fs.exists(target):
+            raise FileExistsError(target.toString())
+        if not self._fs.rename(source, target):
+            raise OSError(f"Could not rename {source.toString()} to {target.toString()}")
 
     def names(self, subfolder: str) -> list[str]:
         """The entries of a subfolder, or none if it does not exist."""
@@ -28,6 +42,7 @@ class Folder:
         return [entry.getPath().getName() for entry in self._fs.listStatus(path)] if self._fs.exists(path) else []
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -36,21 +51,19 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Write a new file that readers see whole or not at all. An existing file is never replaced."""
-        target, draft = self._child(name), self._child(f"{name}.{uuid4().hex}.draft")
+        draft = self._child(f"{name}.{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(f"{self.location}/{name}")
+        self._rename(draft, name)
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder under a new random name, and remove it again after the block."""
-        path = self._child(f"temporary-{uuid4().hex}")
-        self._fs.mkdirs(path)
+        name = f"temporary-{uuid4().hex}"
         try:
-            yield path.toString()
+            yield self.subfolder(name)
         finally:
-            self._fs.delete(path, True)
+            self._fs.delete(self._child(name), True)

@@ -1,6 +1,7 @@
 """Intermediate results that survive the loss of an executor.
 
-They are written under the shared folder that the cluster names in ``spark.checkpoint.dir``.
+They are written as Parquet under the shared folder that the cluster names in ``spark.checkpoint.dir``.
+Later steps then read only the columns they need, and Spark plans their joins from the true size.
 """
 
 import tempfile
@@ -45,13 +46,3 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     with Folder(spark, _shared_root(spark)).temporary_subfolder() as folder:
         yield _write_and_read(rows, f"{folder}/rows")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Lost partitions are recomputed, so the plan must be repeatable."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -12,6 +12,7 @@ lets loads and streams restart without writing anything twice. No file is ever c
 
 import copy
 import json
+import logging
 import math
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -22,12 +23,16 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.operators.constraints import ConstraintViolation
 from gaugebook.operators.merge import union_all
 from gaugebook.schema import Table
 from gaugebook.session import default_settings
 from gaugebook.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 MANIFESTS = "_manifests"
+PART_PREFIX = "part=p"
 
 
 class Part(TypedDict):
@@ -57,6 +62,10 @@ class Warehouse:
         if published:
             self._manifest = json.loads(self._folder.read_text(f"{MANIFESTS}/{max(published)}"))
 
+    def reopen(self) -> "Warehouse":
+        """A new handle that knows only what is stored, including what other handles have written since."""
+        return Warehouse(self.spark, self.location)
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Make all changes in the block take effect together, or none. Inner blocks join the outer one."""
@@ -79,6 +88,7 @@ class Warehouse:
             self._folder.publish_text(f"{MANIFESTS}/{self.version:010d}.json", json.dumps(self._manifest))
         except FileExistsError as clash:
             raise ConcurrentWriteError(f"{self.location} has changed; open it again and retry.") from clash
+        logger.info("%s is now at version %d", self.location, self.version)
 
     @property
     def version(self) -> int:
@@ -90,10 +100,12 @@ class Warehouse:
         return copy.deepcopy(self._manifest["progress"].get(name, default))
 
     def record_progress(self, name: str, value: Any) -> None:
+        """Store a small JSON value under a name."""
         with self.transaction():
             self._manifest["progress"][name] = copy.deepcopy(value)
 
     def exists(self, table: Table) -> bool:
+        """Whether a table has been created or written to."""
         return table.name in self._manifest["tables"]
 
     def _parts(self, table: Table) -> list[Part]:
@@ -123,8 +135,9 @@ class Warehouse:
         folders = [folder for part in parts if not part["attached"] for folder in self._folders(table, part)]
         if folders:
             reader = self.spark.read.schema(table.ddl).option("basePath", f"{self.location}/{table.name}")
-            listing_tasks = str(self.spark.sparkContext.defaultParallelism)
-            with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+            # Left to itself, Spark would start a task for every folder just to list it.
+            cores = str(self.spark.sparkContext.defaultParallelism)
+            with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
                 frames.append(reader.parquet(*folders).select(*table.names))
         if not frames:
             return self.spark.range(1).select(*(F.lit(None).cast(c.type).alias(c.name) for c in table.columns)).limit(0)
@@ -136,7 +149,9 @@ class Warehouse:
 
     def _folders(self, table: Table, part: Part) -> list[str]:
         root = f"{self.location}/{part['path']}"
-        return [f"{root}/{table.partition_by}={value}" for value in part["partitions"]] if table.partition_by else [root]
+        if not table.partition_by:
+            return [root]
+        return [f"{root}/{table.partition_by}={value}" for value in part["partitions"]]
 
     def create(self, table: Table) -> None:
         """Create an empty table, unless it exists."""
@@ -148,28 +163,34 @@ class Warehouse:
         partitions = None
         if table.partition_by:
             partitions = distinct_periods(self.spark.read.schema(table.ddl).parquet(path), table.partition_by)
-        self._add(table, Folder(self.spark, path).location, True, partitions)
+        self._add(table, Folder(self.spark, path).location, partitions, attached=True)
 
     def append(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
         """Add rows that already have the table's columns and types.
 
         With ``clustered``, files also cover separate ranges of the sort columns, for an extra pass over the rows.
         """
-        path = f"{table.name}/part={uuid4().hex}"
+        path = f"{table.name}/{PART_PREFIX}{uuid4().hex}"
+        logger.info("Writing %s", path)
         stored = rows.select(*table.names, *(c.name for c in table.lineage if c.name in rows.columns))
         writer = _arrange(stored, table, clustered).write
         if not table.partition_by:
             writer.parquet(f"{self.location}/{path}")
-            self._add(table, path, False, None)
+            self._add(table, path, None)
             return
         # Opening a file per partition takes longer than filling it when rows are few, so keep tasks apart.
         with default_settings(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
             writer.partitionBy(table.partition_by).parquet(f"{self.location}/{path}")
-        prefix = f"{table.partition_by}="
-        written = [int(name.removeprefix(prefix)) for name in self._folder.names(path) if name.startswith(prefix)]
-        self._add(table, path, False, sorted(written))
+        values = self._partition_folders(path).values()
+        if not all(value.isdigit() for value in values):
+            raise ConstraintViolation(f"{table.name}.{table.partition_by} must name a period in every row")
+        self._add(table, path, sorted(map(int, values)))
 
-    def _add(self, table: Table, path: str, attached: bool, partitions: list[int] | None) -> None:
+    def _partition_folders(self, path: str) -> dict[str, str]:
+        """The partition folders that one write made, each with its value as text."""
+        return {f"{path}/{name}": name.partition("=")[2] for name in self._folder.names(path) if "=" in name}
+
+    def _add(self, table: Table, path: str, partitions: list[int] | None, attached: bool = False) -> None:
         with self.transaction():
             self.create(table)
             if partitions != []:
@@ -195,6 +216,19 @@ class Warehouse:
             self._manifest["tables"][table.name] = _restrict(self._parts(table), kept)
             self.append(table, rows)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that were replaced or never took effect. Ask while no job runs, and they are safe to remove."""
+        unused = []
+        for name, parts in self._manifest["tables"].items():
+            current = {part["path"]: set(map(str, part["partitions"] or [])) for part in parts}
+            for path in (f"{name}/{entry}" for entry in self._folder.names(name) if entry.startswith(PART_PREFIX)):
+                if path in current:
+                    written = self._partition_folders(path)
+                    unused += [folder for folder, value in written.items() if value not in current[path]]
+                else:
+                    unused.append(path)
+        return sorted(f"{self.location}/{path}" for path in unused)
+
 
 def distinct_periods(rows: DataFrame, period: Column | str) -> list[int]:
     """The day or month keys that occur in rows. The calendar bounds their number, however many rows there are."""

@@ -1 +1,6 @@
-"""Structured Streaming jobs. Corrections arrive weeks late, so none of them drops rows behind a watermark."""
+"""Structured Streaming jobs.
+
+Corrections arrive weeks late, so no stream drops rows behind a watermark. Without one, Spark's state store
+could never let go of anything. Most streams therefore keep their state in date-partitioned tables, where
+a batch pays only for the dates that it touches and adaptive execution can still split hot keys.
+"""

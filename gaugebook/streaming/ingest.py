@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugebook.jobs.etl import load_and_refresh
 from gaugebook.jobs.loads import load_downtime, load_production
 from gaugebook.jobs.staging import stage_lines
-from gaugebook.schema import STG_DOWNTIME, Table, record_columns
+from gaugebook.schema import STG_DOWNTIME, Table, record_names
 from gaugebook.session import default_settings
 from gaugebook.sources.feeds import read_feed_lines
 from gaugebook.sources.warehouse import Warehouse
@@ -55,7 +55,8 @@ def stream_daily_kpis(
     warehouse: Warehouse, readings: DataFrame, incidents: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Load both raw streams into the facts, and refresh the KPIs of the days that each batch touches."""
-    return start_paired_stream(warehouse, "daily_kpis", readings, incidents, partial(load_and_refresh, warehouse), every)
+    load = partial(load_and_refresh, warehouse)
+    return start_paired_stream(warehouse, "daily_kpis", readings, incidents, load, every)
 
 
 def drop_resent_incidents(incidents: DataFrame) -> DataFrame:
@@ -64,13 +65,13 @@ def drop_resent_incidents(incidents: DataFrame) -> DataFrame:
     The first step spreads a message's copies over many tasks, so that a gateway stuck on one message
     cannot flood the single task that remembers it in the second step.
     """
-    message = [column.name for column in record_columns(STG_DOWNTIME)]
+    message = record_names(STG_DOWNTIME)
     salted = incidents.withColumn("salt", F.pmod(F.xxhash64("load_id"), F.lit(MESSAGE_SALTS)))
     return salted.dropDuplicates([*message, "salt"]).drop("salt").dropDuplicates(message)
 
 
 def stream_distinct_incidents(warehouse: Warehouse, incidents: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each new message to ``distinct_incident_messages``. Messages are never forgotten, so state is kept on disk."""
+    """Append each new message to ``distinct_incident_messages``. None is ever forgotten, so state is kept on disk."""
     with default_settings(warehouse.spark, ROCKSDB_STATE):
         append = partial(warehouse.append, DISTINCT_INCIDENTS)
         return start_stream(warehouse, "distinct_incidents", drop_resent_incidents(incidents), append, every)

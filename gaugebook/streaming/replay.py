@@ -4,16 +4,17 @@ The archive is delivered in waves. The stream is started for each wave and stops
 so every wave but the first is taken up from stored progress alone.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugebook.functions.times import time_literal
-from gaugebook.operators.merge import split_at
 from gaugebook.schema import Table
-from gaugebook.sources.feeds import land_feed_lines
+from gaugebook.sources.files import Folder
+from gaugebook.sources.landing import land_feed_lines
 from gaugebook.sources.scratch import scratch_folder
 from gaugebook.sources.warehouse import Warehouse
 from gaugebook.streaming.ingest import stream_feed_files
@@ -21,6 +22,9 @@ from gaugebook.streaming.runner import follow_folder
 
 WAVES = 3
 
+# A wave is cut into about one file per core, but none is made smaller than this for it.
+MIN_FILE_ROWS = 25_000
+
 
 def replay_staged_rows(
     warehouse: Warehouse, start: Callable[..., StreamingQuery], archives: Mapping[Table, DataFrame], waves: int = WAVES
@@ -30,29 +34,40 @@ def replay_staged_rows(
     Returns a handle on the warehouse as the last wave left it.
     """
     spark = warehouse.spark
-    inboxes = {table: scratch_folder(spark, "inbox") for table in archives}
-    for wave in zip(*(_arrival_waves(rows, waves) for rows in archives.values())):
-        for rows, inbox in zip(wave, inboxes.values()):
-            rows.write.mode("append").parquet(inbox)
-        streams = (follow_folder(spark, inbox, table) for table, inbox in inboxes.items())
-        start(Warehouse(spark, warehouse.location), *streams).awaitTermination()
-    return Warehouse(spark, warehouse.location)
+    inboxes = {table: Folder(spark, scratch_folder(spark, "inbox")) for table in archives}
+    deliveries = {table: write_arrival_waves(rows, _even_bounds(rows, waves)) for table, rows in archives.items()}
+    for wave in range(waves):
+        for table, inbox in inboxes.items():
+            inbox.receive(deliveries[table][wave], f"wave-{wave}")
+        streams = (follow_folder(spark, inbox.location, table) for table, inbox in inboxes.items())
+        start(warehouse.reopen(), *streams).awaitTermination()
+    return warehouse.reopen()
 
 
 def replay_feed_files(warehouse: Warehouse, lines: DataFrame, waves: int = WAVES) -> Warehouse:
     """Land all archived feed lines as whole files, in no particular order, and stage them as they arrive."""
-    spark = warehouse.spark
-    landing = scratch_folder(spark, "landing")
-    bounds = [F.lit(2**32 * wave // waves) for wave in range(1, waves)]
-    for wave in split_at(lines, F.crc32(F.encode("file_name", "UTF-8")), bounds):
-        stream_feed_files(Warehouse(spark, warehouse.location), land_feed_lines(wave, landing)).awaitTermination()
-    return Warehouse(spark, warehouse.location)
+    landing = scratch_folder(warehouse.spark, "landing")
+    wave_of_file = F.shiftright(F.crc32(F.encode("file_name", "UTF-8")) * waves, 32)
+    for wave in range(waves):
+        folders = land_feed_lines(lines.where(wave_of_file == wave), landing)
+        stream_feed_files(warehouse.reopen(), folders).awaitTermination()
+    return warehouse.reopen()
+
+
+def write_arrival_waves(rows: DataFrame, bounds: Sequence[date | datetime]) -> list[str]:
+    """Cut staged rows at ascending arrival times in a single pass, and return a Parquet folder for each period."""
+    spark, waves = rows.sparkSession, len(bounds) + 1
+    folder = Folder(spark, scratch_folder(spark, "waves"))
+    wave = sum(((F.col("load_dtm") >= time_literal(bound)).cast("int") for bound in bounds), F.lit(0))
+    file_rows = max(MIN_FILE_ROWS, rows.count() // (waves * spark.sparkContext.defaultParallelism))
+    writer = rows.withColumn("wave", wave).write.option("maxRecordsPerFile", file_rows)
+    writer.partitionBy("wave").parquet(folder.location)
+    return [folder.subfolder(f"wave={number}") for number in range(waves)]
 
 
-def _arrival_waves(rows: DataFrame, waves: int) -> list[DataFrame]:
-    """Staged rows, cut into equally long periods of arrival."""
+def _even_bounds(rows: DataFrame, waves: int) -> list[datetime]:
+    """The arrival times that cut staged rows into equally long periods."""
     first, last = rows.agg(F.min("load_dtm"), F.max("load_dtm")).first()
     if first is None:
-        return [rows] * waves
-    bounds = [time_literal(first + (last - first) * wave / waves) for wave in range(1, waves)]
-    return list(split_at(rows, F.col("load_dtm"), bounds))
+        first = last = datetime.min
+    return [first + (last - first) * wave / waves for wave in range(1, waves)]

@@ -19,8 +19,8 @@ def stream_reader(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> DataSt
 
 
 def follow_folder(spark: SparkSession, folder: str, table: Table, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, as a stream with a table's declared schema."""
-    return stream_reader(spark, batch_bytes).schema(table.ddl).parquet(folder)
+    """The rows of the Parquet files that arrive under a folder, as a stream with a table's declared schema."""
+    return stream_reader(spark, batch_bytes).schema(table.ddl).parquet(folder, recursiveFileLookup=True)
 
 
 def start_stream(
@@ -43,7 +43,8 @@ def start_stream(
                 # Stateful operators save their state only when the batch is read to its end.
                 batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
+    checkpoint = f"{warehouse.location}/_streams/{name}"
+    writer = stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
@@ -62,6 +63,8 @@ def start_paired_stream(
     )
 
     def apply_batch(batch: DataFrame) -> None:
-        apply_batches(batch.where(is_reading).select(*STG_PRODUCTION.names), batch.where(~is_reading).select(*STG_DOWNTIME.names))
+        apply_batches(
+            batch.where(is_reading).select(*STG_PRODUCTION.names), batch.where(~is_reading).select(*STG_DOWNTIME.names)
+        )
 
     return start_stream(warehouse, name, both, apply_batch, every)

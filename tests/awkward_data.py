@@ -116,7 +116,8 @@ def _stored_incidents(random):
         start = _moment(random, step_minutes=60)
         if number % 5 == 0:
             start = random.choice(storms) + timedelta(seconds=random.choice([-301, -1, 0, 299, 300, 600]))
-        end = start + timedelta(seconds=random.choice([-3600, 0, 1, 3600, 3600, 10_800, 21_600, _mostly(random, 60, [300_000])]))
+        lengths = [-3600, 0, 1, 3600, 3600, 10_800, 21_600, _mostly(random, 60, [300_000])]
+        end = start + timedelta(seconds=random.choice(lengths))
         hours = _mostly(random, f"{random.uniform(0, 30):.2f}", [None])
         details = hours, random.choice(REASONS), random.choice(DESCRIPTIONS), random.choice("NNNNYn")
         rows.append(incident(HUGE + 3 * number, random.choice(FACT_ASSETS), start, end, *details))
@@ -135,9 +136,10 @@ def _raw_reading(random):
 def _raw_incident(random):
     start = _moment(random)
     end = start + timedelta(seconds=random.choice([-1, 0, 17, 18, 522, 10_800, 200_000]))
+    odd_periods = [("2026-03-08 02:30", "2026-03-08T04:00"), (str(start), None), ("x", str(end))]
     return (
         _mostly(random, random.choice(GOOD_NAMES), BAD_NAMES),
-        *_mostly(random, (str(start), str(end)), [("2026-03-08 02:30", "2026-03-08T04:00"), (str(start), None), ("x", str(end))]),
+        *_mostly(random, (str(start), str(end)), odd_periods),
         random.choice(REASONS),
         random.choice(DESCRIPTIONS),
         random.choice(FLAGS),
