@@ -80,11 +80,14 @@ def approx_frequent_feed_names(staged: DataFrame, share: float = 0.002) -> DataF
     sketch = F.call_function("approx_top_k_accumulate", normalize_name("asset_name"), tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     frequent = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported))
+    summary = sketch.alias("sketch"), F.count("*").alias("rows")
     return (
         staged.where(F.trim("asset_name") != "")
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .agg(*summary)
+        # Spark cannot merge no sketches at all, so an empty one is always among them.
+        .unionByName(staged.limit(0).agg(*summary), allowMissingColumns=True)
         .agg(merged.alias("sketch"), F.sum("rows").alias("total_rows"))
         .select(frequent.alias("name_key", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))

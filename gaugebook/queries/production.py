@@ -55,14 +55,15 @@ def production_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return meters.production_anomalies(read_table(spark, data_dir, FACT_PRODUCTION))
 
 
-ANOMALIES_SQL = """
-WITH volumes AS (
+_PRODUCT_VOLUMES = """(
     SELECT asset_id, prod_dt,
         unnest(['oil', 'gas', 'water']) AS product, unnest([oil_bbl, gas_mcf, water_bbl]) AS volume
-    FROM fact_production_hourly),
-centred AS (
+    FROM fact_production_hourly)"""
+
+ANOMALIES_SQL = f"""
+WITH centred AS (
     SELECT *, quantile_disc(volume, 0.5) OVER (PARTITION BY asset_id, product) AS median_volume
-    FROM volumes WHERE volume > 0)
+    FROM {_PRODUCT_VOLUMES} WHERE volume > 0)
 SELECT *, CAST(
     quantile_disc(abs(volume - median_volume), 0.5) OVER (PARTITION BY asset_id, product) AS DECIMAL(12, 2)
 ) AS median_deviation
@@ -234,9 +235,21 @@ def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_volume_quantiles(*read_tables(spark, data_dir, FACT_PRODUCTION, DIM_ASSET))
 
 
+SORTED_VOLUMES_SQL = f"""
+SELECT asset_type, date_trunc('month', prod_dt)::DATE AS month_start, product, list(volume ORDER BY volume) AS volumes
+FROM {_PRODUCT_VOLUMES} JOIN dim_asset USING (asset_id) GROUP BY ALL"""
+
+
 def approx_producing_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch of each day's producing assets, and estimate days, weeks and months from the sketches."""
     warehouse = working_copy(spark, data_dir)
     daily = sketches.daily_asset_sketches(read_table(spark, data_dir, FACT_PRODUCTION))
     warehouse.replace_all(sketches.DAILY_ASSET_SKETCHES, daily)
     return sketches.approx_producing_assets(warehouse.read(sketches.DAILY_ASSET_SKETCHES))
+
+
+EXACT_PRODUCING_ASSETS_SQL = f"""
+SELECT period_type, date_trunc(period_type, prod_dt)::DATE AS period_start,
+    count(*) AS readings, count(DISTINCT asset_id) AS producing_assets
+FROM (SELECT *, unnest(['DAY', 'WEEK', 'MONTH']) AS period_type FROM fact_production_hourly WHERE {sql.PRODUCTIVE})
+GROUP BY ALL"""

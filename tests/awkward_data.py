@@ -20,21 +20,22 @@ FIELDS = [
 ]
 
 ASSETS = [
-    asset(1, "W-1"),
-    asset(2, " w-1"),
-    asset(3, "PUITS-É3", status="INACTIVE"),
+    asset(1, "W-1", start_date="2024-12-31"),
+    asset(2, " w-1", start_date="2026-01-02"),
+    asset(3, "PUITS-É3", status="INACTIVE", start_date="2024-02-29"),
     asset(-4, 'C-4, 6" LINE', "COMPRESSOR", 2),
     asset(5, "W-5", field_id=99),
     asset(6, "W-6", "well", status="retired"),
     asset(7, "", "FACILITY", 2),
     asset(8, "W-8"),
     asset(9, "SILENT", field_id=HUGE),
+    asset(405, "SPRING", field_id=2, start_date="0001-01-01"),
     asset(HUGE, "HUB-\U0001f6e2", "FACILITY", HUGE),
 ]
 FACT_ASSETS = [1, 2, 3, -4, 5, 6, 8, HUGE, 404]
 
 GOOD_NAMES = ["W-1", "  w-1 ", "puits-é3", 'C-4, 6" LINE', "W-5", "W-8", "hub-\U0001f6e2", "", " "]
-BAD_NAMES = [None, "W-1\t", " W-8", "W-11", "W1", "PUITS-E", "HUB-X", "NOWHERE NEAR", "a; oil=b", "\\N"]
+BAD_NAMES = [None, "W-1\t", "\xa0W-8", "W-11", "W1", "PUITS-E", "HUB-X", "NOWHERE NEAR", "a; oil=b", "\\N"]
 BAD_TIMES = [None, "", "2026", "2026-1-2", "2026-02-30", "2026-01-02 24:00:00", "0000-01-01", "2026-01-02 03", "now"]
 BAD_TIMES += ["2026-01-02t03:00", "2026-01-02\t", "2026-01-02 03:00Z", "2026-01-02 03:00:60"]
 ODD_TIMES = ["2026-01-02", " 2026-01-02T00:00 ", "2026-03-08 02:30:00", "1969-12-31 23:59:59", "2026-01-03 10:00"]

@@ -19,7 +19,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows, in any row order. Doubles may differ in their last digits."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
@@ -30,4 +31,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=field.name)
         elif not ours.equals(theirs):
             row = next(index for index in range(len(ours)) if ours[index] != theirs[index])
-            raise AssertionError(f"{field.name}: {actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+            found, wanted = (table.slice(row, 1).to_pylist() for table in (actual, expected))
+            raise AssertionError(f"{field.name}: {found} != {wanted}")

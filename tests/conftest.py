@@ -1,10 +1,13 @@
 import os
+from datetime import date
 
 import pytest
 
 from gaugebook import Warehouse, build_session
+from gaugebook.schema import DIM_ASSET, DIM_DATE, DIM_FIELD
+from gaugebook.sources.dataset import table_path
 from tests.awkward_data import awkward_tables
-from tests.rows import write_data_set
+from tests.rows import asset, calendar_day, write_data_set
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +53,25 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "ware house"))
 
 
+@pytest.fixture(scope="session")
+def dimensions_dir(tmp_path_factory):
+    tables = {
+        DIM_FIELD: [(1, "North", "Basin", "AB", "Acme")],
+        DIM_ASSET: [asset(1), asset(2), asset(3, "C-3", "COMPRESSOR", status="INACTIVE")],
+        DIM_DATE: [calendar_day(date(2026, 1, day)) for day in range(1, 6)],
+    }
+    return write_data_set(tmp_path_factory.mktemp("dimensions"), tables)
+
+
+@pytest.fixture
+def mart(warehouse, dimensions_dir):
+    """A warehouse with wells W-1 and W-2, the inactive compressor C-3, and a calendar of 1 to 5 January 2026."""
+    with warehouse.transaction():
+        for table in (DIM_FIELD, DIM_ASSET, DIM_DATE):
+            warehouse.attach(table, table_path(dimensions_dir, table))
+    return warehouse
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -9,6 +9,9 @@ import pyarrow.parquet as pq
 
 from gaugebook.schema import ColumnSpec, Table
 
+NOW = datetime(2026, 4, 1, 6, 0, 0)
+LATER = datetime(2026, 4, 2, 6, 0, 0)
+
 PLAIN_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -42,7 +45,13 @@ def frame(spark, table, rows):
     return spark.createDataFrame(arrow_table(table, list(rows)), table.ddl)
 
 
+def store(warehouse, table, rows):
+    """Append tuples to a table without any checks."""
+    warehouse.append(table, frame(warehouse.spark, table, rows).coalesce(1))
+
+
 def write_data_set(folder, tables):
+    """Write each table's tuples as a Parquet file, and return the folder."""
     for table, rows in tables.items():
         pq.write_table(arrow_table(table, rows), folder / f"{table.name}.parquet")
     return str(folder)
@@ -72,9 +81,19 @@ def incident(event_id, asset_id, start, end, hours=None, code="TRIP", descriptio
     return event_id, asset_id, str(start), str(end), hours, code, description, planned
 
 
-def asset(asset_id, name=None, kind="WELL", field_id=1, status="ACTIVE"):
+def raw_reading(load_id, name, moment, oil="1", gas="0", water="0", source="RTU", arrival=NOW):
+    """A staged reading."""
+    return load_id, name, moment, oil, gas, water, source, arrival
+
+
+def raw_incident(load_id, name, start, end, planned="N", code="TRIP", description=None):
+    """A staged incident."""
+    return load_id, name, start, end, code, description, planned, NOW
+
+
+def asset(asset_id, name=None, kind="WELL", field_id=1, status="ACTIVE", start_date=None):
     """A row of the asset dimension."""
-    return asset_id, f"W-{asset_id}" if name is None else name, kind, field_id, status, None
+    return asset_id, f"W-{asset_id}" if name is None else name, kind, field_id, status, start_date
 
 
 def calendar_day(day):
