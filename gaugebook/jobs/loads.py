@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.jobs.tables import append_numbered
 from gaugebook.operators.constraints import ConstraintViolation
-from gaugebook.operators.merge import keep_latest, merge_upsert
+from gaugebook.operators.merge import has_hot_key, keep_latest, merge_upsert
 from gaugebook.plans.corrections import repeated_readings
 from gaugebook.plans.rejects import incident_log_entry, reading_log_entry
 from gaugebook.plans.validation import (
@@ -124,13 +124,10 @@ def upsert_readings(warehouse: Warehouse, readings: DataFrame, keep_newer: bool
     days = distinct_periods(readings, "date_key")
     if not days:
         return days
-    # Times differ far more often than assets do, so sorting by them first settles most comparisons.
-    key = ["prod_dt", "asset_id"]
+    if has_hot_key(readings, FACT_PRODUCTION.key):
+        readings = keep_latest(readings, FACT_PRODUCTION.key, "load_id")
     with warehouse.transaction():
         stored = warehouse.read(FACT_PRODUCTION.with_lineage, days)
-        if keep_newer:
-            merged = keep_latest(readings.unionByName(stored), key, "load_id")
-        else:
-            merged = merge_upsert(stored, readings, key, "load_id")
-        warehouse.replace_partitions(FACT_PRODUCTION, merged, days)
+        merged = merge_upsert(stored, readings, FACT_PRODUCTION.file_order, "load_id", keep_newer=keep_newer)
+        warehouse.replace_partitions(FACT_PRODUCTION, merged, days, arranged=True)
     return days

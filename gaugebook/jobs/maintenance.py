@@ -38,7 +38,11 @@ def cluster_table(warehouse: Warehouse, table: Table) -> None:
     if not table.key:
         raise ValueError(f"{table.name} has no key to cluster by")
     with warehouse.transaction():
-        warehouse.replace_all(table, warehouse.read(table.with_lineage), clustered=True)
+        _store_clustered(warehouse, table, warehouse.read(table.with_lineage))
+
+
+def _store_clustered(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    warehouse.replace_all(table, rows.repartitionByRange(*table.file_order), arranged=True)
 
 
 def replace_production_range(
@@ -86,5 +90,5 @@ def remove_duplicate_incidents(warehouse: Warehouse) -> DataFrame:
         # Asking now keeps the ids of removed copies from being given out again.
         last_id(warehouse, FACT_DOWNTIME)
         kept = materialize(distinct_incidents(warehouse.read(FACT_DOWNTIME)))
-        warehouse.replace_all(FACT_DOWNTIME, kept, clustered=True)
+        _store_clustered(warehouse, FACT_DOWNTIME, kept)
     return kept

@@ -1,5 +1,8 @@
 """Groups of assets with a similar size and mix of output, so that each can be compared with its peers."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -29,16 +32,16 @@ def asset_peer_groups(readings: DataFrame, groups: int = 5, starts: int = 3) ->
         .groupBy("asset_id")
         .agg(*(F.log1p(F.greatest(mean, F.lit(0.0))).alias(level) for level, mean in means.items()))
     )
+    if levels.isEmpty():
+        return levels.withColumn("peer_group", F.lit(0))
     features = array_to_vector(F.array(*LEVELS)).alias("features")
     cells = levels.groupBy(*(F.floor(F.col(level) / CELL_WIDTH) for level in LEVELS)).agg(
         F.count("*").alias("assets"), *(F.avg(level).alias(level) for level in LEVELS)
     )
-    with materialized(cells.select(features, "assets")) as points:
-        # MLlib fails unless its seeding finds k distinct points, and a seeding step may find only one.
-        k = min(groups, points.count())
-        if k < 2:
-            return levels.withColumn("peer_group", F.lit(0))
-        k_means = KMeans(k=k, initSteps=k, maxIter=100, weightCol="assets", predictionCol="peer_group")
-        models = [k_means.fit(points, {k_means.seed: seed}) for seed in range(starts)]
+    # The default solver fails when there are fewer distinct points than groups.
+    k_means = KMeans(k=groups, solver="row", maxIter=100, weightCol="assets", predictionCol="peer_group")
+    with materialized(cells.select(features, "assets")) as points, ThreadPoolExecutor(starts) as pool:
+        fit = inheritable_thread_target(readings.sparkSession)(lambda seed: k_means.fit(points, {k_means.seed: seed}))
+        models = list(pool.map(fit, range(starts)))
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(levels.select("*", features)).drop("features")

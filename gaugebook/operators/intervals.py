@@ -1,8 +1,8 @@
 """Time intervals, given as ``start`` and ``end`` columns in epoch seconds."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.times import DAY_SECONDS, HOUR_SECONDS, period_number
@@ -65,6 +65,24 @@ def split_intervals(intervals: DataFrame, name: str, length: int) -> DataFrame:
     return pieces.withColumns({"start": F.greatest(start, period * length), "end": F.least(end, (period + 1) * length)})
 
 
+def covered_seconds_by_day(intervals: DataFrame, keys: Sequence[str], kinds: Mapping[str, Column]) -> DataFrame:
+    """Per key and epoch ``day``, the seconds that any interval of each kind covers. A kind is a named condition.
+
+    Once cut at midnight, each day can be swept by itself, and it has at most 86,400 distinct starts.
+    """
+    group = [*keys, "day"]
+    earlier = Window.partitionBy(*group).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    beyond_reach = {name: F.col(name) - F.greatest("start", F.max(name).over(earlier)) for name in kinds}
+    return (
+        split_intervals(intervals.withColumns(dict(kinds)), "day", DAY_SECONDS)
+        .groupBy(*group, "start")
+        .agg(*(F.max(F.when(F.col(name), F.col("end"))).alias(name) for name in kinds))
+        .withColumns(beyond_reach)
+        .groupBy(*group)
+        .agg(*(F.sum(F.greatest(name, F.lit(0))).alias(name) for name in kinds))
+    )
+
+
 def join_points_to_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[str], second: Column) -> DataFrame:
     """Pair each point with every interval of its key that covers it.
 

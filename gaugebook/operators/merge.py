@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.session import shuffle_partitions
+
+# An excess of fewer rows than this is never worth a shuffle to even out.
+HARMLESS_EXCESS = 10_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same columns."""
@@ -21,15 +26,27 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], *versions: str) -> DataFra
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], *versions: str) -> DataFrame:
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a shuffle by the keys would give some task more than twice its share. Only the keys are read."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    sizes = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(tasks))).count()
+    return bool(sizes.agg(F.max("count") > 2 * F.sum("count") / tasks + HARMLESS_EXCESS).first()[0])
+
+
+def merge_upsert(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], *versions: str, keep_newer: bool = False
+) -> DataFrame:
     """The target after an upsert: a source row replaces the whole row of its key, nulls included, or is added.
 
-    Where the source repeats a key, ``versions`` choose among its rows.
+    Where the source repeats a key, ``versions`` choose among its rows. With ``keep_newer`` they also choose
+    between source and target. The one shuffle leaves the rows in sorted ranges of the keys, ready to be
+    written. It brings all copies of a key together, so thin a source that `has_hot_key` with `keep_latest`.
     """
     both = target.withColumn("_is_new", F.lit(False)).unionByName(
         source.select(*target.columns).withColumn("_is_new", F.lit(True))
     )
-    return keep_latest(both, keys, "_is_new", *versions).drop("_is_new")
+    precedence = (*versions, "_is_new") if keep_newer else ("_is_new", *versions)
+    return keep_latest(both.repartitionByRange(*keys), keys, *precedence).drop("_is_new")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.conditions import any_of, first_match
 from gaugebook.functions.numbers import checked_cast, uptime_pct
-from gaugebook.functions.times import from_date_key, to_date_key
+from gaugebook.functions.times import from_date_key
 from gaugebook.operators.merge import keep_latest
 from gaugebook.plans.kpi import ASSET_DAY, daily_downtime, daily_kpis, daily_production
 from gaugebook.plans.rejects import logged_readings
 from gaugebook.plans.validation import UNKNOWN_ASSET, production_fact_rows, validate_production
 from gaugebook.schema import FACT_DOWNTIME, FACT_PRODUCTION, PRODUCTS, VOLUMES
+from gaugebook.sources.scratch import materialize
 
 READING_KEY = list(FACT_PRODUCTION.key)
 
@@ -55,13 +56,12 @@ def kpi_restatements(
 ) -> DataFrame:
     """The already reported KPI rows that loading the new fact rows would change, and by how much.
 
-    The changes are summed from the incoming rows alone, so no second set of KPIs is computed.
+    A change is the incoming readings less the ones they replace, so no second set of KPIs is computed.
     """
-    differences = production_change_feed(readings, new_readings).select(
-        "asset_id",
-        to_date_key("prod_dt").alias("date_key"),
-        *((F.col(f"new_{volume}") - F.zeroifnull(f"old_{volume}")).alias(volume) for volume in VOLUMES),
-    )
+    # Once written, the incoming keys have a known size, so Spark shuffles the facts only if it has to.
+    incoming = materialize(keep_latest(new_readings, READING_KEY, "load_id").select(*readings.columns))
+    replaced = readings.join(incoming, READING_KEY, "left_semi")
+    differences = incoming.unionByName(replaced.withColumns({volume: -F.col(volume) for volume in VOLUMES}))
     added_downtime = daily_downtime(new_incidents).select(*ASSET_DAY, F.col("downtime_hours").alias("added_hours"))
     figures = {f"{product}_change": (volume, "decimal(15,2)") for product, volume in PRODUCTS.items()}
     figures["downtime_change"] = ("added_hours", "decimal(11,2)")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.text import normalize_or_null
 from gaugebook.functions.times import DAY_SECONDS, epoch_seconds, from_epoch_days, from_epoch_seconds, period_number
-from gaugebook.operators.intervals import interval_length, merge_intervals, split_intervals
+from gaugebook.operators.intervals import covered_seconds_by_day, interval_length, merge_intervals
 from gaugebook.operators.running import running, total_before
 from gaugebook.schema import KPI_DAILY
 from gaugebook.sources.scratch import materialize
@@ -32,9 +32,9 @@ def incident_intervals(incidents: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def outage_intervals(incidents: DataFrame, *keys: str) -> DataFrame:
-    """Disjoint intervals per asset and any further keys, weighted by their number of incidents."""
-    return merge_intervals(incident_intervals(incidents, *keys), ["asset_id", *keys], F.lit(1))
+def outage_intervals(incidents: DataFrame) -> DataFrame:
+    """Each asset's disjoint intervals of downtime, weighted by their number of incidents."""
+    return merge_intervals(incident_intervals(incidents), ["asset_id"], F.lit(1))
 
 
 def merge_overlapping_downtime(incidents: DataFrame) -> DataFrame:
@@ -50,24 +50,19 @@ def merge_overlapping_downtime(incidents: DataFrame) -> DataFrame:
 
 def down_seconds_by_day(incidents: DataFrame) -> DataFrame:
     """The ``down_seconds`` of every asset and epoch ``day`` that an incident covers."""
-    pieces = split_intervals(outage_intervals(incidents), "day", DAY_SECONDS)
-    return pieces.groupBy("asset_id", "day").agg(F.sum(interval_length()).alias("down_seconds"))
+    return covered_seconds_by_day(incident_intervals(incidents), ["asset_id"], {"down_seconds": F.lit(True)})
 
 
 def calendar_day_uptime(incidents: DataFrame) -> DataFrame:
     """Seconds down, seconds down unplanned, and an uptime between 0 and 100, per asset and day with downtime."""
-    scopes = F.when(is_unplanned(), F.lit([False, True])).otherwise(F.lit([False]))
-    outages = outage_intervals(incidents.withColumn("unplanned_only", F.explode(scopes)), "unplanned_only")
-    days = (
-        split_intervals(outages, "day", DAY_SECONDS)
-        .groupBy("asset_id", from_epoch_days(F.col("day")).alias("down_date"))
-        .agg(
-            F.sum(F.when(F.col("unplanned_only"), 0).otherwise(interval_length())).alias("down_seconds"),
-            F.sum(F.when(F.col("unplanned_only"), interval_length()).otherwise(0)).alias("unplanned_seconds"),
-        )
-    )
+    kinds = {"down_seconds": F.lit(True), "unplanned_seconds": is_unplanned()}
     uptime = (DAY_SECONDS - F.col("down_seconds")).cast("decimal(5,0)") * 100 / DAY_SECONDS
-    return days.withColumn("uptime_pct", uptime.cast(KPI_DAILY.column("uptime_pct").type))
+    return covered_seconds_by_day(incident_intervals(incidents, "is_planned"), ["asset_id"], kinds).select(
+        "asset_id",
+        from_epoch_days(F.col("day")).alias("down_date"),
+        *kinds,
+        uptime.cast(KPI_DAILY.column("uptime_pct").type).alias("uptime_pct"),
+    )
 
 
 def field_peak_outages(incidents: DataFrame, assets: DataFrame) -> DataFrame:

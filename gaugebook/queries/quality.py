@@ -89,7 +89,7 @@ WHERE asset_name IS NOT NULL GROUP BY ALL HAVING assets > 1"""
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str, orphan_dir: str | None = None) -> DataFrame:
-    """Orphan counts for each declared relationship and for the supplied assets; see `audit_foreign_keys`."""
+    """Orphan counts for each relationship. The orphan rows are written out and offered as ``foreign_key_orphans``."""
     children = DIM_ASSET, FACT_PRODUCTION, FACT_DOWNTIME, STG_ASSET
     rows = {table: read_table(spark, data_dir, table) for table in children}
     rows[KPI_DAILY] = _kpi_keys(spark, data_dir)

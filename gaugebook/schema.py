@@ -62,6 +62,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{column.name} {column.type}" for column in self.columns)
 
+    @property
+    def file_order(self) -> list[str]:
+        """The sort columns, completed by the key. Ranges of these spread even a hot sort value over many files."""
+        return list(dict.fromkeys(self.sort_by + self.key))
+
     @property
     def with_lineage(self) -> "Table":
         """The same table with its lineage columns in view."""

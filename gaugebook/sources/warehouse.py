@@ -165,15 +165,17 @@ class Warehouse:
             partitions = distinct_periods(self.spark.read.schema(table.ddl).parquet(path), table.partition_by)
         self._add(table, Folder(self.spark, path).location, partitions, attached=True)
 
-    def append(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
+    def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows that already have the table's columns and types.
 
-        With ``clustered``, files also cover separate ranges of the sort columns, for an extra pass over the rows.
+        Rows for a partitioned table are shuffled into files of even size, unless the caller has ``arranged`` them.
         """
         path = f"{table.name}/{PART_PREFIX}{uuid4().hex}"
         logger.info("Writing %s", path)
         stored = rows.select(*table.names, *(c.name for c in table.lineage if c.name in rows.columns))
-        writer = _arrange(stored, table, clustered).write
+        if table.partition_by and not arranged:
+            stored = stored.hint("rebalance", table.partition_by)
+        writer = (stored.sortWithinPartitions(*table.sort_by) if table.sort_by else stored).write
         if not table.partition_by:
             writer.parquet(f"{self.location}/{path}")
             self._add(table, path, None)
@@ -203,18 +205,20 @@ class Warehouse:
         with self.transaction():
             self._manifest["tables"][table.name] = []
 
-    def replace_all(self, table: Table, rows: DataFrame, clustered: bool = False) -> None:
+    def replace_all(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
         """Replace a table's rows. They may be computed from the table itself."""
         with self.transaction():
             self.clear(table)
-            self.append(table, rows, clustered)
+            self.append(table, rows, arranged)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[int]) -> None:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Collection[int], arranged: bool = False
+    ) -> None:
         """Drop some partitions and add rows in their place. A partition that gets no rows ends up empty."""
         with self.transaction():
             kept = set(self.partitions(table)) - set(partitions)
             self._manifest["tables"][table.name] = _restrict(self._parts(table), kept)
-            self.append(table, rows)
+            self.append(table, rows, arranged)
 
     def unused_folders(self) -> list[str]:
         """The folders that were replaced or never took effect. Ask while no job runs, and they are safe to remove."""
@@ -238,13 +242,3 @@ def distinct_periods(rows: DataFrame, period: Column | str) -> list[int]:
 def _restrict(parts: list[Part], partitions: set[int]) -> list[Part]:
     narrowed = (Part(part, partitions=sorted(partitions.intersection(part["partitions"]))) for part in parts)
     return [part for part in narrowed if part["partitions"]]
-
-
-def _arrange(rows: DataFrame, table: Table, clustered: bool) -> DataFrame:
-    """Size and sort the files of a write. Rebalancing joins small partitions and splits large ones."""
-    if clustered:
-        # The key lets a hot value of the sort columns spread over several files.
-        rows = rows.repartitionByRange(*dict.fromkeys(table.sort_by + table.key))
-    elif table.partition_by:
-        rows = rows.hint("rebalance", table.partition_by)
-    return rows.sortWithinPartitions(*table.sort_by) if table.sort_by else rows

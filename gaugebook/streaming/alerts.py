@@ -10,7 +10,7 @@ from gaugebook.functions.numbers import is_productive
 from gaugebook.functions.times import epoch_seconds, event_date, from_epoch_days, to_date_key, to_month_key
 from gaugebook.jobs.tables import append_and_read
 from gaugebook.operators.intervals import join_points_to_intervals
-from gaugebook.plans.validation import downtime_fact_rows, production_fact_rows, validate_downtime, validate_production
+from gaugebook.plans.validation import downtime_fact_rows, is_accepted, validate_downtime, validate_production
 from gaugebook.schema import DIM_ASSET, DIM_DATE, VOLUME_COLUMNS, Table, id_column, time_column
 from gaugebook.sources.warehouse import Warehouse, distinct_periods
 from gaugebook.streaming.runner import start_paired_stream
@@ -28,7 +28,6 @@ WATCHED_READINGS = Table(
     (id_column("date_key"), id_column("asset_id"), id_column("reading_load_id"), *_READING_VALUES),
     key=("asset_id", "reading_load_id"),
     partition_by="date_key",
-    sort_by=("date_key",),
 )
 
 # An incident is filed under the month of its end.
@@ -43,7 +42,6 @@ WATCHED_INCIDENTS = Table(
     ),
     key=("asset_id", "incident_load_id"),
     partition_by="month_key",
-    sort_by=("month_key",),
 )
 
 
@@ -76,8 +74,9 @@ def _watch_incidents(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 
 def _watch_readings(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    accepted = production_fact_rows(validate_production(staged, warehouse.read(DIM_ASSET), warehouse.read(DIM_DATE)))
-    productive = accepted.where(is_productive()).withColumnRenamed("load_id", "reading_load_id")
+    validated = validate_production(staged, warehouse.read(DIM_ASSET), warehouse.read(DIM_DATE))
+    # As a condition of its own, the volume test would be pushed to the scan and parse the volumes a second time.
+    productive = validated.where(F.when(is_accepted(), is_productive())).withColumnRenamed("load_id", "reading_load_id")
     return append_and_read(warehouse, WATCHED_READINGS, productive)
 
 

@@ -16,17 +16,19 @@ from gaugebook.jobs.etl import load_and_refresh
 from gaugebook.jobs.loads import load_downtime, load_production
 from gaugebook.jobs.staging import stage_lines
 from gaugebook.schema import STG_DOWNTIME, Table, record_names
-from gaugebook.session import default_settings
+from gaugebook.session import changed_settings, default_settings
 from gaugebook.sources.feeds import read_feed_lines
 from gaugebook.sources.warehouse import Warehouse
 from gaugebook.streaming.runner import BATCH_BYTES, start_paired_stream, start_stream, stream_reader
 
 DISTINCT_INCIDENTS = Table("distinct_incident_messages", STG_DOWNTIME.columns, STG_DOWNTIME.key)
 
-ROCKSDB_STATE = {
+# No message is ever forgotten, so state is kept on disk and a batch saves only its changes.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # How many tasks share the copies of one message.
@@ -70,8 +72,16 @@ def drop_resent_incidents(incidents: DataFrame) -> DataFrame:
     return salted.dropDuplicates([*message, "salt"]).drop("salt").dropDuplicates(message)
 
 
-def stream_distinct_incidents(warehouse: Warehouse, incidents: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append each new message to ``distinct_incident_messages``. None is ever forgotten, so state is kept on disk."""
-    with default_settings(warehouse.spark, ROCKSDB_STATE):
+def stream_distinct_incidents(
+    warehouse: Warehouse, incidents: DataFrame, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Append each new message to ``distinct_incident_messages``.
+
+    Every batch opens and saves all ``state_partitions``, so they default to one per core rather than to the
+    session's shuffle partitions. The number given at the first start holds for good.
+    """
+    spark = incidents.sparkSession
+    sizing = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, STATE_ON_DISK), changed_settings(spark, sizing):
         append = partial(warehouse.append, DISTINCT_INCIDENTS)
         return start_stream(warehouse, "distinct_incidents", drop_resent_incidents(incidents), append, every)

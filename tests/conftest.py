@@ -1,10 +1,12 @@
 import os
+from contextlib import ExitStack
 from datetime import date
 
 import pytest
 
 from gaugebook import Warehouse, build_session
 from gaugebook.schema import DIM_ASSET, DIM_DATE, DIM_FIELD
+from gaugebook.session import changed_settings
 from gaugebook.sources.dataset import table_path
 from tests.awkward_data import awkward_tables
 from tests.rows import asset, calendar_day, write_data_set
@@ -75,16 +77,5 @@ def mart(warehouse, dimensions_dir):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    previous = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            previous.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in previous.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))

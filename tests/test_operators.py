@@ -39,6 +39,8 @@ def test_an_upsert_replaces_whole_rows_and_deletes_nothing(spark):
     source = frame(spark, columns, [(1, "first", 1), (1, None, 2), (3, "new", 1)])
     merged = merge_upsert(target, source, ["key"], "version")
     assert bag(merged) == Counter([(1, None, 2), (2, "kept", 1), (3, "new", 1)])
+    guarded = merge_upsert(target, source, ["key"], "version", keep_newer=True)
+    assert bag(guarded) == Counter([(1, "old", 99), (2, "kept", 1), (3, "new", 1)])
 
 
 def test_ids_have_no_gaps_and_do_not_depend_on_partitioning(spark):
@@ -73,6 +75,19 @@ def test_trimming_leaves_each_hour_to_the_interval_that_began_first(spark):
     assert sorted(found) == sorted(owners.items())
 
 
+def test_covered_seconds_equal_a_count_of_covered_hours(spark):
+    rows = random_intervals(7)
+
+    def hours_per_day(spans):
+        hours = {(key, hour) for key, start, end in spans for hour in range(start, end, 3600)}
+        return Counter((key, hour // DAY_SECONDS) for key, hour in hours)
+
+    of_all, of_short = hours_per_day(rows), hours_per_day(row for row in rows if row[2] - row[1] < 20_000)
+    kinds = {"of_all": F.lit(True), "of_short": intervals.interval_length() < 20_000}
+    covered = intervals.covered_seconds_by_day(frame(spark, INTERVALS, rows), ["key"], kinds)
+    assert bag(covered) == Counter((*day, 3600 * of_all[day], 3600 * of_short[day]) for day in of_all)
+
+
 def test_an_interval_that_ends_at_midnight_stays_out_of_the_new_day(spark):
     pieces = intervals.split_intervals(frame(spark, INTERVALS, [(1, -10, DAY_SECONDS)]), "day", DAY_SECONDS)
     assert sorted(listed(pieces, "day", "start", "end")) == [(-1, -10, 0), (0, 0, DAY_SECONDS)]

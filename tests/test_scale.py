@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from gaugebook.operators.merge import join_summary, keep_latest
+from gaugebook.jobs.loads import upsert_readings
+from gaugebook.operators.merge import has_hot_key, join_summary, keep_latest, merge_upsert
 from gaugebook.plans import co_failures, validation
 from gaugebook.plans.kpi import daily_kpis, filter_start_date_range
 from gaugebook.queries import downtime, loads, production, quality, reports
@@ -108,6 +109,24 @@ def test_copies_are_thinned_before_the_shuffle(flood):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", plan)
 
 
+def test_an_upsert_shuffles_and_sorts_once(flood):
+    merged = merge_upsert(flood, flood, ["asset_name"], "load_id").sortWithinPartitions("asset_name")
+    plan = plan_of(merged, "simple")
+    assert plan.count("Exchange") == plan.count("Sort") == 1
+
+
+def test_a_flood_of_copies_is_noticed_and_its_newest_is_loaded(warehouse, flood, configure):
+    configure(AS_IF_LARGE)
+    parsed = validation.parse_production(flood).withColumn("asset_id", F.substring("asset_name", 3, 9).cast("bigint"))
+    readings = parsed.select(*validation.READING_COLUMNS)
+    assert has_hot_key(readings, FACT_PRODUCTION.key)
+    assert not has_hot_key(readings.where("asset_id > 0"), FACT_PRODUCTION.key)
+    upsert_readings(warehouse, readings)
+    stored = warehouse.read(FACT_PRODUCTION.with_lineage)
+    assert stored.count() == 2 * ROWS // 3 + 1
+    assert listed(stored.where("asset_id = 0"), "load_id") == [(ROWS - 3,)]
+
+
 def test_a_hot_day_is_written_by_several_tasks(warehouse, flood, configure):
     configure(AS_IF_LARGE)
     warehouse.append(FACT_PRODUCTION, validation.parse_production(flood).withColumn("asset_id", F.col("load_id")))

@@ -129,9 +129,11 @@ def test_a_running_stream_stages_each_file_once(warehouse, tmp_path):
     assert sorted(listed(warehouse.read(QUARANTINED_LINES), "file_name")) == [("a.csv",), ("b.csv",)]
 
 
-def test_a_resent_message_is_recognised_after_a_crash(warehouse, incidents):
+def test_a_resent_message_is_recognised_after_a_crash(spark, warehouse, incidents):
+    settings = spark.conf.getAll
     incidents.send(outage(1, code=None), outage(2, code=None))
-    catch_up(warehouse, ingest.stream_distinct_incidents, incidents)
+    catch_up(warehouse, partial(ingest.stream_distinct_incidents, state_partitions=2), incidents)
+    assert spark.conf.getAll == settings
     forget_last_commit(warehouse)
     incidents.send(outage(3, code=None), outage(4, code=""))
     warehouse = catch_up(warehouse, ingest.stream_distinct_incidents, incidents)
