@@ -9,7 +9,7 @@ from gaugebook.functions.times import event_date
 from gaugebook.jobs.tables import quarantine
 from gaugebook.operators.merge import merge_upsert
 from gaugebook.plans.dimensions import build_dim_date, screen_assets, screen_fields
-from gaugebook.plans.validation import MISSING_DIM_DATE, validate_production
+from gaugebook.plans.validation import readings_missing_their_date
 from gaugebook.schema import (
     DIM_ASSET,
     DIM_DATE,
@@ -56,8 +56,8 @@ def fill_calendar(warehouse: Warehouse, first: date, last: date) -> None:
 def extend_calendar(warehouse: Warehouse) -> None:
     """Close the calendar's holes and stretch it, so that no sound staged reading is rejected for its date."""
     calendar = warehouse.read(DIM_DATE)
-    validated = validate_production(warehouse.read(STG_PRODUCTION), warehouse.read(DIM_ASSET), calendar)
-    needed = validated.where(F.col("outcome") == MISSING_DIM_DATE).select(event_date("prod_dt").alias("full_date"))
+    waiting = readings_missing_their_date(warehouse.read(STG_PRODUCTION), warehouse.read(DIM_ASSET), calendar)
+    needed = waiting.select(event_date("prod_dt").alias("full_date"))
     first, last = needed.unionByName(calendar.select("full_date")).agg(F.min("full_date"), F.max("full_date")).first()
     if first is not None:
         fill_calendar(warehouse, first, last)

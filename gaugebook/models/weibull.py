@@ -25,14 +25,16 @@ def failure_interval_weibull(incidents: DataFrame, assets: DataFrame, min_interv
     size is therefore first reduced to narrow geometric bins of depth, with their count, mean and spread.
     Solving on those agrees with solving on all intervals to about nine digits, and takes a single pass.
     """
-    intervals = materialize(_failure_intervals(incidents).join(assets, "asset_id").select(*POOL, "seconds"))
+    intervals = materialize(_failure_intervals(incidents).join(assets, "asset_id").select(*POOL, "seconds", "times"))
     pools = (
         intervals.groupBy(*POOL)
-        .agg(F.count("*").alias("intervals"), F.min("seconds").alias("shortest"), F.max("seconds").alias("longest"))
+        .agg(F.sum("times").alias("intervals"), F.min("seconds").alias("shortest"), F.max("seconds").alias("longest"))
         .where((F.col("intervals") >= min_intervals) & (F.col("shortest") < F.col("longest")))
     )
     pool = [*POOL, "intervals", "longest"]
-    summary = F.struct(F.count("*").alias("n"), F.avg("depth").alias("mean"), F.stddev_pop("depth").alias("sd"))
+    mean, mean_square = (F.sum(F.col("times") * F.pow("depth", power)) / F.sum("times") for power in (1, 2))
+    spread = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0.0)))
+    summary = F.struct(F.sum("times").alias("n"), mean.alias("mean"), spread.alias("sd"))
     scale = F.col("fit.relative_scale") * F.col("longest") / HOUR_SECONDS
     return (
         join_summary(intervals, pools, POOL)
@@ -47,7 +49,7 @@ def failure_interval_weibull(incidents: DataFrame, assets: DataFrame, min_interv
 
 
 def _failure_intervals(incidents: DataFrame) -> DataFrame:
-    """The ``seconds`` between each asset's consecutive distinct unplanned starts."""
+    """How many ``times`` each number of ``seconds`` lies between an asset's consecutive distinct unplanned starts."""
     starts = (
         incidents.where(is_unplanned())
         .select("asset_id", epoch_seconds("start_dt").alias("start"))
@@ -55,7 +57,8 @@ def _failure_intervals(incidents: DataFrame) -> DataFrame:
         .withColumn("day", period_number(F.col("start"), DAY_SECONDS))
     )
     paired = running(starts, ["asset_id"], "day", ["start"], {"previous": highest_before("start")})
-    return paired.select("asset_id", (F.col("start") - F.col("previous")).alias("seconds")).dropna()
+    seconds = (F.col("start") - F.col("previous")).alias("seconds")
+    return paired.dropna().groupBy("asset_id", seconds).agg(F.count("*").alias("times"))
 
 
 def _solve(counts: Column, means: Column, spreads: Column) -> Column:

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from gaugebook.functions.conditions import any_of, first_match
 from gaugebook.functions.numbers import NUMBER_PATTERN
@@ -43,7 +44,10 @@ def too_long(value: Column, column: ColumnSpec) -> Column:
 
 def too_large(value: Column, column: ColumnSpec) -> Column:
     """Whether a number, or well-formed text of one, lies beyond the column's decimal type."""
-    return value.try_cast(column.type).isNull() & value.cast("string").rlike(NUMBER_PATTERN)
+    decimal, text = DataType.fromDDL(column.type), value.cast("string")
+    # Nearly every value is too short to overflow, and need not be parsed.
+    is_long = F.octet_length(text) > decimal.precision - decimal.scale
+    return is_long & text.rlike(NUMBER_PATTERN) & value.try_cast(decimal).isNull()
 
 
 def not_allowed(value: Column, column: ColumnSpec) -> Column:

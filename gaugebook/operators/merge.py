@@ -50,9 +50,10 @@ def merge_upsert(
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a summary that was just grouped by the same keys, without piling a hot key into one task.
+    """Join rows to a summary with one row per key, without piling a hot key into one task. Null keys match.
 
-    Spark would reuse the grouping's partitions for the join, and could then no longer split them. With a
-    shuffle of its own, the summary is broadcast if it proves small, and otherwise hot partitions are split.
+    Spark splits a join's hot partitions only if no grouping before or after it shares them. Joining on a
+    packed copy of the keys rules that out. The summary is still broadcast if it proves small.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    packed = F.struct(*keys).alias("_keys")
+    return rows.select(packed, "*").join(summary.select(packed, "*").drop(*keys), "_keys", how).drop("_keys")

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from gaugebook.functions.conditions import any_of
 from gaugebook.functions.numbers import whole_quotient
 
-# A block spans about a million values, and twelve-digit values fall into about a million blocks.
-BLOCK_BITS = 20
-
 
 def exact_quantiles(
     counts: DataFrame, keys: Sequence[str], value: str, weight: str, percents: Mapping[str, int]
@@ -22,7 +19,8 @@ def exact_quantiles(
     one in a struct.
     """
     group = [*keys, "_block"]
-    counts = counts.withColumn("_block", F.shiftright(value, BLOCK_BITS))
+    # Values up to v fall into about sqrt(v) blocks of at most 2 * sqrt(v) values, so neither sort grows large.
+    counts = counts.withColumn("_block", F.floor(F.signum(value) * F.sqrt(F.abs(value))))
     whole_key = Window.partitionBy(*keys)
     size = F.col("_size")
     blocks = (

@@ -58,7 +58,7 @@ def running(
         *(fold.aggregate(name).over(_others(keys, [block], fold)).alias(f"_{name}") for name, fold in folds.items()),
     )
     if wanted_blocks is not None:
-        rows = rows.join(wanted_blocks, group, "left_semi")
+        rows = rows.join(wanted_blocks.distinct(), group)
     merged = {
         name: fold.merge(F.col(f"_{name}"), fold.aggregate(fold.value).over(_others(group, order, fold)))
         for name, fold in folds.items()

@@ -9,7 +9,7 @@ from gaugebook.functions.times import from_date_key
 from gaugebook.operators.merge import keep_latest
 from gaugebook.plans.kpi import ASSET_DAY, daily_downtime, daily_kpis, daily_production
 from gaugebook.plans.rejects import logged_readings
-from gaugebook.plans.validation import UNKNOWN_ASSET, production_fact_rows, validate_production
+from gaugebook.plans.validation import UNKNOWN_ASSET, apparent_date, production_fact_rows, validate_production
 from gaugebook.schema import FACT_DOWNTIME, FACT_PRODUCTION, PRODUCTS, VOLUMES
 from gaugebook.sources.scratch import materialize
 
@@ -42,13 +42,10 @@ def production_change_feed(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def late_readings(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """The staged readings for days that already have stored ones. No other can restate a KPI.
-
-    A bare cast is enough to place a row, and spares most of staging the full validation.
-    """
+    """The staged readings for days that already have stored ones. No other can restate a KPI, or needs validating."""
     # One row per calendar day at most.
     stored_days = F.broadcast(stored.select("date_key").distinct().select(from_date_key("date_key").alias("day")))
-    return staged.join(stored_days, F.col("prod_ts").try_cast("date") == F.col("day"), "left_semi")
+    return staged.join(stored_days, apparent_date() == F.col("day"), "left_semi")
 
 
 def kpi_restatements(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gaugebook.functions.conditions import any_of
 from gaugebook.functions.numbers import from_hundredths, ratio, to_hundredths
 from gaugebook.functions.times import HOUR_SECONDS, epoch_seconds, from_date_key, from_epoch_seconds
+from gaugebook.operators.merge import join_summary
 from gaugebook.operators.quantiles import exact_quantiles
 from gaugebook.schema import PRODUCTS, VOLUMES, VOLUME_TYPE
 from gaugebook.sources.scratch import materialize
@@ -158,7 +159,7 @@ def _volume_norms(readings: DataFrame) -> DataFrame:
         .select(*keys, to_hundredths(F.col("volume")).alias("value"), "times")
     )
     medians = materialize(exact_quantiles(counts, keys, "value", "times", {"median": 50}))
-    distances = counts.join(medians, keys).withColumn("value", F.abs(F.col("value") - F.col("median")))
+    distances = join_summary(counts, medians, keys).withColumn("value", F.abs(F.col("value") - F.col("median")))
     return (
         exact_quantiles(distances, keys, "value", "times", {"deviation": 50})
         .join(medians, keys)

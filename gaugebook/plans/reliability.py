@@ -40,9 +40,11 @@ def downtime_pareto(incidents: DataFrame, assets: DataFrame) -> DataFrame:
     hours = F.col("downtime_hours")
     causes = (
         incidents.where(is_unplanned())
+        .groupBy("asset_id", "reason_code")
+        .agg(F.count("*").alias("incidents"), F.sum("duration_hours").alias("downtime_hours"))
         .join(assets, "asset_id")
         .groupBy("asset_type", tidy_reason().alias("reason"))
-        .agg(F.count("*").alias("incidents"), sum_or_zero("duration_hours").alias("downtime_hours"))
+        .agg(F.sum("incidents").alias("incidents"), sum_or_zero(hours).alias("downtime_hours"))
         .withColumn("worst_first", -hours)
     )
     keys, order = ["asset_type"], ["worst_first", "reason"]

@@ -2,20 +2,22 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.functions.numbers import is_productive
+from gaugebook.functions.numbers import from_hundredths, is_productive, to_hundredths
 from gaugebook.functions.text import normalize_name
 from gaugebook.functions.times import from_date_key, month_start
-from gaugebook.schema import PRODUCTS, ColumnSpec, Table, id_column
+from gaugebook.schema import PRODUCTS, VOLUME_TYPE, ColumnSpec, Table, id_column
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2^14 HyperLogLog registers take about 8 KB and have a standard error of 0.8%.
 REGISTER_BITS = 14
 
-# How many groups the tasks' frequent-item sketches are merged in, before the groups' own are.
+# A KLL sketch of this size takes about 300 KB. A rank error of 0.1% lies ten standard errors out.
+QUANTILE_SKETCH_SIZE = 12_000
+
 MERGE_GROUPS = 256
 
 DAILY_ASSET_SKETCHES = Table(
@@ -25,26 +27,31 @@ DAILY_ASSET_SKETCHES = Table(
 )
 
 
-def approx_volume_quantiles(readings: DataFrame, assets: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Percentiles of each product's reading volumes per asset type and month, within ``rank_error`` of their rank."""
-    # Half of the allowance is kept back for the error that merging many tasks' summaries adds.
-    accuracy, ranks = math.ceil(2 / rank_error), list(QUANTILES.values())
-    estimates = (
-        F.struct(F.lit(product).alias("product"), F.percentile_approx(volume, ranks, accuracy).alias("at"))
+def _merge_group() -> Column:
+    """Sketches are merged in two steps, so that no task has to take in those of all the others."""
+    return F.spark_partition_id() % MERGE_GROUPS
+
+
+def approx_volume_quantiles(readings: DataFrame, assets: DataFrame) -> DataFrame:
+    """Percentiles of each product's reading volumes per asset type and month, within 0.1% of their rank."""
+    keys = ["asset_type", "month_start"]
+    sketches = (
+        F.kll_sketch_agg_bigint(to_hundredths(F.col(volume)), QUANTILE_SKETCH_SIZE).alias(product)
         for product, volume in PRODUCTS.items()
     )
+    estimates = (
+        from_hundredths(F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank)), VOLUME_TYPE).alias(name)
+        for name, rank in QUANTILES.items()
+    )
     return (
         readings.join(assets, "asset_id")
-        .groupBy("asset_type", month_start("prod_dt").alias("month_start"))
-        .agg(F.count("*").alias("readings"), F.array(*estimates).alias("estimates"))
-        .select("*", F.inline("estimates"))
-        .select(
-            "asset_type",
-            "month_start",
-            "product",
-            "readings",
-            *(F.col("at")[index].alias(name) for index, name in enumerate(QUANTILES)),
-        )
+        .withColumns({"month_start": month_start("prod_dt"), "merge_group": _merge_group()})
+        .groupBy(*keys, "merge_group")
+        .agg(F.count("*").alias("readings"), *sketches)
+        .unpivot([*keys, "readings"], list(PRODUCTS), "product", "sketch")
+        .groupBy(*keys, "product")
+        .agg(F.sum("readings").alias("readings"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
+        .select(*keys, "product", "readings", *estimates)
     )
 
 
@@ -83,7 +90,7 @@ def approx_frequent_feed_names(staged: DataFrame, share: float = 0.002) -> DataF
     summary = sketch.alias("sketch"), F.count("*").alias("rows")
     return (
         staged.where(F.trim("asset_name") != "")
-        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .withColumn("merge_group", _merge_group())
         .groupBy("merge_group")
         .agg(*summary)
         # Spark cannot merge no sketches at all, so an empty one is always among them.

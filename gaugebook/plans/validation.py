@@ -43,6 +43,11 @@ def one_asset_per_name(assets: DataFrame) -> DataFrame:
     return namesakes.agg(F.min("asset_name").alias("asset_name"), F.min("asset_id").alias("asset_id"))
 
 
+def apparent_date() -> Column:
+    """A staged reading's date by a bare cast. It is right for every sound time, and far cheaper than validation."""
+    return F.col("prod_ts").try_cast("date")
+
+
 def parse_production(staged: DataFrame) -> DataFrame:
     """Add ``prod_dt`` and ``date_key`` and type the volumes, keeping their text as ``<volume>_text``."""
     return staged.withColumns(
@@ -74,6 +79,13 @@ def validate_production(staged: DataFrame, assets: DataFrame, calendar: DataFram
     return resolved.join(days, "date_key", "left").withColumn("outcome", outcome).drop("_in_calendar")
 
 
+def readings_missing_their_date(staged: DataFrame, assets: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The validated readings that lack only a calendar day. Readings on listed days are not even validated."""
+    listed_days = F.broadcast(calendar.select("date_key"))
+    unlisted = staged.join(listed_days, to_date_key(apparent_date()) == F.col("date_key"), "left_anti")
+    return validate_production(unlisted, assets, calendar).where(F.col("outcome") == MISSING_DIM_DATE)
+
+
 def parse_downtime(staged: DataFrame) -> DataFrame:
     """Add ``start_dt`` and ``end_dt``, and reduce ``is_planned`` to Y or N."""
     return staged.withColumns(

@@ -38,21 +38,23 @@ def vw_kpi_daily(kpis: DataFrame, calendar: DataFrame, assets: DataFrame, fields
     )
 
 
-def named_incidents(incidents: DataFrame, assets: DataFrame) -> DataFrame:
-    """The columns of the downtime view, one row per incident. Coarser sums start here and save a shuffle."""
-    return incidents.join(assets, "asset_id").select(
-        event_date("start_dt").alias("event_date"),
-        "asset_name",
-        "reason_code",
-        "reason_desc",
-        F.col("duration_hours").alias("downtime_hours"),
+def named_downtime(incidents: DataFrame, assets: DataFrame, *details: str) -> DataFrame:
+    """Downtime hours per listed asset and some of the downtime view's other columns, with the asset's name.
+
+    Incidents are summed before they meet the assets, so a flood of them never reaches the join.
+    """
+    return (
+        incidents.withColumn("event_date", event_date("start_dt"))
+        .groupBy("asset_id", *details)
+        .agg(F.sum("duration_hours").alias("downtime_hours"))
+        .join(assets.select("asset_id", "asset_name"), "asset_id")
     )
 
 
 def vw_downtime_reason_daily(incidents: DataFrame, assets: DataFrame) -> DataFrame:
     """Downtime hours per start date, asset and reason as written. Days without readings appear too."""
     return (
-        named_incidents(incidents, assets)
+        named_downtime(incidents, assets, "event_date", "reason_code", "reason_desc")
         .groupBy("event_date", "asset_name", "reason_code", "reason_desc")
         .agg(exact_sum("downtime_hours").alias("downtime_hours"))
     )

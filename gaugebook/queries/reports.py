@@ -159,7 +159,7 @@ GROUP BY ALL"""
 def downtime_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's reason chart: downtime hours per reason code."""
     incidents, assets = read_tables(spark, data_dir, FACT_DOWNTIME, DIM_ASSET)
-    return dashboard.downtime_by_reason(views.named_incidents(incidents, assets))
+    return dashboard.downtime_by_reason(views.named_downtime(incidents, assets, "reason_code"))
 
 
 DOWNTIME_PER_REASON_SQL = """
@@ -170,7 +170,7 @@ FROM fact_downtime_events JOIN dim_asset USING (asset_id) GROUP BY ALL"""
 def daily_downtime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's downtime chart: hours per start day and asset."""
     incidents, assets = read_tables(spark, data_dir, FACT_DOWNTIME, DIM_ASSET)
-    return dashboard.daily_downtime_trend(views.named_incidents(incidents, assets))
+    return dashboard.daily_downtime_trend(views.named_downtime(incidents, assets, "event_date"))
 
 
 DAILY_DOWNTIME_SQL = """

@@ -101,7 +101,8 @@ def test_a_hot_name_is_split_when_the_assets_outgrow_a_broadcast(spark, mart, fl
 
 def test_a_hot_key_is_split_when_it_meets_its_own_summary(flood, configure):
     configure(AS_IF_LARGE | {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
-    assert "skew=true" in final_plan_of(join_summary(flood, flood.groupBy("asset_name").count(), ["asset_name"]))
+    joined = join_summary(flood, flood.groupBy("asset_name").count(), ["asset_name"])
+    assert "skew=true" in final_plan_of(joined.groupBy("asset_name").agg(F.sum(F.col("load_id") / F.col("count"))))
 
 
 def test_copies_are_thinned_before_the_shuffle(flood):

@@ -4,12 +4,13 @@ from bisect import bisect_left, bisect_right
 
 from pyspark.sql import functions as F
 
+from gaugebook.functions.times import time_literal
 from gaugebook.operators.merge import union_all
 from gaugebook.plans import sketches
 from gaugebook.queries import production
-from gaugebook.schema import VOLUMES
+from gaugebook.schema import DIM_ASSET, VOLUMES
 from tests.compare import run_sql
-from tests.rows import listed
+from tests.rows import NOW, asset, frame, listed
 
 
 def keyed(table, *key):
@@ -30,6 +31,16 @@ def test_volume_quantiles_keep_their_rank_error(spark, sample_dir):
             assert below <= (rank + 0.001) * len(volumes) + 1 and up_to >= (rank - 0.001) * len(volumes) - 1
 
 
+def test_the_rank_error_holds_for_far_more_values_than_a_sketch_keeps(spark):
+    count = 2_000_000
+    keys = {"asset_id": F.lit(1), "prod_dt": time_literal(NOW)}
+    readings = spark.range(count, numPartitions=40).withColumns(keys | dict.fromkeys(VOLUMES, F.col("id")))
+    estimates = sketches.approx_volume_quantiles(readings, frame(spark, DIM_ASSET, [asset(1)])).collect()
+    assert [row.readings for row in estimates] == [count] * 3
+    for name, rank in sketches.QUANTILES.items():
+        assert all(abs(int(row[name]) - rank * count) <= 0.001 * count for row in estimates)
+
+
 def test_producing_assets_are_within_five_percent(spark, sample_dir):
     key = "period_type", "period_start"
     estimates = keyed(production.approx_producing_assets(spark, sample_dir).toArrow(), *key)
