@@ -157,7 +157,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     try:
         options.run(spark, options)
-    except (ConcurrentWriteError, ConstraintViolation) as refusal:
+    except (ConcurrentWriteError, ConstraintViolation, etl.UnfinishedRunError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

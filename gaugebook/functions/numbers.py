@@ -59,6 +59,14 @@ def from_hundredths(hundredths: Column, data_type: str) -> Column:
     return (hundredths * F.lit(Decimal("0.01"))).cast(data_type)
 
 
+def volume_sum(volume: str) -> Column:
+    """The exact sum of one asset's volumes over at most a month, under the volume's name.
+
+    Whole hundredths add up faster than wide decimals, and even a reading every second cannot overflow them.
+    """
+    return from_hundredths(F.sum(to_hundredths(F.col(volume))), "decimal(22,2)").alias(volume)
+
+
 def rounded_mean(total: Column, count: Column, data_type: str) -> Column:
     """The mean of two-place values, rounded once. Spark's own average would be rounded twice."""
     magnitude = whole_quotient(F.abs(total) * 200 + count, count * 2)

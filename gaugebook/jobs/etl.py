@@ -35,11 +35,16 @@ FEED_LOADS = {
 }
 STEPS = tuple(step for load in FEED_LOADS.values() for step in (load.log_step, load.load_step))
 
-# The progress entry that says up to which position each feed's staging table has been loaded.
+# The progress entries: how far each feed's staging table has been loaded, and the run that is under way.
 LOADED = "loaded_staging"
+OPEN_RUN = "open_run"
 
-# All that is kept of a named run once it has ended.
-FINISHED = "finished"
+
+class UnfinishedRunError(RuntimeError):
+    """Another load was asked for while a run is half done. Both would write the same rows."""
+
+    def __init__(self, run_id: str | None):
+        super().__init__(f"Finish the interrupted run first; its id is {run_id!r}.")
 
 
 def run_etl(
@@ -54,15 +59,17 @@ def run_etl(
     Each of the `STEPS` is stored together with the note that it is done. After a crash or ``stop_after``,
     the same call therefore carries on where the run left off, with the rows that were staged when it began.
     Once a run has finished, a call with its ``run_id`` does nothing. A call without an id, or with a new
-    one, starts a new run and loads all of staging again.
+    one, then starts a new run and loads all of staging again.
     """
     if stop_after not in (None, *STEPS):
         raise ValueError(f"stop_after must be one of {', '.join(STEPS)}")
-    warehouse, now, name = Warehouse(spark, location), run_time(now), f"run/{run_id or ''}"
-    run = warehouse.progress(name) or {"staged": _staging_positions(warehouse), "done": []}
-    if run == FINISHED:
+    warehouse, now = Warehouse(spark, location), run_time(now)
+    if run_id and warehouse.progress(f"finished_run/{run_id}"):
         logger.info("Run %s has already finished", run_id)
         return warehouse
+    run = warehouse.progress(OPEN_RUN) or {"id": run_id, "staged": _staging_positions(warehouse), "done": []}
+    if run["id"] != run_id:
+        raise UnfinishedRunError(run["id"])
     for feed, load in FEED_LOADS.items():
         if load.load_step in run["done"]:
             continue
@@ -72,31 +79,32 @@ def run_etl(
                 load.load_step: partial(load.load, warehouse, screened.accepted),
             }
             for step, work in steps.items():
-                _do_once(warehouse, name, run, step, work)
+                _do_once(warehouse, run, step, work)
                 if step == stop_after:
                     return warehouse
-    with warehouse.transaction():
-        warehouse.record_progress(name, FINISHED if run_id else None)
-        loaded = _loaded_positions(warehouse)
-        warehouse.record_progress(LOADED, {feed: max(loaded[feed], run["staged"][feed]) for feed in FEEDS})
+    _finish(warehouse, run)
     return warehouse
 
 
-def _do_once(warehouse: Warehouse, name: str, run: dict, step: str, work: Callable[[], object]) -> None:
+def _do_once(warehouse: Warehouse, run: dict, step: str, work: Callable[[], object]) -> None:
     if step not in run["done"]:
         logger.info("Starting step %s", step)
         with warehouse.transaction():
             work()
             run["done"].append(step)
-            warehouse.record_progress(name, run)
+            warehouse.record_progress(OPEN_RUN, run)
 
 
-def _staging_positions(warehouse: Warehouse) -> dict[str, int]:
-    return {feed: warehouse.position(table) for feed, table in FEEDS.items()}
+def _finish(warehouse: Warehouse, run: dict) -> None:
+    with warehouse.transaction():
+        warehouse.record_progress(OPEN_RUN, None)
+        warehouse.record_progress(LOADED, run["staged"])
+        if run["id"]:
+            warehouse.record_progress(f"finished_run/{run['id']}", True)
 
 
-def _loaded_positions(warehouse: Warehouse) -> dict[str, int]:
-    return warehouse.progress(LOADED, dict.fromkeys(FEEDS, 0))
+def _staging_positions(warehouse: Warehouse) -> dict[str, int]:
+    return {feed: warehouse.position(table) for feed, table in FEEDS.items()}
 
 
 def load_new_rows(warehouse: Warehouse, now: datetime | None = None) -> None:
@@ -106,7 +114,9 @@ def load_new_rows(warehouse: Warehouse, now: datetime | None = None) -> None:
     out of order and old staging files are never opened. The run takes effect as a whole or not at all.
     """
     with warehouse.transaction():
-        loaded, reached = _loaded_positions(warehouse), _staging_positions(warehouse)
+        if run := warehouse.progress(OPEN_RUN):
+            raise UnfinishedRunError(run["id"])
+        loaded, reached = warehouse.progress(LOADED, dict.fromkeys(FEEDS, 0)), _staging_positions(warehouse)
         if all(reached[feed] <= loaded[feed] for feed in FEEDS):
             logger.info("Nothing new has been staged")
             return

@@ -21,6 +21,7 @@ def assign_surrogate_ids(rows: DataFrame, name: str, after: int = 0) -> tuple[Da
     bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(buckets)).cast("int"))
     sizes = dict(bucketed.groupBy("_bucket").count().collect())
     *offsets, last = accumulate((sizes.get(bucket, 0) for bucket in range(buckets)), initial=after)
-    offset = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[F.col("_bucket")]
+    # As one text, the offsets enter the plan in a single call, however many buckets there are.
+    offset = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")[F.col("_bucket")]
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*rows.columns))
     return bucketed.withColumn(name, offset + place).drop("_bucket"), last

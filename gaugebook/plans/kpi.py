@@ -5,7 +5,7 @@ from datetime import date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.functions.numbers import checked_cast, uptime_pct
+from gaugebook.functions.numbers import checked_cast, uptime_pct, volume_sum
 from gaugebook.functions.times import from_date_key, time_literal, to_date_key
 from gaugebook.schema import KPI_DAILY, VOLUMES
 
@@ -14,7 +14,7 @@ ASSET_DAY = list(KPI_DAILY.key)
 
 def daily_production(readings: DataFrame) -> DataFrame:
     """Exact sums of the volumes per ``date_key`` and asset."""
-    return readings.groupBy(*ASSET_DAY).agg(*(F.sum(volume).alias(volume) for volume in VOLUMES))
+    return readings.groupBy(*ASSET_DAY).agg(*map(volume_sum, VOLUMES))
 
 
 def dated_production(readings: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from gaugebook.functions.numbers import (
     rounded_mean,
     sum_or_zero,
     to_hundredths,
+    volume_sum,
 )
 from gaugebook.functions.times import event_date, from_date_key, to_date_key
 from gaugebook.operators.quantiles import exact_quantiles
@@ -34,7 +35,7 @@ def wells(assets: DataFrame) -> DataFrame:
 def monthly_production(readings: DataFrame) -> DataFrame:
     """Exact sums of the volumes per asset and ``month_start``."""
     first_of_month = (F.col("date_key") - F.col("date_key") % 100 + 1).alias("first_key")
-    sums = readings.groupBy("asset_id", first_of_month).agg(*(F.sum(volume).alias(volume) for volume in VOLUMES))
+    sums = readings.groupBy("asset_id", first_of_month).agg(*map(volume_sum, VOLUMES))
     return sums.select("asset_id", from_date_key("first_key").alias("month_start"), *VOLUMES)
 
 

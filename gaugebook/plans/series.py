@@ -7,7 +7,7 @@ the length of its history, not with how often it reports.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.functions.numbers import ratio
+from gaugebook.functions.numbers import ratio, volume_sum
 from gaugebook.functions.times import HOUR_SECONDS, epoch_seconds, from_epoch_days, from_epoch_seconds, period_number
 from gaugebook.operators.intervals import expand_range
 from gaugebook.plans.kpi import dated_production
@@ -20,7 +20,7 @@ def hourly_resample(readings: DataFrame) -> DataFrame:
     history = Window.partitionBy("asset_id").orderBy(hour)
     hours = (
         readings.groupBy("asset_id", period_number(epoch_seconds("prod_dt"), HOUR_SECONDS).alias("hour"))
-        .agg(F.count("*").alias("readings"), *(F.sum(volume).cast("double").alias(volume) for volume in VOLUMES))
+        .agg(F.count("*").alias("readings"), *(volume_sum(volume).cast("double").alias(volume) for volume in VOLUMES))
         .withColumn("span", F.coalesce(hour - F.lag(hour).over(history), F.lit(1)))
     )
     return expand_range(hours, "grid_hour", hour - span + 1, hour).select(

@@ -14,9 +14,9 @@ from tests.rows import asset, calendar_day, write_data_set
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving, so that any slip through the session's zone shows."""
+    """A session that retries a failed task once, in a zone whose daylight saving shows up any use of the zone."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Edmonton",

@@ -77,6 +77,12 @@ def test_overflow_fails_the_job_in_any_session(spark, configure, ansi):
         apply(spark, numbers.uptime_pct, [2424], "decimal(10,2)")
 
 
+def test_a_month_of_the_largest_readings_adds_up_exactly(spark):
+    largest, seconds = Decimal("9999999999.99"), 31 * times.DAY_SECONDS
+    month = spark.range(seconds).select(F.lit(largest).alias("oil_bbl"))
+    assert month.agg(numbers.volume_sum("oil_bbl")).first().oil_bbl == largest * seconds
+
+
 def test_means_are_rounded_once_and_away_from_zero(spark):
     cases = {("0.01", 2): "0.01", ("-0.01", 2): "-0.01", ("49999.99", 10_000_000): "0.00", ("0.00", 0): None}
     rows = frame(spark, "total decimal(38,2), count bigint", cases)

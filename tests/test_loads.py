@@ -159,6 +159,10 @@ def test_a_run_stopped_after_every_step_writes_nothing_twice(spark, staged):
     warehouse = etl.run_etl(spark, staged.location, "night", stop_after=etl.STEPS[0])
     assert [warehouse.read(table).count() for table in (ERROR_LOG, FACT_PRODUCTION)] == [11, 0]
     store(warehouse, STG_PRODUCTION, [raw_reading(99, "W-2", "2026-01-05")])
+    with pytest.raises(etl.UnfinishedRunError, match="night"):
+        etl.load_new_rows(warehouse)
+    with pytest.raises(etl.UnfinishedRunError, match="night"):
+        etl.run_etl(spark, staged.location, "morning")
     for step in (*etl.STEPS[1:], None):
         warehouse = etl.run_etl(spark, staged.location, "night", stop_after=step)
     assert_loaded(warehouse, runs=1)
@@ -172,7 +176,7 @@ def test_a_run_that_crashes_after_writing_is_finished_by_a_plain_retry(spark, st
     record_progress = Warehouse.record_progress
 
     def crash_in_last_step(warehouse, name, value):
-        if name.startswith("run/") and "append_incidents" in value["done"]:
+        if name == etl.OPEN_RUN and "append_incidents" in value["done"]:
             raise ConnectionError
         record_progress(warehouse, name, value)
 

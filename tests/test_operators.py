@@ -5,6 +5,7 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gaugebook.functions.times import DAY_SECONDS
@@ -15,6 +16,7 @@ from gaugebook.operators.merge import keep_latest, merge_upsert
 from gaugebook.operators.quantiles import exact_quantiles
 from gaugebook.operators.running import as_of, highest_before, lowest_after, running, total_before, with_range_blocks
 from gaugebook.operators.spelling import nearest_spelling
+from gaugebook.sources.scratch import materialize
 from tests.rows import bag, frame, listed
 
 KEYS = [1, 1, 1, 2, 3]
@@ -52,6 +54,20 @@ def test_ids_have_no_gaps_and_do_not_depend_on_partitioning(spark):
     assert assign_surrogate_ids(rows.limit(0), "row_id", after=5)[1] == 5
 
 
+def test_ids_stay_the_same_when_tasks_are_lost_halfway(spark):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def shaky(rows):
+        return rows.mapInArrow(fail_first_attempt, rows.schema)
+
+    rows = spark.range(200, numPartitions=2)
+    retried, _ = assign_surrogate_ids(shaky(rows), "row_id")
+    assert bag(materialize(shaky(retried))) == bag(assign_surrogate_ids(rows, "row_id")[0])
+
+
 @pytest.mark.parametrize("gap", [0, 21_600])
 def test_merged_intervals_equal_a_plain_sweep(spark, gap):
     rows, expected = random_intervals(gap), []
