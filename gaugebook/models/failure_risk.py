@@ -69,9 +69,9 @@ def _learn_risk(examples: DataFrame) -> Column:
     total, failures = examples.agg(F.count("*"), F.count_if("failed_next_day")).first()
     if failures in (0, total):
         return F.lit((failures + 1) / (total + 2))
-    labelled = examples.select(
-        array_to_vector(F.col("features")).alias("features"), F.col("failed_next_day").cast("double").alias("label")
-    )
-    model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5).fit(labelled)
+    # The features take few values, so equal examples train as one weighted row and the many passes stay cheap.
+    counted = examples.groupBy("features", F.col("failed_next_day").cast("double").alias("label")).count()
+    weighted = counted.withColumn("features", array_to_vector(F.col("features")))
+    model = LogisticRegression(weightCol="count", regParam=0.01, maxIter=50, tol=1e-5).fit(weighted)
     terms = (weight * F.col("features")[index] for index, weight in enumerate(model.coefficients.toArray().tolist()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -61,12 +61,18 @@ def stream_production_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, ingest.stream_production_upsert, [STG_PRODUCTION], *stored).read(FACT_PRODUCTION)
 
 
+UPSERTED_READINGS_SQL = f"FROM {sql.LOADED_READINGS}"
+
+
 def stream_downtime_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged incidents as a stream, and return the downtime facts."""
     stored = DIM_ASSET, FACT_DOWNTIME, ERROR_LOG
     return _replay(spark, data_dir, ingest.stream_downtime_load, [STG_DOWNTIME], *stored).read(FACT_DOWNTIME)
 
 
+APPENDED_INCIDENTS_WITHOUT_IDS_SQL = f"FROM {sql.LOADED_INCIDENTS}"
+
+
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the KPIs of a warehouse without history from both raw streams, and return them."""
     warehouse = _replay(spark, data_dir, ingest.stream_daily_kpis, [STG_PRODUCTION, STG_DOWNTIME], DIM_ASSET, DIM_DATE)

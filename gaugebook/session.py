@@ -5,28 +5,39 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that take effect only when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Every load and micro-batch runs the same few hundred generated classes again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each column expression makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_SETTINGS = {
     # The joins rely on adaptive execution to broadcast sides that prove small and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing costs far more than reading, so even a small delivery is worth spreading over many tasks.
     "spark.sql.files.openCostInBytes": "512k",
-    # Every load and micro-batch runs the same few hundred generated classes again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of each column expression would triple the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended `SETTINGS` and any others.
+    """Start or join a session with the recommended settings and any others.
 
-    Leave ``master`` out under ``spark-submit``, so that the cluster's own settings apply.
+    Leave ``master`` out under ``spark-submit``. Whatever the cluster has set wins over the `SQL_SETTINGS`.
     """
-    builder = SparkSession.builder.appName("gaugebook").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("gaugebook").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _not_chosen(spark, SQL_SETTINGS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def _not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager
@@ -47,7 +58,7 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
     """`changed_settings`, except for those that the session's owner has chosen."""
-    return changed_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
+    return changed_settings(spark, _not_chosen(spark, settings))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -71,7 +71,7 @@ def parsed_feed_lines(lines: DataFrame, feeds: Collection[str]) -> Iterator[Data
 def feed_records(parsed: DataFrame, feed: str) -> DataFrame:
     """One feed's sound lines, with their fields as columns."""
     sound = parsed.where((F.col("feed") == feed) & F.col("reason").isNull())
-    return sound.select("file_name", "line_no", "record_no", f"{feed}.*")
+    return sound.select("file_name", "line_no", "record_no", *(f"{feed}.{name}" for name in record_names(FEEDS[feed])))
 
 
 def refused_lines(parsed: DataFrame) -> DataFrame:
@@ -107,7 +107,9 @@ def _parse_record(line: Column, feed: str) -> Column:
     commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
     pattern = r"\A" + ",".join([FIELD_PATTERN] * len(names)) + r"\z"
     well_formed = F.when(line.contains('"'), line.rlike(pattern)).otherwise(commas == len(names) - 1)
-    return F.when(well_formed, F.from_csv(line, ", ".join(f"{name} string" for name in names), {"escape": '"'}))
+    # The parser drops a NUL from the end of a quoted last field, so an empty field is put behind it.
+    schema = ", ".join(f"{name} string" for name in (*names, "padding"))
+    return F.when(well_formed, F.from_csv(F.concat(line, F.lit(",")), schema, {"escape": '"'}))
 
 
 def _split_shifts(parsed: DataFrame) -> DataFrame:

@@ -181,7 +181,7 @@ class Warehouse:
             self._add(table, path, None)
             return
         # Opening a file per partition takes longer than filling it when rows are few, so keep tasks apart.
-        with default_settings(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        with default_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
             writer.partitionBy(table.partition_by).parquet(f"{self.location}/{path}")
         values = self._partition_folders(path).values()
         if not all(value.isdigit() for value in values):
@@ -223,7 +223,8 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """The folders that were replaced or never took effect. Ask while no job runs, and they are safe to remove."""
         unused = []
-        for name, parts in self._manifest["tables"].items():
+        # This handle may be behind, and would then take the newest folders for unused ones.
+        for name, parts in self.reopen()._manifest["tables"].items():
             current = {part["path"]: set(map(str, part["partitions"] or [])) for part in parts}
             for path in (f"{name}/{entry}" for entry in self._folder.names(name) if entry.startswith(PART_PREFIX)):
                 if path in current:

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows, run_sql
 
 STATEMENTS = {
     streams.stream_feed_files: streams.LINES_PER_FILE_SQL,
-    streams.stream_production_upsert: loads.LOADED_READINGS_SQL,
+    streams.stream_production_upsert: streams.UPSERTED_READINGS_SQL,
     streams.stream_daily_kpis: streams.KPIS_OF_STAGED_ROWS_SQL,
     streams.stream_reject_rates: streams.REJECT_RATES_SQL,
     streams.stream_drop_resent_incidents: streams.DISTINCT_MESSAGES_SQL,
@@ -95,7 +95,7 @@ NUMBERED = {
     loads.production_reject_log: (loads.READING_REJECTS_WITHOUT_IDS_SQL, ERROR_LOG),
     loads.downtime_reject_log: (loads.INCIDENT_REJECTS_WITHOUT_IDS_SQL, ERROR_LOG),
     loads.load_downtime_events: (loads.LOADED_INCIDENTS_WITHOUT_IDS_SQL, FACT_DOWNTIME),
-    streams.stream_downtime_load: (loads.LOADED_INCIDENTS_WITHOUT_IDS_SQL, FACT_DOWNTIME),
+    streams.stream_downtime_load: (streams.APPENDED_INCIDENTS_WITHOUT_IDS_SQL, FACT_DOWNTIME),
 }
 
 # Queries whose values `test_models` and `test_sketches` check, with the columns that identify their rows.

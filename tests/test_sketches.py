@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugebook.functions.times import time_literal
@@ -13,14 +14,19 @@ from tests.compare import run_sql
 from tests.rows import NOW, asset, frame, listed
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def keyed(table, *key):
     return {tuple(row[name] for name in key): row for row in table.to_pylist()}
 
 
-def test_volume_quantiles_keep_their_rank_error(spark, sample_dir):
+def test_volume_quantiles_keep_their_rank_error(spark, data_dir):
     key = "asset_type", "month_start", "product"
-    estimates = keyed(production.approx_volume_quantiles(spark, sample_dir).toArrow(), *key)
-    exact = keyed(run_sql(production.SORTED_VOLUMES_SQL, sample_dir), *key)
+    estimates = keyed(production.approx_volume_quantiles(spark, data_dir).toArrow(), *key)
+    exact = keyed(run_sql(production.SORTED_VOLUMES_SQL, data_dir), *key)
     assert estimates.keys() == exact.keys()
     for group, estimate in estimates.items():
         volumes = exact[group]["volumes"]
@@ -41,10 +47,10 @@ def test_the_rank_error_holds_for_far_more_values_than_a_sketch_keeps(spark):
         assert all(abs(int(row[name]) - rank * count) <= 0.001 * count for row in estimates)
 
 
-def test_producing_assets_are_within_five_percent(spark, sample_dir):
+def test_producing_assets_are_within_five_percent(spark, data_dir):
     key = "period_type", "period_start"
-    estimates = keyed(production.approx_producing_assets(spark, sample_dir).toArrow(), *key)
-    exact = keyed(run_sql(production.EXACT_PRODUCING_ASSETS_SQL, sample_dir), *key)
+    estimates = keyed(production.approx_producing_assets(spark, data_dir).toArrow(), *key)
+    exact = keyed(run_sql(production.EXACT_PRODUCING_ASSETS_SQL, data_dir), *key)
     assert estimates.keys() == exact.keys()
     for period, truth in exact.items():
         assert estimates[period]["readings"] == truth["readings"]

@@ -2,6 +2,7 @@
 
 import gzip
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -45,6 +46,35 @@ def test_fields_are_staged_exactly_as_written(warehouse, landing):
     assert set(listed(staged, "load_dtm")) == {(str(NOW),)}
 
 
+def read_fields(line):
+    """A line's fields by the quoting rules, a character at a time, or None if it breaks them."""
+    fields, state = [""], "opening"
+    for character in line:
+        if state == "quoted" and character == '"':
+            state = "closed"
+        elif state != "quoted" and character == ",":
+            fields, state = [*fields, ""], "opening"
+        elif state == "opening" and character == '"':
+            state = "quoted"
+        elif state == "closed" and character != '"':
+            return None
+        else:
+            fields[-1] += character
+            state = "quoted" if state in ("quoted", "closed") else "plain"
+    return None if state == "quoted" else tuple(field or None for field in fields)
+
+
+def test_every_short_field_is_read_by_the_quoting_rules(warehouse, landing):
+    texts = ["".join(symbols) for length in range(5) for symbols in product('a", \\\r\0', repeat=length)]
+    texts += ["".join(symbols) for length in (5, 6) for symbols in product('a", ', repeat=length)]
+    lines = [layout.format(text) for text in texts for layout in ("{},b,c,d,e,f", "a,{},d,e,f", "a,b,c,d,e,{}")]
+    (landing / "a.csv").write_bytes("\r\n".join([HEADER, *lines, ""]).encode())
+    staged = listed(stage(warehouse, landing), "line_no", *record_names(STG_PRODUCTION))
+    found = {lines[line_no - 2]: tuple(fields) for line_no, *fields in staged}
+    expected = {line: fields for line in lines if (fields := read_fields(line)) and len(fields) == 6}
+    assert [(line, found.get(line)) for line in lines if found.get(line) != expected.get(line)] == []
+
+
 def test_broken_lines_are_quarantined_with_their_place(warehouse, landing):
     malformed = ["a,b,c,d,e", "a,b,c,d,e,f,g", '"a,b,c,d,e,f', '"a"x,b,c,d,e,f', " "]
     overlong = "a," + "9" * 20 + ",c,d,e,f"

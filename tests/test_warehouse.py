@@ -79,6 +79,12 @@ def test_a_transaction_takes_effect_as_a_whole_or_not_at_all(warehouse):
     assert len(warehouse.unused_folders()) == 1
 
 
+def test_an_old_handle_never_calls_a_current_folder_unused(warehouse):
+    warehouse.create(FACT_PRODUCTION)
+    store(warehouse.reopen(), FACT_PRODUCTION, THREE_DAYS)
+    assert warehouse.unused_folders() == []
+
+
 def test_a_second_writer_is_refused(warehouse):
     rival = warehouse.reopen()
     warehouse.record_progress("job", "first")
