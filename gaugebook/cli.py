@@ -29,12 +29,8 @@ def create(spark: SparkSession, options: Namespace) -> None:
 
 
 def calendar(spark: SparkSession, options: Namespace) -> None:
-    """Add the days of a range to the calendar, or else the days that the staged readings need."""
-    warehouse = Warehouse(spark, options.location)
-    if options.range:
-        dimensions.fill_calendar(warehouse, *options.range)
-    else:
-        dimensions.extend_calendar(warehouse)
+    """Add a range's days to the calendar, or else those that staging needs, and load the readings that lacked them."""
+    etl.add_calendar_days(Warehouse(spark, options.location), options.range)
 
 
 def load_dimensions(spark: SparkSession, options: Namespace) -> None:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.functions.times import run_time, to_date_key
 from gaugebook.jobs import loads
+from gaugebook.jobs.dimensions import extend_calendar, fill_calendar
 from gaugebook.jobs.kpi import kpi_view, refresh_kpi_days
 from gaugebook.jobs.staging import stage_files
+from gaugebook.plans.validation import readings_on_days
 from gaugebook.plans.views import kpi_report
-from gaugebook.schema import FACT_DOWNTIME, FEEDS
+from gaugebook.schema import DIM_DATE, FACT_DOWNTIME, FEEDS, STG_PRODUCTION
 from gaugebook.sources.warehouse import Warehouse, distinct_periods
 
 logger = logging.getLogger(__name__)
@@ -107,6 +109,13 @@ def _staging_positions(warehouse: Warehouse) -> dict[str, int]:
     return {feed: warehouse.position(table) for feed, table in FEEDS.items()}
 
 
+def _loaded_positions(warehouse: Warehouse) -> dict[str, int]:
+    """How far finished runs have loaded each feed's staging table. While a run is half done there is no answer."""
+    if run := warehouse.progress(OPEN_RUN):
+        raise UnfinishedRunError(run["id"])
+    return warehouse.progress(LOADED, dict.fromkeys(FEEDS, 0))
+
+
 def load_new_rows(warehouse: Warehouse, now: datetime | None = None) -> None:
     """Load the staged rows that no earlier run took, and refresh the KPIs of the days they touch.
 
@@ -114,9 +123,7 @@ def load_new_rows(warehouse: Warehouse, now: datetime | None = None) -> None:
     out of order and old staging files are never opened. The run takes effect as a whole or not at all.
     """
     with warehouse.transaction():
-        if run := warehouse.progress(OPEN_RUN):
-            raise UnfinishedRunError(run["id"])
-        loaded, reached = warehouse.progress(LOADED, dict.fromkeys(FEEDS, 0)), _staging_positions(warehouse)
+        loaded, reached = _loaded_positions(warehouse), _staging_positions(warehouse)
         if all(reached[feed] <= loaded[feed] for feed in FEEDS):
             logger.info("Nothing new has been staged")
             return
@@ -138,6 +145,29 @@ def load_and_refresh(
         refresh_kpi_days(warehouse, {*reading_days, *incident_days}, now)
 
 
+def add_calendar_days(
+    warehouse: Warehouse, date_range: tuple[date, date] | None = None, now: datetime | None = None
+) -> list[int]:
+    """Add a range's days to the calendar, or else those that staging needs, and load the readings that waited for them.
+
+    `load_new_rows` never returns to a row, so readings that it refused for their date would stay out for good.
+    They are loaded here, and their KPIs computed, in the transaction that adds their days. Nothing is logged a
+    second time, and rows that no run has taken yet are left to the next. Returns the date keys that got readings.
+    """
+    with warehouse.transaction():
+        taken = warehouse.read_written(STG_PRODUCTION, 0, _loaded_positions(warehouse)["production"])
+        before = warehouse.position(DIM_DATE)
+        if date_range:
+            fill_calendar(warehouse, *date_range)
+        else:
+            extend_calendar(warehouse)
+        waiting = readings_on_days(taken, warehouse.read_written(DIM_DATE, before))
+        with loads.screened_readings(warehouse, waiting) as screened:
+            days = loads.upsert_readings(warehouse, screened.accepted, keep_newer=True)
+        refresh_kpi_days(warehouse, days, now)
+    return days
+
+
 def feeds_to_report(warehouse: Warehouse, folders: Mapping[str, str], now: datetime | None = None) -> DataFrame:
     """Stage the feeds' files, load them, bring the KPIs up to date, and return the daily KPI report."""
     now = run_time(now)

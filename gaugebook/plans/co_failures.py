@@ -1,122 +1,54 @@
 """Assets that keep failing together, which points to a shared power supply or flow line."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.times import DAY_SECONDS, epoch_seconds, period_number
+from gaugebook.operators.coincidences import TILE_NODES, repeated_coincidences
 from gaugebook.operators.components import connected_components
 from gaugebook.operators.merge import join_summary
 from gaugebook.plans.outages import is_unplanned
-from gaugebook.session import shuffle_partitions
-from gaugebook.sources.scratch import materialize
+from gaugebook.sources.scratch import materialize, materialized
 
 # Failures coincide if they start at most this far apart. It divides the day, so no slot spans midnight.
 SLOT_SECONDS = 300
 
-# A slot with more failing assets than this is shared among tasks.
-TILE_ASSETS = 256
 
+def co_failing_asset_groups(incidents: DataFrame, assets: DataFrame, tile_assets: int = TILE_NODES) -> DataFrame:
+    """Every linked asset with its number of ``direct_links`` and the group that chains of links put it in.
 
-def co_failing_asset_groups(incidents: DataFrame, assets: DataFrame) -> DataFrame:
-    """Every linked asset with its number of ``direct_links`` and the group that chains of links put it in."""
-    links = materialize(co_failure_links(incidents, assets).hint("rebalance", "field_id"))
-    degrees = (
-        links.select(F.explode(F.array("left", "right")).alias("node"))
-        .groupBy("node")
-        .agg(F.count("*").alias("direct_links"))
-    )
-    members = connected_components(links)
+    Two assets of a field are linked if their unplanned incidents coincide on two or more dates. The links are
+    counted but never listed, so repeated blackouts of a large field do not turn into a row for every pair.
+    """
+    with materialized(_failure_slots(incidents, assets)) as slots:
+        linked = materialize(repeated_coincidences(_windows(slots), _starts(slots), "field_id", tile_assets))
+    degrees = linked.groupBy("node").agg(F.sum("links").alias("direct_links"))
+    members = connected_components(linked.select(F.col("node").alias("left"), F.explode("bridges").alias("right")))
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return join_summary(members.join(degrees, "node"), groups, ["component"]).select(
         F.col("node").alias("asset_id"), "group_id", "group_size", "direct_links"
     )
 
 
-def co_failure_links(incidents: DataFrame, assets: DataFrame, tile_assets: int = TILE_ASSETS) -> DataFrame:
-    """Pairs of one field's assets (``left`` < ``right``) whose unplanned incidents coincide on two or more dates.
-
-    Assets meet only in neighbouring five-minute slots. Even so, a blackout would pair up a whole field.
-    But a link needs two dates, so each field's most crowded date is spared: pairs come from the other
-    dates, and those seen only once are then looked up on the spared one. The result is exact.
-    """
-    slots = materialize(_failure_slots(incidents, assets))
-    partners = _partners(slots)
-    pairs = _coinciding_pairs(slots.where(~_is_spared()), partners, tile_assets)
-    confirmed = _confirm(pairs.where(~F.col("repeated")), slots.where(_is_spared()), partners.where(_is_spared()))
-    return pairs.where("repeated").drop("repeated").unionByName(confirmed)
-
-
-def _day_of_slot() -> Column:
-    return period_number(F.col("slot") * SLOT_SECONDS, DAY_SECONDS)
-
-
-def _is_spared() -> Column:
-    return _day_of_slot() == F.col("spared_day")
-
-
 def _failure_slots(incidents: DataFrame, assets: DataFrame) -> DataFrame:
-    """An asset's first and last failure in each slot, and its field's most crowded date as ``spared_day``."""
+    """An asset's first and last failure in each slot. Those in between can coincide with nothing more."""
     second = epoch_seconds("start_dt")
-    slots = (
+    return (
         incidents.where(is_unplanned())
-        .groupBy("asset_id", period_number(second, SLOT_SECONDS).alias("slot"))
+        .groupBy("asset_id", period_number(second, SLOT_SECONDS))
         .agg(F.min(second).alias("first"), F.max(second).alias("last"))
-        .join(assets.select("asset_id", "field_id"), "asset_id")
+        .join(assets, "asset_id")
+        .select("field_id", F.col("asset_id").alias("node"), "first", "last")
     )
-    most_crowded = (
-        slots.groupBy("field_id", "slot")
-        .count()
-        .groupBy("field_id", _day_of_slot().alias("day"))
-        .agg(F.sum(F.pow("count", 2)).alias("pairs"))
-        .groupBy("field_id")
-        .agg(F.max(F.struct("pairs", "day"))["day"].alias("spared_day"))
-    )
-    return join_summary(slots, most_crowded, ["field_id"])
-
-
-def _partners(slots: DataFrame) -> DataFrame:
-    """Each failure as a possible partner for those in its own slot and in the slot before."""
-    return slots.select(
-        "field_id",
-        "spared_day",
-        F.col("asset_id").alias("partner"),
-        F.col("first").alias("partner_first"),
-        F.explode(F.array(F.col("slot"), F.col("slot") - 1)).alias("slot"),
-    )
-
 
-def _coincide() -> Column:
-    """Whether the partner failed with or soon after the asset, so that the asset's slot dates the coincidence."""
-    follows = F.col("partner_first").between(F.col("first"), F.col("last") + SLOT_SECONDS)
-    return follows & (F.col("asset_id") != F.col("partner"))
 
-
-def _coinciding_pairs(slots: DataFrame, partners: DataFrame, tile_assets: int) -> DataFrame:
-    """The pairs that coincide in the given slots, and whether they do so on several dates (``repeated``)."""
-    place = ["field_id", "slot"]
-    tiles = slots.groupBy(*place).agg(F.ceil(F.count("*") / tile_assets).alias("tiles"))
-    dealt = join_summary(slots, tiles, place).withColumn("tile", F.pmod(F.xxhash64("asset_id"), "tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    copied = join_summary(partners, tiles, place).withColumn("tile", every_tile)
-    # The join gives more rows than it reads, so its tasks must not be merged by input size.
-    spread = dealt.repartition(shuffle_partitions(slots.sparkSession), *place, "tile")
-    return (
-        spread.join(copied, [*place, "tile"])
-        .where(_coincide())
-        .withColumns({"left": F.least("asset_id", "partner"), "right": F.greatest("asset_id", "partner")})
-        .groupBy("field_id", "left", "right")
-        .agg((F.min(_day_of_slot()) < F.max(_day_of_slot())).alias("repeated"))
-    )
+def _starts(slots: DataFrame) -> DataFrame:
+    return slots.select("field_id", "node", F.explode(F.array_distinct(F.array("first", "last"))).alias("second"))
 
 
-def _confirm(pairs: DataFrame, slots: DataFrame, partners: DataFrame) -> DataFrame:
-    """Those of the given pairs that coincide in the given slots, found by lookup rather than by pairing."""
-    either_way = F.stack(F.lit(2), "left", "right", "right", "left").alias("asset_id", "partner")
-    return (
-        pairs.select("field_id", "left", "right", either_way)
-        .join(slots.drop("field_id"), "asset_id")
-        .join(partners.drop("field_id"), ["partner", "slot"])
-        .where(_coincide())
-        .select("field_id", "left", "right")
-        .distinct()
-    )
+def _windows(slots: DataFrame) -> DataFrame:
+    """When another asset has to fail to coincide. The earlier start gives the date, so a window is cut at midnight."""
+    day = period_number(F.col("first"), DAY_SECONDS)
+    start, midnight, end = F.col("first") - SLOT_SECONDS, day * DAY_SECONDS, F.col("last") + SLOT_SECONDS
+    pieces = F.stack(F.lit(2), day - 1, start, midnight - 1, day, F.greatest(start, midnight), end)
+    return slots.select("field_id", "node", pieces.alias("day", "start", "end")).where(F.col("start") <= F.col("end"))

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.conditions import any_of, first_match
-from gaugebook.functions.numbers import checked_cast, uptime_pct
-from gaugebook.functions.times import from_date_key
+from gaugebook.functions.numbers import checked_cast, is_productive, uptime_pct
+from gaugebook.functions.times import seconds_between
 from gaugebook.operators.merge import keep_latest
+from gaugebook.operators.running import as_of, lowest_after
 from gaugebook.plans.kpi import ASSET_DAY, daily_downtime, daily_kpis, daily_production
 from gaugebook.plans.rejects import logged_readings
-from gaugebook.plans.validation import UNKNOWN_ASSET, apparent_date, production_fact_rows, validate_production
+from gaugebook.plans.validation import UNKNOWN_ASSET, is_accepted, production_fact_rows, validate_production
 from gaugebook.schema import FACT_DOWNTIME, FACT_PRODUCTION, PRODUCTS, VOLUMES
 from gaugebook.sources.scratch import materialize
 
@@ -41,13 +42,6 @@ def production_change_feed(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def late_readings(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """The staged readings for days that already have stored ones. No other can restate a KPI, or needs validating."""
-    # One row per calendar day at most.
-    stored_days = F.broadcast(stored.select("date_key").distinct().select(from_date_key("date_key").alias("day")))
-    return staged.join(stored_days, apparent_date() == F.col("day"), "left_semi")
-
-
 def kpi_restatements(
     readings: DataFrame, incidents: DataFrame, new_readings: DataFrame, new_incidents: DataFrame
 ) -> DataFrame:
@@ -87,3 +81,32 @@ def distinct_incidents(incidents: DataFrame) -> DataFrame:
     content = [name for name in FACT_DOWNTIME.names if name != "event_id"]
     kept = incidents.groupBy(*content).agg(F.min("event_id").alias("event_id"), F.count("*").alias("copies"))
     return kept.select(*FACT_DOWNTIME.names, "copies")
+
+
+def close_open_incidents(validated: DataFrame, readings: DataFrame) -> DataFrame:
+    """Propose an end for each asset and start that was reported without one. The load rejects these incidents.
+
+    The end is that of the newest accepted message with the same start (``closed_by`` MESSAGE), or else the time
+    of the asset's first productive reading after the start (READING). Without either, it stays null.
+    """
+    key = ["asset_id", "start_dt"]
+    is_open = F.coalesce(F.trim("end_ts"), F.lit("")) == ""
+    newest_end = F.max_by("end_dt", F.when(is_accepted(), F.col("load_id")))
+    opened = materialize(
+        validated.dropna(subset=key)
+        .groupBy(*key)
+        .agg(F.count_if(is_open).alias("open_messages"), newest_end.alias("reported_end"))
+        .where(F.col("open_messages") > 0)
+        .withColumn("prod_dt", F.col("start_dt") + F.expr("INTERVAL 1 SECOND"))
+    )
+    productive = readings.where(is_productive()).select(*READING_KEY, F.col("prod_dt").alias("produced"))
+    restarts = as_of(opened, productive, ["asset_id"], "prod_dt", {"restart": lowest_after("produced")})
+    end = F.coalesce("reported_end", "restart")
+    closed_by = first_match({"MESSAGE": F.col("reported_end").isNotNull(), "READING": F.col("restart").isNotNull()})
+    return opened.join(restarts, READING_KEY).select(
+        *key,
+        "open_messages",
+        end.alias("end_dt"),
+        closed_by.alias("closed_by"),
+        seconds_between(F.col("start_dt"), end).alias("down_seconds"),
+    )

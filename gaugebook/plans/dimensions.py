@@ -59,14 +59,19 @@ def build_dim_date(spark: SparkSession, first: date, last: date) -> DataFrame:
     return conform_schema(days, DIM_DATE)
 
 
+def status_records(records: DataFrame) -> DataFrame:
+    """The supplied records that name an asset, a field and an allowed status."""
+    has_status = F.col("status").isin(*DIM_ASSET.column("status").allowed)
+    return records.dropna(subset=["asset_id", "field_id"]).where(has_status)
+
+
 def asset_status_history(records: DataFrame) -> DataFrame:
     """Each asset's versions of status and field, valid from the record that brought one until the next.
 
     Records count in ``load_id`` order. Those without an asset, a field or an allowed status are ignored.
     """
     state = F.struct("status", "field_id")
-    has_status = F.col("status").isin(*DIM_ASSET.column("status").allowed)
-    usable = records.dropna(subset=["asset_id", "field_id"]).where(has_status)
+    usable = status_records(records)
     keys, order = ["asset_id"], ["load_id"]
     blocks = with_range_blocks(usable.select(*keys, *order, "load_dtm", state.alias("state")), keys, order, "block")
     compared = running(blocks, keys, "block", order, {"previous": highest_before(F.struct("load_id", "state"))})

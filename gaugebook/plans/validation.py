@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugebook.functions.conditions import any_of, first_match
 from gaugebook.functions.numbers import duration_hours, try_decimal
 from gaugebook.functions.text import normalize_name, planned_flag
-from gaugebook.functions.times import to_date_key, try_timestamp
+from gaugebook.functions.times import from_date_key, to_date_key, try_timestamp
 from gaugebook.schema import FACT_DOWNTIME, FACT_PRODUCTION, VOLUMES
 
 ACCEPTED = "ACCEPTED"
@@ -48,6 +48,13 @@ def apparent_date() -> Column:
     return F.col("prod_ts").try_cast("date")
 
 
+def readings_on_days(staged: DataFrame, days: DataFrame) -> DataFrame:
+    """The staged readings that fall on any ``date_key`` of ``days``, picked out before the dear work of validation."""
+    # One row per calendar day at most.
+    dates = F.broadcast(days.select("date_key").distinct().select(from_date_key("date_key").alias("day")))
+    return staged.join(dates, apparent_date() == F.col("day"), "left_semi")
+
+
 def parse_production(staged: DataFrame) -> DataFrame:
     """Add ``prod_dt`` and ``date_key`` and type the volumes, keeping their text as ``<volume>_text``."""
     return staged.withColumns(

@@ -1,10 +1,12 @@
-"""Questions about the stored incidents: outages, their causes and their cost."""
+"""Questions about the incidents: outages, their causes and their cost."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugebook.plans import co_failures, downtime_impact, outages, reliability
+from gaugebook.plans import co_failures, corrections, downtime_impact, outages, reliability
+from gaugebook.plans.validation import validate_downtime
 from gaugebook.queries import sql_parts as sql
-from gaugebook.schema import DIM_ASSET, FACT_DOWNTIME, FACT_PRODUCTION
+from gaugebook.queries.loads import load_production_hourly
+from gaugebook.schema import DIM_ASSET, FACT_DOWNTIME, FACT_PRODUCTION, STG_DOWNTIME
 from gaugebook.sources.dataset import read_table, read_tables
 
 _UNPLANNED = "is_planned = 'N'"
@@ -183,6 +185,30 @@ ASOF LEFT JOIN productive earlier ON down.asset_id = earlier.asset_id AND start_
 ASOF LEFT JOIN productive later ON down.asset_id = later.asset_id AND end_dt <= later.prod_dt"""
 
 
+def close_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged readings, and propose an end for each staged incident that was reported without one."""
+    validated = validate_downtime(*read_tables(spark, data_dir, STG_DOWNTIME, DIM_ASSET))
+    return corrections.close_open_incidents(validated, load_production_hourly(spark, data_dir))
+
+
+PROPOSED_ENDS_SQL = f"""
+WITH messages AS {sql.validated_incidents()},
+readings AS (FROM {sql.LOADED_READINGS} WHERE {sql.PRODUCTIVE}),
+opened AS (
+    SELECT asset_id, start_dt, count(*) AS open_messages FROM messages
+    WHERE asset_id IS NOT NULL AND start_dt IS NOT NULL AND coalesce(trim(sent.end_ts, ' '), '') = '' GROUP BY ALL),
+ends AS (
+    SELECT *,
+        (SELECT arg_max(end_dt, load_id) FROM messages
+            WHERE asset_id = opened.asset_id AND start_dt = opened.start_dt AND outcome = 'ACCEPTED') AS reported,
+        (SELECT min(prod_dt) FROM readings WHERE asset_id = opened.asset_id AND prod_dt > opened.start_dt) AS produced
+    FROM opened)
+SELECT asset_id, start_dt, open_messages, coalesce(reported, produced) AS end_dt,
+    CASE WHEN reported IS NOT NULL THEN 'MESSAGE' WHEN produced IS NOT NULL THEN 'READING' END AS closed_by,
+    date_diff('second', start_dt, end_dt) AS down_seconds
+FROM ends"""
+
+
 def deferred_oil(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oil that downtime cost, per asset and day."""
     return downtime_impact.deferred_oil(*read_tables(spark, data_dir, FACT_DOWNTIME, FACT_PRODUCTION))

@@ -266,6 +266,20 @@ def incremental_load(
 KPIS_AFTER_LOAD_SQL = f"FROM {sql.kpis(sql.LOADED_READINGS, sql.LOADED_INCIDENTS)}"
 
 
+def backfill_calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load staging, complete the calendar, and return the KPIs of the readings that had been refused for their date."""
+    warehouse = working_copy(spark, data_dir, STG_PRODUCTION, STG_DOWNTIME, *LOAD_TABLES)
+    warehouse = etl.run_etl(spark, warehouse.location)
+    days = etl.add_calendar_days(warehouse)
+    return warehouse.read(KPI_DAILY, days).drop("refresh_dtm")
+
+
+BACKFILLED_KPIS_SQL = f"""
+WITH waiting AS (SELECT * EXCLUDE (load_id) FROM {sql.winning_readings(outcome="MISSING_DIM_DATE")}),
+readings AS (FROM waiting UNION ALL FROM fact_production_hourly ANTI JOIN waiting USING (asset_id, prod_dt))
+FROM {sql.kpis("readings", sql.LOADED_INCIDENTS)} SEMI JOIN waiting USING (date_key)"""
+
+
 def feeds_to_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a warehouse that has only its dimensions from the archived feed files, and return its KPI report."""
     warehouse = working_copy(spark, data_dir, DIM_ASSET, DIM_FIELD, DIM_DATE)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugebook.plans import meters, portfolio, series, sketches
+from gaugebook.plans import allocation, meters, portfolio, series, sketches
 from gaugebook.queries import sql_parts as sql
-from gaugebook.schema import DIM_ASSET, DIM_FIELD, FACT_PRODUCTION, VOLUMES
+from gaugebook.queries.loads import load_production_hourly
+from gaugebook.schema import DIM_ASSET, DIM_FIELD, FACT_PRODUCTION, STG_ASSET, VOLUMES
 from gaugebook.sources.dataset import read_table, read_tables, working_copy
 
 
@@ -214,6 +215,50 @@ WHERE week_start - 7 >= (SELECT min(prod_dt)::DATE FROM fact_production_hourly)
 GROUP BY ALL"""
 
 
+def allocate_facility_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each field's daily facility volumes shared out among its wells, so that the wells add up to what was received."""
+    return allocation.allocate_facility_volumes(*read_tables(spark, data_dir, FACT_PRODUCTION, DIM_ASSET))
+
+
+ALLOCATED_VOLUMES_SQL = f"""
+WITH metered AS (
+    SELECT field_id, prod_date, unnest(['oil', 'gas', 'water']) AS product, asset_id, asset_type,
+        (unnest([oil_bbl, gas_mcf, water_bbl]) * 100)::HUGEINT AS units
+    FROM {sql.DAILY_VOLUMES} JOIN dim_asset USING (asset_id)),
+placed AS (
+    SELECT *, sum(units) FILTER (asset_type = 'FACILITY') OVER network AS received,
+        sum(units) FILTER (asset_type = 'WELL') OVER network AS fed,
+        sum(units) FILTER (asset_type = 'WELL') OVER (network ORDER BY asset_id) AS so_far
+    FROM metered WHERE units > 0 WINDOW network AS (PARTITION BY field_id, prod_date, product))
+SELECT field_id, prod_date, product, asset_id, (units::DECIMAL(18, 0) * 0.01)::DECIMAL(38, 2) AS metered_volume,
+    ((so_far * received // fed - (so_far - units) * received // fed)::DECIMAL(18, 0) * 0.01)::DECIMAL(38, 2)
+        AS allocated_volume,
+    received / fed AS allocation_factor
+FROM placed WHERE asset_type = 'WELL' AND received > 0"""
+
+
+def volumes_by_field_at_the_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged readings, and report daily volumes under the field and status that each asset had on the day."""
+    readings = load_production_hourly(spark, data_dir)
+    return allocation.volumes_by_field_at_the_time(readings, *read_tables(spark, data_dir, DIM_ASSET, STG_ASSET))
+
+
+VOLUMES_AS_BOOKED_SQL = f"""
+WITH days AS (
+    SELECT asset_id, prod_dt::DATE AS prod_date, sum(oil_bbl) AS oil, sum(gas_mcf) AS gas, sum(water_bbl) AS water
+    FROM {sql.LOADED_READINGS} GROUP BY ALL),
+records AS (FROM stg_asset WHERE field_id IS NOT NULL AND status IN ('ACTIVE', 'INACTIVE')),
+booked AS (
+    SELECT days.*, coalesce(records.field_id, listed.field_id) AS field_id,
+        coalesce(records.status, listed.status) AS status
+    FROM days LEFT JOIN dim_asset listed ON listed.asset_id = days.asset_id
+    LEFT JOIN records ON records.asset_id = days.asset_id AND load_dtm::DATE <= prod_date
+    QUALIFY row_number() OVER (PARTITION BY days.asset_id, prod_date ORDER BY load_id DESC) = 1)
+SELECT prod_date, field_id, status, count(*) AS assets,
+    sum(oil) AS oil_bbl, sum(gas) AS gas_mcf, sum(water) AS water_bbl
+FROM booked GROUP BY ALL"""
+
+
 def asset_status_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active assets that have stopped producing, and inactive ones that still produce."""
     return portfolio.asset_status_mismatches(*read_tables(spark, data_dir, FACT_PRODUCTION, DIM_ASSET))

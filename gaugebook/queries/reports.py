@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from gaugebook.jobs import kpi, loads
 from gaugebook.plans import corrections, dashboard, views
 from gaugebook.plans.kpi import daily_kpis, daily_production, kpi_listing
-from gaugebook.plans.validation import downtime_fact_rows, production_fact_rows, validate_downtime, validate_production
+from gaugebook.plans.validation import (
+    downtime_fact_rows,
+    production_fact_rows,
+    readings_on_days,
+    validate_downtime,
+    validate_production,
+)
 from gaugebook.queries import sql_parts as sql
 from gaugebook.schema import (
     DIM_ASSET,
@@ -57,7 +63,7 @@ def kpi_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reported KPI rows that loading staging would change, so that their readers can be told."""
     readings, incidents = read_tables(spark, data_dir, FACT_PRODUCTION, FACT_DOWNTIME)
     assets, calendar = read_tables(spark, data_dir, DIM_ASSET, DIM_DATE)
-    late = corrections.late_readings(read_table(spark, data_dir, STG_PRODUCTION), readings)
+    late = readings_on_days(read_table(spark, data_dir, STG_PRODUCTION), readings)
     new_readings = production_fact_rows(validate_production(late, assets, calendar))
     new_incidents = downtime_fact_rows(validate_downtime(read_table(spark, data_dir, STG_DOWNTIME), assets))
     return corrections.kpi_restatements(readings, incidents, new_readings, new_incidents)

@@ -75,11 +75,11 @@ def validated_incidents(staged: str = "stg_downtime_events") -> str:
     FROM {_with_assets(staged)})"""
 
 
-def winning_readings(staged: str = "stg_production_hourly") -> str:
-    """The newest accepted reading of each asset and time."""
+def winning_readings(staged: str = "stg_production_hourly", outcome: str = "ACCEPTED") -> str:
+    """The newest reading of each asset and time, among those with an outcome."""
     return f"""(
     SELECT asset_id, date_key, prod_dt, oil_bbl, gas_mcf, water_bbl, source_system, load_id
-    FROM {validated_readings(staged)} WHERE outcome = 'ACCEPTED'
+    FROM {validated_readings(staged)} WHERE outcome = '{outcome}'
     QUALIFY load_id = max(load_id) OVER (PARTITION BY asset_id, prod_dt))"""
 
 

@@ -247,6 +247,17 @@ def test_incremental_runs_take_new_rows_in_any_order_and_refresh_only_their_days
     assert warehouse.reopen().version == version
 
 
+def test_new_calendar_days_bring_in_the_readings_that_were_refused_for_them(staged):
+    etl.load_new_rows(staged)
+    store(staged, STG_PRODUCTION, [raw_reading(30, "W-2", "2026-01-09", "5")])
+    assert etl.add_calendar_days(staged) == [20260109]
+    assert kpi_rows(staged) == [*KPIS, (20260109, 1, "1.00", "0.00", "0.00", "0.00", "100.00")]
+    assert etl.add_calendar_days(staged, (date(2026, 1, 1), date(2026, 1, 31))) == []
+
+    etl.load_new_rows(staged)
+    assert [staged.read(table).count() for table in (FACT_PRODUCTION, FACT_DOWNTIME, ERROR_LOG)] == [5, 6, 14]
+
+
 def test_a_refresh_replaces_just_its_range(spark, mart):
     store(mart, FACT_PRODUCTION, [reading(1, f"2026-01-0{day}", 1) for day in (1, 2, 3, 5)])
     kpi.rebuild_kpi_daily(mart, NOW)

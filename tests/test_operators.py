@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.times import DAY_SECONDS
 from gaugebook.operators import intervals
+from gaugebook.operators.coincidences import repeated_coincidences
 from gaugebook.operators.components import connected_components
 from gaugebook.operators.ids import assign_surrogate_ids
 from gaugebook.operators.merge import keep_latest, merge_upsert
 from gaugebook.operators.quantiles import exact_quantiles
 from gaugebook.operators.running import as_of, highest_before, lowest_after, running, total_before, with_range_blocks
+from gaugebook.operators.shares import apportion
 from gaugebook.operators.spelling import nearest_spelling
 from gaugebook.sources.scratch import materialize
 from tests.rows import bag, frame, listed
@@ -181,6 +183,28 @@ def test_components_join_up_across_chunks(spark, configure):
     assert sorted(map(sorted, members.values())) == [sorted(chain), star, pair]
 
 
+def test_a_fully_linked_tile_needs_under_two_bridges_a_node(spark):
+    days = spark.range(2_000).selectExpr("0 AS key", "id DIV 2 AS node", "id % 2 AS day")
+    windows, points = days.selectExpr("*", "day AS start", "day AS end"), days.withColumnRenamed("day", "second")
+    linked = listed(repeated_coincidences(windows, points, "key"), "links", "bridges")
+    assert [links for links, _ in linked] == [999] * 1_000
+    assert sum(len(bridges) for _, bridges in linked) < 2_000
+
+
+def test_shares_add_up_exactly_and_each_is_within_a_unit(spark):
+    random, amounts = Random(9), {1: 10**17 + 1, 2: 7, 3: 0}
+    rows = [(random.choice(KEYS), member, random.choice([1, 3, 10**14])) for member in range(200)]
+    weighted = frame(spark, "key bigint, member bigint, weight bigint", rows)
+    due = weighted.join(frame(spark, "key bigint, amount bigint", amounts.items()), "key")
+    shares = listed(apportion(due, ["key"], "member", "weight", "amount"), "key", "weight", "share")
+    assert len(shares) == len(rows)
+    for key, amount in amounts.items():
+        own = [(weight, share) for owner, weight, share in shares if owner == key]
+        total_weight = sum(weight for weight, _ in own)
+        assert sum(share for _, share in own) == amount
+        assert all(abs(share * total_weight - weight * amount) < total_weight for weight, share in own)
+
+
 def edit_distance(one, other):
     row = list(range(len(other) + 1))
     for place, letter in enumerate(one, 1):

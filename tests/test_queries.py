@@ -26,6 +26,7 @@ STATEMENTS = {
     loads.rerun_etl: loads.KPIS_AFTER_TWO_RUNS_SQL,
     loads.resume_etl_after_stop: loads.TABLE_TOTALS_SQL,
     loads.incremental_load: loads.KPIS_AFTER_LOAD_SQL,
+    loads.backfill_calendar_days: loads.BACKFILLED_KPIS_SQL,
     loads.validate_production: loads.READING_OUTCOMES_SQL,
     loads.validate_downtime: loads.INCIDENT_OUTCOMES_SQL,
     maintenance.create_warehouse: maintenance.COLUMN_PROFILE_SQL,
@@ -74,6 +75,8 @@ STATEMENTS = {
     production.incomplete_reporting_days: production.INCOMPLETE_DAYS_SQL,
     production.well_type_curves: production.TYPE_CURVES_SQL,
     production.weekly_oil_bridge: production.OIL_BRIDGE_SQL,
+    production.allocate_facility_volumes: production.ALLOCATED_VOLUMES_SQL,
+    production.volumes_by_field_at_the_time: production.VOLUMES_AS_BOOKED_SQL,
     downtime.downtime_without_production: downtime.UNREPORTED_DOWNTIME_SQL,
     downtime.merge_overlapping_downtime: downtime.OUTAGES_SQL,
     downtime.calendar_day_uptime: downtime.CALENDAR_UPTIME_SQL,
@@ -87,6 +90,7 @@ STATEMENTS = {
     downtime.chronic_failures: downtime.FAILURE_SPELLS_SQL,
     downtime.maintenance_effect: downtime.FAILURES_AROUND_STOPS_SQL,
     downtime.deferred_oil_by_reason: downtime.OIL_LOST_PER_REASON_SQL,
+    downtime.close_open_incidents: downtime.PROPOSED_ENDS_SQL,
     models.decline_curve_fit: models.EXPONENTIAL_DECLINE_SQL,
 }
 

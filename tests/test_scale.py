@@ -1,8 +1,10 @@
 """What keeps the jobs fast on a cluster: pruned scans, few shuffles, and hot keys that are split or thinned."""
 
 import re
+from collections import defaultdict
 from datetime import date, datetime, timedelta
-from itertools import combinations
+from itertools import combinations, permutations
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,25 +136,51 @@ def test_a_hot_day_is_written_by_several_tasks(warehouse, flood, configure):
     assert len(warehouse.read(FACT_PRODUCTION).inputFiles()) >= 10
 
 
-def failures_at(moments):
-    """Unplanned incidents from pairs of an asset and a start."""
-    return [incident(event_id, asset_id, start, start) for event_id, (asset_id, start) in enumerate(moments)]
+def groups_of(spark, starts, **options):
+    """Each linked asset's group, group size and direct links, from pairs of an asset and a failure's start."""
+    failures = [incident(event_id, asset_id, start, start) for event_id, (asset_id, start) in enumerate(starts)]
+    assets = frame(spark, DIM_ASSET, map(asset, dict(starts)))
+    return sorted(listed(co_failures.co_failing_asset_groups(frame(spark, FACT_DOWNTIME, failures), assets, **options)))
 
 
 def test_a_single_blackout_does_not_pair_up_a_whole_field(spark):
     fleet = range(40_000)
     starts = [(asset_id, "2026-01-05 12:00:00") for asset_id in fleet] + [(7, "2026-01-01"), (8, "2026-01-01")]
-    links = co_failures.co_failure_links(
-        frame(spark, FACT_DOWNTIME, failures_at(starts)), frame(spark, DIM_ASSET, map(asset, fleet))
-    )
-    assert listed(links, "left", "right") == [(7, 8)]
+    assert groups_of(spark, starts) == [(7, 7, 2, 1), (8, 7, 2, 1)]
+
+
+def test_repeated_blackouts_link_a_whole_field_without_listing_its_pairs(spark):
+    fleet = range(30_000)
+    starts = [(n, datetime(2026, 1, day, 12) + timedelta(seconds=n * day % 301)) for n in fleet for day in (1, 5)]
+    assert groups_of(spark, starts) == [(n, 0, len(fleet), len(fleet) - 1) for n in fleet]
 
 
 def test_crowded_slots_lose_no_link_when_they_are_shared_among_tasks(spark):
     fleet = range(30)
     starts = [(n, datetime(2026, 1, day, 23, 55) + timedelta(seconds=20 * n)) for n in fleet for day in (1, 3, 5)]
-    links = co_failures.co_failure_links(
-        frame(spark, FACT_DOWNTIME, failures_at(starts)), frame(spark, DIM_ASSET, map(asset, fleet)), tile_assets=4
+    links = [(left, right) for left, right in combinations(fleet, 2) if right - left <= 15]
+    expected = [(n, 0, len(fleet), sum(n in link for link in links)) for n in fleet]
+    assert groups_of(spark, starts, tile_assets=4) == expected
+
+
+@pytest.mark.parametrize("tile_assets", [25, 1_000])
+def test_groups_equal_those_from_comparing_all_failures(spark, tile_assets):
+    random = Random(8)
+    # Failures crowd around midnights on both sides of 1970, and often lie exactly 300 or 301 seconds apart.
+    offsets = (
+        86_400 * random.randrange(-8, 8) + 150 * random.randrange(-8, 8) - random.randrange(2) for _ in range(500)
     )
-    expected = [(left, right) for left, right in combinations(fleet, 2) if right - left <= 15]
-    assert sorted(listed(links, "left", "right")) == expected
+    starts = [(random.randrange(-20, 150), datetime(1970, 1, 1) + timedelta(seconds=offset)) for offset in offsets]
+    dates, partners = defaultdict(set), defaultdict(set)
+    for (one, start), (other, other_start) in permutations(starts, 2):
+        if one != other and abs(start - other_start) <= timedelta(seconds=300):
+            dates[one, other].add(min(start, other_start).date())
+            if len(dates[one, other]) > 1:
+                partners[one].add(other)
+    groups = {one: {one} for one in partners}
+    for one, others in partners.items():
+        united = groups[one].union(*(groups[other] for other in others))
+        groups |= dict.fromkeys(united, united)
+    expected = [(one, min(groups[one]), len(groups[one]), len(partners[one])) for one in sorted(partners)]
+    assert len({group_id for _, group_id, *_ in expected}) > 3
+    assert groups_of(spark, starts, tile_assets=tile_assets) == expected
