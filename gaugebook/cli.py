@@ -10,13 +10,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugebook.functions.times import to_date_key
 from gaugebook.jobs import dimensions, etl, kpi, maintenance, tables
 from gaugebook.operators.constraints import ConstraintViolation
 from gaugebook.queries import all_queries
 from gaugebook.schema import FEEDS, MART_TABLES, STG_ASSET, STG_FIELD
 from gaugebook.session import build_session
 from gaugebook.sources.dataset import read_mart, read_table
-from gaugebook.sources.warehouse import ConcurrentWriteError, Warehouse
+from gaugebook.sources.warehouse import ConcurrentWriteError, Warehouse, distinct_periods
 from gaugebook.streaming.ingest import stream_feed_files
 
 CLUSTERED_TABLES = {table.name: table for table in MART_TABLES if table not in FEEDS.values()}
@@ -74,6 +75,22 @@ def restate(spark: SparkSession, options: Namespace) -> None:
         kpi.refresh_kpi_daily(warehouse, *options.range)
 
 
+def replay_rejects(spark: SparkSession, options: Namespace) -> None:
+    """Recover the logged readings whose asset has been listed since, and refresh the KPIs of their days."""
+    warehouse = Warehouse(spark, options.location)
+    with warehouse.transaction():
+        recovered = maintenance.replay_rejected_readings(warehouse)
+        kpi.refresh_kpi_days(warehouse, distinct_periods(recovered, to_date_key("prod_dt")))
+
+
+def remove_copies(spark: SparkSession, options: Namespace) -> None:
+    """Keep one copy of each stored incident, and refresh the KPIs of the days that had more."""
+    warehouse = Warehouse(spark, options.location)
+    with warehouse.transaction():
+        repeated = maintenance.remove_duplicate_incidents(warehouse).where("copies > 1")
+        kpi.refresh_kpi_days(warehouse, distinct_periods(repeated, to_date_key("start_dt")))
+
+
 def cluster(spark: SparkSession, options: Namespace) -> None:
     """Compact a table and arrange its files for lookups."""
     maintenance.cluster_table(Warehouse(spark, options.location), CLUSTERED_TABLES[options.table])
@@ -130,6 +147,8 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(restate)
     command.add_argument("--production", required=True, metavar="FOLDER", help="the re-sent files")
     command.add_argument("--range", required=True, **date_range)
+    add(replay_rejects)
+    add(remove_copies)
     add(cluster).add_argument("table", choices=CLUSTERED_TABLES)
     command = add(sql)
     command.add_argument("statement")

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugebook.operators.merge import join_summary
+from gaugebook.session import shuffle_partitions
 
-# A group is dealt into tiles of about this many nodes and points. Two such tiles need 4 MB of bits.
+# A group is dealt into tiles of up to about this many nodes and points. Two such tiles need 4 MB of bits.
 TILE_NODES = 4_096
 TILE_POINTS = 2_000_000
 
@@ -23,10 +24,9 @@ def repeated_coincidences(windows: DataFrame, points: DataFrame, group: str, til
     has a row per node and tile in which it has partners: their number as ``links``, and as ``bridges`` a few
     nodes that connect it with all of them. The bridges form the same components as the links would.
 
-    A group that fits one tile is shuffled once. A larger one is shuffled once per tile.
+    Each tile of a group meets every other, so the group's rows are shuffled once per tile. Most groups have one.
     """
-    needed = F.greatest(F.count("*") / tile_nodes, F.sum("count") / TILE_POINTS)
-    tiles = points.groupBy(group, "node").count().groupBy(group).agg(F.ceil(needed).alias("tiles"))
+    tiles = _tile_counts(points, group, tile_nodes)
 
     def dealt(rows: DataFrame, home: str, visited: str) -> GroupedData:
         own_tile, every_tile = F.pmod(F.xxhash64("node"), "tiles"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
@@ -38,20 +38,33 @@ def repeated_coincidences(windows: DataFrame, points: DataFrame, group: str, til
     return meetings.applyInPandas(_tile_linker(), "node bigint, links bigint, bridges array<bigint>")
 
 
+def _tile_counts(points: DataFrame, group: str, tile_nodes: int) -> DataFrame:
+    """Enough ``tiles`` for each to fit a task, and for a group's meetings to take its share of the tasks."""
+    sizes = points.groupBy(group).agg(F.count_distinct("node").alias("nodes"), F.count("*").alias("points"))
+    tasks_due = F.col("points") / points.agg(F.count("*")).scalar() * shuffle_partitions(points.sparkSession)
+    needed = F.greatest(F.col("nodes") / tile_nodes, F.col("points") / TILE_POINTS, F.sqrt(tasks_due))
+    return sizes.select(group, F.ceil(needed).alias("tiles"))
+
+
 def _tile_linker():
     """The task function. It is nested so that it travels by value and executors need not import this package."""
 
+    def with_company(windows, points):
+        """Leave out the windows that hold no point, or just one of their own node. In a small group that is most."""
+        seconds = points["second"].to_numpy()
+        first = seconds.searchsorted(windows["start"])
+        is_own = points["node"].to_numpy().take(first, mode="clip") == windows["node"].to_numpy()
+        return windows[seconds.searchsorted(windows["end"], "right") - first > is_own]
+
     def partners_within(starts, ends, seconds, partners, words):
-        """For each window, the partners that have a point in it, as bits. Equal seconds are combined first."""
+        """For each window, none of them empty, the partners that have a point in it, as bits."""
         reach = slice(seconds.searchsorted(starts.min()), seconds.searchsorted(ends.max(), "right"))
         moments, place = np.unique(seconds[reach], return_inverse=True)
         present = np.zeros((len(moments) + 1, 8 * words), np.uint8)
         byte, bit = np.divmod(partners[reach], 8)
         np.bitwise_or.at(present, (place, byte), (128 >> bit).astype(np.uint8))
         bounds = np.column_stack([moments.searchsorted(starts), moments.searchsorted(ends, "right")])
-        found = np.bitwise_or.reduceat(present.view(np.uint64), bounds.ravel())[::2]
-        found[bounds[:, 0] == bounds[:, 1]] = 0
-        return found
+        return np.bitwise_or.reduceat(present.view(np.uint64), bounds.ravel())[::2]
 
     def met_twice(windows, owners, seconds, partners):
         """For each owner of windows, the partners that it met on several days, as bits."""
@@ -79,12 +92,15 @@ def _tile_linker():
                 yield node, len(linked), partner_ids[leaders]
 
     def link_tiles(windows, points):
-        rows = []
-        if len(windows) and len(points):
-            windows, points = windows.sort_values(["day", "start"]), points.sort_values("second")
-            nodes, owners = np.unique(windows["node"], return_inverse=True)
-            partner_ids, partners = np.unique(points["node"], return_inverse=True)
-            rows = summaries(nodes, partner_ids, met_twice(windows, owners, points["second"].to_numpy(), partners))
-        return pd.DataFrame(rows, columns=["node", "links", "bridges"])
+        if points.empty:
+            return pd.DataFrame()
+        points = points.sort_values("second")
+        windows = with_company(windows, points).sort_values(["day", "start"])
+        if windows.empty:
+            return pd.DataFrame()
+        nodes, owners = np.unique(windows["node"], return_inverse=True)
+        partner_ids, partners = np.unique(points["node"], return_inverse=True)
+        twice = met_twice(windows, owners, points["second"].to_numpy(), partners)
+        return pd.DataFrame(summaries(nodes, partner_ids, twice), columns=["node", "links", "bridges"])
 
     return link_tiles

@@ -25,7 +25,7 @@ def allocate_facility_volumes(readings: DataFrame, assets: DataFrame, network: s
     hundredths = (to_hundredths(F.col(volume)).alias(product) for product, volume in PRODUCTS.items())
     metered = materialize(
         daily_production(readings)
-        .join(assets.where(F.col(network).isNotNull()), "asset_id")
+        .join(assets.where(F.col(network).isNotNull() & F.col("asset_type").isin("WELL", "FACILITY")), "asset_id")
         .select(network, "date_key", "asset_id", "asset_type", *hundredths)
         .unpivot([network, "date_key", "asset_id", "asset_type"], list(PRODUCTS), "product", "metered")
         .where(F.col("metered") > 0)

@@ -4,8 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugebook.cli import main
-from gaugebook.schema import DIM_ASSET, MART_TABLES, STG_ASSET, STG_FIELD
-from tests.rows import NOW, asset, listed, write_data_set
+from gaugebook.schema import DIM_ASSET, KPI_DAILY, MART_TABLES, STG_ASSET, STG_DOWNTIME, STG_FIELD, STG_PRODUCTION
+from tests.rows import NOW, asset, listed, raw_incident, raw_reading, store, write_data_set
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -43,6 +43,21 @@ def test_from_an_empty_folder_to_a_restated_report(spark, tmp_path):
     assert report("second") == [("North", "5.00", "75.00")]
 
 
+def test_each_repair_brings_the_kpis_up_to_date(mart):
+    def kpis_after(command):
+        run(command, mart.location)
+        return sorted(listed(mart.reopen().read(KPI_DAILY), "date_key", "asset_id", "uptime_pct"))
+
+    sent = [("W-1", "2026-01-01"), ("W-9", "2026-01-02"), ("W-1", "2026-01-07")]
+    store(mart, STG_PRODUCTION, [raw_reading(load_id, *values) for load_id, values in enumerate(sent)])
+    store(mart, STG_DOWNTIME, [raw_incident(load_id, "W-1", "2026-01-01", "2026-01-01 06:00") for load_id in (1, 2)])
+    assert kpis_after("load-new") == [(20260101, 1, "50.00")]
+    assert kpis_after("remove-copies") == [(20260101, 1, "75.00")]
+    store(mart.reopen(), DIM_ASSET, [asset(9)])
+    assert kpis_after("replay-rejects") == [(20260101, 1, "75.00"), (20260102, 9, "100.00")]
+    assert kpis_after("calendar")[2:] == [(20260107, 1, "100.00")]
+
+
 def test_importing_a_data_set_and_loading_all_of_its_staging(small_dir, tmp_path, capsys):
     run("create", tmp_path, "--data-set", small_dir)
     run("load-all", tmp_path, "--run-id", "first")

@@ -183,12 +183,12 @@ def test_components_join_up_across_chunks(spark, configure):
     assert sorted(map(sorted, members.values())) == [sorted(chain), star, pair]
 
 
-def test_a_fully_linked_tile_needs_under_two_bridges_a_node(spark):
+def test_a_fully_linked_group_is_shared_among_tasks_and_needs_few_bridges(spark):
     days = spark.range(2_000).selectExpr("0 AS key", "id DIV 2 AS node", "id % 2 AS day")
     windows, points = days.selectExpr("*", "day AS start", "day AS end"), days.withColumnRenamed("day", "second")
-    linked = listed(repeated_coincidences(windows, points, "key"), "links", "bridges")
-    assert [links for links, _ in linked] == [999] * 1_000
-    assert sum(len(bridges) for _, bridges in linked) < 2_000
+    linked = materialize(repeated_coincidences(windows, points, "key"))
+    assert bag(linked.groupBy("node").agg(F.count("*"), F.sum("links")).drop("node")) == {(3, 999): 1_000}
+    assert linked.agg(F.avg(F.size("bridges"))).first()[0] < 2
 
 
 def test_shares_add_up_exactly_and_each_is_within_a_unit(spark):
