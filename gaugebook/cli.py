@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.functions.times import to_date_key
 from gaugebook.jobs import dimensions, etl, kpi, maintenance, tables
+from gaugebook.jobs.open_run import UnfinishedRunError
 from gaugebook.operators.constraints import ConstraintViolation
 from gaugebook.queries import all_queries
 from gaugebook.schema import FEEDS, MART_TABLES, STG_ASSET, STG_FIELD
@@ -172,7 +173,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     try:
         options.run(spark, options)
-    except (ConcurrentWriteError, ConstraintViolation, etl.UnfinishedRunError) as refusal:
+    except (ConcurrentWriteError, ConstraintViolation, UnfinishedRunError) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0

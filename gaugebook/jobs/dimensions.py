@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.times import event_date
+from gaugebook.jobs.open_run import refuse_during_run
 from gaugebook.jobs.tables import quarantine
 from gaugebook.operators.merge import merge_upsert
 from gaugebook.plans.dimensions import build_dim_date, screen_assets, screen_fields
@@ -34,6 +35,7 @@ def load_dim_field(warehouse: Warehouse, records: DataFrame, now: datetime | Non
 def load_dim_asset(warehouse: Warehouse, records: DataFrame, now: datetime | None = None) -> None:
     """Upsert supplied asset records. ``quarantined_assets`` then holds the ones that this load refused."""
     with warehouse.transaction():
+        refuse_during_run(warehouse)
         accepted, refused = screen_assets(records, warehouse.read(DIM_ASSET), warehouse.read(DIM_FIELD))
         _load_dimension(warehouse, DIM_ASSET, accepted, refused, now)
 
@@ -49,6 +51,7 @@ def _load_dimension(
 def fill_calendar(warehouse: Warehouse, first: date, last: date) -> None:
     """Add the days of an inclusive range that the calendar lacks."""
     with warehouse.transaction():
+        refuse_during_run(warehouse)
         missing = build_dim_date(warehouse.spark, first, last).join(warehouse.read(DIM_DATE), "date_key", "left_anti")
         warehouse.append(DIM_DATE, missing.hint("rebalance"))
 

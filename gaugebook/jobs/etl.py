@@ -13,6 +13,7 @@ from gaugebook.functions.times import run_time, to_date_key
 from gaugebook.jobs import loads
 from gaugebook.jobs.dimensions import extend_calendar, fill_calendar
 from gaugebook.jobs.kpi import kpi_view, refresh_kpi_days
+from gaugebook.jobs.open_run import OPEN_RUN, UnfinishedRunError, refuse_during_run
 from gaugebook.jobs.staging import stage_files
 from gaugebook.plans.validation import readings_on_days
 from gaugebook.plans.views import kpi_report
@@ -37,16 +38,8 @@ FEED_LOADS = {
 }
 STEPS = tuple(step for load in FEED_LOADS.values() for step in (load.log_step, load.load_step))
 
-# The progress entries: how far each feed's staging table has been loaded, and the run that is under way.
+# The progress entry that says how far each feed's staging table has been loaded.
 LOADED = "loaded_staging"
-OPEN_RUN = "open_run"
-
-
-class UnfinishedRunError(RuntimeError):
-    """Another load was asked for while a run is half done. Both would write the same rows."""
-
-    def __init__(self, run_id: str | None):
-        super().__init__(f"Finish the interrupted run first; its id is {run_id!r}.")
 
 
 def run_etl(
@@ -111,8 +104,7 @@ def _staging_positions(warehouse: Warehouse) -> dict[str, int]:
 
 def _loaded_positions(warehouse: Warehouse) -> dict[str, int]:
     """How far finished runs have loaded each feed's staging table. While a run is half done there is no answer."""
-    if run := warehouse.progress(OPEN_RUN):
-        raise UnfinishedRunError(run["id"])
+    refuse_during_run(warehouse)
     return warehouse.progress(LOADED, dict.fromkeys(FEEDS, 0))
 
 

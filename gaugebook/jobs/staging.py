@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.times import run_time
+from gaugebook.jobs.open_run import refuse_during_run
 from gaugebook.jobs.tables import last_id, quarantine
 from gaugebook.operators.constraints import check_width, conform_schema, refuse_violations
 from gaugebook.operators.running import running, total_before
@@ -55,6 +56,7 @@ def stage_rows(warehouse: Warehouse, feed: str, rows: DataFrame, now: datetime |
 def clear_staging(warehouse: Warehouse) -> None:
     """Empty both staging tables. Later rows still get higher load ids than the cleared ones had."""
     with warehouse.transaction():
+        refuse_during_run(warehouse)
         for table in FEEDS.values():
             last_id(warehouse, table)
             warehouse.clear(table)

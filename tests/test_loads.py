@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from gaugebook.jobs import etl, kpi, loads
+from gaugebook.jobs import dimensions, etl, kpi, loads, staging
 from gaugebook.plans import dashboard, validation
 from gaugebook.schema import (
     DIM_ASSET,
@@ -15,11 +15,12 @@ from gaugebook.schema import (
     FACT_PRODUCTION,
     FEEDS,
     KPI_DAILY,
+    STG_ASSET,
     STG_DOWNTIME,
     STG_PRODUCTION,
 )
 from gaugebook.sources.warehouse import Warehouse
-from tests.rows import LATER, NOW, bag, frame, incident, listed, raw_incident, raw_reading, reading, store
+from tests.rows import LATER, NOW, asset, bag, frame, incident, listed, raw_incident, raw_reading, reading, store
 
 # Each staged row and the outcome that it must get.
 READINGS = {
@@ -172,6 +173,21 @@ def test_a_run_stopped_after_every_step_writes_nothing_twice(spark, staged):
     assert [warehouse.read(table).count() for table in (FACT_PRODUCTION, FACT_DOWNTIME, ERROR_LOG)] == [4, 6, 14]
 
 
+def test_a_stopped_run_loses_no_reading_to_a_change_of_its_inputs(spark, staged):
+    warehouse = etl.run_etl(spark, staged.location, stop_after="log_reading_rejects")
+    renamed = frame(spark, STG_ASSET, [(1, *asset(1, "RENAMED"), NOW)])
+    with pytest.raises(etl.UnfinishedRunError):
+        dimensions.load_dim_asset(warehouse, renamed)
+    with pytest.raises(etl.UnfinishedRunError):
+        dimensions.fill_calendar(warehouse, date(2026, 1, 9), date(2026, 1, 9))
+    with pytest.raises(etl.UnfinishedRunError):
+        staging.clear_staging(warehouse)
+    warehouse = etl.run_etl(spark, staged.location)
+    assert_loaded(warehouse, runs=1)
+    dimensions.load_dim_asset(warehouse, renamed)
+    assert ("RENAMED",) in listed(warehouse.read(DIM_ASSET), "asset_name")
+
+
 def test_a_run_that_crashes_after_writing_is_finished_by_a_plain_retry(spark, staged, monkeypatch):
     record_progress = Warehouse.record_progress
 
