@@ -36,6 +36,12 @@ def with_group_totals(
     return salted.join(summary.withColumn("_salt", F.explode(in_use)), [*keys, "_salt"]).drop("_salt", "_salts")
 
 
+def binary_labels(labels: DataFrame, name: str) -> DataFrame:
+    """One label of 0 or 1 per ``doc_id``, safe to join. Other values are ignored, and 1 overrules 0."""
+    label = F.col(name).cast("int")
+    return labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias(name))
+
+
 def row_identity() -> Column:
     """What tells documents apart even if ids are missing or used twice. Only repeats of one row share it."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.llm import minhash
 from gaugebook.llm.joins import broadcast_if_small, kept_documents, row_identity, with_group_totals
-from gaugebook.llm.texts import map_texts
+from gaugebook.llm.texts import map_texts, uniform
 from gaugebook.operators.components import connected_components
 from gaugebook.sources.scratch import materialize, materialized
 
@@ -67,13 +67,12 @@ def _with_nodes(rows: DataFrame) -> DataFrame:
 
 def _link_nodes(docs: DataFrame, nodes: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
-    smallest = F.min(F.col("node"))
     buckets = materialize(
         with_group_totals(
             nodes.select("node", F.explode("bands").alias("bucket")),
             ["bucket"],
             "node",
-            {"centre": smallest, "members": F.count("*")},
+            {"centre": F.min("node"), "members": F.count("*")},
             having=F.col("members") > 1,
         ).drop("members")
     )
@@ -144,9 +143,8 @@ def _unsettled_members(waiting: DataFrame, labels: DataFrame, quota: int) -> Dat
         having=F.col("mixed"),
     )
     is_stray = F.col("component") != F.col("main")
-    draw = F.pmod(F.xxhash64("node", F.lit(quota)), F.lit(1 << 30)) / (1 << 30)
     counted = with_group_totals(materialize(sized), ["bucket"], "node", {"strays": F.count_if(is_stray)})
-    return counted.withColumn("is_centre", is_stray & (draw * F.col("strays") < quota))
+    return counted.withColumn("is_centre", is_stray & (uniform("node", F.lit(quota)) * F.col("strays") < quota))
 
 
 def _further_stars(members: DataFrame, threshold: Fraction) -> DataFrame:

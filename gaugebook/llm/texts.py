@@ -31,6 +31,11 @@ def word_count(text: Column | str) -> Column:
     return F.regexp_count(plain_text(text), F.lit(WORD)).cast("long")
 
 
+def uniform(*values: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the values, so a retried task draws the same."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 11) / (1 << 53)
+
+
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts, each within ``piece_bytes`` unless a single text is longer."""
     ends = offsets_of(pc.binary_length(texts).to_numpy())
