@@ -16,7 +16,7 @@ from gaugebook.functions.conditions import any_of, first_match
 from gaugebook.operators.constraints import too_long
 from gaugebook.operators.merge import union_all
 from gaugebook.schema import FEEDS, record_columns, record_names
-from gaugebook.sources.landing import delivered_name, lines_in_earlier_pieces
+from gaugebook.sources.landing import lines_in_earlier_pieces, with_delivered_names
 from gaugebook.sources.scratch import materialized
 
 # A quoted field, in which a doubled quote means one, or a field that does not open with a quote.
@@ -125,7 +125,7 @@ def _split_shifts(parsed: DataFrame) -> DataFrame:
     file_so_far = Window.partitionBy("feed", "file_path").orderBy("split_start")
     feed_so_far = Window.partitionBy("feed").orderBy("file_name", "file_path", "split_start")
     last_line_no = lines_in_earlier_pieces(F.col("file_path")) + F.sum("lines").over(file_so_far)
-    return splits.withColumn("file_name", delivered_name(F.col("file_path"))).select(
+    return with_delivered_names(splits, parsed.where(F.col("split_start") == 0)).select(
         *SPLIT,
         "file_name",
         "first_line_id",

@@ -1,8 +1,8 @@
 """Restoring archived feed lines as CSV files.
 
-A long file is written in pieces, so that no task holds all of it. Each piece has a header of its own and
-lies in a folder named ``piece=<records before it>-<file name>``, from which the reader recovers the
-original name and line numbers.
+A long file is written in pieces, so that no task holds all of it. Each piece lies in a folder named
+``piece=<records before it>-<digest of the file name>``, and its header ends with the name itself. So a name may
+have any length and any characters, and the reader still recovers it together with the original line numbers.
 """
 
 from collections.abc import Collection
@@ -14,7 +14,8 @@ from gaugebook.schema import FEEDS, record_names
 from gaugebook.session import shuffle_partitions
 from gaugebook.sources.files import Folder
 
-PIECE_PATTERN = r"/piece=(\d+)-([^/]*)/[^/]*\z"
+PIECE_PATTERN = r"/piece=(\d+)-[0-9a-f]{64}/[^/]*\z"
+NAME_LABEL = ",delivered_as="
 PIECE_LINES = 1_000_000
 
 # Offsets are padded to this many digits, so that a file's pieces sort by name.
@@ -29,11 +30,12 @@ def land_feed_lines(
     offset = F.lpad(earlier_records - earlier_records % piece_lines, OFFSET_DIGITS, "0")
     placed = lines.where(F.col("feed").isin(*feeds)).withColumn("offset", offset)
     header = F.coalesce(*(F.when(F.col("feed") == feed, ",".join(record_names(FEEDS[feed]))) for feed in feeds))
-    headers = placed.select("feed", "file_name", "offset").distinct().withColumn("line_text", header)
+    named_header = F.concat(header, F.lit(NAME_LABEL), F.url_encode("file_name"))
+    headers = placed.select("feed", "file_name", "offset").distinct().withColumn("line_text", named_header)
     (
         placed.where(F.col("line_no") != 1)
         .unionByName(headers, allowMissingColumns=True)
-        .select("feed", F.concat_ws("-", "offset", F.url_encode("file_name")).alias("piece"), "line_no", "line_text")
+        .select("feed", F.concat_ws("-", "offset", F.sha2("file_name", 256)).alias("piece"), "line_no", "line_text")
         .repartition(shuffle_partitions(lines.sparkSession), "feed", "piece")
         .sortWithinPartitions("feed", "piece", F.asc_nulls_first("line_no"))
         .drop("line_no")
@@ -44,11 +46,16 @@ def land_feed_lines(
     return {feed: Folder(lines.sparkSession, landing).subfolder(f"feed={feed}") for feed in feeds}
 
 
-def delivered_name(path: Column) -> Column:
-    """The name under which the file at a path was delivered, whether it is whole or a piece."""
-    # A piece's name was escaped three times: by `land_feed_lines`, as a partition folder, and as a URI.
-    of_piece = F.url_decode(_unescape(_unescape(F.regexp_extract(path, PIECE_PATTERN, 2))))
-    return F.when(path.rlike(PIECE_PATTERN), of_piece).otherwise(_unescape(F.substring_index(path, "/", -1)))
+def with_delivered_names(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the ``file_name`` under which each ``file_path`` was delivered, whether it is whole or a piece.
+
+    ``lines`` has to include the pieces' headers, as the ``line_text`` with their lowest ``line_id``.
+    """
+    path, text = F.col("file_path"), F.col("line_text")
+    headers = lines.where(text.contains(NAME_LABEL) & path.rlike(PIECE_PATTERN)).groupBy(path)
+    names = headers.agg(F.url_decode(F.substring_index(F.min_by(text, "line_id"), NAME_LABEL, -1)).alias("file_name"))
+    own_name = _unescape(F.substring_index(path, "/", -1))
+    return files.join(names, "file_path", "left").withColumn("file_name", F.coalesce("file_name", own_name))
 
 
 def lines_in_earlier_pieces(path: Column) -> Column:
