@@ -5,21 +5,24 @@ Every fit is a grouped aggregate over daily sums, so all wells are fitted at onc
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.functions.conditions import first_match
 from gaugebook.functions.numbers import ratio
 from gaugebook.functions.times import DAY_SECONDS, date_literal, from_epoch_days, time_literal
 from gaugebook.plans.kpi import dated_production
 from gaugebook.plans.outages import down_seconds_by_day
 from gaugebook.plans.portfolio import wells
 from gaugebook.schema import TOTAL_TYPE
+from gaugebook.sources.scratch import materialize
 
 MIN_DAYS = 14
 YEAR_DAYS = 365.25
 
-# The Arps exponents that are tried, from practically exponential to practically harmonic decline.
-B_FACTORS = (0.01, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.99)
+# The Arps exponent in hundredths, from practically exponential to practically harmonic decline.
+LOWEST_B, HIGHEST_B = 1, 99
+COARSE_B_STEP = 7
 
 # A day's rate is trusted if the well ran this share of it and the rate is within this factor of its week's median.
 MIN_UPTIME = 0.5
@@ -78,23 +81,55 @@ def remaining_reserves(
     economic_limit_bbl: float = 1.0,
     min_annual_decline: float = 0.05,
     max_years: float = 30.0,
+    idle_days: int = 14,
+    as_of: date | None = None,
 ) -> DataFrame:
-    """The oil that each well can still yield after ``last_date``, by the hyperbolic decline of Arps (1945).
+    """The oil that each well can still yield, by the hyperbolic decline of Arps (1945).
 
-    From ``current_rate`` barrels a day, the curve falls at the nominal ``annual_decline``, which eases as
-    ``b_factor`` says. It is followed down to the economic limit in barrels a day, or for ``max_years``.
-    A flat or rising history is given ``min_annual_decline``, since no well lasts for ever. ``fit_error``
-    is the typical relative miss of the curve. Wells with under 14 trusted days are left out.
+    Every well that has ever had oil is stated as of one date, by default the last on which any well reported.
+    Its ``status`` is one of these:
+
+    - STOPPED: no oil for ``idle_days``. It has no producing reserves, whatever it made before.
+    - TOO_FEW_DAYS: under 14 trusted days, so no curve is fitted and the reserves are null.
+    - PRODUCING: from ``current_rate`` barrels a day, the curve falls at the nominal ``annual_decline``, which eases
+      as ``b_factor`` says, down to the economic limit in barrels a day. ``fit_error`` is its typical relative miss.
+
+    Three flags say where an assumption decided a curve, not the data. With ``decline_floored`` the history was too
+    flat, and ``min_annual_decline`` replaced the ``fitted_decline``. With ``life_capped`` the curve was ended after
+    ``max_years``. With ``b_at_limit`` the best exponent lay at an end of its range, as is usual for a short history.
     """
-    rate, b = F.col("current_rate"), F.col("b_factor")
-    decline = F.col("annual_decline") / YEAR_DAYS
-    days_to_limit = (F.pow(rate / economic_limit_bbl, b) - 1) / (b * decline)
-    remaining = rate / ((1 - b) * decline) * (1 - F.pow(1 + b * decline * F.col("remaining_days"), 1 - 1 / b))
+    days = _well_days(readings, incidents, assets)
+    days = materialize(days.where(F.col("day") <= F.unix_date(date_literal(as_of))) if as_of else days)
+    today = F.unix_date(date_literal(as_of)) if as_of else F.lit(days.agg(F.max("day")).first()[0]).cast("bigint")
+    producers = days.where(F.col("oil_bbl") > 0).groupBy("asset_id").agg(F.max("day").alias("last_oil_day"))
+    is_stopped = today - F.col("last_oil_day") >= idle_days
+    status = first_match({"STOPPED": is_stopped, "PRODUCING": F.col("curve").isNotNull()}, "TOO_FEW_DAYS")
+
+    rate, b, fitted = F.col("current_rate"), F.col("b_factor"), F.col("fitted_decline")
+    is_floored = fitted < min_annual_decline
+    annual_decline = F.when(is_floored, min_annual_decline).otherwise(fitted)
+    decline = annual_decline / YEAR_DAYS
+    days_to_limit = (F.pow(F.greatest(rate / economic_limit_bbl, F.lit(1.0)), b) - 1) / (b * decline)
+    is_capped = days_to_limit > max_years * YEAR_DAYS
+    life = F.when(is_capped, max_years * YEAR_DAYS).otherwise(days_to_limit)
+    remaining = rate / ((1 - b) * decline) * (1 - F.pow(1 + b * decline * life, 1 - 1 / b))
     return (
-        _fit_hyperbolas(_trusted_rates(_well_days(readings, incidents, assets)))
-        .withColumn("annual_decline", F.greatest("annual_decline", F.lit(min_annual_decline)))
-        .withColumn("remaining_days", F.greatest(F.lit(0.0), F.least(days_to_limit, F.lit(max_years * YEAR_DAYS))))
-        .withColumn("remaining_oil_bbl", remaining)
+        producers.join(_fit_hyperbolas(materialize(_trusted_rates(days)), today), "asset_id", "left")
+        .withColumns({"status": status, "curve": F.when(~is_stopped, F.col("curve"))})
+        .select("asset_id", "last_oil_day", "status", "curve.*")
+        .withColumns(
+            {
+                "as_of_date": from_epoch_days(today),
+                "last_oil_date": from_epoch_days(F.col("last_oil_day")),
+                "annual_decline": annual_decline,
+                "remaining_days": F.when(is_stopped, 0.0).otherwise(life),
+                "remaining_oil_bbl": F.when(is_stopped, 0.0).otherwise(remaining),
+                "decline_floored": is_floored,
+                "life_capped": is_capped,
+                "b_at_limit": b.isin(LOWEST_B / 100, HIGHEST_B / 100),
+            }
+        )
+        .drop("last_oil_day")
     )
 
 
@@ -110,16 +145,25 @@ def _trusted_rates(days: DataFrame) -> DataFrame:
     )
 
 
-def _fit_hyperbolas(rates: DataFrame) -> DataFrame:
+def _fit_hyperbolas(rates: DataFrame, today: Column) -> DataFrame:
+    """Each well's best ``curve``. Its exponent is sought over the whole range, and then to a hundredth nearby."""
+    rough = _best_hyperbolas(rates, today, F.sequence(F.lit(LOWEST_B), F.lit(HIGHEST_B), F.lit(COARSE_B_STEP)))
+    guided = rates.join(rough.select("asset_id", F.round(F.col("curve.b_factor") * 100).alias("rough")), "asset_id")
+    lowest = F.greatest(F.col("rough").cast("int") - COARSE_B_STEP + 1, F.lit(LOWEST_B))
+    highest = F.least(F.col("rough").cast("int") + COARSE_B_STEP - 1, F.lit(HIGHEST_B))
+    return _best_hyperbolas(guided, today, F.sequence(lowest, highest))
+
+
+def _best_hyperbolas(rates: DataFrame, today: Column, hundredths: Column) -> DataFrame:
     """For a given b, rate^-b is a straight line in time. So each b is one regression, and the best one is kept."""
     b = F.col("b_factor")
     straightened = F.pow("rate", -b)
     lines = (
-        rates.select("asset_id", "day", "rate", F.explode(F.lit(list(B_FACTORS))).alias("b_factor"))
+        rates.withColumn("hundredths", F.explode(hundredths))
+        .withColumn("b_factor", F.col("hundredths") / 100)
         .groupBy("asset_id", b)
         .agg(
             F.count("*").alias("days_used"),
-            F.max("day").alias("last_day"),
             F.avg("day").alias("mean_day"),
             F.avg(F.log("rate")).alias("mean_log"),
             F.avg(straightened).alias("mean"),
@@ -129,22 +173,17 @@ def _fit_hyperbolas(rates: DataFrame) -> DataFrame:
         )
         .where(F.col("days_used") >= MIN_DAYS)
     )
-    at_end = F.col("mean") + F.col("slope") * (F.col("last_day") - F.col("mean_day"))
+    now = F.col("mean") + F.col("slope") * (today - F.col("mean_day"))
     residual = F.sqrt(F.greatest(F.col("variance") - F.col("slope") * F.col("covariance"), F.lit(0.0)))
     curve = F.struct(
         # The Box-Cox scaling puts the residuals of every b on the scale of ln(rate).
         (residual * F.exp(b * F.col("mean_log")) / b).alias("fit_error"),
         b,
-        F.pow(at_end, -1 / b).alias("current_rate"),
-        (F.col("slope") / (b * at_end) * YEAR_DAYS).alias("annual_decline"),
-    )
-    best = lines.groupBy("asset_id", "last_day", "days_used").agg(F.min(curve).alias("curve"))
-    return best.select(
-        "asset_id",
-        from_epoch_days(F.col("last_day")).alias("last_date"),
         "days_used",
-        *(f"curve.{name}" for name in ("current_rate", "annual_decline", "b_factor", "fit_error")),
+        F.pow(now, -1 / b).alias("current_rate"),
+        (F.col("slope") / (b * now) * YEAR_DAYS).alias("fitted_decline"),
     )
+    return lines.groupBy("asset_id").agg(F.min(curve).alias("curve"))
 
 
 def forecast_daily_oil(

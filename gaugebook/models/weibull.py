@@ -1,29 +1,25 @@
 """The distribution of time between breakdowns. A shape above 1 means wear; below 1, failures come in bursts."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.functions.times import DAY_SECONDS, HOUR_SECONDS, epoch_seconds, period_number
-from gaugebook.operators.merge import join_summary
+from gaugebook.operators.merge import join_summary, union_all
 from gaugebook.operators.running import highest_before, running
 from gaugebook.plans.outages import is_unplanned
 from gaugebook.sources.scratch import materialize
 
 POOL = ["field_id", "asset_type"]
 
-# Bins per factor e. Intervals of whole seconds can fill fewer than 8,000 of them.
-BINS_PER_E = 256
-BISECTIONS = 50
+# Once a Newton step is this small a share of the value, the error after it is of the order of its square.
+LAST_STEP = 1e-7
 
 
 def failure_interval_weibull(incidents: DataFrame, assets: DataFrame, min_intervals: int = 20) -> DataFrame:
     """Maximum-likelihood Weibull parameters of the hours between unplanned starts, per field and asset type.
 
-    The likelihood depends on each interval only through its depth, ln(longest / interval). A pool of any
-    size is therefore first reduced to narrow geometric bins of depth, with their count, mean and spread.
-    Solving on those agrees with solving on all intervals to about nine digits, and takes a single pass.
+    The likelihood equation is solved by Newton's method, starting from the moments. A step is one grouped sum over
+    the exact intervals of all pools that are still moving, so a pool may be of any size. It takes about five.
     """
     intervals = materialize(_failure_intervals(incidents).join(assets, "asset_id").select(*POOL, "seconds", "times"))
     pools = (
@@ -31,20 +27,55 @@ def failure_interval_weibull(incidents: DataFrame, assets: DataFrame, min_interv
         .agg(F.sum("times").alias("intervals"), F.min("seconds").alias("shortest"), F.max("seconds").alias("longest"))
         .where((F.col("intervals") >= min_intervals) & (F.col("shortest") < F.col("longest")))
     )
-    pool = [*POOL, "intervals", "longest"]
-    mean, mean_square = (F.sum(F.col("times") * F.pow("depth", power)) / F.sum("times") for power in (1, 2))
-    spread = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0.0)))
-    summary = F.struct(F.sum("times").alias("n"), mean.alias("mean"), spread.alias("sd"))
-    scale = F.col("fit.relative_scale") * F.col("longest") / HOUR_SECONDS
+    mean, mean_square = (F.sum(F.col("times") * _depth() ** power) / F.sum("times") for power in (1, 2))
+    from_moments = F.sqrt(6 * F.greatest(mean_square - mean * mean, F.lit(0.0))) / F.pi()
+    start = F.when((from_moments > 0) & (from_moments < mean), from_moments).otherwise(mean / 2)
+    moving = (
+        join_summary(intervals, pools, POOL)
+        .groupBy(*POOL, "intervals", "longest")
+        .agg(mean.alias("mean_depth"), F.lit(0.0).alias("low"), (2 * mean).alias("high"), start.alias("spread"))
+    )
+    solved = []
+    while not solved or not moving.isEmpty():
+        stepped = materialize(_newton_step(intervals, moving))
+        solved.append(stepped.where("is_solved"))
+        moving = stepped.where(~F.col("is_solved")).select(*moving.columns)
+    return union_all(solved).select(*POOL, "intervals", (1 / F.col("spread")).alias("shape"), "scale_hours")
+
+
+def _depth() -> Column:
+    """ln(longest / interval), which is all that the likelihood knows of an interval. No power of it can overflow."""
+    return F.log1p((F.col("longest") - F.col("seconds")) / F.col("seconds"))
+
+
+def _newton_step(intervals: DataFrame, pools: DataFrame) -> DataFrame:
+    """Move each pool's ``spread``, the inverse of its shape, towards the root that lies from ``low`` to ``high``.
+
+    At the root, the spread equals the mean depth less the mean depth under weights of exp(-depth / spread). A step
+    never goes beyond the middle of the bounds, so the search cannot swing back and forth.
+    """
+    spread, low, high = F.col("spread"), F.col("low"), F.col("high")
+    weight = F.col("times") * F.exp(-_depth() / spread)
+    sums = (F.sum(weight * _depth() ** power).alias(f"sum{power}") for power in range(3))
+    tilted_mean = F.col("sum1") / F.col("sum0")
+    excess = spread + tilted_mean - F.col("mean_depth")
+    proposal = spread - excess / (1 + (F.col("sum2") / F.col("sum0") - tilted_mean**2) / spread**2)
+    log_mean_weight = F.log(F.col("sum0") / F.col("intervals")) - tilted_mean * (1 / proposal - 1 / spread)
+    is_solved = F.least(F.abs(proposal - spread), high - low) <= LAST_STEP * spread
+    is_safe = is_solved | (F.abs(proposal - spread) <= (high - low) / 2)
     return (
         join_summary(intervals, pools, POOL)
-        .withColumn("depth", F.log1p((F.col("longest") - F.col("seconds")) / F.col("seconds")))
-        .groupBy(*pool, F.floor(F.log("depth") * BINS_PER_E))
-        .agg(summary.alias("bin"))
-        .groupBy(*pool)
-        .agg(F.sort_array(F.collect_list("bin")).alias("bins"))
-        .withColumn("fit", _solve(F.col("bins.n"), F.col("bins.mean"), F.col("bins.sd")))
-        .select(*POOL, "intervals", "fit.shape", scale.alias("scale_hours"))
+        .groupBy(*pools.columns)
+        .agg(*sums)
+        .withColumn("low", F.when(excess < 0, spread).otherwise(low))
+        .withColumn("high", F.when(excess < 0, high).otherwise(spread))
+        .withColumns(
+            {
+                "is_solved": is_solved,
+                "scale_hours": F.exp(log_mean_weight * proposal) * F.col("longest") / HOUR_SECONDS,
+                "spread": F.when(is_safe, proposal).otherwise((low + high) / 2),
+            }
+        )
     )
 
 
@@ -59,27 +90,3 @@ def _failure_intervals(incidents: DataFrame) -> DataFrame:
     paired = running(starts, ["asset_id"], "day", ["start"], {"previous": highest_before("start")})
     seconds = (F.col("start") - F.col("previous")).alias("seconds")
     return paired.dropna().groupBy("asset_id", seconds).agg(F.count("*").alias("times"))
-
-
-def _solve(counts: Column, means: Column, spreads: Column) -> Column:
-    """The shape, and the scale as a share of the longest interval, from one pool's bins."""
-
-    def solve_pool(count, mean, spread):
-        # Two points, one deviation to either side, have a bin's mean and variance.
-        depth = np.concatenate([mean - spread, mean + spread])
-        weight = np.concatenate([count, count]) / (2 * count.sum())
-        mean_depth = weight @ depth
-        # The likelihood's slope falls with the shape and changes its sign between these bounds.
-        low, high = 1 / mean_depth, (1 + count.sum()) / mean_depth
-        for _ in range(BISECTIONS):
-            shape = np.sqrt(low * high)
-            tilted = weight * np.exp(-shape * depth)
-            rising = 1 / shape + tilted @ depth / tilted.sum() > mean_depth
-            low, high = (shape, high) if rising else (low, shape)
-        return shape, tilted.sum() ** (1 / shape)
-
-    @F.pandas_udf("shape double, relative_scale double")
-    def solve_pools(count: pd.Series, mean: pd.Series, spread: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(solve_pool, count, mean, spread)), columns=["shape", "relative_scale"])
-
-    return solve_pools(counts, means, spreads)

@@ -21,8 +21,8 @@ from tests.rows import asset, frame, incident, listed, reading
 START = datetime(2025, 1, 1)
 
 
-def daily_readings(asset_id, volumes):
-    return [reading(asset_id, START + timedelta(day), f"{oil:.2f}") for day, oil in enumerate(volumes)]
+def daily_readings(asset_id, volumes, first_day=0):
+    return [reading(asset_id, START + timedelta(day), f"{oil:.2f}") for day, oil in enumerate(volumes, first_day)]
 
 
 def history_before(spark, data_dir, day):
@@ -84,6 +84,8 @@ def test_weibull_fits_equal_those_on_every_interval(spark):
         1: [math.ceil(random.weibullvariate(90_000, 0.6)) for _ in range(3_000)],
         2: [math.ceil(random.weibullvariate(5_000, 4)) for _ in range(20)],
         3: [86_400] * 25 + [86_401],
+        6: [86_400] * 200 + [1],
+        7: [1] * 2_000 + [10**8],
     }
     unfit = {4: [60] * 30, 5: list(range(1, 20))}
     starts = [
@@ -93,10 +95,10 @@ def test_weibull_fits_equal_those_on_every_interval(spark):
     ]
     rows = [incident(event_id, asset_id, start, start) for event_id, (asset_id, start) in enumerate(starts)]
     rows.append(incident(-1, 5, "2030-01-01", "2030-01-02", planned="Y"))
-    assets = frame(spark, DIM_ASSET, [asset(number, field_id=number) for number in range(1, 6)])
+    assets = frame(spark, DIM_ASSET, [asset(number, field_id=number) for number in range(1, 8)])
     fits = weibull.failure_interval_weibull(frame(spark, FACT_DOWNTIME, rows), assets)
     assert sorted(listed(fits.drop("asset_type"))) == [
-        pytest.approx((field_id, len(seconds), *weibull_fit(seconds)), rel=1e-7) for field_id, seconds in pools.items()
+        pytest.approx((field_id, len(seconds), *weibull_fit(seconds)), rel=1e-10) for field_id, seconds in pools.items()
     ]
 
 
@@ -107,19 +109,26 @@ def test_reserves_recover_a_planted_curve_despite_downtime_and_a_spike(spark):
     volumes[300::2] *= 0.75
     volumes[200] *= 40
     stops = [(START + timedelta(day), START + timedelta(day, hours=6)) for day in range(300, days, 2)]
-    readings = daily_readings(1, volumes) + daily_readings(2, [0.5] * 20) + daily_readings(3, [50] * 13)
+    readings = daily_readings(1, volumes)
+    for asset_id, recent in {2: [0.5] * 20, 3: [50] * 13, 4: range(100, 130), 5: [100] * 20 + [0] * 180}.items():
+        readings += daily_readings(asset_id, recent, days - len(recent))
     reserves = decline.remaining_reserves(
-        frame(spark, FACT_PRODUCTION, readings + daily_readings(4, range(100, 130))),
+        frame(spark, FACT_PRODUCTION, readings + daily_readings(6, [100] * 20) + daily_readings(7, [0] * days)),
         frame(spark, FACT_DOWNTIME, [incident(number, 1, *stop) for number, stop in enumerate(stops)]),
-        frame(spark, DIM_ASSET, map(asset, range(1, 5))),
+        frame(spark, DIM_ASSET, map(asset, range(1, 8))),
     )
-    planted, uneconomic, rising = reserves.orderBy("asset_id").collect()
-    assert planted.b_factor == b
+    planted, uneconomic, young, rising, dead, silent = wells = reserves.orderBy("asset_id").collect()
+    assert {well.as_of_date for well in wells} == {START.date() + timedelta(days - 1)}
+    assert (planted.b_factor, planted.b_at_limit, planted.decline_floored) == (b, False, False)
     assert planted.current_rate == pytest.approx(curve[days - 1], rel=1e-3)
     assert planted.remaining_oil_bbl == pytest.approx(curve[days : days + int(30 * 365.25)].sum(), rel=0.01)
-    assert uneconomic.remaining_oil_bbl == 0
-    assert rising.annual_decline == 0.05
+    assert planted.life_capped and not uneconomic.life_capped
+    assert (uneconomic.status, uneconomic.remaining_oil_bbl) == ("PRODUCING", 0)
+    assert (young.status, young.remaining_oil_bbl) == ("TOO_FEW_DAYS", None)
+    assert (rising.fitted_decline, rising.annual_decline, rising.decline_floored) == (0, 0.05, True)
     assert 0 < rising.remaining_oil_bbl < 130 * 30 * 365.25
+    for well in (dead, silent):
+        assert (well.status, well.current_rate, well.remaining_oil_bbl) == ("STOPPED", None, 0)
 
 
 def test_forecasts_beat_the_historical_mean_without_seeing_the_future(spark, sample_dir):
