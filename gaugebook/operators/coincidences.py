@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugebook.operators.merge import join_summary
-from gaugebook.session import shuffle_partitions
 
 # A group is dealt into tiles of up to about this many nodes and points. Two such tiles need 4 MB of bits.
 TILE_NODES = 4_096
@@ -39,10 +38,9 @@ def repeated_coincidences(windows: DataFrame, points: DataFrame, group: str, til
 
 
 def _tile_counts(points: DataFrame, group: str, tile_nodes: int) -> DataFrame:
-    """Enough ``tiles`` for each to fit a task, and for a group's meetings to take its share of the tasks."""
+    """The fewest ``tiles`` with which each fits a task. The size of the cluster plays no part."""
     sizes = points.groupBy(group).agg(F.count_distinct("node").alias("nodes"), F.count("*").alias("points"))
-    tasks_due = F.col("points") / points.agg(F.count("*")).scalar() * shuffle_partitions(points.sparkSession)
-    needed = F.greatest(F.col("nodes") / tile_nodes, F.col("points") / TILE_POINTS, F.sqrt(tasks_due))
+    needed = F.greatest(F.col("nodes") / tile_nodes, F.col("points") / TILE_POINTS)
     return sizes.select(group, F.ceil(needed).alias("tiles"))
 
 

@@ -12,16 +12,25 @@ from gaugebook.sources.scratch import materialize, materialized
 
 # Failures coincide if they start at most this far apart. It divides the day, so no slot spans midnight.
 SLOT_SECONDS = 300
+# More failures than this in a field's slot and the two beside it are a crowd, whose pairs are not listed.
+CROWD_FAILURES = 64
 
 
-def co_failing_asset_groups(incidents: DataFrame, assets: DataFrame, tile_assets: int = TILE_NODES) -> DataFrame:
+def co_failing_asset_groups(
+    incidents: DataFrame, assets: DataFrame, tile_assets: int = TILE_NODES, crowd_failures: int = CROWD_FAILURES
+) -> DataFrame:
     """Every linked asset with its number of ``direct_links`` and the group that chains of links put it in.
 
-    Two assets of a field are linked if their unplanned incidents coincide on two or more dates. The links are
-    counted but never listed, so repeated blackouts of a large field do not turn into a row for every pair.
+    Two assets of a field are linked if their unplanned incidents coincide on two or more dates. Failures without a
+    neighbour in time are dropped first. An asset that never failed in a crowd finds its few partners by a join on
+    field and slot. Only the links among the other assets, such as those hit by a blackout, are counted as bits.
     """
-    with materialized(_failure_slots(incidents, assets)) as slots:
-        linked = materialize(repeated_coincidences(_windows(slots), _starts(slots), "field_id", tile_assets))
+    with materialized(_failure_slots(incidents, assets)) as all_slots:
+        slots = materialize(_with_neighbours(all_slots).where(F.col("nearby") > 1))
+    crowd = materialize(slots.where(F.col("nearby") > crowd_failures).select("node").distinct())
+    in_crowd = slots.join(crowd, "node", "left_semi")
+    counted = repeated_coincidences(_windows(in_crowd), _starts(in_crowd), "field_id", tile_assets)
+    linked = materialize(counted.unionByName(_listed_links(slots, crowd)))
     degrees = linked.groupBy("node").agg(F.sum("links").alias("direct_links"))
     members = connected_components(linked.select(F.col("node").alias("left"), F.explode("bridges").alias("right")))
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
@@ -35,13 +44,40 @@ def _failure_slots(incidents: DataFrame, assets: DataFrame) -> DataFrame:
     second = epoch_seconds("start_dt")
     return (
         incidents.where(is_unplanned())
-        .groupBy("asset_id", period_number(second, SLOT_SECONDS))
+        .groupBy("asset_id", period_number(second, SLOT_SECONDS).alias("slot"))
         .agg(F.min(second).alias("first"), F.max(second).alias("last"))
         .join(assets, "asset_id")
-        .select("field_id", F.col("asset_id").alias("node"), "first", "last")
+        .select("field_id", F.col("asset_id").alias("node"), "slot", "first", "last")
     )
 
 
+def _with_neighbours(slots: DataFrame) -> DataFrame:
+    """Add how many rows of the field lie ``nearby``: in the same slot, the row itself included, or in one beside it."""
+    sizes = slots.groupBy("field_id", "slot").count()
+    spread = sizes.withColumn("slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
+    nearby = spread.groupBy("field_id", "slot").agg(F.sum("count").alias("nearby"))
+    return join_summary(slots, nearby, ["field_id", "slot"])
+
+
+def _listed_links(slots: DataFrame, crowd: DataFrame) -> DataFrame:
+    """The links with an end outside the crowd, once from each end, in the form of `repeated_coincidences`."""
+    second, start, end = F.col("second"), F.col("start"), F.col("end")
+    reached = F.sequence(period_number(start, SLOT_SECONDS), period_number(end, SLOT_SECONDS))
+    windows = _windows(slots.join(crowd, "node", "left_anti")).withColumn("slot", F.explode(reached))
+    starts = _starts(slots).withColumnRenamed("node", "partner").withColumn("slot", period_number(second, SLOT_SECONDS))
+    links = (
+        windows.join(starts, ["field_id", "slot"])
+        .where(second.between(start, end) & (F.col("node") != F.col("partner")))
+        .groupBy("node", "partner")
+        .agg((F.min("day") < F.max("day")).alias("on_two_dates"))
+        .where("on_two_dates")
+        .join(crowd.select(F.col("node").alias("partner"), F.col("node").alias("crowd_partner")), "partner", "left")
+    )
+    # A partner outside the crowd has found the link itself.
+    ends = links.select(F.stack(F.lit(2), "node", "partner", "crowd_partner", "node").alias("node", "partner")).dropna()
+    return ends.select("node", F.lit(1).alias("links"), F.array("partner").alias("bridges"))
+
+
 def _starts(slots: DataFrame) -> DataFrame:
     return slots.select("field_id", "node", F.explode(F.array_distinct(F.array("first", "last"))).alias("second"))
 
