@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.functions.times import to_date_key
-from gaugebook.jobs import dimensions, etl, kpi, maintenance, tables
+from gaugebook.jobs import asset_merge, dimensions, etl, kpi, maintenance, publishing, tables
 from gaugebook.jobs.open_run import UnfinishedRunError
 from gaugebook.operators.constraints import ConstraintViolation
 from gaugebook.queries import all_queries
@@ -92,6 +92,16 @@ def remove_copies(spark: SparkSession, options: Namespace) -> None:
         kpi.refresh_kpi_days(warehouse, distinct_periods(repeated, to_date_key("start_dt")))
 
 
+def merge_assets(spark: SparkSession, options: Namespace) -> None:
+    """Merge the assets that are listed twice, and correct their facts and KPIs."""
+    asset_merge.merge_duplicate_assets(Warehouse(spark, options.location))
+
+
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Bring the Parquet folders up to date from which a dashboard tool reads the three reporting views."""
+    publishing.publish_reports(Warehouse(spark, options.location), options.folder)
+
+
 def cluster(spark: SparkSession, options: Namespace) -> None:
     """Compact a table and arrange its files for lookups."""
     maintenance.cluster_table(Warehouse(spark, options.location), CLUSTERED_TABLES[options.table])
@@ -150,6 +160,8 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--range", required=True, **date_range)
     add(replay_rejects)
     add(remove_copies)
+    add(merge_assets)
+    add(publish).add_argument("folder", help="where each view has its place")
     add(cluster).add_argument("table", choices=CLUSTERED_TABLES)
     command = add(sql)
     command.add_argument("statement")

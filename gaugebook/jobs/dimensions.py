@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from gaugebook.functions.times import event_date
 from gaugebook.jobs.open_run import refuse_during_run
 from gaugebook.jobs.tables import quarantine
-from gaugebook.operators.merge import merge_upsert
-from gaugebook.plans.dimensions import build_dim_date, screen_assets, screen_fields
+from gaugebook.operators.merge import merge_upsert, union_all
+from gaugebook.plans.dimensions import build_dim_date, new_asset_versions, screen_assets, screen_fields
 from gaugebook.plans.validation import readings_missing_their_date
 from gaugebook.schema import (
+    ASSET_VERSIONS,
     DIM_ASSET,
     DIM_DATE,
     DIM_FIELD,
     QUARANTINED_ASSETS,
     QUARANTINED_FIELDS,
     STG_PRODUCTION,
+    WAITING_READINGS,
     Table,
 )
+from gaugebook.sources.scratch import materialized
 from gaugebook.sources.warehouse import Warehouse
 
 QUARANTINES = {DIM_FIELD: QUARANTINED_FIELDS, DIM_ASSET: QUARANTINED_ASSETS}
@@ -33,11 +36,17 @@ def load_dim_field(warehouse: Warehouse, records: DataFrame, now: datetime | Non
 
 
 def load_dim_asset(warehouse: Warehouse, records: DataFrame, now: datetime | None = None) -> None:
-    """Upsert supplied asset records. ``quarantined_assets`` then holds the ones that this load refused."""
+    """Upsert supplied asset records. ``quarantined_assets`` then holds the ones that this load refused.
+
+    The fields and statuses that the load overwrites live on in ``asset_versions``.
+    """
     with warehouse.transaction():
         refuse_during_run(warehouse)
-        accepted, refused = screen_assets(records, warehouse.read(DIM_ASSET), warehouse.read(DIM_FIELD))
-        _load_dimension(warehouse, DIM_ASSET, accepted, refused, now)
+        assets, fields, versions = map(warehouse.read, (DIM_ASSET, DIM_FIELD, ASSET_VERSIONS))
+        candidates, refused = screen_assets(records, assets, fields)
+        with materialized(candidates) as accepted:
+            warehouse.append(ASSET_VERSIONS, new_asset_versions(records, accepted, assets, fields, versions))
+            _load_dimension(warehouse, DIM_ASSET, accepted, refused, now)
 
 
 def _load_dimension(
@@ -57,10 +66,11 @@ def fill_calendar(warehouse: Warehouse, first: date, last: date) -> None:
 
 
 def extend_calendar(warehouse: Warehouse) -> None:
-    """Close the calendar's holes and stretch it, so that no sound staged reading is rejected for its date."""
+    """Close the calendar's holes and stretch it, so that no sound reading, staged or waiting, lacks its date."""
     calendar = warehouse.read(DIM_DATE)
-    waiting = readings_missing_their_date(warehouse.read(STG_PRODUCTION), warehouse.read(DIM_ASSET), calendar)
-    needed = waiting.select(event_date("prod_dt").alias("full_date"))
-    first, last = needed.unionByName(calendar.select("full_date")).agg(F.min("full_date"), F.max("full_date")).first()
+    staged = readings_missing_their_date(warehouse.read(STG_PRODUCTION), warehouse.read(DIM_ASSET), calendar)
+    day = event_date("prod_dt").alias("full_date")
+    needed = union_all([staged.select(day), warehouse.read(WAITING_READINGS).select(day), calendar.select("full_date")])
+    first, last = needed.agg(F.min("full_date"), F.max("full_date")).first()
     if first is not None:
         fill_calendar(warehouse, first, last)

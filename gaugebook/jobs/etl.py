@@ -8,16 +8,16 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugebook.functions.times import run_time, to_date_key
 from gaugebook.jobs import loads
-from gaugebook.jobs.dimensions import extend_calendar, fill_calendar
-from gaugebook.jobs.kpi import kpi_view, refresh_kpi_days
+from gaugebook.jobs.dimensions import extend_calendar, fill_calendar, load_dim_asset, load_dim_field
+from gaugebook.jobs.kpi import kpi_view, rebuild_kpi_daily, refresh_kpi_days
 from gaugebook.jobs.open_run import OPEN_RUN, UnfinishedRunError, refuse_during_run
 from gaugebook.jobs.staging import stage_files
-from gaugebook.plans.validation import readings_on_days
 from gaugebook.plans.views import kpi_report
-from gaugebook.schema import DIM_DATE, FACT_DOWNTIME, FEEDS, STG_PRODUCTION
+from gaugebook.schema import DIM_DATE, FACT_DOWNTIME, FEEDS, STG_ASSET, STG_FIELD, WAITING_READINGS
 from gaugebook.sources.warehouse import Warehouse, distinct_periods
 
 logger = logging.getLogger(__name__)
@@ -70,7 +70,7 @@ def run_etl(
             continue
         with load.screen(warehouse, warehouse.read_written(FEEDS[feed], 0, run["staged"][feed])) as screened:
             steps = {
-                load.log_step: partial(loads.log_errors, warehouse, screened.rejects, now),
+                load.log_step: partial(loads.record_rejects, warehouse, screened, now),
                 load.load_step: partial(load.load, warehouse, screened.accepted),
             }
             for step, work in steps.items():
@@ -142,24 +142,49 @@ def add_calendar_days(
 ) -> list[int]:
     """Add a range's days to the calendar, or else those that staging needs, and load the readings that waited for them.
 
-    `load_new_rows` never returns to a row, so readings that it refused for their date would stay out for good.
-    They are loaded here, and their KPIs computed, in the transaction that adds their days. Nothing is logged a
-    second time, and rows that no run has taken yet are left to the next. Returns the date keys that got readings.
+    `load_new_rows` and the streams never return to a row, so readings that they refused for their date would stay out
+    for good. They are loaded here from ``waiting_readings``, and their KPIs computed, in the transaction that adds
+    their days. Rows that no run has taken yet are left to the next. Returns the date keys that got readings.
     """
     with warehouse.transaction():
-        taken = warehouse.read_written(STG_PRODUCTION, 0, _loaded_positions(warehouse)["production"])
-        before = warehouse.position(DIM_DATE)
+        refuse_during_run(warehouse)
         if date_range:
             fill_calendar(warehouse, *date_range)
         else:
             extend_calendar(warehouse)
-        waiting = readings_on_days(taken, warehouse.read_written(DIM_DATE, before))
-        with loads.screened_readings(warehouse, waiting) as screened:
-            days = loads.upsert_readings(warehouse, screened.accepted, keep_newer=True)
+        days = _load_waiting_readings(warehouse)
         refresh_kpi_days(warehouse, days, now)
     return days
 
 
+def _load_waiting_readings(warehouse: Warehouse) -> list[int]:
+    # One row per calendar day at most.
+    listed = F.broadcast(warehouse.read(DIM_DATE).select("date_key"))
+    months = distinct_periods(warehouse.read(WAITING_READINGS).join(listed, "date_key", "left_semi"), "month_key")
+    if not months:
+        return []
+    waiting = warehouse.read(WAITING_READINGS, months)
+    warehouse.replace_partitions(WAITING_READINGS, waiting.join(listed, "date_key", "left_anti"), months)
+    return loads.upsert_readings(warehouse, waiting.join(listed, "date_key", "left_semi"), keep_newer=True)
+
+
+def load_whole_warehouse(spark: SparkSession, location: str, now: datetime | None = None) -> Warehouse:
+    """Load all four staging tables of the warehouse at a location, dimensions first, and rebuild the KPIs.
+
+    Readings and incidents thus meet the new assets and names, and a calendar that lacks none of their days. The
+    dimensions change together. A call that was interrupted while it loaded the facts is finished by the next.
+    """
+    warehouse, now = Warehouse(spark, location), run_time(now)
+    if not warehouse.progress(OPEN_RUN):
+        with warehouse.transaction():
+            load_dim_field(warehouse, warehouse.read(STG_FIELD), now)
+            load_dim_asset(warehouse, warehouse.read(STG_ASSET), now)
+            add_calendar_days(warehouse, now=now)
+    warehouse = run_etl(spark, location, now=now)
+    rebuild_kpi_daily(warehouse, now)
+    return warehouse
+
+
 def feeds_to_report(warehouse: Warehouse, folders: Mapping[str, str], now: datetime | None = None) -> DataFrame:
     """Stage the feeds' files, load them, bring the KPIs up to date, and return the daily KPI report."""
     now = run_time(now)

@@ -4,12 +4,14 @@ from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gaugebook.functions.times import date_of_key, key_of_date
+from gaugebook.functions.times import key_of_date
 from gaugebook.operators.constraints import conform_schema
 from gaugebook.plans import views
-from gaugebook.plans.kpi import daily_kpis, filter_start_date_range
+from gaugebook.plans.kpi import ASSET_DAY, daily_downtime, daily_kpis, daily_production, kpis_of_sums
 from gaugebook.schema import (
+    DAILY_DOWNTIME,
     DIM_ASSET,
     DIM_DATE,
     DIM_FIELD,
@@ -18,9 +20,13 @@ from gaugebook.schema import (
     KPI_DAILY,
     MART_TABLES,
     QUARANTINE_TABLES,
+    SIDE_TABLES,
 )
 from gaugebook.sources.warehouse import Warehouse
 
+# The progress entry that lists the writes to the downtime facts which ``daily_downtime`` has summed.
+SUMMED_WRITES = "summed_downtime"
+
 
 def rebuild_kpi_daily(warehouse: Warehouse, now: datetime | None = None) -> None:
     """Recompute the KPIs of all history."""
@@ -45,23 +51,48 @@ def refresh_kpi_days(warehouse: Warehouse, days: Collection[int], now: datetime
     """Recompute the KPIs of some date keys. A day without readings ends up empty; other days are not touched."""
     if not days:
         return
-    first, last = date_of_key(min(days)), date_of_key(max(days))
     with warehouse.transaction():
-        incidents = filter_start_date_range(warehouse.read(FACT_DOWNTIME), first, last)
-        kpis = daily_kpis(warehouse.read(FACT_PRODUCTION, days), incidents)
+        kpis = kpis_of_sums(daily_production(warehouse.read(FACT_PRODUCTION, days)), downtime_of_days(warehouse, days))
         warehouse.replace_partitions(KPI_DAILY, conform_schema(kpis, KPI_DAILY, now), days)
 
 
-def kpi_view(warehouse: Warehouse) -> DataFrame:
+def downtime_of_days(warehouse: Warehouse, days: Collection[int]) -> DataFrame:
+    """The ``downtime_hours`` of each asset on some date keys, read from those days' files alone.
+
+    The facts are arranged by asset, so all of them would have to be scanned for a single day. Their sums are therefore
+    kept by day in ``daily_downtime``. Incidents that were written since it was last asked for are added first, and it
+    is summed afresh only if stored incidents have been replaced.
+    """
+    with warehouse.transaction():
+        summed, stored = warehouse.progress(SUMMED_WRITES, []), warehouse.writes(FACT_DOWNTIME)
+        if not set(summed) <= set(stored):
+            warehouse.clear(DAILY_DOWNTIME)
+            summed = []
+        if summed != stored:
+            sums = daily_downtime(warehouse.read_written(FACT_DOWNTIME, max(summed, default=0)))
+            warehouse.append(DAILY_DOWNTIME, conform_schema(sums, DAILY_DOWNTIME))
+        warehouse.record_progress(SUMMED_WRITES, stored)
+    return warehouse.read(DAILY_DOWNTIME, days).groupBy(*ASSET_DAY).agg(F.sum("downtime_hours").alias("downtime_hours"))
+
+
+def kpi_view(warehouse: Warehouse, *further_columns: str) -> DataFrame:
     """The stored KPIs with their date, asset, field and operator."""
-    return views.vw_kpi_daily(*map(warehouse.read, (KPI_DAILY, DIM_DATE, DIM_ASSET, DIM_FIELD)))
+    return views.vw_kpi_daily(*map(warehouse.read, (KPI_DAILY, DIM_DATE, DIM_ASSET, DIM_FIELD)), *further_columns)
+
+
+def reporting_views(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The three reporting views by name, as they are at this moment."""
+    readings, incidents, calendar, assets = map(warehouse.read, (FACT_PRODUCTION, FACT_DOWNTIME, DIM_DATE, DIM_ASSET))
+    return {
+        views.KPI_VIEW: kpi_view(warehouse),
+        views.DOWNTIME_VIEW: views.vw_downtime_reason_daily(incidents, assets),
+        views.PRODUCTION_VIEW: views.vw_production_hourly(readings, calendar, assets),
+    }
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Offer the tables and the three reporting views to SQL in this session, as they are at this moment."""
-    for table in (*MART_TABLES, *QUARANTINE_TABLES):
+    """Offer the tables and the `reporting_views` to SQL in this session."""
+    for table in (*MART_TABLES, *QUARANTINE_TABLES, *SIDE_TABLES):
         warehouse.read(table).createOrReplaceTempView(table.name)
-    readings, incidents, calendar, assets = map(warehouse.read, (FACT_PRODUCTION, FACT_DOWNTIME, DIM_DATE, DIM_ASSET))
-    kpi_view(warehouse).createOrReplaceTempView(views.KPI_VIEW)
-    views.vw_downtime_reason_daily(incidents, assets).createOrReplaceTempView(views.DOWNTIME_VIEW)
-    views.vw_production_hourly(readings, calendar, assets).createOrReplaceTempView(views.PRODUCTION_VIEW)
+    for name, view in reporting_views(warehouse).items():
+        view.createOrReplaceTempView(name)

@@ -4,21 +4,24 @@ Staging is read in full and left as it is. Loading it again leaves the readings
 incidents and log entries a second time. `gaugebook.jobs.etl` has the runs that are safe to repeat.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.functions.times import to_month_key
 from gaugebook.jobs.tables import append_numbered
 from gaugebook.operators.constraints import ConstraintViolation
-from gaugebook.operators.merge import has_hot_key, keep_latest, merge_upsert
+from gaugebook.operators.merge import BROADCAST_ROWS, keep_latest, merge_upsert, take_census, union_all
 from gaugebook.plans.corrections import repeated_readings
 from gaugebook.plans.rejects import incident_log_entry, reading_log_entry
 from gaugebook.plans.validation import (
     INCIDENT_COLUMNS,
+    MISSING_DIM_DATE,
     READING_COLUMNS,
     is_accepted,
     validate_downtime,
@@ -32,16 +35,18 @@ from gaugebook.schema import (
     FACT_PRODUCTION,
     STG_DOWNTIME,
     STG_PRODUCTION,
+    WAITING_READINGS,
 )
 from gaugebook.sources.scratch import materialize, materialized
 from gaugebook.sources.warehouse import Warehouse, distinct_periods
 
 
 class Screened(NamedTuple):
-    """Validated rows, split into the fact rows to load and the entries to log."""
+    """Validated rows: the fact rows to load, the entries to log, and the readings that have to wait for their day."""
 
     accepted: DataFrame
     rejects: DataFrame
+    waiting: DataFrame | None = None
 
 
 class RepeatedReadingsError(ConstraintViolation):
@@ -58,7 +63,7 @@ def load_production(
     """Load the staged readings, or the given ones, in one transaction. Returns the date keys that got readings."""
     staged = warehouse.read(STG_PRODUCTION) if staged is None else staged
     with warehouse.transaction(), screened_readings(warehouse, staged) as screened:
-        log_errors(warehouse, screened.rejects, now)
+        record_rejects(warehouse, screened, now)
         return upsert_readings(warehouse, screened.accepted, keep_newer)
 
 
@@ -68,7 +73,7 @@ def load_production_strict(warehouse: Warehouse, now: datetime | None = None) ->
     The rejects are logged either way.
     """
     with screened_readings(warehouse, warehouse.read(STG_PRODUCTION)) as screened:
-        log_errors(warehouse, screened.rejects, now)
+        record_rejects(warehouse, screened, now)
         conflicts = materialize(repeated_readings(screened.accepted))
         if not conflicts.isEmpty():
             raise RepeatedReadingsError(conflicts)
@@ -79,27 +84,44 @@ def load_downtime(warehouse: Warehouse, staged: DataFrame | None = None, now: da
     """Load the staged incidents, or the given ones, in one transaction. Repeats are loaded like any other."""
     staged = warehouse.read(STG_DOWNTIME) if staged is None else staged
     with warehouse.transaction(), screened_incidents(warehouse, staged) as screened:
-        log_errors(warehouse, screened.rejects, now)
+        record_rejects(warehouse, screened, now)
         append_incidents(warehouse, screened.accepted)
 
 
-def screened_readings(warehouse: Warehouse, staged: DataFrame) -> AbstractContextManager[Screened]:
+@contextmanager
+def screened_readings(warehouse: Warehouse, staged: DataFrame) -> Iterator[Screened]:
     """Validate readings once for all the steps of a load."""
     validated = validate_production(staged, warehouse.read(DIM_ASSET), warehouse.read(DIM_DATE))
-    return _screened(validated, READING_COLUMNS, reading_log_entry())
+    waits = (F.col("outcome") == MISSING_DIM_DATE).alias("waits")
+    with _written_down(validated, [*READING_COLUMNS, waits], reading_log_entry()) as rows:
+        waiting = rows.where("waits").withColumn("month_key", to_month_key("prod_dt"))
+        yield _split(rows.drop("waits"))._replace(waiting=waiting)
 
 
-def screened_incidents(warehouse: Warehouse, staged: DataFrame) -> AbstractContextManager[Screened]:
+@contextmanager
+def screened_incidents(warehouse: Warehouse, staged: DataFrame) -> Iterator[Screened]:
     """Validate incidents once for all the steps of a load."""
-    return _screened(validate_downtime(staged, warehouse.read(DIM_ASSET)), INCIDENT_COLUMNS, incident_log_entry())
+    validated = validate_downtime(staged, warehouse.read(DIM_ASSET))
+    with _written_down(validated, INCIDENT_COLUMNS, incident_log_entry()) as rows:
+        yield _split(rows)
 
 
-@contextmanager
-def _screened(validated: DataFrame, columns: Sequence[str], entry: Column) -> Iterator[Screened]:
+def _written_down(validated: DataFrame, columns: Sequence, entry: Column) -> AbstractContextManager[DataFrame]:
     """Parsing is the dearest part of a load, so its result is written down. Only rejects keep their raw text."""
-    with materialized(validated.select(*columns, F.when(~is_accepted(), entry).alias("entry"))) as rows:
-        is_rejected = F.col("entry.err_msg").isNotNull()
-        yield Screened(rows.where(~is_rejected).drop("entry"), rows.where(is_rejected).select("load_id", "entry.*"))
+    return materialized(validated.select(*columns, F.when(~is_accepted(), entry).alias("entry")))
+
+
+def _split(rows: DataFrame) -> Screened:
+    is_rejected = F.col("entry.err_msg").isNotNull()
+    return Screened(rows.where(~is_rejected).drop("entry"), rows.where(is_rejected).select("load_id", "entry.*"))
+
+
+def record_rejects(warehouse: Warehouse, screened: Screened, now: datetime | None = None) -> None:
+    """Log the rejects, and keep those that lack only a calendar day in ``waiting_readings``."""
+    with warehouse.transaction():
+        log_errors(warehouse, screened.rejects, now)
+        if screened.waiting is not None:
+            warehouse.append(WAITING_READINGS, screened.waiting)
 
 
 def log_errors(warehouse: Warehouse, entries: DataFrame, now: datetime | None = None) -> None:
@@ -120,14 +142,33 @@ def upsert_readings(warehouse: Warehouse, readings: DataFrame, keep_newer: bool
 
     Among rows of one key the highest ``load_id`` wins, and it replaces the stored reading. With
     ``keep_newer``, a stored reading that came from a higher load id stays, so rows may arrive in any order.
+
+    A stored day that gets few readings is not shuffled. It is copied without the rows that they replace or, if they
+    replace none, keeps its files. Only a day that is restated in bulk is merged with the delivery by a shuffle.
     """
-    days = distinct_periods(readings, "date_key")
-    if not days:
-        return days
-    if has_hot_key(readings, FACT_PRODUCTION.key):
-        readings = keep_latest(readings, FACT_PRODUCTION.key, "load_id")
+    census = take_census(readings, "date_key", FACT_PRODUCTION.key)
+    if not census.sizes:
+        return []
+    table, key = FACT_PRODUCTION.with_lineage, FACT_PRODUCTION.file_order
     with warehouse.transaction():
-        stored = warehouse.read(FACT_PRODUCTION.with_lineage, days)
-        merged = merge_upsert(stored, readings, FACT_PRODUCTION.file_order, "load_id", keep_newer=keep_newer)
-        warehouse.replace_partitions(FACT_PRODUCTION, merged, days, arranged=True)
-    return days
+        stored_days = census.sizes.keys() & set(warehouse.partitions(FACT_PRODUCTION))
+        patched_days = _lightly_touched({day: census.sizes[day] for day in stored_days})
+        rivals, rewritten_days, copied = warehouse.read(table, stored_days - patched_days), stored_days, []
+        if patched_days:
+            late_keys = F.broadcast(readings.where(F.col("date_key").isin(*patched_days)).select(*key))
+            matched = warehouse.read(table, patched_days).join(late_keys, key, "left_semi")
+            corrected_days = set(distinct_periods(matched, "date_key"))
+            corrected = warehouse.read(table, corrected_days)
+            rivals = rivals.unionByName(corrected.join(late_keys, key, "left_semi")) if keep_newer else rivals
+            copied = [corrected.join(late_keys, key, "left_anti")]
+            rewritten_days = stored_days - patched_days | corrected_days
+        thinned = keep_latest(readings, key, "load_id") if census.has_hot_key else readings
+        merged = merge_upsert(rivals, thinned, key, "load_id", keep_newer=keep_newer)
+        warehouse.replace_partitions(FACT_PRODUCTION, union_all([merged, *copied]), rewritten_days, arranged=True)
+    return sorted(census.sizes)
+
+
+def _lightly_touched(sizes: Mapping[int, int]) -> set[int]:
+    """The days with the fewest incoming rows, for as long as the keys of all these fit one broadcast."""
+    days = sorted(sizes, key=sizes.get)
+    return {day for day, total in zip(days, accumulate(map(sizes.get, days))) if total <= BROADCAST_ROWS}

@@ -1,6 +1,6 @@
 """Time intervals, given as ``start`` and ``end`` columns in epoch seconds."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,21 +38,23 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str], weight: Column, g
     )
 
 
-def trim_overlaps(intervals: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+def trim_overlaps(intervals: DataFrame, keys: Sequence[str], label: str, precedence: Column | None = None) -> DataFrame:
     """Shorten each key's labelled intervals so that every covered second is left to the one that began first.
 
-    Among intervals with one start the longest wins, and then the lowest label.
+    Among intervals with one start the lowest ``precedence`` wins; by default the longest, and then the lowest label.
     """
-    winner = F.min(F.struct(-F.col("end"), label))[label]
-    starts = intervals.groupBy(*keys, "start").agg(F.max("end").alias("end"), winner.alias(label))
-    trimmed = _with_reach(starts, keys).select(*keys, label, F.greatest("start", "reach").alias("start"), "end")
+    rank = F.struct((-F.col("end")).alias("shortness"), label) if precedence is None else precedence
+    distinct = intervals.groupBy(*keys, "start", "end").agg(F.min(F.struct(rank.alias("rank"), label)).alias("winner"))
+    trimmed = _with_reach(distinct, keys, "winner").select(
+        *keys, F.col("winner")[label].alias(label), F.greatest("start", "reach").alias("start"), "end"
+    )
     return trimmed.where(interval_length() > 0)
 
 
-def _with_reach(starts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each interval's start ``day``, and as ``reach`` the latest end of those that start before it."""
+def _with_reach(starts: DataFrame, keys: Sequence[str], *tie_breakers: str) -> DataFrame:
+    """Add each interval's start ``day``, and as ``reach`` the latest end of those that come before it."""
     dated = starts.withColumn("day", period_number(F.col("start"), DAY_SECONDS))
-    return running(dated, keys, "day", ["start"], {"reach": highest_before("end")})
+    return running(dated, keys, "day", ["start", *tie_breakers], {"reach": highest_before("end")})
 
 
 def split_intervals(intervals: DataFrame, name: str, length: int) -> DataFrame:
@@ -65,6 +67,24 @@ def split_intervals(intervals: DataFrame, name: str, length: int) -> DataFrame:
     return pieces.withColumns({"start": F.greatest(start, period * length), "end": F.least(end, (period + 1) * length)})
 
 
+def clip_to_days(intervals: DataFrame, days: Collection[int]) -> DataFrame:
+    """The pieces of non-empty intervals that lie on some epoch days, each with its ``day``.
+
+    An interval is laid out day by day or held against the list, whichever is shorter. Even one that spans all of
+    time therefore costs no more than the list is long.
+    """
+    start, end, day = F.col("start"), F.col("end"), F.col("day")
+    first, last = period_number(start, DAY_SECONDS), period_number(end - 1, DAY_SECONDS)
+    # As one text, the days enter the plan in a single call, however many there are.
+    listed = F.array_remove(F.split(F.lit(",".join(map(str, days))), ","), "").cast("array<bigint>")
+    candidates = F.when(last - first < len(days), F.sequence(first, last)).otherwise(
+        F.filter(listed, lambda listed_day: listed_day.between(first, last))
+    )
+    pieces = intervals.withColumn("day", F.explode(candidates)).where(F.array_contains(listed, day))
+    midnight = day * DAY_SECONDS
+    return pieces.withColumns({"start": F.greatest(start, midnight), "end": F.least(end, midnight + DAY_SECONDS)})
+
+
 def covered_seconds_by_day(intervals: DataFrame, keys: Sequence[str], kinds: Mapping[str, Column]) -> DataFrame:
     """Per key and epoch ``day``, the seconds that any interval of each kind covers. A kind is a named condition.
 

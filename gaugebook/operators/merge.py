@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from gaugebook.session import shuffle_partitions
 
 # An excess of fewer rows than this is never worth a shuffle to even out.
 HARMLESS_EXCESS = 10_000
+# Rows of a few fixed-width columns that may be broadcast: some tens of megabytes.
+BROADCAST_ROWS = 500_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -26,11 +29,26 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], *versions: str) -> DataFra
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a shuffle by the keys would give some task more than twice its share. Only the keys are read."""
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their counted number allows it. Otherwise the join shuffles."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+
+
+class Census(NamedTuple):
+    """The rows of each period, and whether a shuffle by their keys would give some task over twice its share."""
+
+    sizes: dict[int, int]
+    has_hot_key: bool
+
+
+def take_census(rows: DataFrame, period: str, keys: Sequence[str]) -> Census:
+    """Count rows by their day or month and by the task of their keys, in one pass over just those columns."""
     tasks = shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(F.pmod(F.xxhash64(*keys), F.lit(tasks))).count()
-    return bool(sizes.agg(F.max("count") > 2 * F.sum("count") / tasks + HARMLESS_EXCESS).first()[0])
+    placed = rows.select(period, F.pmod(F.xxhash64(*keys), F.lit(tasks)).alias("task"))
+    counts = placed.groupingSets([[period], ["task"]], period, "task").count().collect()
+    sizes = {value: size for value, task, size in counts if task is None}
+    busiest = max((size for _, task, size in counts if task is not None), default=0)
+    return Census(sizes, busiest > 2 * sum(sizes.values()) / tasks + HARMLESS_EXCESS)
 
 
 def merge_upsert(
@@ -40,7 +58,7 @@ def merge_upsert(
 
     Where the source repeats a key, ``versions`` choose among its rows. With ``keep_newer`` they also choose
     between source and target. The one shuffle leaves the rows in sorted ranges of the keys, ready to be
-    written. It brings all copies of a key together, so thin a source that `has_hot_key` with `keep_latest`.
+    written. It brings all copies of a key together, so thin a source that has a hot key with `keep_latest`.
     """
     both = target.withColumn("_is_new", F.lit(False)).unionByName(
         source.select(*target.columns).withColumn("_is_new", F.lit(True))

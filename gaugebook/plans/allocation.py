@@ -3,64 +3,77 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.functions.conditions import first_match
 from gaugebook.functions.numbers import exact_sum, from_hundredths, ratio, to_hundredths
 from gaugebook.functions.times import from_date_key, to_date_key
 from gaugebook.operators.merge import join_summary
 from gaugebook.operators.shares import apportion
-from gaugebook.plans.dimensions import status_records
 from gaugebook.plans.kpi import daily_production
 from gaugebook.schema import PRODUCTS, TOTAL_TYPE, VOLUMES
 from gaugebook.sources.scratch import materialize
 
+# Sound meters on a closed network agree to within these factors.
+PLAUSIBLE_FACTORS = (0.8, 1.25)
+
 
 def allocate_facility_volumes(readings: DataFrame, assets: DataFrame, network: str = "field_id") -> DataFrame:
     """Share what a network's facilities metered each day among its wells, in proportion to the wells' own meters.
 
     Facility meters are the accurate ones, so this is the volume that royalties and reserves are booked on.
-    ``network`` names the column of ``assets`` that says which wells flow into which facilities. The wells'
-    shares add up to the facilities' total exactly. Only daily volumes above zero count, and a product is not
-    allocated on a day on which either side has none. An ``allocation_factor`` far from 1 betrays a bad meter.
+    ``network`` names the column of ``assets`` that says which wells flow into which facilities. Only daily volumes
+    above zero count. The allocated volumes add up to the facilities' total exactly: what arrives on a day on which
+    no well has any is put in a row without an asset, under the ``status`` UNALLOCATED. Wells are ALLOCATED, or have
+    an IMPLAUSIBLE_FACTOR, which betrays a bad meter or a wrong network.
     """
     keys = [network, "date_key", "product"]
+    is_facility = F.col("asset_type") == "FACILITY"
+    is_connected_well = (F.col("asset_type") == "WELL") & F.col(network).isNotNull()
     hundredths = (to_hundredths(F.col(volume)).alias(product) for product, volume in PRODUCTS.items())
     metered = materialize(
         daily_production(readings)
-        .join(assets.where(F.col(network).isNotNull() & F.col("asset_type").isin("WELL", "FACILITY")), "asset_id")
+        .join(assets.where(is_facility | is_connected_well), "asset_id")
         .select(network, "date_key", "asset_id", "asset_type", *hundredths)
         .unpivot([network, "date_key", "asset_id", "asset_type"], list(PRODUCTS), "product", "metered")
         .where(F.col("metered") > 0)
     )
-    received = metered.where(F.col("asset_type") == "FACILITY").groupBy(*keys).agg(F.sum("metered").alias("received"))
-    feeding = join_summary(metered.where(F.col("asset_type") == "WELL").drop("asset_type"), received, keys)
-    return apportion(feeding, keys, "asset_id", "metered", "received").select(
+    received = metered.where(is_facility).groupBy(*keys).agg(F.sum("metered").alias("received"))
+    feeding = join_summary(metered.where(~is_facility).drop("asset_type"), received, keys)
+    unfed = metered.groupBy(*keys).agg(F.sum("metered").alias("share"), F.every(is_facility).alias("no_well"))
+    shares = apportion(feeding, keys, "asset_id", "metered", "received")
+    factor = ratio(F.col("received"), F.col("total_weight"))
+    status = first_match(
+        {"UNALLOCATED": F.col("no_well"), "ALLOCATED": factor.between(*PLAUSIBLE_FACTORS)}, "IMPLAUSIBLE_FACTOR"
+    )
+    return shares.unionByName(unfed.where("no_well"), allowMissingColumns=True).select(
         network,
         from_date_key("date_key").alias("prod_date"),
         "product",
         "asset_id",
         from_hundredths(F.col("metered"), TOTAL_TYPE).alias("metered_volume"),
         from_hundredths(F.col("share"), TOTAL_TYPE).alias("allocated_volume"),
-        ratio(F.col("received"), F.col("total_weight")).alias("allocation_factor"),
+        factor.alias("allocation_factor"),
+        status.alias("status"),
     )
 
 
-def volumes_by_field_at_the_time(readings: DataFrame, assets: DataFrame, records: DataFrame) -> DataFrame:
+def volumes_by_field_at_the_time(readings: DataFrame, assets: DataFrame, versions: DataFrame) -> DataFrame:
     """Daily volumes under the field and status that each asset had at the end of that day.
 
     The reporting views book all history to an asset's present field, so a transfer rewrites the past of two
-    fields. Here ``assets`` gives the opening state, and each of the ``records`` takes effect on the day it
-    arrived, unless one with a higher ``load_id`` already has. The window sees at most two rows per asset and day.
+    fields. Here each of the ``versions`` that the dimension load has kept takes effect on the day it arrived, unless
+    one with a higher ``load_id`` already has. The oldest holds for all days before, and ``assets`` only for those
+    that never changed. The window sees at most two rows per asset and day.
     """
-    changes = (
-        status_records(records)
-        .groupBy("asset_id", to_date_key("load_dtm").alias("date_key"))
-        .agg(F.max(F.struct("load_id", "field_id", "status")).alias("change"))
+    changes = versions.groupBy("asset_id", to_date_key("load_dtm").alias("date_key")).agg(
+        F.max(F.struct("load_id", "field_id", "status")).alias("change")
     )
-    newest = F.max("change").over(Window.partitionBy("asset_id").orderBy("date_key"))
-    state = (F.coalesce(f"newest.{name}", name).alias(name) for name in ("field_id", "status"))
+    so_far = Window.partitionBy("asset_id").orderBy("date_key")
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    state = (F.coalesce(f"version.{name}", name).alias(name) for name in ("field_id", "status"))
     return (
         daily_production(readings)
         .unionByName(changes, allowMissingColumns=True)
-        .withColumn("newest", newest)
+        .withColumn("version", F.coalesce(F.max("change").over(so_far), F.min("change").over(ever)))
         .where(F.col("change").isNull())
         .join(assets, "asset_id", "left")
         .groupBy(from_date_key("date_key").alias("prod_date"), *state)

@@ -27,6 +27,12 @@ def repeated_readings(incoming: DataFrame) -> DataFrame:
     return rows_of_key.where(F.col("staged_rows") > 1)
 
 
+def readings_after_upsert(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The readings as they would be with the incoming fact rows loaded. Nothing is written."""
+    both = stored.unionByName(incoming.select(*stored.columns, "load_id"), allowMissingColumns=True)
+    return keep_latest(both, READING_KEY, "load_id").drop("load_id")
+
+
 def production_change_feed(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The inserts and real updates that upserting the incoming fact rows would make, with old and new values."""
     compared = (*VOLUMES, "source_system")
@@ -99,8 +105,9 @@ def close_open_incidents(validated: DataFrame, readings: DataFrame) -> DataFrame
         .where(F.col("open_messages") > 0)
         .withColumn("prod_dt", F.col("start_dt") + F.expr("INTERVAL 1 SECOND"))
     )
-    productive = readings.where(is_productive()).select(*READING_KEY, F.col("prod_dt").alias("produced"))
-    restarts = as_of(opened, productive, ["asset_id"], "prod_dt", {"restart": lowest_after("produced")})
+    productive = materialize(readings.where(is_productive()).select(*READING_KEY).join(opened, "asset_id", "left_semi"))
+    produced = productive.withColumn("produced", F.col("prod_dt"))
+    restarts = as_of(opened, produced, ["asset_id"], "prod_dt", {"restart": lowest_after("produced")})
     end = F.coalesce("reported_end", "restart")
     closed_by = first_match({"MESSAGE": F.col("reported_end").isNotNull(), "READING": F.col("restart").isNotNull()})
     return opened.join(restarts, READING_KEY).select(

@@ -1,14 +1,17 @@
 """The figures behind the operations dashboard, computed from the reporting views."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugebook.functions.numbers import exact_sum, rounded_mean
+from gaugebook.operators.merge import BROADCAST_ROWS, union_all
 from gaugebook.schema import KPI_DAILY, PRODUCTS
 
 TOTALS = {f"total_{product}": f"{volume}_day" for product, volume in PRODUCTS.items()}
+# The most asset ids that are written into a plan.
+FILTER_IDS = 1_000
 
 
 def filter_assets(view: DataFrame, names: DataFrame | Collection[str]) -> DataFrame:
@@ -18,6 +21,21 @@ def filter_assets(view: DataFrame, names: DataFrame | Collection[str]) -> DataFr
     return view.where(F.col("asset_name").isin(list(names)))
 
 
+def narrow_to_assets(facts: Sequence[DataFrame], chosen: DataFrame) -> list[DataFrame]:
+    """Thin fact tables before they are summed for the ``chosen`` assets. Those must still be joined afterwards.
+
+    A few ids become a filter that reaches the files, and more are broadcast. A choice too large for that changes
+    nothing here, because summing first then costs less than a shuffle of the facts would.
+    """
+    ids = chosen.select("asset_id")
+    few = [row.asset_id for row in ids.head(FILTER_IDS + 1)]
+    if len(few) <= FILTER_IDS:
+        return [rows.where(f"asset_id IN ({', '.join(map(str, few)) or 'NULL'})") for rows in facts]
+    if ids.count() <= BROADCAST_ROWS:
+        return [rows.join(F.broadcast(ids), "asset_id", "left_semi") for rows in facts]
+    return list(facts)
+
+
 def headline_figures(kpi_view: DataFrame) -> DataFrame:
     """One row: total oil, gas and water, and the mean uptime over all asset-days."""
     return _finish(_add_up(_addends(kpi_view).groupBy())).drop("asset_days")
@@ -62,3 +80,17 @@ def downtime_by_reason(downtime_view: DataFrame) -> DataFrame:
 def daily_downtime_trend(downtime_view: DataFrame) -> DataFrame:
     """Downtime hours per start date and asset. They add up to those of `downtime_by_reason`."""
     return downtime_view.groupBy("event_date", "asset_name").agg(exact_sum("downtime_hours").alias("downtime_hours"))
+
+
+def all_charts(kpi_view: DataFrame, downtime_view: DataFrame) -> DataFrame:
+    """The points of the three charts in one table. A column that a ``chart`` does not have is null."""
+    no_date, no_text = F.lit(None).cast("date"), F.lit(None).cast("string")
+    charts = {
+        daily_oil_trend: (kpi_view, "full_date", "asset_name", no_text, "oil_bbl"),
+        downtime_by_reason: (downtime_view, no_date, no_text, "reason_code", "downtime_hours"),
+        daily_downtime_trend: (downtime_view, "event_date", "asset_name", no_text, "downtime_hours"),
+    }
+    names = "chart", "chart_date", "asset_name", "reason_code", "amount"
+    return union_all(
+        chart(view).select(F.lit(chart.__name__), *columns).toDF(*names) for chart, (view, *columns) in charts.items()
+    )

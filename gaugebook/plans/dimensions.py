@@ -26,11 +26,7 @@ def screen_assets(records: DataFrame, assets: DataFrame, fields: DataFrame) -> t
     An asset's newest sound record is its candidate. The loaders look names up without regard to case and
     outer spaces, so a candidate is refused if another asset or candidate has its name in that sense.
     """
-    rules = {**row_rules(DIM_ASSET), "UNKNOWN field_id": F.col("_known_field").isNull()}
-    known_fields = fields.select("field_id", F.lit(True).alias("_known_field"))
-    located = records.join(known_fields, "field_id", "left")
-    passed, failed = _split(located.select(*records.columns, first_match(rules).alias("reason")))
-
+    passed, failed = _check_asset_records(records, fields)
     name_key = normalize_name("asset_name").alias("name_key")
     candidates = keep_latest(passed, DIM_ASSET.key, "load_id")
     claims = candidates.select(name_key, "asset_id").unionByName(assets.select(name_key, "asset_id"))
@@ -40,6 +36,28 @@ def screen_assets(records: DataFrame, assets: DataFrame, fields: DataFrame) -> t
     return accepted, failed.unionByName(refused)
 
 
+def new_asset_versions(
+    records: DataFrame, accepted: DataFrame, assets: DataFrame, fields: DataFrame, versions: DataFrame
+) -> DataFrame:
+    """What loading the ``accepted`` records adds to the stored ``versions``.
+
+    These are the sound records that led up to each, and the listed state that an asset's first change replaces.
+    """
+    changed = accepted.select("asset_id")
+    sound, _ = _check_asset_records(records, fields)
+    arrived = sound.join(versions, ["asset_id", "load_id"], "left_anti")
+    replaced = assets.join(versions, "asset_id", "left_anti")
+    both = arrived.unionByName(replaced, allowMissingColumns=True)
+    return both.select(*versions.columns).join(changed, "asset_id")
+
+
+def _check_asset_records(records: DataFrame, fields: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rules = {**row_rules(DIM_ASSET), "UNKNOWN field_id": F.col("_known_field").isNull()}
+    known_fields = fields.select("field_id", F.lit(True).alias("_known_field"))
+    located = records.join(known_fields, "field_id", "left")
+    return _split(located.select(*records.columns, first_match(rules).alias("reason")))
+
+
 def _split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     passes = F.col("reason").isNull()
     return checked.where(passes).drop("reason"), checked.where(~passes)

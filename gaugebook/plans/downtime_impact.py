@@ -1,18 +1,22 @@
 """Incidents set against readings: what the meters said during and around downtime, and what it cost."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugebook.functions.conditions import any_of
 from gaugebook.functions.numbers import exact_sum, is_productive, ratio
 from gaugebook.functions.times import DAY_SECONDS, from_date_key, from_epoch_days, seconds_between
 from gaugebook.operators.intervals import interval_length, split_intervals, trim_overlaps
 from gaugebook.operators.merge import join_summary
-from gaugebook.operators.running import as_of, highest_before, lowest_after, total_before
+from gaugebook.operators.running import as_of, highest_before, lowest_after, running, total_before
 from gaugebook.plans.kpi import ASSET_DAY, daily_downtime, dated_production
 from gaugebook.plans.outages import down_seconds_by_day, incident_intervals, tidy_reason
-from gaugebook.schema import TOTAL_TYPE, VOLUMES
+from gaugebook.schema import PRODUCTS, TOTAL_TYPE, VOLUMES
 from gaugebook.sources.scratch import materialize
 
+# The products that have a price.
+SOLD = ("oil", "gas")
+
 
 def downtime_without_production(incidents: DataFrame, readings: DataFrame) -> DataFrame:
     """Downtime that starts on a day without readings. It is in the downtime view but in no KPI row."""
@@ -99,14 +103,8 @@ def deferred_oil_by_reason(incidents: DataFrame, readings: DataFrame, lookback_d
     """
     seconds, baseline = F.col("seconds"), F.col("baseline_oil")
     intervals = incident_intervals(incidents.withColumn("reason", tidy_reason()), "reason")
-    charged = materialize(
-        split_intervals(trim_overlaps(intervals, ["asset_id"], "reason"), "day", DAY_SECONDS)
-        .groupBy("asset_id", "day", "reason")
-        .agg(F.sum(interval_length()).alias("seconds"))
-    )
-    down_days = charged.groupBy("asset_id", "day").agg(F.sum(seconds).alias("down_seconds"))
     return (
-        charged.join(_with_baselines(down_days, readings, lookback_days), ["asset_id", "day"])
+        _charged_days(intervals, readings, lookback_days)
         .groupBy(F.trunc(from_epoch_days(F.col("day")), "month").alias("month_start"), "reason")
         .agg(
             F.sum(seconds).alias("down_seconds"),
@@ -116,14 +114,86 @@ def deferred_oil_by_reason(incidents: DataFrame, readings: DataFrame, lookback_d
     )
 
 
+def deferred_revenue(
+    incidents: DataFrame,
+    readings: DataFrame,
+    assets: DataFrame,
+    fields: DataFrame,
+    quotes: DataFrame,
+    lookback_days: int = 14,
+) -> DataFrame:
+    """The oil and gas lost to downtime per operator and reason, and their value at the prices of their day.
+
+    Losses are estimated as in `deferred_oil`. A second that several incidents cover is charged to the one that began
+    first, and then to the lowest id. ``unvalued_seconds`` lack a baseline or a price; what is known of them counts.
+    """
+    seconds = F.col("seconds")
+    intervals = incident_intervals(incidents.withColumn("reason", tidy_reason()), "reason", "event_id")
+    operators = assets.join(fields, "field_id").select("asset_id", "operator_name")
+    losses = materialize(
+        _charged_days(intervals, readings, lookback_days, F.col("event_id"))
+        .join(operators, "asset_id")
+        .groupBy("operator_name", "reason", "day")
+        .agg(
+            F.sum(seconds).alias("seconds"),
+            F.sum(F.when(F.col("baseline_oil").isNull(), seconds).otherwise(0)).alias("without_baseline"),
+            *(F.sum(F.col(f"baseline_{product}") * seconds / DAY_SECONDS).alias(product) for product in SOLD),
+        )
+    )
+    unpriced = any_of(F.col(f"{product}_price").isNull() for product in SOLD)
+    revenues = {f"{product}_revenue": F.col(product) * F.col(f"{product}_price") for product in SOLD}
+    sums = {f"deferred_{PRODUCTS[product]}": F.col(product) for product in SOLD} | revenues
+    return (
+        losses.join(_prices_on(losses.select("day"), quotes), "day")
+        .groupBy("operator_name", "reason")
+        .agg(
+            F.sum(seconds).alias("down_seconds"),
+            F.sum(F.when(unpriced, seconds).otherwise(F.col("without_baseline"))).alias("unvalued_seconds"),
+            *(F.zeroifnull(F.sum(value)).alias(name) for name, value in sums.items()),
+        )
+    )
+
+
+def _prices_on(days: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each product's latest price up to each epoch ``day``. Of one day's quotes the newest holds."""
+    prices = [f"{product}_price" for product in SOLD]
+
+    def newest(price: str) -> Column:
+        return F.max(F.when(F.col(price).isNotNull(), F.struct("day", "price_id", price))).alias(price)
+
+    timeline = (
+        quotes.withColumn("day", F.unix_date("price_date"))
+        .unionByName(days, allowMissingColumns=True)
+        .groupBy("day")
+        .agg(*map(newest, prices))
+        .withColumns({"market": F.lit(1), "block": F.floor(F.col("day") / 1000)})
+    )
+    carried = running(timeline, ["market"], "block", ["day"], {f"last_{name}": highest_before(name) for name in prices})
+    return carried.select("day", *(F.coalesce(name, f"last_{name}")[name].alias(name) for name in prices))
+
+
+def _charged_days(
+    intervals: DataFrame, readings: DataFrame, lookback_days: int, precedence: Column | None = None
+) -> DataFrame:
+    """The ``seconds`` charged to each asset, day and reason, with the baselines of that day."""
+    charged = materialize(
+        split_intervals(trim_overlaps(intervals, ["asset_id"], "reason", precedence), "day", DAY_SECONDS)
+        .groupBy("asset_id", "day", "reason")
+        .agg(F.sum(interval_length()).alias("seconds"))
+    )
+    down_days = charged.groupBy("asset_id", "day").agg(F.sum("seconds").alias("down_seconds"))
+    return charged.join(_with_baselines(down_days, readings, lookback_days), ["asset_id", "day"])
+
+
 def _with_baselines(down_days: DataFrame, readings: DataFrame, lookback_days: int) -> DataFrame:
-    """Add the number and the mean oil of the recent days on which the asset had readings and no downtime."""
+    """Add the number, mean oil and mean gas of the recent days on which the asset had readings and no downtime."""
     recent = Window.partitionBy("asset_id").orderBy("day").rangeBetween(-lookback_days, -1)
-    undisturbed_oil = F.when(F.col("down_seconds").isNull(), F.col("oil_bbl"))
-    days, oil = F.count(undisturbed_oil).over(recent), F.sum(undisturbed_oil).over(recent)
+    undisturbed = {product: F.when(F.col("down_seconds").isNull(), F.col(PRODUCTS[product])) for product in SOLD}
+    days = F.count(undisturbed["oil"]).over(recent)
+    means = (ratio(F.sum(volume).over(recent), days).alias(f"baseline_{name}") for name, volume in undisturbed.items())
     return (
         dated_production(readings)
         .join(down_days, ["asset_id", "day"], "full")
-        .select(*down_days.columns, days.alias("baseline_days"), ratio(oil, days).alias("baseline_oil"))
+        .select(*down_days.columns, days.alias("baseline_days"), *means)
         .where(F.col("down_seconds").isNotNull())
     )

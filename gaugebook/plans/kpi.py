@@ -36,10 +36,15 @@ def daily_kpis(readings: DataFrame, incidents: DataFrame) -> DataFrame:
     Overlapping, repeated and planned incidents all add up, so uptime can be negative. Both inputs are
     summed before they meet; that leaves one row per key on each side, already partitioned for the join.
     """
+    return kpis_of_sums(daily_production(readings), daily_downtime(incidents))
+
+
+def kpis_of_sums(production: DataFrame, downtime: DataFrame) -> DataFrame:
+    """`daily_kpis` from the sums of `daily_production` and `daily_downtime`."""
     figures = {f"{volume}_day": F.col(volume) for volume in VOLUMES}
     figures["downtime_hours"] = F.zeroifnull("downtime_hours")
     typed = (checked_cast(value, KPI_DAILY.column(name).type, name).alias(name) for name, value in figures.items())
-    joined = daily_production(readings).join(daily_downtime(incidents), ASSET_DAY, "left")
+    joined = production.join(downtime, ASSET_DAY, "left")
     return joined.select(*ASSET_DAY, *typed).withColumn("uptime_pct", uptime_pct(F.col("downtime_hours")))
 
 

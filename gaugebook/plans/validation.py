@@ -27,6 +27,11 @@ def is_accepted() -> Column:
     return F.col("outcome") == ACCEPTED
 
 
+def is_sound() -> Column:
+    """Whether a validated reading has no fault of its own. At most the calendar lacks its day."""
+    return F.col("outcome").isin(ACCEPTED, MISSING_DIM_DATE)
+
+
 def resolve_asset(staged: DataFrame, assets: DataFrame) -> DataFrame:
     """Add the ``asset_id`` of each asset with the row's name, or null. Case and outer spaces don't matter.
 

@@ -24,10 +24,13 @@ def join_dimensions(
     return facts.join(described, "asset_id").join(F.broadcast(calendar.select("date_key", "full_date")), "date_key")
 
 
-def vw_kpi_daily(kpis: DataFrame, calendar: DataFrame, assets: DataFrame, fields: DataFrame) -> DataFrame:
+def vw_kpi_daily(
+    kpis: DataFrame, calendar: DataFrame, assets: DataFrame, fields: DataFrame, *further_columns: str
+) -> DataFrame:
     """The daily KPIs with their date, asset, field and operator."""
     return join_dimensions(kpis, calendar, assets, fields).select(
         "full_date",
+        *further_columns,
         "asset_name",
         "asset_type",
         "field_name",

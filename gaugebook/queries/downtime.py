@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.plans import co_failures, corrections, downtime_impact, outages, reliability
-from gaugebook.plans.validation import validate_downtime
+from gaugebook.plans.validation import is_sound, validate_downtime, validate_production
 from gaugebook.queries import sql_parts as sql
-from gaugebook.queries.loads import load_production_hourly
-from gaugebook.schema import DIM_ASSET, FACT_DOWNTIME, FACT_PRODUCTION, STG_DOWNTIME
+from gaugebook.schema import (
+    DAILY_PRICES,
+    DIM_ASSET,
+    DIM_DATE,
+    DIM_FIELD,
+    FACT_DOWNTIME,
+    FACT_PRODUCTION,
+    STG_DOWNTIME,
+    STG_PRODUCTION,
+)
 from gaugebook.sources.dataset import read_table, read_tables
 
 _UNPLANNED = "is_planned = 'N'"
@@ -186,14 +194,19 @@ ASOF LEFT JOIN productive later ON down.asset_id = later.asset_id AND end_dt <=
 
 
 def close_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged readings, and propose an end for each staged incident that was reported without one."""
-    validated = validate_downtime(*read_tables(spark, data_dir, STG_DOWNTIME, DIM_ASSET))
-    return corrections.close_open_incidents(validated, load_production_hourly(spark, data_dir))
+    """An end for each staged incident that was reported without one, going by the stored and the staged readings."""
+    messages = validate_downtime(*read_tables(spark, data_dir, STG_DOWNTIME, DIM_ASSET))
+    staged = validate_production(*read_tables(spark, data_dir, STG_PRODUCTION, DIM_ASSET, DIM_DATE)).where(is_sound())
+    readings = corrections.readings_after_upsert(read_table(spark, data_dir, FACT_PRODUCTION), staged)
+    return corrections.close_open_incidents(messages, readings)
 
 
 PROPOSED_ENDS_SQL = f"""
 WITH messages AS {sql.validated_incidents()},
-readings AS (FROM {sql.LOADED_READINGS} WHERE {sql.PRODUCTIVE}),
+undated AS (SELECT * EXCLUDE (load_id) FROM {sql.winning_readings(outcome="MISSING_DIM_DATE")}),
+readings AS (
+    FROM (FROM undated UNION ALL FROM {sql.LOADED_READINGS} ANTI JOIN undated USING (asset_id, prod_dt))
+    WHERE {sql.PRODUCTIVE}),
 opened AS (
     SELECT asset_id, start_dt, count(*) AS open_messages FROM messages
     WHERE asset_id IS NOT NULL AND start_dt IS NOT NULL AND coalesce(trim(sent.end_ts, ' '), '') = '' GROUP BY ALL),
@@ -228,22 +241,54 @@ def deferred_oil_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return downtime_impact.deferred_oil_by_reason(*read_tables(spark, data_dir, FACT_DOWNTIME, FACT_PRODUCTION))
 
 
-OIL_LOST_PER_REASON_SQL = f"""
-WITH covering AS (SELECT *, {_REASON} AS reason FROM fact_downtime_events WHERE end_dt > start_dt),
-stretches AS (
-    SELECT *, lead(outage_start) OVER (PARTITION BY asset_id ORDER BY outage_start) AS outage_end
-    FROM (SELECT asset_id, start_dt AS outage_start FROM covering UNION SELECT asset_id, end_dt FROM covering)),
-charged AS (
-    SELECT asset_id, outage_start, outage_end, first(reason ORDER BY start_dt, end_dt DESC, reason) AS reason
+def _charged_days_sql(precedence: str) -> str:
+    charged = f"""(
+    WITH covering AS (SELECT *, {_REASON} AS reason FROM fact_downtime_events WHERE end_dt > start_dt),
+    stretches AS (
+        SELECT *, lead(outage_start) OVER (PARTITION BY asset_id ORDER BY outage_start) AS outage_end
+        FROM (SELECT asset_id, start_dt AS outage_start FROM covering UNION SELECT asset_id, end_dt FROM covering))
+    SELECT asset_id, outage_start, outage_end, first(reason ORDER BY {precedence}) AS reason
     FROM stretches JOIN covering USING (asset_id) WHERE start_dt <= outage_start AND outage_start < end_dt
-    GROUP BY ALL)
+    GROUP BY ALL)"""
+    return _down_days_sql(charged, "asset_id, reason")
+
+
+OIL_LOST_PER_REASON_SQL = f"""
 SELECT date_trunc('month', down_date)::DATE AS month_start, reason, sum(part.down_seconds)::BIGINT AS down_seconds,
     sum(if(baseline_oil IS NULL, part.down_seconds, 0))::BIGINT AS unvalued_seconds,
     sum(coalesce(baseline_oil, 0) * part.down_seconds / 86400) AS deferred_oil_bbl
-FROM {_down_days_sql("charged", "asset_id, reason")} part JOIN ({DEFERRED_OIL_SQL}) USING (asset_id, down_date)
+FROM {_charged_days_sql("start_dt, end_dt DESC, reason")} part JOIN ({DEFERRED_OIL_SQL}) USING (asset_id, down_date)
 GROUP BY month_start, reason"""
 
 
+def deferred_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The oil and gas that downtime cost each operator, by reason, and their value at the prices of their day."""
+    tables = read_tables(spark, data_dir, FACT_DOWNTIME, FACT_PRODUCTION, DIM_ASSET, DIM_FIELD, DAILY_PRICES)
+    return downtime_impact.deferred_revenue(*tables)
+
+
+def _quotes_sql(price: str) -> str:
+    return f"""(
+    SELECT price_date, arg_max({price}, price_id) AS {price} FROM daily_prices WHERE {price} NOTNULL GROUP BY ALL)"""
+
+
+REVENUE_LOST_SQL = f"""
+WITH charged AS {_charged_days_sql("start_dt, event_id")},
+calm AS (FROM {sql.DAILY_VOLUMES} days ANTI JOIN charged ON days.asset_id = charged.asset_id AND prod_date = down_date),
+losses AS (
+    SELECT charged.*, avg(oil_bbl) * down_seconds / 86400 AS oil, avg(gas_mcf) * down_seconds / 86400 AS gas
+    FROM charged LEFT JOIN calm ON charged.asset_id = calm.asset_id AND down_date - prod_date BETWEEN 1 AND 14
+    GROUP BY charged.asset_id, reason, down_date, down_seconds)
+SELECT operator_name, reason, sum(down_seconds)::BIGINT AS down_seconds,
+    sum(if(oil + oil_price + gas_price IS NULL, losses.down_seconds, 0))::BIGINT AS unvalued_seconds,
+    coalesce(sum(oil), 0) AS deferred_oil_bbl, coalesce(sum(gas), 0) AS deferred_gas_mcf,
+    coalesce(sum(oil * oil_price), 0) AS oil_revenue, coalesce(sum(gas * gas_price), 0) AS gas_revenue
+FROM losses JOIN dim_asset USING (asset_id) JOIN dim_field USING (field_id)
+ASOF LEFT JOIN {_quotes_sql("oil_price")} oil_quotes ON down_date >= oil_quotes.price_date
+ASOF LEFT JOIN {_quotes_sql("gas_price")} gas_quotes ON down_date >= gas_quotes.price_date
+GROUP BY operator_name, reason"""
+
+
 def co_failing_asset_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of assets that repeatedly fail within five minutes of each other."""
     return co_failures.co_failing_asset_groups(*read_tables(spark, data_dir, FACT_DOWNTIME, DIM_ASSET))

@@ -1,14 +1,16 @@
 """Setting up and repairing the warehouse, each job run on a working copy and answered from what it stored."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.functions.numbers import exact_sum
-from gaugebook.jobs import dimensions, maintenance, tables
+from gaugebook.functions.numbers import exact_sum, sum_or_zero
+from gaugebook.jobs import asset_merge, dimensions, etl, kpi, maintenance, tables
 from gaugebook.plans.monitoring import column_profile
 from gaugebook.queries import sql_parts as sql
+from gaugebook.queries.loads import LOAD_TABLES
 from gaugebook.schema import (
     DIM_ASSET,
     DIM_DATE,
@@ -16,8 +18,11 @@ from gaugebook.schema import (
     ERROR_LOG,
     FACT_DOWNTIME,
     FACT_PRODUCTION,
+    FEEDS,
     FEED_LINES,
+    KPI_DAILY,
     MART_TABLES,
+    MERGED_ASSETS,
     STG_ASSET,
     STG_FIELD,
     STG_PRODUCTION,
@@ -69,14 +74,7 @@ def load_dim_asset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOADED_ASSETS_SQL = f"""
-WITH candidates AS (
-    SELECT * EXCLUDE (load_id, load_dtm) FROM stg_asset SEMI JOIN dim_field USING (field_id)
-    WHERE asset_id IS NOT NULL AND length(asset_name) <= 100
-        AND asset_type IN ('WELL', 'COMPRESSOR', 'FACILITY') AND status IN ('ACTIVE', 'INACTIVE')
-    QUALIFY load_id = max(load_id) OVER (PARTITION BY asset_id)),
-winners AS (
-    FROM candidates own ANTI JOIN (FROM candidates UNION ALL FROM dim_asset) other
-    ON {sql.name_key("own.asset_name")} = {sql.name_key("other.asset_name")} AND own.asset_id <> other.asset_id)
+WITH winners AS {sql.WINNING_ASSET_RECORDS}
 FROM winners UNION ALL FROM dim_asset ANTI JOIN winners USING (asset_id)"""
 
 
@@ -187,3 +185,73 @@ DISTINCT_INCIDENTS_SQL = """
 SELECT min(event_id) AS event_id, asset_id, start_dt, end_dt, duration_hours, reason_code, reason_desc, is_planned,
     count(*) AS copies
 FROM fact_downtime_events GROUP BY ALL"""
+
+
+def load_whole_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load fields, assets, the calendar and both facts in one run, and return the daily KPI report with asset ids."""
+    staged = working_copy(spark, data_dir, STG_FIELD, STG_ASSET, DIM_FIELD, *FEEDS.values(), *LOAD_TABLES)
+    return kpi.kpi_view(etl.load_whole_warehouse(spark, staged.location), "asset_id")
+
+
+def _in_place_of(table: str, rows: str, statement: str) -> str:
+    """A statement that sees other rows under a table's name."""
+    return f"WITH next_{table} AS MATERIALIZED ({rows}) FROM (WITH {table} AS (FROM next_{table}) FROM ({statement}))"
+
+
+_FINAL_REPORT = f"FROM {sql.kpi_view(sql.kpis(sql.LOADED_READINGS, sql.LOADED_INCIDENTS), 'asset_id,')}"
+_WITH_ALL_DAYS = _in_place_of("dim_date", f"FROM dim_date UNION ALL FROM ({MISSING_DAYS_SQL})", _FINAL_REPORT)
+
+REPORT_AFTER_ALL_LOADS_SQL = _in_place_of(
+    "dim_field", LOADED_FIELDS_SQL, _in_place_of("dim_asset", LOADED_ASSETS_SQL, _WITH_ALL_DAYS)
+)
+
+
+def merge_duplicate_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load staging, merge the assets that are listed twice, and account for the facts and KPIs of those that remain."""
+    warehouse = etl.run_etl(spark, working_copy(spark, data_dir, *FEEDS.values(), *LOAD_TABLES).location)
+    kpi.rebuild_kpi_daily(warehouse)
+    dropped, one = asset_merge.merge_duplicate_assets(warehouse), F.lit(1)
+    tallies = [
+        warehouse.read(MERGED_ASSETS).select(F.col("survivor_id").alias("asset_id"), one.alias("merged_assets")),
+        warehouse.read(FACT_PRODUCTION).select("asset_id", one.alias("readings")),
+        warehouse.read(FACT_DOWNTIME).select("asset_id", one.alias("incidents")),
+        warehouse.read(KPI_DAILY).withColumn("kpi_days", one),
+        warehouse.read(DIM_ASSET).select("asset_id", one.alias("listed")),
+    ]
+    counts = "listed", "merged_assets", "readings", "incidents", "dropped_readings", "dropped_incidents", "kpi_days"
+    return (
+        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tallies, dropped)
+        .groupBy("asset_id")
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
+            *(sum_or_zero(f"{volume}_day").alias(volume) for volume in VOLUMES),
+            sum_or_zero("downtime_hours").alias("downtime_hours"),
+        )
+        .where(F.col("listed") > 0)
+        .drop("listed")
+    )
+
+
+ASSETS_AFTER_MERGING_SQL = f"""
+WITH sets AS (
+    SELECT asset_id, min(asset_id) OVER (PARTITION BY {sql.name_key("asset_name")}) AS survivor FROM dim_asset),
+passed_readings AS (
+    SELECT * REPLACE (survivor AS asset_id), asset_id = min(asset_id) OVER (PARTITION BY survivor, prod_dt) AS stays
+    FROM {sql.LOADED_READINGS} JOIN sets USING (asset_id)),
+passed_incidents AS (
+    SELECT * REPLACE (survivor AS asset_id), asset_id = min(asset_id) OVER (
+        PARTITION BY survivor, start_dt, end_dt, duration_hours, reason_code, reason_desc, is_planned) AS stays
+    FROM {sql.LOADED_INCIDENTS} JOIN sets USING (asset_id)),
+tallies AS (
+    SELECT survivor AS asset_id, 'asset' AS kind FROM sets
+    UNION ALL BY NAME SELECT asset_id, 'reading' AS kind, stays FROM passed_readings
+    UNION ALL BY NAME SELECT asset_id, 'incident' AS kind, stays FROM passed_incidents
+    UNION ALL BY NAME FROM {sql.kpis("(FROM passed_readings WHERE stays)", "(FROM passed_incidents WHERE stays)")})
+SELECT asset_id, count(*) FILTER (kind = 'asset') - 1 AS merged_assets,
+    count(*) FILTER (kind = 'reading' AND stays) AS readings,
+    count(*) FILTER (kind = 'incident' AND stays) AS incidents,
+    count(*) FILTER (kind = 'reading' AND NOT stays) AS dropped_readings,
+    count(*) FILTER (kind = 'incident' AND NOT stays) AS dropped_incidents, count(date_key) AS kpi_days,
+    coalesce(sum(oil_bbl_day), 0) AS oil_bbl, coalesce(sum(gas_mcf_day), 0) AS gas_mcf,
+    coalesce(sum(water_bbl_day), 0) AS water_bbl, coalesce(sum(downtime_hours), 0) AS downtime_hours
+FROM tallies GROUP BY asset_id"""

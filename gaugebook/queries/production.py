@@ -2,10 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugebook.jobs.dimensions import load_dim_asset
 from gaugebook.plans import allocation, meters, portfolio, series, sketches
+from gaugebook.plans.corrections import readings_after_upsert
+from gaugebook.plans.validation import production_fact_rows, validate_production
 from gaugebook.queries import sql_parts as sql
-from gaugebook.queries.loads import load_production_hourly
-from gaugebook.schema import DIM_ASSET, DIM_FIELD, FACT_PRODUCTION, STG_ASSET, VOLUMES
+from gaugebook.schema import (
+    ASSET_VERSIONS,
+    DIM_ASSET,
+    DIM_DATE,
+    DIM_FIELD,
+    FACT_PRODUCTION,
+    STG_ASSET,
+    STG_PRODUCTION,
+    VOLUMES,
+)
 from gaugebook.sources.dataset import read_table, read_tables, working_copy
 
 
@@ -216,7 +227,7 @@ GROUP BY ALL"""
 
 
 def allocate_facility_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each field's daily facility volumes shared out among its wells, so that the wells add up to what was received."""
+    """Each field's daily facility volumes shared out among its wells, so that the rows add up to what was received."""
     return allocation.allocate_facility_volumes(*read_tables(spark, data_dir, FACT_PRODUCTION, DIM_ASSET))
 
 
@@ -233,25 +244,37 @@ placed AS (
 SELECT field_id, prod_date, product, asset_id, (units::DECIMAL(18, 0) * 0.01)::DECIMAL(38, 2) AS metered_volume,
     ((so_far * received // fed - (so_far - units) * received // fed)::DECIMAL(18, 0) * 0.01)::DECIMAL(38, 2)
         AS allocated_volume,
-    received / fed AS allocation_factor
-FROM placed WHERE asset_type = 'WELL' AND received > 0"""
+    received / fed AS allocation_factor,
+    if(allocation_factor BETWEEN 0.8 AND 1.25, 'ALLOCATED', 'IMPLAUSIBLE_FACTOR') AS status
+FROM placed WHERE asset_type = 'WELL' AND received > 0
+UNION ALL
+SELECT DISTINCT field_id, prod_date, product, NULL, NULL, received::DECIMAL(18, 0) * 0.01, NULL, 'UNALLOCATED'
+FROM placed WHERE received > 0 AND fed IS NULL"""
 
 
 def volumes_by_field_at_the_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged readings, and report daily volumes under the field and status that each asset had on the day."""
-    readings = load_production_hourly(spark, data_dir)
-    return allocation.volumes_by_field_at_the_time(readings, *read_tables(spark, data_dir, DIM_ASSET, STG_ASSET))
+    """Load the asset records, and book stored and staged volumes under the field and status of their own day."""
+    staged = validate_production(*read_tables(spark, data_dir, STG_PRODUCTION, DIM_ASSET, DIM_DATE))
+    readings = readings_after_upsert(read_table(spark, data_dir, FACT_PRODUCTION), production_fact_rows(staged))
+    warehouse = working_copy(spark, data_dir, DIM_ASSET, DIM_FIELD)
+    load_dim_asset(warehouse, read_table(spark, data_dir, STG_ASSET))
+    return allocation.volumes_by_field_at_the_time(readings, warehouse.read(DIM_ASSET), warehouse.read(ASSET_VERSIONS))
 
 
 VOLUMES_AS_BOOKED_SQL = f"""
 WITH days AS (
     SELECT asset_id, prod_dt::DATE AS prod_date, sum(oil_bbl) AS oil, sum(gas_mcf) AS gas, sum(water_bbl) AS water
     FROM {sql.LOADED_READINGS} GROUP BY ALL),
-records AS (FROM stg_asset WHERE field_id IS NOT NULL AND status IN ('ACTIVE', 'INACTIVE')),
+records AS (FROM {sql.SOUND_ASSET_RECORDS} SEMI JOIN {sql.WINNING_ASSET_RECORDS} USING (asset_id)),
+opening AS (
+    SELECT asset_id, field_id, status FROM dim_asset
+    UNION ALL
+    SELECT asset_id, arg_min(field_id, load_id), arg_min(status, load_id)
+    FROM records ANTI JOIN dim_asset USING (asset_id) GROUP BY asset_id),
 booked AS (
     SELECT days.*, coalesce(records.field_id, listed.field_id) AS field_id,
         coalesce(records.status, listed.status) AS status
-    FROM days LEFT JOIN dim_asset listed ON listed.asset_id = days.asset_id
+    FROM days LEFT JOIN opening listed ON listed.asset_id = days.asset_id
     LEFT JOIN records ON records.asset_id = days.asset_id AND load_dtm::DATE <= prod_date
     QUALIFY row_number() OVER (PARTITION BY days.asset_id, prod_date ORDER BY load_id DESC) = 1)
 SELECT prod_date, field_id, status, count(*) AS assets,

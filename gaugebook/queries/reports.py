@@ -6,7 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.jobs import kpi, loads
+from gaugebook.functions.numbers import exact_sum
+from gaugebook.jobs import etl, kpi, loads, publishing
+from gaugebook.operators.merge import union_all
 from gaugebook.plans import corrections, dashboard, views
 from gaugebook.plans.kpi import daily_kpis, daily_production, kpi_listing
 from gaugebook.plans.validation import (
@@ -17,6 +19,7 @@ from gaugebook.plans.validation import (
     validate_production,
 )
 from gaugebook.queries import sql_parts as sql
+from gaugebook.queries.loads import LOAD_TABLES
 from gaugebook.schema import (
     DIM_ASSET,
     DIM_DATE,
@@ -27,8 +30,14 @@ from gaugebook.schema import (
     KPI_DAILY,
     STG_DOWNTIME,
     STG_PRODUCTION,
+    TOTAL_TYPE,
+    VOLUMES,
 )
 from gaugebook.sources.dataset import read_table, read_tables, working_copy
+from gaugebook.sources.scratch import materialize, scratch_folder
+
+# A choice of assets: their exact names, or a frame with an ``asset_name`` column.
+Names = DataFrame | Collection[str]
 
 
 def rebuild_kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +89,30 @@ FROM {sql.kpis()} earlier JOIN {sql.kpis(sql.LOADED_READINGS, sql.LOADED_INCIDEN
 WHERE oil_change <> 0 OR gas_change <> 0 OR water_change <> 0 OR downtime_change <> 0"""
 
 
-def _kpi_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    kpis = daily_kpis(*read_tables(spark, data_dir, FACT_PRODUCTION, FACT_DOWNTIME))
-    return views.vw_kpi_daily(kpis, *read_tables(spark, data_dir, DIM_DATE, DIM_ASSET, DIM_FIELD))
+def _chosen(spark: SparkSession, data_dir: str, names: Names | None) -> list[DataFrame]:
+    """The readings, the incidents and the assets, cut down to the named assets if any are given."""
+    *facts, assets = read_tables(spark, data_dir, FACT_PRODUCTION, FACT_DOWNTIME, DIM_ASSET)
+    if names is None:
+        return [*facts, assets]
+    assets = dashboard.filter_assets(assets, names)
+    return [*dashboard.narrow_to_assets(facts, assets), assets]
+
+
+def _or_active_wells(spark: SparkSession, data_dir: str, names: Names | None) -> Names:
+    is_active_well = (F.col("asset_type") == "WELL") & (F.col("status") == "ACTIVE")
+    return read_table(spark, data_dir, DIM_ASSET).where(is_active_well).select("asset_name") if names is None else names
+
+
+def _kpi_view(spark: SparkSession, data_dir: str, names: Names | None = None) -> DataFrame:
+    readings, incidents, assets = _chosen(spark, data_dir, names)
+    calendar, fields = read_tables(spark, data_dir, DIM_DATE, DIM_FIELD)
+    return views.vw_kpi_daily(daily_kpis(readings, incidents), calendar, assets, fields)
+
+
+def _named_oil(spark: SparkSession, data_dir: str, readings: DataFrame, assets: DataFrame) -> DataFrame:
+    calendar, fields = read_tables(spark, data_dir, DIM_DATE, DIM_FIELD)
+    volumes = daily_production(readings).withColumnRenamed("oil_bbl", "oil_bbl_day")
+    return views.join_dimensions(volumes, calendar, assets, fields)
 
 
 def _offer(name: str, view: DataFrame) -> DataFrame:
@@ -120,9 +150,9 @@ SELECT prod_dt, full_date, asset_name, asset_type, oil_bbl, gas_mcf, water_bbl,
 FROM fact_production_hourly JOIN dim_asset USING (asset_id) JOIN dim_date USING (date_key)"""
 
 
-def dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_totals(spark: SparkSession, data_dir: str, names: Names | None = None) -> DataFrame:
     """The dashboard's headline: total oil, gas and water, and average uptime."""
-    return dashboard.headline_figures(_kpi_view(spark, data_dir))
+    return dashboard.headline_figures(_kpi_view(spark, data_dir, names))
 
 
 _HEADLINE = f"""sum(oil_bbl_day) AS total_oil, sum(gas_mcf_day) AS total_gas, sum(water_bbl_day) AS total_water,
@@ -131,14 +161,9 @@ _HEADLINE = f"""sum(oil_bbl_day) AS total_oil, sum(gas_mcf_day) AS total_gas, su
 HEADLINE_FIGURES_SQL = f"SELECT {_HEADLINE} FROM {sql.kpi_view(sql.kpis())}"
 
 
-def dashboard_asset_filter(
-    spark: SparkSession, data_dir: str, names: DataFrame | Collection[str] | None = None
-) -> DataFrame:
+def dashboard_asset_filter(spark: SparkSession, data_dir: str, names: Names | None = None) -> DataFrame:
     """The headline figures of chosen assets, singly and together. The choice defaults to all active wells."""
-    if names is None:
-        assets = read_table(spark, data_dir, DIM_ASSET)
-        names = assets.where((F.col("asset_type") == "WELL") & (F.col("status") == "ACTIVE")).select("asset_name")
-    return dashboard.headline_figures_by_asset(dashboard.filter_assets(_kpi_view(spark, data_dir), names))
+    return dashboard.headline_figures_by_asset(_kpi_view(spark, data_dir, _or_active_wells(spark, data_dir, names)))
 
 
 ACTIVE_WELL_FIGURES_SQL = f"""
@@ -148,11 +173,10 @@ WHERE asset_name IN (SELECT asset_name FROM dim_asset WHERE asset_type = 'WELL'
 GROUP BY ROLLUP (asset_name)"""
 
 
-def daily_oil_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_oil_trend(spark: SparkSession, data_dir: str, names: Names | None = None) -> DataFrame:
     """The dashboard's oil chart: oil per day and asset."""
-    volumes = daily_production(read_table(spark, data_dir, FACT_PRODUCTION)).withColumnRenamed("oil_bbl", "oil_bbl_day")
-    named = views.join_dimensions(volumes, *read_tables(spark, data_dir, DIM_DATE, DIM_ASSET, DIM_FIELD))
-    return dashboard.daily_oil_trend(named)
+    readings, _, assets = _chosen(spark, data_dir, names)
+    return dashboard.daily_oil_trend(_named_oil(spark, data_dir, readings, assets))
 
 
 DAILY_OIL_SQL = """
@@ -162,9 +186,9 @@ JOIN dim_date USING (date_key) JOIN dim_asset USING (asset_id) JOIN dim_field US
 GROUP BY ALL"""
 
 
-def downtime_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+def downtime_by_reason(spark: SparkSession, data_dir: str, names: Names | None = None) -> DataFrame:
     """The dashboard's reason chart: downtime hours per reason code."""
-    incidents, assets = read_tables(spark, data_dir, FACT_DOWNTIME, DIM_ASSET)
+    _, incidents, assets = _chosen(spark, data_dir, names)
     return dashboard.downtime_by_reason(views.named_downtime(incidents, assets, "reason_code"))
 
 
@@ -173,12 +197,79 @@ SELECT reason_code, sum(duration_hours) AS downtime_hours
 FROM fact_downtime_events JOIN dim_asset USING (asset_id) GROUP BY ALL"""
 
 
-def daily_downtime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_downtime_trend(spark: SparkSession, data_dir: str, names: Names | None = None) -> DataFrame:
     """The dashboard's downtime chart: hours per start day and asset."""
-    incidents, assets = read_tables(spark, data_dir, FACT_DOWNTIME, DIM_ASSET)
+    _, incidents, assets = _chosen(spark, data_dir, names)
     return dashboard.daily_downtime_trend(views.named_downtime(incidents, assets, "event_date"))
 
 
 DAILY_DOWNTIME_SQL = """
 SELECT start_dt::DATE AS event_date, asset_name, sum(duration_hours) AS downtime_hours
 FROM fact_downtime_events JOIN dim_asset USING (asset_id) GROUP BY ALL"""
+
+
+def dashboard_filtered_charts(spark: SparkSession, data_dir: str, names: Names | None = None) -> DataFrame:
+    """All three charts for one choice of assets, which defaults to all active wells."""
+    readings, incidents, assets = _chosen(spark, data_dir, _or_active_wells(spark, data_dir, names))
+    downtime = views.named_downtime(incidents, assets, "event_date", "reason_code")
+    return dashboard.all_charts(_named_oil(spark, data_dir, readings, assets), downtime)
+
+
+ACTIVE_WELL_CHARTS_SQL = f"""
+WITH chosen AS (
+    FROM dim_asset SEMI JOIN (FROM dim_asset WHERE asset_type = 'WELL' AND status = 'ACTIVE') USING (asset_name))
+FROM (
+    WITH dim_asset AS (FROM chosen)
+    SELECT 'daily_oil_trend' AS chart, full_date AS chart_date, asset_name, NULL AS reason_code, oil_bbl AS amount
+    FROM ({DAILY_OIL_SQL})
+    UNION ALL SELECT 'downtime_by_reason', NULL, NULL, * FROM ({DOWNTIME_PER_REASON_SQL})
+    UNION ALL SELECT 'daily_downtime_trend', event_date, asset_name, NULL, downtime_hours
+    FROM ({DAILY_DOWNTIME_SQL}))"""
+
+
+def publish_reports(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Publish the three views, load staging, publish again, and account for each edition as a reader finds it."""
+    location = location or scratch_folder(spark, "reports")
+    warehouse = working_copy(spark, data_dir, DIM_FIELD, *FEEDS.values(), *LOAD_TABLES)
+    editions = []
+    for edition in (1, 2):
+        warehouse = etl.run_etl(spark, warehouse.location) if editions else warehouse
+        kpi.rebuild_kpi_daily(warehouse)
+        publishing.publish_reports(warehouse, location)
+        names = views.KPI_VIEW, views.DOWNTIME_VIEW, views.PRODUCTION_VIEW
+        totals = union_all(_daily_totals(name, publishing.read_published(spark, location, name)) for name in names)
+        editions.append(materialize(totals.select(F.lit(edition).alias("edition"), "*")))
+    return union_all(editions)
+
+
+def _daily_totals(name: str, view: DataFrame) -> DataFrame:
+    alike = view.withColumnsRenamed(
+        {"full_date": "report_date", "event_date": "report_date"} | {f"{volume}_day": volume for volume in VOLUMES}
+    )
+    sums = (
+        (exact_sum(figure) if figure in alike.columns else F.lit(None).cast(TOTAL_TYPE)).alias(figure)
+        for figure in (*VOLUMES, "downtime_hours")
+    )
+    days = alike.groupBy(F.lit(name).alias("view_name"), "report_date")
+    return days.agg(F.count("*").alias("row_count"), F.count_distinct("asset_name").alias("asset_names"), *sums)
+
+
+def _edition_sql(edition: int, readings: str, incidents: str) -> str:
+    return f"""
+SELECT {edition} AS edition, view_name, report_date, count(*) AS row_count, count(DISTINCT asset_name) AS asset_names,
+    sum(oil) AS oil_bbl, sum(gas) AS gas_mcf, sum(water) AS water_bbl, sum(down) AS downtime_hours
+FROM (
+    SELECT 'vw_kpi_daily', full_date, asset_name, oil_bbl_day, gas_mcf_day, water_bbl_day, downtime_hours
+    FROM {sql.kpi_view(sql.kpis(readings, incidents))}
+    UNION ALL
+    SELECT 'vw_downtime_reason_daily', start_dt::DATE, asset_name, NULL, NULL, NULL, sum(duration_hours)
+    FROM {incidents} JOIN dim_asset USING (asset_id) GROUP BY start_dt::DATE, asset_name, reason_code, reason_desc
+    UNION ALL
+    SELECT 'vw_production_hourly', full_date, asset_name, oil_bbl, gas_mcf, water_bbl, NULL
+    FROM {readings} JOIN dim_asset USING (asset_id) JOIN dim_date USING (date_key)
+) published(view_name, report_date, asset_name, oil, gas, water, down)
+GROUP BY ALL"""
+
+
+PUBLISHED_EDITIONS_SQL = f"""{_edition_sql(1, FACT_PRODUCTION.name, FACT_DOWNTIME.name)}
+UNION ALL {_edition_sql(2, sql.LOADED_READINGS, sql.LOADED_INCIDENTS)}"""

@@ -98,6 +98,19 @@ LOADED_READINGS = f"""(
 LOADED_INCIDENTS = f"(SELECT * EXCLUDE (event_id) FROM fact_downtime_events UNION ALL FROM {accepted_incidents()})"
 
 
+SOUND_ASSET_RECORDS = """(
+    FROM stg_asset SEMI JOIN dim_field USING (field_id)
+    WHERE asset_id IS NOT NULL AND length(asset_name) <= 100
+        AND asset_type IN ('WELL', 'COMPRESSOR', 'FACILITY') AND status IN ('ACTIVE', 'INACTIVE'))"""
+
+WINNING_ASSET_RECORDS = f"""(
+    WITH candidates AS (
+        SELECT * EXCLUDE (load_id, load_dtm) FROM {SOUND_ASSET_RECORDS}
+        QUALIFY load_id = max(load_id) OVER (PARTITION BY asset_id))
+    FROM candidates own ANTI JOIN (FROM candidates UNION ALL FROM dim_asset) other
+    ON {name_key("own.asset_name")} = {name_key("other.asset_name")} AND own.asset_id <> other.asset_id)"""
+
+
 def kpis(readings: str = "fact_production_hourly", incidents: str = "fact_downtime_events") -> str:
     """The KPI row of every asset and day with readings."""
     return f"""(
@@ -113,10 +126,11 @@ def kpis(readings: str = "fact_production_hourly", incidents: str = "fact_downti
     GROUP BY date_key, asset_id HAVING count(prod_dt) > 0)"""
 
 
-def kpi_view(kpi_rows: str) -> str:
+def kpi_view(kpi_rows: str, further_columns: str = "") -> str:
     """KPI rows with their date, asset, field and operator."""
     return f"""(
-    SELECT full_date, asset_name, asset_type, field_name, operator_name, kpi.* EXCLUDE (date_key, asset_id)
+    SELECT full_date, {further_columns} asset_name, asset_type, field_name, operator_name,
+        kpi.* EXCLUDE (date_key, asset_id)
     FROM {kpi_rows} kpi
     JOIN dim_asset USING (asset_id) JOIN dim_field USING (field_id) JOIN dim_date USING (date_key))"""
 

@@ -187,6 +187,47 @@ KPI_DAILY = Table(
 )
 
 
+# Sound readings whose day the calendar lacks. They wait here, whatever becomes of staging and of their asset's name.
+WAITING_READINGS = Table(
+    "waiting_readings",
+    (id_column("month_key"), *FACT_PRODUCTION.with_lineage.columns),
+    partition_by="month_key",
+    sort_by=("month_key", "date_key"),
+)
+
+# The hours of the downtime facts by start day, as one partial sum for each write to them.
+DAILY_DOWNTIME = Table(
+    "daily_downtime",
+    (id_column("date_key"), id_column("asset_id"), ColumnSpec("downtime_hours", "decimal(18,2)", required=True)),
+    partition_by="date_key",
+)
+
+# Every field and status that a changed asset has had. The state before its first record has no load id and no time.
+ASSET_VERSIONS = Table(
+    "asset_versions",
+    (
+        *map(DIM_ASSET.column, ("asset_id", "field_id", "status")),
+        ColumnSpec("load_id", "bigint"),
+        ColumnSpec("load_dtm", "timestamp_ntz"),
+    ),
+)
+
+MERGED_ASSETS = Table(
+    "merged_assets", (id_column("asset_id"), id_column("survivor_id"), time_column("merge_dtm", stamped=True))
+)
+
+DAILY_PRICES = Table(
+    "daily_prices",
+    (
+        id_column("price_id"),
+        ColumnSpec("price_date", "date", required=True),
+        ColumnSpec("oil_price", "decimal(10,2)"),
+        ColumnSpec("gas_price", "decimal(10,3)"),
+    ),
+    key=("price_id",),
+)
+
+
 def _staging(name: str, *columns: ColumnSpec) -> Table:
     """A table of unchecked records, each with its arrival number and time, and the line it came from."""
     return Table(
@@ -260,6 +301,8 @@ QUARANTINED_READINGS = _quarantine(
 
 QUARANTINE_TABLES = (QUARANTINED_LINES, QUARANTINED_FIELDS, QUARANTINED_ASSETS, QUARANTINED_READINGS)
 
+SIDE_TABLES = (WAITING_READINGS, ASSET_VERSIONS, MERGED_ASSETS)
+
 MART_TABLES = (
     DIM_FIELD,
     DIM_ASSET,

@@ -117,7 +117,11 @@ class Warehouse:
 
     def position(self, table: Table) -> int:
         """A number that rises with every write to the table; see `read_written`."""
-        return max((part["serial"] for part in self._parts(table)), default=0)
+        return max(self.writes(table), default=0)
+
+    def writes(self, table: Table) -> list[int]:
+        """The `position` of each write whose rows the table still holds, in order."""
+        return [part["serial"] for part in self._parts(table)]
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's rows as they are now, or those of some partitions. A new table is empty and typed."""

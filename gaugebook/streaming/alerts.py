@@ -1,5 +1,7 @@
 """Alerts for output that an asset reports while an incident says that it is down."""
 
+from collections.abc import Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugebook.functions.numbers import is_productive
-from gaugebook.functions.times import epoch_seconds, event_date, from_epoch_days, to_date_key, to_month_key
+from gaugebook.functions.times import date_of_key, epoch_seconds, from_epoch_days, to_date_key, to_month_key
 from gaugebook.jobs.tables import append_and_read
-from gaugebook.operators.intervals import join_points_to_intervals
+from gaugebook.operators.intervals import clip_to_days, join_points_to_intervals
 from gaugebook.plans.validation import downtime_fact_rows, is_accepted, validate_downtime, validate_production
 from gaugebook.schema import DIM_ASSET, DIM_DATE, VOLUME_COLUMNS, Table, id_column, time_column
 from gaugebook.sources.warehouse import Warehouse, distinct_periods
@@ -59,11 +61,14 @@ def stream_readings_in_downtime(
 def _raise_alerts(warehouse: Warehouse, staged_readings: DataFrame, staged_incidents: DataFrame) -> None:
     """Match new incidents with earlier readings, then new readings with all incidents. No pair is met twice."""
     new_incidents = _watch_incidents(warehouse, staged_incidents)
-    earlier_readings = warehouse.read(WATCHED_READINGS, _days_covered(new_incidents))
+    reached = _on_days(new_incidents, warehouse.partitions(WATCHED_READINGS))
+    earlier_days = distinct_periods(reached, to_date_key(from_epoch_days(F.col("day"))))
+    alerts = _covered(warehouse.read(WATCHED_READINGS, earlier_days), reached)
     new_readings = _watch_readings(warehouse, staged_readings)
-    first_month = new_readings.agg(F.floor(F.min("date_key") / 100)).scalar()
-    open_incidents = warehouse.read(WATCHED_INCIDENTS).where(F.col("month_key") >= first_month)
-    alerts = _covered(earlier_readings, new_incidents).unionByName(_covered(new_readings, open_incidents))
+    if new_days := distinct_periods(new_readings, "date_key"):
+        open_months = [month for month in warehouse.partitions(WATCHED_INCIDENTS) if month >= new_days[0] // 100]
+        open_incidents = _on_days(warehouse.read(WATCHED_INCIDENTS, open_months), new_days)
+        alerts = alerts.unionByName(_covered(new_readings, open_incidents))
     warehouse.append(DOWNTIME_ALERTS, alerts.hint("rebalance"))
 
 
@@ -80,13 +85,12 @@ def _watch_readings(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return append_and_read(warehouse, WATCHED_READINGS, productive)
 
 
-def _days_covered(incidents: DataFrame) -> list[int]:
-    """The date keys that incidents reach into; at most one per calendar day."""
-    days = F.explode(F.sequence(F.unix_date(event_date("start_dt")), F.unix_date(event_date("end_dt"))))
-    return distinct_periods(incidents.select(days.alias("day")), to_date_key(from_epoch_days(F.col("day"))))
+def _on_days(incidents: DataFrame, date_keys: Collection[int]) -> DataFrame:
+    """Incidents as intervals on just the days that have readings, so that a mistyped year costs next to nothing."""
+    intervals = incidents.withColumns({"start": epoch_seconds("start_dt"), "end": epoch_seconds("end_dt")})
+    return clip_to_days(intervals, [(date_of_key(key) - date(1970, 1, 1)).days for key in date_keys])
 
 
-def _covered(readings: DataFrame, incidents: DataFrame) -> DataFrame:
-    intervals = incidents.withColumns({"start": epoch_seconds("start_dt"), "end": epoch_seconds("end_dt")})
+def _covered(readings: DataFrame, intervals: DataFrame) -> DataFrame:
     pairs = join_points_to_intervals(readings, intervals, ["asset_id"], epoch_seconds("prod_dt"))
     return pairs.select(*DOWNTIME_ALERTS.names)

@@ -5,11 +5,12 @@ as their state, of which a batch reads only the days that it touches. Every func
 query; see `start_stream` for ``every``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugebook.jobs.etl import load_and_refresh
@@ -31,9 +32,6 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# How many tasks share the copies of one message.
-MESSAGE_SALTS = 64
-
 
 def stream_feed_files(
     warehouse: Warehouse, folders: Mapping[str, str], every: str | None = None, batch_bytes: int = BATCH_BYTES
@@ -64,12 +62,18 @@ def stream_daily_kpis(
 def drop_resent_incidents(incidents: DataFrame) -> DataFrame:
     """A stream of raw incidents in which each message appears once, however much later it is sent again.
 
-    The first step spreads a message's copies over many tasks, so that a gateway stuck on one message
-    cannot flood the single task that remembers it in the second step.
+    The state holds one entry per message. Copies are first thinned where they are read, without any state, so
+    that a gateway stuck on one message cannot flood the task that remembers it.
     """
     message = record_names(STG_DOWNTIME)
-    salted = incidents.withColumn("salt", F.pmod(F.xxhash64("load_id"), F.lit(MESSAGE_SALTS)))
-    return salted.dropDuplicates([*message, "salt"]).drop("salt").dropDuplicates(message)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(message)).append_column("place", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(message, use_threads=False).aggregate([("place", "min")])["place_min"]
+            yield batch.take(firsts.to_numpy())
+
+    return incidents.mapInArrow(thin, incidents.schema).dropDuplicates(message)
 
 
 def stream_distinct_incidents(
@@ -77,11 +81,11 @@ def stream_distinct_incidents(
 ) -> StreamingQuery:
     """Append each new message to ``distinct_incident_messages``.
 
-    Every batch opens and saves all ``state_partitions``, so they default to one per core rather than to the
-    session's shuffle partitions. The number given at the first start holds for good.
+    The state has the session's number of shuffle partitions, or else ``state_partitions``. The number at the first
+    start holds for good, so choose it for the size to which the state will grow.
     """
     spark = incidents.sparkSession
-    sizing = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+    sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     with default_settings(spark, STATE_ON_DISK), changed_settings(spark, sizing):
         append = partial(warehouse.append, DISTINCT_INCIDENTS)
         return start_stream(warehouse, "distinct_incidents", drop_resent_incidents(incidents), append, every)

@@ -64,6 +64,16 @@ BROKEN_LINES = [
     "asset_name,prod_ts,oil_bbl,gas_mcf,water_bbl,source_system",
 ]
 FILE_NAMES = ["b.csv", "B 1+1=2%41.csv", "_late/é*.csv", "b.csv.1"]
+FILE_NAMES += ["добыча_северное_месторождение_2026-01-01.csv", 'a,"\n' + "ж" * 196]
+
+PRICES = [
+    (7, "2025-12-27", "70.10", None),
+    (3, "2025-12-29", "71", "-0.125"),
+    (9, "2025-12-29", None, "2.5"),
+    (-1, "2026-01-03", "68", None),
+    (HUGE, "2026-01-03", None, None),
+    (2, "2026-01-06", "69", "-0.5"),
+]
 
 
 def awkward_tables(seed=1):
@@ -82,6 +92,7 @@ def awkward_tables(seed=1):
         schema.STG_ASSET: _staged(random, [_asset_record(random) for _ in range(120)]),
         schema.ERROR_LOG: _log_entries(random),
         schema.FEED_LINES: _feed_lines(random),
+        schema.DAILY_PRICES: PRICES,
     }
 
 
@@ -201,7 +212,7 @@ def _feed_lines(random):
 
     rows = [("other.csv", 2, "weather", "a,b,c,d,e,f"), ("header only.csv", 1, "production", "a,b,c,d,e,f")]
     for feed, make in (("production", _raw_reading), ("downtime", _raw_incident)):
-        for name, header in zip(FILE_NAMES, ["a,b,c,d,e,f", "", "junk", "h,h,h,h,h,h"]):
+        for name, header in zip(FILE_NAMES, ["a,b,c,d,e,f", "", "junk", "h,h,h,h,h,h", "a,delivered_as=b", "é"]):
             lines = [line(make(random)) for _ in range(50)] + BROKEN_LINES
             random.shuffle(lines)
             rows += [(f"{name}.{feed}", number, feed, text) for number, text in enumerate([header, *lines], 1)]

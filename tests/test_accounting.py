@@ -1,10 +1,36 @@
 """Allocation, booking by field and the closing of open incidents, against results worked out by hand."""
 
+from collections import Counter
+from datetime import date
+
+from gaugebook.jobs.dimensions import load_dim_asset
 from gaugebook.plans.allocation import allocate_facility_volumes, volumes_by_field_at_the_time
 from gaugebook.plans.corrections import close_open_incidents
 from gaugebook.plans.validation import validate_downtime
-from gaugebook.schema import DIM_ASSET, FACT_PRODUCTION, STG_ASSET, STG_DOWNTIME
-from tests.rows import asset, frame, listed, raw_incident, reading
+from gaugebook.queries import downtime, production
+from gaugebook.schema import (
+    ASSET_VERSIONS,
+    DIM_ASSET,
+    DIM_DATE,
+    DIM_FIELD,
+    FACT_PRODUCTION,
+    STG_ASSET,
+    STG_DOWNTIME,
+    STG_PRODUCTION,
+)
+from tests.compare import run_sql
+from tests.rows import (
+    asset,
+    bag,
+    calendar_day,
+    frame,
+    listed,
+    raw_incident,
+    raw_reading,
+    reading,
+    store,
+    write_data_set,
+)
 
 
 def test_wells_share_all_that_their_facilities_received(spark):
@@ -12,24 +38,54 @@ def test_wells_share_all_that_their_facilities_received(spark):
     oil = {1: 10, 2: 10, 3: 10, 4: 0, 5: 15, 6: 5, 7: 99}
     readings = [reading(asset_id, "2026-01-01", volume) for asset_id, volume in oil.items()]
     readings += [reading(1, "2026-01-02", 1), reading(5, "2026-01-03", 1)]
+    readings += [reading(2, "2026-01-04", 4), reading(5, "2026-01-04", 5)]
     allocated = allocate_facility_volumes(frame(spark, FACT_PRODUCTION, readings), frame(spark, DIM_ASSET, assets))
-    assert sorted(listed(allocated, "asset_id", "product", "allocated_volume", "allocation_factor")) == [
-        (1, "oil", "6.66", 2 / 3),
-        (2, "oil", "6.67", 2 / 3),
-        (3, "oil", "6.67", 2 / 3),
-    ]
+    assert bag(allocated, "asset_id", "product", "allocated_volume", "allocation_factor", "status") == Counter(
+        [
+            (1, "oil", "6.66", 2 / 3, "IMPLAUSIBLE_FACTOR"),
+            (2, "oil", "6.67", 2 / 3, "IMPLAUSIBLE_FACTOR"),
+            (3, "oil", "6.67", 2 / 3, "IMPLAUSIBLE_FACTOR"),
+            (None, "oil", "1.00", None, "UNALLOCATED"),
+            (2, "oil", "5.00", 1.25, "ALLOCATED"),
+        ]
+    )
+
 
+def test_the_allocation_accounts_for_every_barrel_of_the_facilities(spark, sample_dir):
+    allocated = production.allocate_facility_volumes(spark, sample_dir).groupBy("product").sum("allocated_volume")
+    received = """SELECT sum(oil_bbl) AS oil, sum(gas_mcf) AS gas, sum(water_bbl) AS water
+        FROM fact_production_hourly JOIN dim_asset USING (asset_id) WHERE asset_type = 'FACILITY'"""
+    assert [dict(allocated.collect())] == run_sql(received, sample_dir).to_pylist()
 
-def test_a_transfer_counts_from_its_day_and_a_stale_record_does_not_undo_it(spark):
-    records = [
+
+def test_a_loaded_transfer_counts_from_its_day_and_a_refused_or_stale_record_not_at_all(spark, mart):
+    store(mart, DIM_FIELD, [(field_id, "Other", None, None, None) for field_id in (2, 3)])
+    first_records = [
         (9, *asset(1, field_id=2), "2026-01-02 23:00:00"),
         (8, *asset(1, field_id=3), "2026-01-03"),
         (10, *asset(1, field_id=None), "2026-01-03"),
+        (11, *asset(1, field_id=77), "2026-01-03"),
+        (12, *asset(2, "c-3", field_id=3), "2026-01-01"),
     ]
-    readings = frame(spark, FACT_PRODUCTION, [reading(1, f"2026-01-0{day}", day) for day in (1, 2, 3)])
-    assets = frame(spark, DIM_ASSET, [asset(1)])
-    booked = volumes_by_field_at_the_time(readings, assets, frame(spark, STG_ASSET, records))
-    assert listed(booked.orderBy("prod_date"), "field_id", "oil_bbl") == [(1, "1.00"), (2, "2.00"), (2, "3.00")]
+    for records in (first_records, [*first_records, (13, *asset(1, field_id=3), "2026-01-04")]):
+        load_dim_asset(mart, frame(spark, STG_ASSET, records))
+    rows = [*(reading(1, f"2026-01-0{day}", day) for day in (1, 2, 3, 4)), reading(2, "2026-01-05", 5)]
+    readings = frame(spark, FACT_PRODUCTION, rows)
+    booked = volumes_by_field_at_the_time(readings, mart.read(DIM_ASSET), mart.read(ASSET_VERSIONS))
+    assert listed(booked.orderBy("prod_date"), "field_id") == [(1,), (2,), (2,), (3,), (1,)]
+    assert mart.read(ASSET_VERSIONS).count() == 4
+
+
+def test_output_inside_a_calendar_hole_closes_an_incident(spark, tmp_path):
+    tables = {
+        DIM_ASSET: [asset(1)],
+        DIM_DATE: [calendar_day(date(2026, 1, day)) for day in (1, 3)],
+        FACT_PRODUCTION: [reading(1, "2026-01-01 09:00:00", 4), reading(1, "2026-01-03", 4)],
+        STG_PRODUCTION: [raw_reading(1, "W-1", "2026-01-01 09:00", "0"), raw_reading(2, "W-1", "2026-01-02 05:00")],
+        STG_DOWNTIME: [raw_incident(1, "W-1", "2026-01-01", None)],
+    }
+    closed = downtime.close_open_incidents(spark, write_data_set(tmp_path, tables))
+    assert listed(closed, "end_dt", "closed_by") == [("2026-01-02 05:00:00", "READING")]
 
 
 def test_an_open_incident_ends_with_its_newest_message_or_else_with_output(spark):

@@ -15,9 +15,13 @@ from gaugebook.schema import (
     FACT_PRODUCTION,
     FEEDS,
     KPI_DAILY,
+    QUARANTINED_ASSETS,
+    QUARANTINED_FIELDS,
     STG_ASSET,
     STG_DOWNTIME,
+    STG_FIELD,
     STG_PRODUCTION,
+    WAITING_READINGS,
 )
 from gaugebook.sources.warehouse import Warehouse
 from tests.rows import LATER, NOW, asset, bag, frame, incident, listed, raw_incident, raw_reading, reading, store
@@ -274,6 +278,34 @@ def test_new_calendar_days_bring_in_the_readings_that_were_refused_for_them(stag
     assert [staged.read(table).count() for table in (FACT_PRODUCTION, FACT_DOWNTIME, ERROR_LOG)] == [5, 6, 14]
 
 
+@pytest.mark.parametrize("change", ["rename", "clear_staging"])
+def test_a_waiting_reading_outlives_its_name_and_its_staged_row(spark, staged, change):
+    etl.load_new_rows(staged)
+    if change == "rename":
+        dimensions.load_dim_asset(staged, frame(spark, STG_ASSET, [(1, *asset(1, "RENAMED"), NOW)]))
+    else:
+        staging.clear_staging(staged)
+    assert etl.add_calendar_days(staged, (date(2026, 1, 6), date(2026, 1, 8))) == []
+    assert etl.add_calendar_days(staged) == [20260109]
+    assert kpi_rows(staged) == [*KPIS, (20260109, 1, "1.00", "0.00", "0.00", "0.00", "100.00")]
+    assert staged.read(WAITING_READINGS).isEmpty()
+
+
+def test_a_whole_load_lets_facts_meet_new_fields_names_and_days(spark, mart):
+    store(mart, FACT_PRODUCTION, [reading(1, "2026-01-01", 1)])
+    store(mart, STG_FIELD, [(1, 2, "South", None, None, None, NOW), (2, 3, None, None, None, None, NOW)])
+    store(mart, STG_ASSET, [(1, *asset(1, "NEW", field_id=2), NOW), (2, *asset(7, field_id=3), NOW)])
+    store(mart, STG_PRODUCTION, [raw_reading(1, "new", "2031-05-06", "2"), raw_reading(2, "W-1", "2026-01-02")])
+    store(mart, STG_DOWNTIME, [raw_incident(1, "NEW", "2026-01-01", "2026-01-01 06:00")])
+    warehouse = etl.load_whole_warehouse(spark, mart.location)
+    assert sorted(listed(kpi.kpi_view(warehouse), "full_date", "asset_name", "field_name", "uptime_pct")) == [
+        ("2026-01-01", "NEW", "South", "75.00"),
+        ("2031-05-06", "NEW", "South", "100.00"),
+    ]
+    assert listed(warehouse.read(ERROR_LOG), "err_msg") == [("Rejected row: UNKNOWN_ASSET",)]
+    assert [warehouse.read(table).count() for table in (QUARANTINED_FIELDS, QUARANTINED_ASSETS)] == [1, 1]
+
+
 def test_a_refresh_replaces_just_its_range(spark, mart):
     store(mart, FACT_PRODUCTION, [reading(1, f"2026-01-0{day}", 1) for day in (1, 2, 3, 5)])
     kpi.rebuild_kpi_daily(mart, NOW)

@@ -49,6 +49,11 @@ STATEMENTS = {
     reports.daily_downtime_trend: reports.DAILY_DOWNTIME_SQL,
     reports.dashboard_asset_filter: reports.ACTIVE_WELL_FIGURES_SQL,
     reports.kpi_restatements: reports.KPI_RESTATEMENTS_SQL,
+    maintenance.load_whole_warehouse: maintenance.REPORT_AFTER_ALL_LOADS_SQL,
+    reports.publish_reports: reports.PUBLISHED_EDITIONS_SQL,
+    maintenance.merge_duplicate_assets: maintenance.ASSETS_AFTER_MERGING_SQL,
+    downtime.deferred_revenue: downtime.REVENUE_LOST_SQL,
+    reports.dashboard_filtered_charts: reports.ACTIVE_WELL_CHARTS_SQL,
     quality.table_row_counts: quality.ROW_COUNTS_SQL,
     quality.check_primary_keys: quality.BAD_KEYS_SQL,
     quality.check_unique_asset_names: quality.SHARED_NAMES_SQL,

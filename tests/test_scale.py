@@ -9,15 +9,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from gaugebook.jobs import kpi, maintenance
 from gaugebook.jobs.loads import upsert_readings
-from gaugebook.operators.merge import has_hot_key, join_summary, keep_latest, merge_upsert
-from gaugebook.plans import co_failures, validation
+from gaugebook.operators.merge import join_summary, keep_latest, merge_upsert, take_census
+from gaugebook.plans import co_failures, dashboard, validation
 from gaugebook.plans.kpi import daily_kpis, filter_start_date_range
 from gaugebook.queries import downtime, loads, production, quality, reports
 from gaugebook.schema import DIM_ASSET, DIM_DATE, FACT_DOWNTIME, FACT_PRODUCTION, VOLUMES
 from gaugebook.sources.dataset import read_table, read_tables
 from tests.plans import final_plan_of, plan_of
-from tests.rows import asset, frame, incident, listed, reading, store
+from tests.rows import asset, bag, frame, incident, listed, reading, store
 
 # Under these settings small tables behave like large ones: none is broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -122,14 +123,90 @@ def test_a_flood_of_copies_is_noticed_and_its_newest_is_loaded(warehouse, flood,
     configure(AS_IF_LARGE)
     parsed = validation.parse_production(flood).withColumn("asset_id", F.substring("asset_name", 3, 9).cast("bigint"))
     readings = parsed.select(*validation.READING_COLUMNS)
-    assert has_hot_key(readings, FACT_PRODUCTION.key)
-    assert not has_hot_key(readings.where("asset_id > 0"), FACT_PRODUCTION.key)
+    assert take_census(readings, "date_key", FACT_PRODUCTION.key) == ({20260101: ROWS}, True)
+    assert not take_census(readings.where("asset_id > 0"), "date_key", FACT_PRODUCTION.key).has_hot_key
     upsert_readings(warehouse, readings)
     stored = warehouse.read(FACT_PRODUCTION.with_lineage)
     assert stored.count() == 2 * ROWS // 3 + 1
     assert listed(stored.where("asset_id = 0"), "load_id") == [(ROWS - 3,)]
 
 
+def test_a_late_reading_does_not_shuffle_its_day(spark, warehouse, flood, monkeypatch):
+    warehouse.append(FACT_PRODUCTION, validation.parse_production(flood).withColumn("asset_id", F.col("load_id")))
+    files, shuffled = set(warehouse.read(FACT_PRODUCTION).inputFiles()), []
+
+    def counting(target, source, *arguments, **options):
+        shuffled.append(target.count() + source.count())
+        return merge_upsert(target, source, *arguments, **options)
+
+    def deliver(*rows):
+        upsert_readings(warehouse, frame(spark, FACT_PRODUCTION.with_lineage, rows), keep_newer=True)
+        return warehouse.read(FACT_PRODUCTION)
+
+    monkeypatch.setattr("gaugebook.jobs.loads.merge_upsert", counting)
+    assert set(deliver((*reading(5, "2026-01-01 12:00:00", 1), ROWS)).inputFiles()) > files
+    stored = deliver((*reading(5, "2026-01-01", 1), ROWS), (*reading(6, "2026-01-01", 1), 0))
+    assert shuffled == [1, 4] and stored.count() == ROWS + 1
+    assert sorted(listed(stored.where("asset_id IN (5, 6)"), "oil_bbl")) == [("1.00",), ("1.00",), ("6.00",)]
+
+
+def test_days_beyond_one_broadcast_are_merged_by_a_shuffle(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("gaugebook.jobs.loads.BROADCAST_ROWS", 2)
+    store(warehouse, FACT_PRODUCTION, [reading(n, f"2026-01-0{day}", 1) for n in range(4) for day in (1, 2)])
+    late = [(*reading(n, f"2026-01-0{day}", 2), 1) for n, day in [(0, 1), (0, 2), (1, 2), (9, 2)]]
+    upsert_readings(warehouse, frame(spark, FACT_PRODUCTION.with_lineage, late))
+    sums = warehouse.read(FACT_PRODUCTION).groupBy("date_key").agg(F.count("*"), F.sum("oil_bbl"))
+    assert sorted(listed(sums)) == [(20260101, 4, "5.00"), (20260102, 5, "8.00")]
+
+
+def test_a_refresh_of_distant_days_opens_only_their_downtime(warehouse):
+    def stops(first_id):
+        days = [f"2025-{month:02}-01" for month in range(1, 13)]
+        return [incident(first_id + number, 1, day, day, 2) for number, day in enumerate(days)]
+
+    def hours():
+        sums = kpi.downtime_of_days(warehouse, [20250101, 20251201])
+        assert {path.split("/")[-2] for path in sums.inputFiles()} == {"date_key=20250101", "date_key=20251201"}
+        return {total for (total,) in listed(sums, "downtime_hours")}
+
+    store(warehouse, FACT_DOWNTIME, stops(0))
+    assert hours() == {"2.00"}
+    store(warehouse, FACT_DOWNTIME, stops(100))
+    assert hours() == {"4.00"}
+    maintenance.cluster_table(warehouse, FACT_DOWNTIME)
+    assert hours() == {"4.00"}
+    maintenance.remove_duplicate_incidents(warehouse)
+    assert hours() == {"2.00"}
+    version = warehouse.version
+    assert hours() == {"2.00"} and warehouse.version == version
+
+
+DASHBOARD_QUERIES = [
+    reports.dashboard_totals,
+    reports.dashboard_asset_filter,
+    reports.daily_oil_trend,
+    reports.downtime_by_reason,
+    reports.daily_downtime_trend,
+    reports.dashboard_filtered_charts,
+]
+
+
+@pytest.mark.parametrize("query", DASHBOARD_QUERIES, ids=lambda query: query.__name__)
+def test_a_choice_of_assets_reaches_every_scan_of_the_facts(spark, awkward_dir, query):
+    plan = plan_of(query(spark, awkward_dir, ["W-8", "W-8", "unknown"]))
+    filters = re.findall(r"Location: .*/fact_\w+\.parquet.*\n(.*)", plan)
+    assert filters and all("EqualTo(asset_id,8)" in pushed for pushed in filters)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_large_choice_of_assets_gives_the_same_charts(spark, awkward_dir, monkeypatch, broadcast_rows):
+    expected = bag(reports.dashboard_filtered_charts(spark, awkward_dir))
+    monkeypatch.setattr(dashboard, "FILTER_IDS", 1)
+    monkeypatch.setattr(dashboard, "BROADCAST_ROWS", broadcast_rows)
+    assert bag(reports.dashboard_filtered_charts(spark, awkward_dir)) == expected
+    assert reports.dashboard_filtered_charts(spark, awkward_dir, []).isEmpty()
+
+
 def test_a_hot_day_is_written_by_several_tasks(warehouse, flood, configure):
     configure(AS_IF_LARGE)
     warehouse.append(FACT_PRODUCTION, validation.parse_production(flood).withColumn("asset_id", F.col("load_id")))
@@ -160,11 +237,23 @@ def test_crowded_slots_lose_no_link_when_they_are_shared_among_tasks(spark):
     starts = [(n, datetime(2026, 1, day, 23, 55) + timedelta(seconds=20 * n)) for n in fleet for day in (1, 3, 5)]
     links = [(left, right) for left, right in combinations(fleet, 2) if right - left <= 15]
     expected = [(n, 0, len(fleet), sum(n in link for link in links)) for n in fleet]
-    assert groups_of(spark, starts, tile_assets=4) == expected
+    assert groups_of(spark, starts, tile_assets=4, crowd_failures=1) == expected
+
+
+def test_sparse_failures_are_never_dealt_into_tiles(spark, monkeypatch):
+    count_as_bits, dealt = co_failures.repeated_coincidences, []
+
+    def counting(windows, points, *arguments):
+        dealt.append(points.count())
+        return count_as_bits(windows, points, *arguments)
+
+    monkeypatch.setattr(co_failures, "repeated_coincidences", counting)
+    starts = [(n, datetime(2026, month, 1) + timedelta(hours=n // 2)) for n in range(600) for month in (1, 2)]
+    assert groups_of(spark, starts) == [(n, n - n % 2, 2, 1) for n in range(600)] and dealt == [0]
 
 
-@pytest.mark.parametrize("tile_assets", [25, 1_000])
-def test_groups_equal_those_from_comparing_all_failures(spark, tile_assets):
+@pytest.mark.parametrize("tile_assets, crowd_failures", [(25, 1), (1_000, 1), (25, 15), (25, 1_000)])
+def test_groups_equal_those_from_comparing_all_failures(spark, tile_assets, crowd_failures):
     random = Random(8)
     # Failures crowd around midnights on both sides of 1970, and often lie exactly 300 or 301 seconds apart.
     offsets = (
@@ -183,4 +272,4 @@ def test_groups_equal_those_from_comparing_all_failures(spark, tile_assets):
         groups |= dict.fromkeys(united, united)
     expected = [(one, min(groups[one]), len(groups[one]), len(partners[one])) for one in sorted(partners)]
     assert len({group_id for _, group_id, *_ in expected}) > 3
-    assert groups_of(spark, starts, tile_assets=tile_assets) == expected
+    assert groups_of(spark, starts, tile_assets=tile_assets, crowd_failures=crowd_failures) == expected

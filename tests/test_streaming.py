@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import partial
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gaugebook.jobs.etl import add_calendar_days
 from gaugebook.schema import (
     ERROR_LOG,
     FACT_DOWNTIME,
@@ -176,3 +178,30 @@ def test_each_alert_is_raised_once_by_whichever_side_comes_last(mart, readings,
     incidents.send(raw_incident(11, "W-1", "2026-01-01 13:00", "2027-06-01"))
     raised = catch_up(mart, alerts.stream_readings_in_downtime, readings, incidents).read(alerts.DOWNTIME_ALERTS)
     assert sorted(listed(raised, "reading_load_id", "incident_load_id")) == [(1, 10), (2, 11), (3, 10)]
+
+
+def test_an_incident_that_spans_all_of_time_meets_earlier_and_later_readings(mart, readings, incidents):
+    readings.send(raw_reading(1, "W-1", "2026-01-01 06:00"), raw_reading(2, "W-2", "2026-01-01 06:00"))
+    catch_up(mart, alerts.stream_readings_in_downtime, readings, incidents)
+    incidents.send(*(raw_incident(load_id, "W-1", "0001-01-01", "9999-12-31") for load_id in range(10, 40)))
+    catch_up(mart, alerts.stream_readings_in_downtime, readings, incidents)
+    readings.send(raw_reading(3, "W-1", "2026-01-05 23:59:59"))
+    raised = catch_up(mart, alerts.stream_readings_in_downtime, readings, incidents).read(alerts.DOWNTIME_ALERTS)
+    assert bag(raised, "reading_load_id", "incident_load_id") == Counter(product((1, 3), range(10, 40)))
+
+
+def test_the_state_holds_one_entry_per_message_in_the_partitions_of_the_session(warehouse, incidents, configure):
+    configure({"spark.sql.shuffle.partitions": "3"})
+    incidents.send(*(outage(load_id, day=1 + load_id % 2) for load_id in range(500)))
+    query = ingest.stream_distinct_incidents(warehouse, incidents.stream())
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numShufflePartitions) == (2, 3)
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+
+
+def test_a_streamed_reading_that_lacked_its_day_is_loaded_when_the_day_is_added(mart, readings):
+    readings.send(raw_reading(2, "W-1", "2026-01-09", "2"), raw_reading(1, "W-1", "2026-01-09", "1"))
+    warehouse = catch_up(mart, ingest.stream_production_upsert, readings)
+    assert add_calendar_days(warehouse) == [20260109]
+    assert listed(warehouse.read(KPI_DAILY), "date_key", "oil_bbl_day") == [(20260109, "2.00")]
