@@ -35,13 +35,20 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix, each as often as it is to be read, so that every source meets its budget of words."""
-    return mix_documents(docs, queries.standard_targets(docs))
+    return mix_documents(docs, queries.STANDARD_MIX)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``lang`` and ``source``, with its token ``ids`` and their number, ``n_tokens``."""
-    ids = BpeTokenizer(spark, queries.word_tokenizer_path()).encode("text")
-    return docs.select("doc_id", "lang", "source", ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Each row's id, language and source, its token ``ids``, their number, and a digest of the text they decode to."""
+    tokens = BpeTokenizer(spark, queries.word_tokenizer_path()).round_trip("text")
+    return docs.select("doc_id", "lang", "source", tokens.alias("tokens")).select(
+        "doc_id",
+        "lang",
+        "source",
+        "tokens.ids",
+        F.size("tokens.ids").cast("long").alias("n_tokens"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

@@ -18,14 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.llm.joins import broadcast_if_small, kept_documents, row_identity
+from gaugebook.llm.joins import IDENTITY_TYPE, kept_documents, row_identity
 from gaugebook.llm.texts import SPACE, plain_text
+from gaugebook.operators.merge import broadcast_if_small
 from gaugebook.sources.scratch import materialize, materialized
 
 SALTS = 256
 
-_ROW_TYPE = "identity struct<doc_id: bigint, text_hash: bigint>, digest string"
-_COMBINED_TYPE = f"{_ROW_TYPE}, batch_winner bigint, keep_id bigint, group_size bigint, won boolean, content string"
+_COMBINED_TYPE = f"""identity {IDENTITY_TYPE}, digest string, batch_winner bigint, keeper {IDENTITY_TYPE},
+    group_size bigint, won boolean, content string"""
 
 
 def single_spaced(text: Column | str) -> Column:
@@ -51,13 +52,13 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     with materialized(rows.mapInArrow(_combine_batches, _COMBINED_TYPE)) as combined:
         winners = combined.where("won").withColumn("salt", F.pmod(F.xxhash64("batch_winner"), F.lit(salts)))
         outcomes = _combine_winners(_contested(winners.drop("identity", "won")))
-        keep_id = F.coalesce("final_id", "keep_id")
+        keeper = F.coalesce("final_keeper", "keeper")
         return materialize(
             combined.join(outcomes, "batch_winner", "left").select(
                 "identity.doc_id",
-                keep_id.alias("keep_id"),
+                keeper["doc_id"].alias("keep_id"),
                 F.coalesce("final_size", "group_size").alias("group_size"),
-                F.col("identity.doc_id").eqNullSafe(keep_id).alias("kept"),
+                (F.col("identity") == keeper).alias("kept"),
                 "digest",
                 "identity",
             )
@@ -70,19 +71,20 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _combine_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Point each row at the first of its batch with the same content. Only that one carries the content on."""
+    """Point each row at the least of its batch with the same content. Only that one carries the content on."""
     for batch in batches:
         groups = batch["content"].dictionary_encode().indices.to_numpy()
-        _, firsts, sizes = np.unique(groups, return_index=True, return_counts=True)
-        ids = pa.table({"group": groups, "id": batch["identity"].field("doc_id")})
-        least_ids = ids.group_by("group", use_threads=False).aggregate([("id", "min")]).sort_by("group")["id_min"]
+        by_identity = [(field.name, "ascending") for field in batch["identity"].type]
+        in_order = pc.sort_indices(batch["identity"], by_identity).to_numpy().astype(np.int64)
+        _, places, sizes = np.unique(groups[in_order], return_index=True, return_counts=True)
+        firsts = in_order[places]
         won = firsts[groups] == np.arange(len(groups))
         yield pa.record_batch(
             {
                 "identity": batch["identity"],
                 "digest": batch["digest"],
                 "batch_winner": batch["row"].take(firsts[groups]),
-                "keep_id": least_ids.combine_chunks().take(groups),
+                "keeper": batch["identity"].take(firsts[groups]),
                 "group_size": sizes[groups],
                 "won": won,
                 "content": pc.if_else(won, batch["content"], None),
@@ -103,18 +105,18 @@ def _contested(winners: DataFrame) -> DataFrame:
 
 
 def _combine_winners(winners: DataFrame) -> DataFrame:
-    """The ``final_id`` and ``final_size`` of each batch winner's whole group."""
+    """The ``final_keeper`` and ``final_size`` of each batch winner's whole group."""
     same_salt, same_text = Window.partitionBy("digest", "salt", "content"), Window.partitionBy("digest", "content")
     salted = winners.withColumns(
         {
             "salt_winner": F.min("batch_winner").over(same_salt),
-            "keep_id": F.min("keep_id").over(same_salt),
+            "keeper": F.min("keeper").over(same_salt),
             "group_size": F.sum("group_size").over(same_salt),
         }
     )
     final = salted.where(F.col("batch_winner") == F.col("salt_winner")).select(
         "salt_winner",
-        F.min("keep_id").over(same_text).alias("final_id"),
+        F.min("keeper").over(same_text).alias("final_keeper"),
         F.sum("group_size").over(same_text).alias("final_size"),
     )
     return salted.select("batch_winner", "salt_winner").join(final, "salt_winner").drop("salt_winner")

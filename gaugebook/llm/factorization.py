@@ -8,10 +8,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gaugebook.llm.texts import segment_of, segment_sums
+from gaugebook.llm.texts import offsets_of, segment_of, segment_sums
 
-STEPS = 300
-LEARNING_RATE = 0.1
+STEPS = 200
+LEARNING_RATE = 0.15
+# Training sees this many copies of each row, each without a random share of its features (dropout).
+COPIES = 4
+DROPPED_SHARE = 0.5
 
 
 class SparseRows(NamedTuple):
@@ -28,41 +31,11 @@ class FactorizationMachine(NamedTuple):
     weights: np.ndarray
     factors: np.ndarray
 
-    @classmethod
-    def fit(
-        cls, rows: SparseRows, labels: np.ndarray, n_features: int, rank: int, penalty: float
-    ) -> "FactorizationMachine":
-        """Minimise the summed log loss by Adam over all rows, from a fixed seed.
-
-        Each unit of weight, and of a feature's factor length, costs ``penalty``. Features that explain nothing
-        therefore end at zero, and thousands of them in a long row do not add up to a verdict.
-        """
-        bias = np.array([np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))])
-        weights, factors = np.zeros(n_features), np.random.default_rng(0).normal(0, 0.05, (rank, n_features))
-        optimisers = [_Adam(values) for values in (bias, weights, factors)]
-        owners, scales = segment_of(rows.starts), _pair_scales(rows)
-
-        def per_feature(values: np.ndarray) -> np.ndarray:
-            return np.bincount(rows.features, values[owners], n_features)
-
-        for step in range(STEPS):
-            rate = LEARNING_RATE * min(1, 4 * (1 - step / STEPS))
-            log_odds, sums = cls(bias[0], weights, factors)._forward(rows)
-            errors = _logistic(log_odds) - labels
-            own_part = per_feature(errors * scales) * factors
-            factor_slopes = np.array([per_feature(errors * scales * total) for total in sums]).reshape(factors.shape)
-            optimisers[0].descend(errors.sum(keepdims=True), rate)
-            shrink = penalty * optimisers[1].descend(per_feature(errors), rate)
-            weights -= np.clip(weights, -shrink, shrink)
-            lengths = np.linalg.norm(factors, axis=0) + 0.1
-            optimisers[2].descend(factor_slopes - own_part + penalty * factors / lengths, rate)
-        return cls(float(bias[0]), weights, factors)
-
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         """The chance of label 1 for each row."""
-        return _logistic(self._forward(rows)[0])
+        return _logistic(self.forward(rows)[0])
 
-    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
+    def forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
         """The rows' log odds, and their sums of each factor."""
         sums = [segment_sums(factor[rows.features], rows.starts) for factor in self.factors]
         squares = segment_sums((self.factors**2).sum(axis=0)[rows.features], rows.starts)
@@ -70,6 +43,44 @@ class FactorizationMachine(NamedTuple):
         return self.bias + segment_sums(self.weights[rows.features], rows.starts) + pairs * _pair_scales(rows), sums
 
 
+def fit_machine(
+    rows: SparseRows, labels: np.ndarray, n_features: int, rank: int, penalty: float
+) -> FactorizationMachine:
+    """Minimise the summed log loss by Adam over all rows, from a fixed seed.
+
+    Each unit of weight, and of a feature's factor length, costs ``penalty``. Features that explain nothing therefore
+    end at zero, and thousands of them in a long row do not add up to a verdict. Dropout makes a telling feature
+    count by itself, even if in training it always came with others.
+    """
+    random = np.random.default_rng(0)
+    rows, labels, penalty = _thinned_copies(rows, random), np.tile(labels, COPIES), penalty * COPIES
+    bias = np.array([np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))])
+    weights, factors = np.zeros(n_features), random.normal(0, 0.05, (rank, n_features))
+    bias_steps, weight_steps, factor_steps = _Adam(bias), _Adam(weights), _Adam(factors)
+    owners, scales = segment_of(rows.starts), _pair_scales(rows)
+
+    def per_feature(values: np.ndarray) -> np.ndarray:
+        return np.bincount(rows.features, values[owners], n_features)
+
+    for step in range(STEPS):
+        rate = LEARNING_RATE * min(1, 4 * (1 - step / STEPS))
+        log_odds, sums = FactorizationMachine(bias[0], weights, factors).forward(rows)
+        errors = _logistic(log_odds) - labels
+        with_all = np.array([per_feature(errors * scales * total) for total in sums]).reshape(factors.shape)
+        with_itself = per_feature(errors * scales) * factors
+        factor_steps.descend(with_all - with_itself + penalty * factors / (np.linalg.norm(factors, axis=0) + 0.1), rate)
+        bias_steps.descend(errors.sum(keepdims=True), rate)
+        shrinkage = penalty * weight_steps.descend(per_feature(errors), rate)
+        weights -= np.clip(weights, -shrinkage, shrinkage)
+    return FactorizationMachine(float(bias[0]), weights, factors)
+
+
+def _thinned_copies(rows: SparseRows, random: np.random.Generator) -> SparseRows:
+    stays = random.random(COPIES * len(rows.features), np.float32) >= DROPPED_SHARE
+    starts = offsets_of(np.tile(np.diff(rows.starts), COPIES))
+    return SparseRows(np.tile(rows.features, COPIES)[stays], offsets_of(stays)[starts])
+
+
 class _Adam:
     """Moves an array in place against its slopes, by steps scaled to their recent size."""
 

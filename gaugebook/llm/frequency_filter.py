@@ -48,19 +48,22 @@ def build_block(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return words
 
 
-def read_levels(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The level of each key in a block."""
-    levels, rising = np.zeros(len(keys), np.uint8), np.arange(len(keys) if len(words) else 0)
+def read_levels(words: np.ndarray, keys: np.ndarray, block_starts: np.ndarray | None = None) -> np.ndarray:
+    """The level of each key in one block, or in all blocks laid end to end with their ``block_starts``."""
+    block_starts = np.array([0, len(words)]) if block_starts is None else block_starts
+    blocks = slot_of(keys, len(block_starts) - 1)
+    starts, sizes = block_starts[blocks], np.diff(block_starts)[blocks]
+    levels, rising = np.zeros(len(keys), np.uint8), np.flatnonzero(sizes)
     for level in range(1, MAX_LEVEL + 1):
         if not len(rising):
             break
-        places, bits = _probe(keys[rising], level, len(words))
-        rising = rising[words[places] & bits == bits]
+        places, bits = _probe(keys[rising], level, sizes[rising])
+        rising = rising[words[starts[rising] + places] & bits == bits]
         levels[rising] = level
     return levels
 
 
-def _probe(keys: np.ndarray, level: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+def _probe(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The word, and the bits in it, that stand for each key having reached a level."""
     hashes = chain(keys, level)
     bits = np.zeros(len(keys), np.uint64)

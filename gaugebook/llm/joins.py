@@ -5,17 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugebook.operators.merge import broadcast_if_small
 from gaugebook.sources.scratch import materialize
 
-# Rows of a few fixed-width columns that may be broadcast: some tens of megabytes.
-BROADCAST_ROWS = 500_000
 # One salt for each bit of a long.
 SALTS = 64
 
-
-def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their counted number allows it. Otherwise the join shuffles."""
-    return F.broadcast(rows) if count <= BROADCAST_ROWS else rows
+IDENTITY_TYPE = "struct<lacks_id: boolean, doc_id: bigint, text_hash: bigint>"
 
 
 def with_group_totals(
@@ -43,8 +39,12 @@ def binary_labels(labels: DataFrame, name: str) -> DataFrame:
 
 
 def row_identity() -> Column:
-    """What tells documents apart even if ids are missing or used twice. Only repeats of one row share it."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """What tells documents apart even if ids are missing or used twice. Only repeats of one row share it.
+
+    It sorts by id with null last, so the least identity of a group is the row that stays.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    return F.struct(doc_id.isNull().alias("lacks_id"), doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.llm.joins import broadcast_if_small
+from gaugebook.llm.joins import with_group_totals
 from gaugebook.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templates
 from gaugebook.llm.texts import plain_text
+from gaugebook.operators.merge import broadcast_if_small
 from gaugebook.sources.scratch import materialize
 
 UNRECOGNISED = "NOASSERTION"
@@ -119,17 +120,23 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_cosine: float)
 def _inherited(stated: DataFrame) -> DataFrame:
     """For each ``row`` without a licence, what its nearest licence file states.
 
-    Each of a file's ancestors is looked up. Where licence files are too many to broadcast, adaptive execution splits
-    the folders that hold a large share of all files.
+    Each of a file's ancestors is looked up. The join is salted, because the top folders hold most of all files.
     """
     names = F.array_remove(F.array_remove(F.split("path", "/"), ""), ".")
-    depths = F.sequence(F.lit(0), F.greatest(F.size(names) - 1, F.lit(0)))
-    ancestors = F.transform(depths, lambda depth: F.array_join(F.slice(names, 1, depth), "/"))
-    grant = F.struct("license", "cosine", F.col("path").alias("license_path"))
-    folders = materialize(
-        stated.where("is_license_file")
-        .groupBy(F.element_at(ancestors, -1).alias("folder"))
-        .agg(F.min_by(grant, F.struct(-F.zeroifnull("cosine"), "path", "license")).alias("grant"))
+    depths = F.sequence(F.lit(0), F.greatest(F.size("names") - 1, F.lit(0)))
+    ancestors = F.transform(depths, lambda depth: F.array_join(F.slice("names", 1, depth), "/"))
+    located = stated.withColumn("names", names)
+    heirs = located.where(F.col("license").isNull()).select("row", F.posexplode(ancestors).alias("depth", "folder"))
+    license_files = located.where("is_license_file").select(
+        F.element_at(ancestors, -1).alias("folder"),
+        F.struct("license", "cosine", F.col("path").alias("license_path")).alias("grant"),
+        F.struct(-F.zeroifnull("cosine"), "path", "license").alias("preference"),
     )
-    heirs = stated.where(F.col("license").isNull()).select("row", F.posexplode(ancestors).alias("depth", "folder"))
-    return heirs.join(folders, "folder").groupBy("row").agg(F.max_by("grant", "depth").alias("inherited"))
+    looked_up = with_group_totals(
+        heirs.unionByName(license_files, allowMissingColumns=True),
+        ["folder"],
+        "row",
+        {"best": F.min_by("grant", "preference")},
+        having=F.col("best").isNotNull(),
+    )
+    return looked_up.dropna(subset="row").groupBy("row").agg(F.max_by("best", "depth").alias("inherited"))

@@ -14,6 +14,7 @@ and each group of texts sends its distinct n-grams there to be probed. Both ways
 
 import math
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -45,16 +46,17 @@ PRIOR_SHARE = 1.0
 # The text whose n-grams make one block of the filter: about a million of them.
 BLOCK_TEXT_BYTES = 8 << 20
 BROADCAST_FILTER_BYTES = 128 << 20
-BROADCAST_TOKENS = 1_000_000
+BROADCAST_TOKENS = 250_000
 
 _END = np.uint64(0x8000000000000001)
 _SCORES_TYPE = "n_tokens bigint, score double, n_common bigint, common_log_counts double, rare_tokens array<bigint>"
 _BUILT_TYPE = "block int, words binary, size bigint, vocabulary array<struct<token: bigint, count: bigint>>"
 _COUNTS = np.dtype([("key", "<u8"), ("count", "<u4")])
+_BATCHES_PER_SUM = 16
 
 
 class NgramModel(NamedTuple):
-    """The filter's ``blocks`` (``block``, ``words``) and the exact ``vocabulary`` (``token``, ``count``), as tables."""
+    """The filter's ``blocks`` (``block``, ``words``, ``size``) and the exact ``vocabulary`` (``token``, ``count``)."""
 
     blocks: DataFrame
     n_blocks: int
@@ -76,7 +78,7 @@ def fit_ngram_model(docs: DataFrame, block_text_bytes: int = BLOCK_TEXT_BYTES) -
     vocabulary = built.select(F.inline("vocabulary"))
     n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     filter_bytes = built.agg(F.zeroifnull(F.sum("size"))).first()[0]
-    return NgramModel(built.select("block", "words"), n_blocks, filter_bytes, vocabulary, n_tokens, n_distinct)
+    return NgramModel(built.drop("vocabulary"), n_blocks, filter_bytes, vocabulary, n_tokens, n_distinct)
 
 
 def score_texts(
@@ -164,9 +166,10 @@ def _count(batches: Iterator[pa.RecordBatch], n_blocks: int) -> Iterator[pa.Reco
 def _build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum a block's counts as they arrive. Returns its part of the filter and of the vocabulary."""
     totals = {order: (np.zeros(0, np.uint64), np.zeros(0, np.int64)) for order in (1, 2)}
-    for batch in batches:
+    for some in batched(batches, _BATCHES_PER_SUM):
+        rows = pa.Table.from_batches(some)
         for order, (keys, counts) in totals.items():
-            more = np.frombuffer(b"".join(batch["counts"].filter(pc.equal(batch["order"], order)).to_pylist()), _COUNTS)
+            more = np.frombuffer(b"".join(rows["counts"].filter(pc.equal(rows["order"], order)).to_pylist()), _COUNTS)
             totals[order] = sum_by_key(np.concatenate([keys, more["key"]]), np.concatenate([counts, more["count"]]))
     words = build_block(*(np.concatenate(parts) for parts in zip(*totals.values())))
     vocabulary = struct_of(token=totals[1][0].view(np.int64), count=totals[1][1])
@@ -221,17 +224,16 @@ class _Scorer(NamedTuple):
 
 
 def _score_by_broadcast(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
-    n_blocks = model.n_blocks
-    blocks = {row.block: bytes(row.words) for row in model.blocks.toLocalIterator()}
-    shared = texts.sparkSession.sparkContext.broadcast(blocks)
+    sizes = dict(model.blocks.select("block", "size").collect())
+    starts = offsets_of([sizes.get(block, 0) // 8 for block in range(model.n_blocks)])
+    words = np.zeros(starts[-1], np.uint64)
+    for row in model.blocks.toLocalIterator():
+        words[starts[row.block] : starts[row.block + 1]] = np.frombuffer(row.words, np.uint64)
+    shared = texts.sparkSession.sparkContext.broadcast(words)
 
     def score(piece: pa.Array) -> pa.Array:
         ngrams = _ngrams(piece)
-        levels = (
-            read_levels(np.frombuffer(shared.value.get(block, b""), np.uint64), ngrams.keys[part])
-            for block, part in block_ranges(ngrams.keys, n_blocks)
-        )
-        return scorer(ngrams, np.concatenate(list(levels)))
+        return scorer(ngrams, read_levels(shared.value, ngrams.keys, starts))
 
     return texts.select("doc_id", map_texts(score, "text", _SCORES_TYPE).alias("scores")).select("doc_id", "scores.*")
 
@@ -256,7 +258,7 @@ def _score_by_shuffle(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> D
     answers = (
         grouped.groupBy("group")
         .applyInArrow(ask, "block int, group bigint, words binary")
-        .unionByName(model.blocks, allowMissingColumns=True)
+        .unionByName(model.blocks.drop("size"), allowMissingColumns=True)
         .repartition("block")
         .sortWithinPartitions("block", "group")
         .mapInArrow(_answer, "block int, group bigint, levels binary")

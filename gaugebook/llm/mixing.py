@@ -3,51 +3,92 @@
 Each document gets a random key from a hash of its id. A source is read in the order of these keys, as many whole
 times as its budget allows, and once more up to the word at which the budget ends. That needs each document's prefix
 sum. Since the keys are uniform, equal key ranges hold equally many documents: each range is sorted and summed by
-itself, and starts from the totals of the ranges before it. No source is ever sorted in one task.
+itself, and starts from the totals of the ranges before it. No source is sorted in one task, and no text is sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.llm.joins import broadcast_if_small
+from gaugebook.functions.numbers import whole_quotient
+from gaugebook.llm.joins import row_identity
 from gaugebook.llm.texts import SPACE, WORD, plain_text, word_count
+from gaugebook.operators.merge import broadcast_if_small
 from gaugebook.operators.running import running, total_before, with_range_blocks
 from gaugebook.sources.scratch import materialize
 
 # The documents of a source that one key range holds on average.
-RANGE_DOCUMENTS = 1000
+RANGE_DOCUMENTS = 250
 MAX_RANGES = 1 << 20
 
 
-def source_sizes(docs: DataFrame) -> DataFrame:
-    """Each ``source`` with its number of ``documents`` and of words, ``source_size``. Null is a source too."""
-    sized = docs.select("source", word_count("text").alias("size"))
-    return materialize(sized.groupBy("source").agg(F.count("*").alias("documents"), F.sum("size").alias("source_size")))
+class Recipe(NamedTuple):
+    """What a mix is to hold.
 
+    ``weights`` are given by source, or as a list that is dealt out in turn to the sources in the order of their names'
+    code points, with null last. The sources divide a ``share`` of all words by weight. A source's target stops at
+    ``max_epochs`` times its size, and the excess goes to the others. One without a weight above zero gets nothing.
+    """
 
-def with_repeating_weights(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
-    """Deal the weights out to the sources in turn, in the order of their names' code points, with null last."""
-    ordered = sources.withColumns({"_all": F.lit(0), "_is_null": F.col("source").isNull()})
-    order = ["_is_null", "source"]
-    blocks = with_range_blocks(ordered, [], order, "_block")
-    ranked = running(blocks, ["_all"], "_block", order, {"rank": total_before(F.lit(1))})
-    weight = F.lit([float(weight) for weight in weights])[F.pmod("rank", F.lit(len(weights))).cast("int")]
-    return materialize(ranked.select(*sources.columns, weight.alias("weight")))
+    weights: Mapping[str | None, float] | Sequence[float]
+    share: float = 1.0
+    max_epochs: float = 3
+    seed: int = 0
+
+
+def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each row's ``doc_id``, ``size`` in words, its source's ``source_size`` and ``target``, and its words ``taken``.
+
+    A source's taken words, repeats counted, equal its target rounded to a word. The same seed gives the same plan
+    however the rows are partitioned. Null is a source like any other, a null text has no words, and repeats of a row
+    count as documents of their own.
+    """
+    taken = F.col("epochs") * F.col("size") + F.greatest(F.least("words_left", "size"), F.lit(0))
+    plan = _with_budgets_left(docs, recipe)
+    return plan.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "origin.source")
+
+
+def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """The rows of `plan_mix` themselves, with all their columns: one for each time that a document is taken.
+
+    At most one row per source is cut short, and its ``n_chars``, if there is such a column, follows. Documents without
+    words fill no budget and are left out. The texts only have to meet the key at which their source's budget ends.
+    """
+    left, size, key, epochs = F.col("words_left"), F.col("size"), F.col("key"), F.col("epochs")
+    last = F.max(F.when(left > 0, F.struct(key, left, size))).alias("last")
+    cuts = materialize(_with_budgets_left(docs, recipe).where(size > 0).groupBy("origin", epochs).agg(last))
+    rows = (
+        docs.where(F.col("text").rlike(WORD))
+        .select(F.struct("source").alias("origin"), _key(recipe).alias("key"), F.struct("*").alias("document"))
+        .join(broadcast_if_small(cuts, cuts.count()), "origin")
+    )
+    whole = _repeated(rows, epochs + F.when(key < F.col("last.key"), 1).otherwise(0))
+
+    # Repeats of a row share their key, so the last key may have words left for several whole copies.
+    at_cut = materialize(rows.where(key == F.col("last.key")).dropDuplicates(["origin"]).select("document", "last.*"))
+    spaced_words = F.regexp_extract_all(plain_text("document.text"), F.lit(rf"\G{SPACE}*+{WORD}"), 0)
+    beginning = F.array_join(F.slice(spaced_words, 1, (left % size).cast("int")), "")
+    cut = F.col("document").withField("text", beginning)
+    if "n_chars" in docs.columns:
+        cut = cut.withField("n_chars", F.length(beginning).cast(docs.schema["n_chars"].dataType))
+    cut_short = at_cut.where(left % size > 0).select(cut.alias("document")).select("document.*")
+    return whole.union(_repeated(at_cut, whole_quotient(left, size))).union(cut_short)
 
 
-def with_targets(sources: DataFrame, share: float = 1.0, max_epochs: float = 3) -> DataFrame:
-    """Divide a ``share`` of all words among `source_sizes` by their ``weight``, as each one's ``target``.
+def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each ``origin`` with its ``documents``, ``source_size``, ``weight``, ``target`` and whole-numbered ``budget``.
 
-    A target stops at ``max_epochs`` times its source's size, and the excess goes to the others by weight. A source
-    whose weight is null or not above zero gets nothing.
+    The words per unit of weight are raised until the sources that they do not fill take up all the rest.
     """
-    weight, limit = F.greatest("weight", F.lit(0.0)), F.col("source_size") * float(max_epochs)
+    sources = sizes.groupBy("origin").agg(F.count("*").alias("documents"), F.sum("size").alias("source_size"))
+    sources = materialize(_with_weights(sources, recipe.weights))
+    weight, limit = F.greatest("weight", F.lit(0.0)), F.col("source_size") * float(recipe.max_epochs)
     words_per_weight = 0.0
     while True:
         is_full = limit <= weight * words_per_weight
-        rest = F.sum("source_size") * float(share) - F.sum(F.when(is_full, limit).otherwise(0))
+        rest = F.sum("source_size") * float(recipe.share) - F.sum(F.when(is_full, limit).otherwise(0))
         raised = sources.agg(F.try_divide(rest, F.sum(F.when(~is_full, weight)))).first()[0]
         if raised is None or raised <= words_per_weight:
             target = F.least(limit, weight * words_per_weight)
@@ -56,52 +97,35 @@ def with_targets(sources: DataFrame, share: float = 1.0, max_epochs: float = 3)
         words_per_weight = raised
 
 
-def plan_mix(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """Each row's ``doc_id``, ``size`` in words, its source's ``source_size`` and ``target``, and its words ``taken``.
+def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
+    name = F.col("origin.source")
+    if isinstance(weights, Mapping):
+        choices = (F.when(name.eqNullSafe(source), float(weight)) for source, weight in weights.items())
+        return sources.withColumn("weight", F.coalesce(*choices, F.lit(0.0)))
+    order = ["is_null", "origin"]
+    blocks = with_range_blocks(sources.withColumns({"corpus": F.lit(0), "is_null": name.isNull()}), [], order, "block")
+    ranked = running(blocks, ["corpus"], "block", order, {"rank": total_before(F.lit(1))})
+    weight = F.lit([float(weight) for weight in weights])[F.pmod("rank", F.lit(len(weights))).cast("int")]
+    return ranked.select(*sources.columns, weight.alias("weight"))
 
-    ``targets`` comes from `with_targets` for these documents. A source's taken words, repeats counted, equal its
-    target rounded to a word. The same seed gives the same plan however the rows are partitioned. A null text has no
-    words, and repeats of a row count as documents of their own.
-    """
-    return _taken(docs, targets, seed, F.struct("doc_id")).select(
-        "document.doc_id", "size", "source_size", "target", "taken", "source"
-    )
 
+def _key(recipe: Recipe) -> Column:
+    return F.struct(F.xxhash64(F.lit(recipe.seed), "doc_id").alias("draw"), row_identity().alias("identity"))
 
-def mix_documents(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """The rows of `plan_mix` themselves, with all their columns: one for each time that a document is taken.
 
-    At most one row per source is cut short, and its ``n_chars``, if there is such a column, follows. Documents without
-    words fill no budget and are left out.
-    """
-    size, taken, text = F.col("size"), F.col("taken"), F.col("document.text")
-    epochs = _taken(docs, targets, seed, F.struct("*")).where(taken > 0)
-    epochs = epochs.withColumn("left", F.explode(F.sequence(taken, F.lit(1), -size)))
-    words_with_spaces = F.regexp_extract_all(plain_text(text), F.lit(rf"\G{SPACE}*+{WORD}"), 0)
-    beginning = F.array_join(F.slice(words_with_spaces, 1, F.col("left").cast("int")), "")
-    cut = F.col("document").withField("text", beginning)
-    if "n_chars" in docs.columns:
-        cut = cut.withField("n_chars", F.length(beginning).cast(docs.schema["n_chars"].dataType))
-    return epochs.select(F.when(F.col("left") < size, cut).otherwise(F.col("document")).alias("row")).select("row.*")
-
-
-def _taken(docs: DataFrame, targets: DataFrame, seed: int, document: Column) -> DataFrame:
-    """The plan, with ``document`` carried through its one shuffle."""
-    origin = F.struct("source").alias("origin")
-    budgets = targets.select(origin, "documents", "source_size", "target", "budget")
-    keyed = docs.select(
-        origin,
-        "source",
-        document.alias("document"),
-        word_count("text").alias("size"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("key"),
-        F.xxhash64("text").alias("text_hash"),
-    ).join(broadcast_if_small(budgets, targets.count()), "origin")
+def _with_budgets_left(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each row with its source's whole ``epochs``, and the budget's ``words_left`` when the next reaches it."""
+    origin, size = F.struct("source").alias("origin"), word_count("text").alias("size")
+    sizes = materialize(docs.select("doc_id", origin, size, _key(recipe).alias("key")))
+    targets = source_targets(sizes, recipe)
     n_ranges = F.least(F.ceil(F.col("documents") / RANGE_DOCUMENTS), F.lit(MAX_RANGES))
-    ranged = keyed.withColumn("range", F.shiftright(F.shiftright("key", 32) * n_ranges, 32))
-    summed = running(ranged, ["origin"], "range", ["key", "text_hash"], {"before": total_before("size")})
+    key_range = F.shiftright(F.shiftright("key.draw", 32) * n_ranges, 32)
+    ranged = sizes.join(broadcast_if_small(targets, targets.count()), "origin").withColumn("range", key_range)
+    budget, source_size = F.col("budget"), F.greatest("source_size", F.lit(1))
+    return running(ranged, ["origin"], "range", ["key"], {"before": total_before("size")}).withColumns(
+        {"epochs": whole_quotient(budget, source_size), "words_left": budget % source_size - F.col("before")}
+    )
+
 
-    size, source_size = F.col("size"), F.greatest("source_size", F.lit(1))
-    whole_epochs, last_epoch = F.call_function("div", F.col("budget"), source_size), F.col("budget") % source_size
-    in_last_epoch = F.greatest(F.least(last_epoch - F.col("before"), size), F.lit(0))
-    return summed.withColumn("taken", whole_epochs * size + in_last_epoch)
+def _repeated(rows: DataFrame, times: Column) -> DataFrame:
+    return rows.select("document", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("document.*")

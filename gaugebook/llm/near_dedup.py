@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.llm import minhash
-from gaugebook.llm.joins import broadcast_if_small, kept_documents, row_identity, with_group_totals
+from gaugebook.llm.joins import kept_documents, row_identity, with_group_totals
 from gaugebook.llm.texts import map_texts, uniform
 from gaugebook.operators.components import connected_components
+from gaugebook.operators.merge import broadcast_if_small
 from gaugebook.sources.scratch import materialize, materialized
 
 # The number of centres that a bucket may have grows by this factor from sweep to sweep.
@@ -48,10 +49,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
         nodes = members.where(F.col("row") == F.col("node"))
         labels = _link_nodes(docs, nodes, Fraction(similarity).limit_denominator(1_000_000), shingle_words)
         labelled = _with_component(members.select("row", "node", "identity", "n_shingles"), labels)
-        grouped = with_group_totals(labelled, ["component"], "row", {"component_id": F.min("identity.doc_id")})
-        wordless = rows.where(F.col("n_shingles") == 0).withColumn("component_id", F.col("identity.doc_id"))
-        kept = F.col("identity.doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-        columns = ["identity.doc_id", "n_shingles", "component_id", kept, "identity"]
+        grouped = with_group_totals(labelled, ["component"], "row", {"keeper": F.min("identity")})
+        wordless = rows.where(F.col("n_shingles") == 0).withColumn("keeper", F.col("identity"))
+        kept = (F.col("identity") == F.col("keeper")).alias("kept")
+        columns = ["identity.doc_id", "n_shingles", F.col("keeper.doc_id").alias("component_id"), kept, "identity"]
         return materialize(grouped.select(columns).unionByName(wordless.select(columns)))
 
 
@@ -83,17 +84,20 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, threshold: Fraction, shingle_
         links = materialize(_confirmed(_best_centres(buckets, outlines, threshold), sets, threshold))
         labels, waiting, quota = _components(links), buckets.select("bucket", "node"), CENTRE_GROWTH
         while True:
-            unsettled = materialize(_unsettled_members(waiting, labels, quota).join(outlines, "node"))
-            most_strays = unsettled.agg(F.max("strays")).first()[0]
-            if most_strays is None:
+            members = _with_component(waiting, labels)
+            unsettled = materialize(_unsettled_buckets(members))
+            n_unsettled, most_strays = unsettled.agg(F.count("*"), F.max("strays")).first()
+            if not n_unsettled:
                 return labels
-            edges = materialize(_further_stars(unsettled, threshold))
+            members = members.join(broadcast_if_small(unsettled, n_unsettled), "bucket")
+            members = materialize(members.withColumn("is_centre", _is_centre(quota)).join(outlines, "node"))
+            edges = materialize(_further_stars(members, threshold))
             if not edges.isEmpty():
                 links = links.unionByName(materialize(_confirmed(edges, sets, threshold)))
                 labels = _components(links)
             if most_strays <= quota:
                 return labels
-            waiting, quota = unsettled.where(~F.col("is_centre")).select("bucket", "node"), quota * CENTRE_GROWTH
+            waiting, quota = members.where(~F.col("is_centre")).select("bucket", "node"), quota * CENTRE_GROWTH
 
 
 def _full_sets(docs: DataFrame, candidates: DataFrame, n_candidates: int, shingle_words: int) -> DataFrame:
@@ -133,18 +137,23 @@ def _best_centres(buckets: DataFrame, outlines: DataFrame, threshold: Fraction)
     )
 
 
-def _unsettled_members(waiting: DataFrame, labels: DataFrame, quota: int) -> DataFrame:
-    """The members of buckets that span several components. About ``quota`` of a bucket's ``strays`` become centres."""
-    sized = with_group_totals(
-        _with_component(waiting, labels),
-        ["bucket"],
-        "node",
-        {"members": F.count("*"), "main": F.mode("component", True), "mixed": F.min("component") < F.max("component")},
-        having=F.col("mixed"),
+def _unsettled_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that span several components: their ``members``, ``main`` component and the ``strays`` outside it."""
+    parts = members.groupBy("bucket", "component").count()
+    return (
+        parts.groupBy("bucket")
+        .agg(
+            F.sum("count").alias("members"),
+            F.max_by("component", "count").alias("main"),
+            (F.sum("count") - F.max("count")).alias("strays"),
+        )
+        .where(F.col("strays") > 0)
     )
-    is_stray = F.col("component") != F.col("main")
-    counted = with_group_totals(materialize(sized), ["bucket"], "node", {"strays": F.count_if(is_stray)})
-    return counted.withColumn("is_centre", is_stray & (uniform("node", F.lit(quota)) * F.col("strays") < quota))
+
+
+def _is_centre(quota: int) -> Column:
+    """True for about ``quota`` of a bucket's strays, and for all of them if it has no more."""
+    return (F.col("component") != F.col("main")) & (uniform("node", F.lit(quota)) * F.col("strays") < quota)
 
 
 def _further_stars(members: DataFrame, threshold: Fraction) -> DataFrame:

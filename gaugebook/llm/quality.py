@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.llm.binomial import lower_tail
-from gaugebook.llm.joins import binary_labels, broadcast_if_small
+from gaugebook.llm.joins import binary_labels
 from gaugebook.llm.texts import WORD, plain_text
+from gaugebook.operators.merge import broadcast_if_small
 from gaugebook.sources.scratch import materialize
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+# A power of two, so that the hash of a window is built by doubling.
 REPEAT_WINDOW = 8
 SYMBOL = r"[#*$%&|<>]"
 
@@ -167,7 +169,14 @@ def _repeated_words(words: Column) -> Column:
     n_windows = F.size(words) - REPEAT_WINDOW + 1
 
     def window(start: Column) -> Column:
-        return F.array_join(F.slice(words, start, REPEAT_WINDOW), " ")
+        # Inside a loop, slicing would copy the whole array for every window.
+        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+
+    def doubled(hashes: Column, width: int) -> Column:
+        def with_next(runs: Column) -> Column:
+            return F.zip_with(runs, F.slice(runs, width + 1, F.size(runs)), lambda run, rest: F.xxhash64(run, rest))
+
+        return hashes if width == REPEAT_WINDOW else doubled(_let(hashes, with_next), 2 * width)
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -179,8 +188,8 @@ def _repeated_words(words: Column) -> Column:
         new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
 
-    starts = F.sequence(F.lit(1), n_windows)
-    all_differ = F.size(F.array_distinct(F.transform(starts, lambda start: F.xxhash64(window(start))))) == n_windows
+    starts = F.sequence(F.lit(0), n_windows - 1)
+    all_differ = F.size(F.array_distinct(F.slice(doubled(words, 1), 1, n_windows))) == n_windows
     entries = F.transform(starts, lambda start: F.struct(window(start).alias("words"), start.alias("start")))
     count = _let(_let(F.sort_array(entries), repeated_starts), covered)
     return F.when(n_windows < 2, 0).when(all_differ, 0).otherwise(count)

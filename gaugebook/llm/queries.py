@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from gaugebook.llm import bpe, credentials, exact_dedup, language, lm_scoring, mixing, near_dedup, quality, toxicity
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-SOURCE_WEIGHTS = (5, 2, 1)
+# As many words as the corpus has, with no source read more than three times.
+STANDARD_MIX = mixing.Recipe(weights=(5, 2, 1), share=1.0, max_epochs=3)
 
 _WORDS = r"regexp_extract_all(coalesce({}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_WORDS = _WORDS.format("translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')")
@@ -33,11 +34,6 @@ def word_tokenizer_path(tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
 
 
-def standard_targets(docs: DataFrame) -> DataFrame:
-    """As many words as the corpus has, shared out by `SOURCE_WEIGHTS`, with no source read more than three times."""
-    return mixing.with_targets(mixing.with_repeating_weights(mixing.source_sizes(docs), SOURCE_WEIGHTS), 1.0, 3)
-
-
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a row's id falls into one of some equal folds. A null id is in none."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
@@ -64,9 +60,8 @@ FROM (SELECT doc_id, source, len({_WORDS.format("text")}) AS size FROM documents
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the mix to the `standard_targets` takes."""
-    docs = read_documents(spark, data_dir)
-    return mixing.plan_mix(docs, standard_targets(docs))
+    """How many words of each document the `STANDARD_MIX` takes."""
+    return mixing.plan_mix(read_documents(spark, data_dir), STANDARD_MIX)
 
 
 SECRET_COUNTS_SQL = r"""
@@ -101,20 +96,20 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BASE_QUALITY_SQL = rf"""
-WITH parts AS (
-  SELECT doc_id, coalesce(text, '') AS text, {_WORDS.format("text")} AS words,
+WITH parts AS MATERIALIZED (
+  SELECT row_number() OVER () AS number, doc_id, coalesce(text, '') AS text, {_WORDS.format("text")} AS words,
     [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
   FROM documents),
-repeated AS (
-  SELECT doc_id, start FROM parts, unnest(range(1, len(words) - 6)) AS starts(start)
-  QUALIFY count(*) OVER (PARTITION BY doc_id, words[start:start + 7]) > 1),
-covered AS (
-  SELECT doc_id, count(DISTINCT place) AS n FROM repeated, unnest(range(start, start + 8)) AS places(place)
-  GROUP BY ALL)
+placed AS (SELECT number, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts),
+windows AS (
+  SELECT number, place, list(word) OVER (PARTITION BY number ORDER BY place ROWS 7 PRECEDING) AS words
+  FROM placed QUALIFY place >= 8),
+repeated AS (SELECT number, place FROM windows QUALIFY count(*) OVER (PARTITION BY number, words) > 1),
+covered AS (SELECT number, count(DISTINCT place - back) AS n FROM repeated, range(8) AS steps(back) GROUP BY ALL)
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
   len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
   coalesce(n, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
-FROM parts LEFT JOIN covered USING (doc_id)
+FROM parts LEFT JOIN covered USING (number)
 """
 
 
@@ -148,8 +143,8 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 EQUAL_TEXTS_SQL = r"""
-SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = keep_id AS kept,
-  sha256(content) AS text_sha256
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+  doc_id IS NOT DISTINCT FROM keep_id AS kept, sha256(content) AS text_sha256
 FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents)
 WINDOW same AS (PARTITION BY content)
 """
@@ -162,21 +157,24 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SIMILAR_TEXTS_SQL = f"""
-WITH RECURSIVE texts AS (SELECT doc_id, {_LOWER_WORDS} AS words FROM documents),
+WITH RECURSIVE texts AS MATERIALIZED (
+  SELECT row_number() OVER () AS number, doc_id, {_LOWER_WORDS} AS words FROM documents),
+placed AS (SELECT number, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 shingles AS (
-  SELECT DISTINCT doc_id, array_to_string(words[start:start + 4], ' ') AS shingle
-  FROM texts, unnest(range(1, greatest(len(words) - 3, 2))) AS starts(start) WHERE len(words) > 0),
-sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY ALL),
+  SELECT DISTINCT number, string_agg(word, ' ') OVER (PARTITION BY number ORDER BY place ROWS 4 PRECEDING) AS shingle
+  FROM placed QUALIFY place >= least(n, 5)),
+sizes AS (SELECT number, count(*) AS n FROM shingles GROUP BY ALL),
 shared AS (
-  SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
+  SELECT a.number AS one, b.number AS other, count(*) AS n
   FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
-links AS (
-  SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+links AS MATERIALIZED (
+  SELECT one, other FROM shared JOIN sizes a ON a.number = one JOIN sizes b ON b.number = other
   WHERE 100 * shared.n >= 85 * (a.n + b.n - shared.n)),
-reach(doc_id, reached) AS (
-  SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, other FROM reach JOIN links ON one = reached)
-SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(reached) AS component_id, doc_id = component_id AS kept
-FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
+reach(number, reached) AS (
+  SELECT number, doc_id FROM texts UNION SELECT other, reached FROM reach JOIN links ON one = number)
+SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(reached) AS component_id,
+  doc_id IS NOT DISTINCT FROM component_id AS kept
+FROM texts JOIN reach USING (number) LEFT JOIN sizes USING (number) GROUP BY number, doc_id
 """
 
 

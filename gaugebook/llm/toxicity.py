@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.llm.factorization import FactorizationMachine, SparseRows
-from gaugebook.llm.joins import binary_labels, broadcast_if_small
+from gaugebook.llm.factorization import FactorizationMachine, SparseRows, fit_machine
+from gaugebook.llm.joins import binary_labels
 from gaugebook.llm.texts import (
     expand_words,
     find_sorted,
@@ -25,11 +25,12 @@ from gaugebook.llm.texts import (
     segment_of,
     split_words,
 )
+from gaugebook.operators.merge import broadcast_if_small
 from gaugebook.sources.scratch import materialized
 
 THRESHOLD = 0.7
-# A longer word also counts as its first letters, which its other inflections share.
-STEM_LETTERS = 5
+# The log-likelihood ratio that a term needs to be used at all, as a multiple of the log of the number of examples.
+MIN_EVIDENCE = 0.75
 
 
 class ToxicityModel(NamedTuple):
@@ -52,7 +53,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_examples: int = 40_000,
     max_terms: int = 1024,
-    rank: int = 8,
+    rank: int = 4,
     penalty: float = 0.3,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
@@ -77,9 +78,10 @@ def fit_toxicity_model(
         def as_features(hashes: pa.Array) -> pa.Array:
             return _known(hashes, terms)
 
-        matrix = examples.select("key", "toxic", as_features("terms").alias("features")).toArrow().sort_by("key")
+        features = F.sort_array(as_features("terms")).alias("features")
+        matrix = examples.select("key", "toxic", features).toArrow().sort_by("key")
     rows = _sparse_rows(matrix["features"].combine_chunks())
-    return ToxicityModel(terms, FactorizationMachine.fit(rows, matrix["toxic"].to_numpy(), len(terms), rank, penalty))
+    return ToxicityModel(terms, fit_machine(rows, matrix["toxic"].to_numpy(), len(terms), rank, penalty))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -94,20 +96,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _terms(texts: pa.Array, known: np.ndarray | None = None) -> pa.ListArray:
-    """The distinct terms of each text: its lower-cased runs of letters and digits, and their stems.
+    """The distinct terms of each text: its lower-cased runs of letters and digits.
 
     They are given as hashes or, if only the ``known`` hashes are wanted, as places among those.
     """
     words = split_words(texts)
     runs = split_words(pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+", " "))
-    stems = pc.utf8_slice_codeunits(runs.distinct, 0, STEM_LETTERS).dictionary_encode()
-    both = np.column_stack([hash_strings(runs.distinct), hash_strings(stems.dictionary)[stems.indices.to_numpy()]])
-    hashes, codes = np.unique(both.view(np.int64), return_inverse=True)
-    of_words = pa.ListArray.from_arrays(2 * runs.starts, codes.reshape(-1, 2)[runs.codes].ravel())
+    hashes, of_words = hash_strings(runs.distinct).view(np.int64), pa.ListArray.from_arrays(runs.starts, runs.codes)
     if known is None:
         return _distinct(expand_words(words, of_words), hashes)
     places = find_sorted(known, hashes)
-    return _distinct(expand_words(words, _where(of_words, places[of_words.values.to_numpy()] >= 0)), places)
+    return _distinct(expand_words(words, _where(of_words, places[runs.codes] >= 0)), places)
 
 
 def _distinct(codes: pa.ListArray, values: np.ndarray) -> pa.ListArray:
@@ -146,7 +145,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     counts = examples.select(F.explode("terms").alias("term"), "toxic").groupBy("term")
     telling = (
         counts.agg(F.count("*").alias("uses"), F.sum("toxic").alias("toxic"))
-        .where((toxic > uses * rate) & (evidence >= math.log(n_examples) / 2))
+        .where((toxic > uses * rate) & (evidence >= MIN_EVIDENCE * math.log(n_examples)))
         .orderBy(evidence.desc(), "term")
         .limit(max_terms)
     )
