@@ -2,27 +2,34 @@
 
 The merging is done here, with a priority queue over a doubly linked list. The file's normaliser and its rule for
 splitting text are run by the ``tokenizers`` package, so that their Unicode tables are the ones the file was made for.
+Words in Latin script are split in bulk instead, once the file's rules are seen to give the same for them.
 """
 
 import json
 import re
-from collections.abc import Mapping
+from array import array
+from collections.abc import Callable, Mapping
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.llm.texts import expand_words, map_texts, split_words, struct_of
+from gaugebook.llm.texts import Words, expand_words, map_texts, offsets_of, split_words, struct_of
 
 # A worker remembers the ids of up to twice this many words, none longer than CACHED_WORD_LENGTH.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 500_000
 CACHED_WORD_LENGTH = 40
 
+# How lower-casing word tokenizers commonly split text, and the characters beyond which Unicode tables may disagree.
+_UNIT = r"'(?:s|t|re|ve|m|ll|d)|\pL+|\pN|[^\pL\pN]+"
+_NOT_LATIN = "[^!-~¡-įı-ſ]"
 _MERGED_AWAY = -1
 
 
@@ -141,20 +148,22 @@ class _Codec:
         self._word_end, self._decodes_bytes = tables["word_end"], tables["decodes_bytes"]
         longest_first = sorted(self._special, key=len, reverse=True)
         self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._strings = pa.array(_as_bytes(tables["strings"]) if self._decodes_bytes else tables["strings"])
-        self._drops_spaces = self._split("a b\tc\n\v\f\r. d") == list("abc.d") and not any(
-            re.search(r"\s", token) for token in self._special
-        )
+        self._unusual = re.compile("|".join([_NOT_LATIN, *map(re.escape, longest_first)]))
+        self._alphabet = _byte_alphabet()
+        self._strings = pa.array(self._as_bytes(tables["strings"]) if self._decodes_bytes else tables["strings"])
+        self._works_by_word = self._agrees_on_parts()
         self._recent, self._older = {}, {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Where white space only separates, each distinct word of the texts is encoded once."""
-        if not self._drops_spaces:
-            return pa.array([self._encode_text(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
+        """Where the file's rules allow it, each distinct part of the texts' words is encoded just once."""
+        if not self._works_by_word:
+            encode_unit = partial(self._remember, encode=self._encode_unit)
+            return _as_lists([self._encode_text(text, encode_unit) for text in texts.to_pylist()])
         words = split_words(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        ids = [self._recent.get(word) or self._remember(word, self._encode_text) for word in distinct]
-        return expand_words(words, pa.array(ids, pa.list_(pa.int32())))
+        parts = self._parts_of(words.distinct)
+        distinct = parts.distinct.to_numpy(zero_copy_only=False)
+        ids = [self._recent.get(part) or self._remember(part, self._encode_part) for part in distinct]
+        return expand_words(words, expand_words(parts, _as_lists(ids)))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Concatenate the vocabulary's strings. A file without a decoder puts a space between them."""
@@ -163,15 +172,31 @@ class _Codec:
             return pc.binary_join(strings, " ")
         return pa.array([raw.decode(errors="replace") for raw in pc.binary_join(strings, b"").to_pylist()], pa.string())
 
-    def _encode_text(self, text: str) -> list[int]:
+    def _parts_of(self, words: pa.Array) -> Words:
+        """Lower-case the words in Latin script and cut them by `_UNIT`. Any other word is one part, as it stands."""
+        is_usual = pc.invert(pc.match_substring_regex(words, self._unusual.pattern))
+        lowered = pc.if_else(is_usual, pc.utf8_lower(words), words)
+        is_mixed = pc.and_not(is_usual, pc.utf8_is_alpha(lowered))
+        spaced = pc.replace_substring_regex(lowered.filter(is_mixed), _UNIT, r"\0 ")
+        return split_words(pc.replace_with_mask(lowered, is_mixed, spaced))
+
+    def _agrees_on_parts(self) -> bool:
+        """Whether the file's own rules make the same of every Latin character as `_parts_of` does."""
+        latin = (letter for letter in map(chr, range(0x180)) if not re.match(_NOT_LATIN, letter))
+        words = [f"{letter}{letter}a{letter}1{letter}.'{letter}'S't'Re've'm'll'd" for letter in latin]
+        parts = self._parts_of(pa.array(words))
+        expected = [self._in_alphabet(part) for part in parts.distinct.take(parts.codes).to_pylist()]
+        return self._split(" \t\n\v\f\r".join(words)) == expected and not re.search(r"\s", "".join(self._special))
+
+    def _encode_part(self, part: str) -> bytes:
+        is_unit = not self._unusual.search(part)
+        return self._encode_unit(self._in_alphabet(part)) if is_unit else self._encode_text(part, self._encode_unit)
+
+    def _encode_text(self, text: str, encode_unit: Callable[[str], bytes]) -> bytes:
         ids = []
-        for position, part in enumerate(self._special_pattern.split(text)):
-            if position % 2:
-                ids.append(self._special[part])
-                continue
-            for unit in self._split(part):
-                ids += self._encode_unit(unit) if self._drops_spaces else self._remember(unit, self._encode_unit)
-        return ids
+        for position, stretch in enumerate(self._special_pattern.split(text)):
+            ids += [array("i", [self._special[stretch]])] if position % 2 else map(encode_unit, self._split(stretch))
+        return b"".join(ids)
 
     def _split(self, text: str) -> list[str]:
         """The units within which symbols may merge."""
@@ -179,23 +204,34 @@ class _Codec:
         units = self._pre_tokenizer.pre_tokenize_str(text) if self._pre_tokenizer else [(text, None)]
         return [unit for unit, _ in units if unit]
 
-    def _encode_unit(self, unit: str) -> list[int]:
+    def _encode_unit(self, unit: str) -> bytes:
         symbols = map(self._vocabulary.get, [*unit[:-1], unit[-1] + self._word_end])
-        return merge_symbols([symbol for symbol in symbols if symbol is not None], self._merges)
+        return array("i", merge_symbols([symbol for symbol in symbols if symbol is not None], self._merges)).tobytes()
 
-    def _remember(self, word: str, encode) -> tuple[int, ...]:
+    def _remember(self, text: str, encode: Callable[[str], bytes]) -> bytes:
         """Encode through a cache of two generations, which keeps the words that go on being used."""
-        ids = self._recent.get(word) or self._older.get(word) or tuple(encode(word))
-        if len(word) <= CACHED_WORD_LENGTH:
+        ids = self._recent.get(text) or self._older.get(text) or encode(text)
+        if len(text) <= CACHED_WORD_LENGTH:
             if len(self._recent) >= CACHED_WORDS:
                 self._recent, self._older = {}, self._recent
-            self._recent[word] = ids
+            self._recent[text] = ids
         return ids
 
+    def _in_alphabet(self, text: str) -> str:
+        return text if text.isascii() else text.encode().decode("latin-1").translate(self._alphabet)
+
+    def _as_bytes(self, strings: list[str]) -> list[bytes]:
+        byte_of = {letter: byte for byte, letter in self._alphabet.items()}
+        return [bytes(map(byte_of.get, text)) if byte_of.keys() >= set(text) else text.encode() for text in strings]
+
 
-def _as_bytes(strings: list[str]) -> list[bytes]:
-    """Undo the byte-level alphabet, in which printable bytes stand for themselves and the others follow from U+0100."""
+def _byte_alphabet() -> dict[int, str]:
+    """The character for each byte: printable ones stand for themselves, and the others follow from U+0100."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = sorted(set(range(0x100)) - set(printable))
-    byte_of = {chr(byte): byte for byte in printable} | {chr(0x100 + n): byte for n, byte in enumerate(others)}
-    return [bytes(map(byte_of.get, text)) if byte_of.keys() >= set(text) else text.encode() for text in strings]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(0x100 + n) for n, byte in enumerate(others)}
+
+
+def _as_lists(packed: list[bytes]) -> pa.ListArray:
+    ends = offsets_of(np.fromiter(map(len, packed), np.int64, len(packed)))
+    return pa.ListArray.from_arrays(ends // 4, np.frombuffer(b"".join(packed), np.int32))
