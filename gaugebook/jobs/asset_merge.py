@@ -79,7 +79,7 @@ def _passed_on(facts: DataFrame, members: DataFrame, content: Sequence[str]) ->
 
 
 def _replace_rows_of(warehouse: Warehouse, table: Table, members: DataFrame, rows: DataFrame) -> None:
-    """Put rows in the place of the members'. Other rows are not shuffled, nor other partitions rewritten."""
+    """Put rows in the place of the members'. Partitions without any of them keep their files."""
 
     def with_others(stored: DataFrame) -> DataFrame:
         return stored.join(members, "asset_id", "left_anti").unionByName(rows.repartitionByRange(*table.file_order))
@@ -90,4 +90,5 @@ def _replace_rows_of(warehouse: Warehouse, table: Table, members: DataFrame, row
     outgoing = warehouse.read(table.with_lineage).join(members, "asset_id", "left_semi")
     periods = distinct_periods(outgoing.unionByName(rows), table.partition_by)
     stored = warehouse.read(table.with_lineage, periods)
-    warehouse.replace_partitions(table, with_others(stored), periods, arranged=True)
+    is_laid_out = warehouse.attached_partitions(table).isdisjoint(periods)
+    warehouse.replace_partitions(table, with_others(stored), periods, arranged=is_laid_out)

@@ -7,6 +7,7 @@ incidents and log entries a second time. `gaugebook.jobs.etl` has the runs that
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -63,8 +64,8 @@ def load_production(
     """Load the staged readings, or the given ones, in one transaction. Returns the date keys that got readings."""
     staged = warehouse.read(STG_PRODUCTION) if staged is None else staged
     with warehouse.transaction(), screened_readings(warehouse, staged) as screened:
-        record_rejects(warehouse, screened, now)
-        return upsert_readings(warehouse, screened.accepted, keep_newer)
+        upsert = partial(upsert_readings, readings=screened.accepted, keep_newer=keep_newer)
+        return warehouse.side_by_side(upsert, partial(record_rejects, screened=screened, now=now))[0]
 
 
 def load_production_strict(warehouse: Warehouse, now: datetime | None = None) -> list[int]:
@@ -118,10 +119,10 @@ def _split(rows: DataFrame) -> Screened:
 
 def record_rejects(warehouse: Warehouse, screened: Screened, now: datetime | None = None) -> None:
     """Log the rejects, and keep those that lack only a calendar day in ``waiting_readings``."""
-    with warehouse.transaction():
-        log_errors(warehouse, screened.rejects, now)
-        if screened.waiting is not None:
-            warehouse.append(WAITING_READINGS, screened.waiting)
+    steps = [partial(log_errors, entries=screened.rejects, now=now)]
+    if screened.waiting is not None:
+        steps.append(partial(Warehouse.append, table=WAITING_READINGS, rows=screened.waiting))
+    warehouse.side_by_side(*steps)
 
 
 def log_errors(warehouse: Warehouse, entries: DataFrame, now: datetime | None = None) -> None:
@@ -144,7 +145,8 @@ def upsert_readings(warehouse: Warehouse, readings: DataFrame, keep_newer: bool
     ``keep_newer``, a stored reading that came from a higher load id stays, so rows may arrive in any order.
 
     A stored day that gets few readings is not shuffled. It is copied without the rows that they replace or, if they
-    replace none, keeps its files. Only a day that is restated in bulk is merged with the delivery by a shuffle.
+    replace none, keeps its files. A shuffle merges only days that are restated in bulk, or are still attached and
+    so have no files of their own yet.
     """
     census = take_census(readings, "date_key", FACT_PRODUCTION.key)
     if not census.sizes:
@@ -152,7 +154,8 @@ def upsert_readings(warehouse: Warehouse, readings: DataFrame, keep_newer: bool
     table, key = FACT_PRODUCTION.with_lineage, FACT_PRODUCTION.file_order
     with warehouse.transaction():
         stored_days = census.sizes.keys() & set(warehouse.partitions(FACT_PRODUCTION))
-        patched_days = _lightly_touched({day: census.sizes[day] for day in stored_days})
+        own_days = stored_days - warehouse.attached_partitions(FACT_PRODUCTION)
+        patched_days = _lightly_touched({day: census.sizes[day] for day in own_days})
         rivals, rewritten_days, copied = warehouse.read(table, stored_days - patched_days), stored_days, []
         if patched_days:
             late_keys = F.broadcast(readings.where(F.col("date_key").isin(*patched_days)).select(*key))

@@ -14,12 +14,15 @@ import copy
 import json
 import logging
 import math
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import product
 from threading import RLock
 from typing import Any, TypedDict
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +85,24 @@ class Warehouse:
             finally:
                 self._depth -= 1
 
+    def side_by_side(self, *steps: Callable[["Warehouse"], Any]) -> list:
+        """Run steps that change different tables at the same time, in one transaction, and return their results.
+
+        Each works on a handle of its own, so the small jobs of one fill the cores that another leaves idle.
+        """
+        with self.transaction(), ThreadPoolExecutor(len(steps)) as threads:
+            before, handles = copy.deepcopy(self._manifest), [copy.copy(self) for _ in steps]
+            for handle in handles:
+                handle._manifest, handle._lock = copy.deepcopy(before), RLock()
+            in_this_job = [inheritable_thread_target(self.spark)(step) for step in steps]
+            running = [threads.submit(step, handle) for step, handle in zip(in_this_job, handles)]
+            results = [step.result() for step in running]
+            for handle, section in product(handles, ("tables", "progress")):
+                entries = handle._manifest[section].items()
+                self._manifest[section] |= {name: new for name, new in entries if new != before[section].get(name)}
+            self._manifest["serial"] = max(handle._manifest["serial"] for handle in handles)
+        return results
+
     def _publish(self) -> None:
         self._manifest["version"] += 1
         try:
@@ -115,6 +136,10 @@ class Warehouse:
         """The partition values that hold rows, in order."""
         return sorted({value for part in self._parts(table) for value in part["partitions"]})
 
+    def attached_partitions(self, table: Table) -> set[int]:
+        """The partition values with attached rows, whose files may hold other partitions as well."""
+        return {value for part in self._parts(table) if part["attached"] for value in part["partitions"]}
+
     def position(self, table: Table) -> int:
         """A number that rises with every write to the table; see `read_written`."""
         return max(self.writes(table), default=0)

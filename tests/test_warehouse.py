@@ -1,5 +1,6 @@
 """Storing tables: what survives a failure, and what the declarations refuse."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -147,3 +148,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "rows")
+
+
+def test_steps_side_by_side_take_effect_together_or_not_at_all(warehouse):
+    def crash(handle):
+        raise ConnectionError
+
+    steps = [partial(store, table=FACT_PRODUCTION, rows=[reading(1, "2026-01-01", 1)])]
+    steps.append(lambda handle: handle.record_progress("done", True))
+    with pytest.raises(ConnectionError):
+        warehouse.side_by_side(*steps, crash)
+    assert warehouse.reopen().version == 0
+    warehouse.side_by_side(*steps)
+    stored = warehouse.reopen()
+    assert (stored.version, stored.progress("done"), stored.read(FACT_PRODUCTION).count()) == (1, True, 1)
