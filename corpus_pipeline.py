@@ -5,6 +5,8 @@ the shared scratch folder and read back, so no lost executor makes an earlier st
 in any column, repeated rows, further columns and empty tables; the operators in `gaugebook.llm` say with what result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from gaugebook.llm.exact_dedup import drop_exact_duplicates
 from gaugebook.llm.mixing import mix_documents
 from gaugebook.llm.near_dedup import drop_near_duplicates
 from gaugebook.llm.toxicity import drop_toxic, fit_toxicity_model
+from gaugebook.session import build_session
 from gaugebook.sources.scratch import materialize
 
 
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_set", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the tokens")
+    options = parser.parse_args()
+    run(build_session(), options.data_set).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

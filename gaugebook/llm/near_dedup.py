@@ -6,7 +6,8 @@ centre, so the first sweep confirms at most one edge per node.
 
 A star misses two members that resemble each other but not the centre. So wherever a bucket still spans several
 components, the members outside its largest component take turns as further centres, more of them with each sweep,
-until none is left. In the end any two nodes of a bucket are connected or known not to be linked.
+until none is left. In the end any two nodes of a bucket are connected or known not to be linked. Pages of one
+template would make that a long job, so a bucket with many such strays first sheds those that are provably alone.
 """
 
 from fractions import Fraction
@@ -25,6 +26,8 @@ from gaugebook.sources.scratch import materialize, materialized
 
 # The number of centres that a bucket may have grows by this factor from sweep to sweep.
 CENTRE_GROWTH = 32
+# From this many strays in a bucket on, counting their shared shingles costs less than trying them as centres.
+MANY_STRAYS = 2_000
 # A bucket is dealt into lanes of about this many members, so that no task gets a large one whole.
 LANE_MEMBERS = 250
 # The links that one task contracts at a time.
@@ -68,12 +71,14 @@ def _with_nodes(rows: DataFrame) -> DataFrame:
 
 def _link_nodes(docs: DataFrame, nodes: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
+    # Of sets with a common core the smallest resembles the others most, so it is the first centre.
+    size = F.col("n_shingles") + uniform("node")
     buckets = materialize(
         with_group_totals(
-            nodes.select("node", F.explode("bands").alias("bucket")),
+            nodes.select("node", size.alias("size"), F.explode("bands").alias("bucket")),
             ["bucket"],
             "node",
-            {"centre": F.min("node"), "members": F.count("*")},
+            {"centre": F.min_by("node", "size"), "members": F.count("*")},
             having=F.col("members") > 1,
         ).drop("members")
     )
@@ -98,6 +103,8 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, threshold: Fraction, shingle_
             if most_strays <= quota:
                 return labels
             waiting, quota = members.where(~F.col("is_centre")).select("bucket", "node"), quota * CENTRE_GROWTH
+            if most_strays > MANY_STRAYS:
+                waiting = materialize(_without_loners(_with_component(waiting, labels), outlines, sets, threshold))
 
 
 def _full_sets(docs: DataFrame, candidates: DataFrame, n_candidates: int, shingle_words: int) -> DataFrame:
@@ -156,6 +163,27 @@ def _is_centre(quota: int) -> Column:
     return (F.col("component") != F.col("main")) & (uniform("node", F.lit(quota)) * F.col("strays") < quota)
 
 
+def _without_loners(members: DataFrame, outlines: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members that share enough shingles with other components to be linked with their bucket's smallest set."""
+
+    @F.arrow_udf("array<bigint>")
+    def unpack(packed: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(raw, np.int64) for raw in packed.to_pylist()], pa.list_(pa.int64()))
+
+    held = sets.join(members.select("node", "component").distinct(), "node")
+    shingles = held.select("node", "component", F.explode(unpack("shingles")).alias("shingle"))
+    is_foreign = {"is_foreign": F.min("component") < F.max("component")}
+    counts = with_group_totals(shingles, ["shingle"], "node", is_foreign, F.col("is_foreign")).groupBy("node").count()
+    sized = members.join(outlines.select("node", "outline.n_shingles"), "node")
+    shared, (part, whole) = F.col("count"), threshold.as_integer_ratio()
+    return (
+        with_group_totals(sized, ["bucket"], "node", {"smallest": F.min("n_shingles")})
+        .join(counts, "node")
+        .where(whole * shared >= part * (F.col("n_shingles") + F.greatest("smallest", shared) - shared))
+        .select("bucket", "node")
+    )
+
+
 def _further_stars(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Edges from the centres to those members of other components that may be linked with them."""
     lanes = F.ceil(F.col("members") / LANE_MEMBERS)

@@ -85,7 +85,7 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_below_is_not(spark):
 def test_no_link_is_lost_where_a_bucket_is_no_star(spark, monkeypatch, threshold, as_if_large):
     if as_if_large:
         monkeypatch.setattr(merge, "BROADCAST_ROWS", 0)
-        for name, value in {"CENTRE_GROWTH": 6, "LANE_MEMBERS": 10, "CHUNK_LINKS": 100}.items():
+        for name, value in {"CENTRE_GROWTH": 6, "MANY_STRAYS": 10, "LANE_MEMBERS": 10, "CHUNK_LINKS": 100}.items():
             monkeypatch.setattr(near_dedup, name, value)
     random = Random(3)
     base, passage, drifting = (prose(random, 150) for _ in range(3))
@@ -114,6 +114,21 @@ def test_a_flood_of_near_copies_is_confirmed_with_one_edge_each(spark, monkeypat
     assert sum(tried) < len(texts)
 
 
+def test_pages_of_one_template_are_set_apart_without_trying_each_against_all(spark, monkeypatch):
+    further_stars, centres = near_dedup._further_stars, []
+
+    def counting(members, *arguments):
+        centres.append(members.where("is_centre").groupBy("bucket").count().agg(F.max("count")).first()[0])
+        return further_stars(members, *arguments)
+
+    monkeypatch.setattr(near_dedup, "_further_stars", counting)
+    random = Random(5)
+    template = prose(random, 100)
+    texts = [f"{template} {prose(random, 10, 10**9)}" for _ in range(6_000)]
+    assert column(near_duplicates(documents(spark, texts), 0.85), "component_id") == list(range(len(texts)))
+    assert len(centres) == 1 and centres[0] < 2 * near_dedup.CENTRE_GROWTH
+
+
 def test_a_hot_group_is_spread_over_all_tasks_when_it_gets_its_totals(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(30_000).withColumn("key", F.lit(0) * F.col("id"))
