@@ -18,6 +18,7 @@ from gaugebook.queries import all_queries
 from gaugebook.schema import FEEDS, MART_TABLES, STG_ASSET, STG_FIELD
 from gaugebook.session import build_session
 from gaugebook.sources.dataset import read_mart, read_table
+from gaugebook.sources.scratch import temporary_scratch
 from gaugebook.sources.warehouse import ConcurrentWriteError, Warehouse, distinct_periods
 from gaugebook.streaming.ingest import stream_feed_files
 
@@ -184,7 +185,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"There is no warehouse at {options.location}; run 'create' first.", file=sys.stderr)
         return 1
     try:
-        options.run(spark, options)
+        with temporary_scratch(spark):
+            options.run(spark, options)
     except (ConcurrentWriteError, ConstraintViolation, UnfinishedRunError) as refusal:
         print(refusal, file=sys.stderr)
         return 1

@@ -11,13 +11,17 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugebook.session import changed_settings
 from gaugebook.sources.files import Folder
 
+# The session setting under which `temporary_scratch` keeps its folder.
+RUN_FOLDER = "spark.gaugebook.runFolder"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
+    root = spark.conf.get(RUN_FOLDER, None) or spark.conf.get("spark.checkpoint.dir", None)
+    if root := root or context.getCheckpointDir():
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
@@ -30,6 +34,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put all that the session writes to scratch space inside the block into one new folder, and remove it afterwards.
+
+    Results that still read from there must have been stored elsewhere by then.
+    """
+    with Folder(spark, _shared_root(spark)).temporary_subfolder() as folder:
+        with changed_settings(spark, {RUN_FOLDER: folder}):
+            yield
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,6 +5,8 @@ import pytest
 
 from gaugebook.cli import main
 from gaugebook.schema import DIM_ASSET, KPI_DAILY, MART_TABLES, STG_ASSET, STG_DOWNTIME, STG_FIELD, STG_PRODUCTION
+from gaugebook.sources.files import Folder
+from gaugebook.sources.scratch import scratch_folder
 from tests.rows import NOW, asset, listed, raw_incident, raw_reading, store, write_data_set
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -71,6 +73,13 @@ def test_a_query_is_found_by_its_name(small_dir, tmp_path):
     assert pq.read_table(tmp_path / "counts").num_rows == 5
 
 
+def test_a_command_leaves_nothing_in_scratch_space(spark, small_dir, tmp_path):
+    scratch = Folder(spark, scratch_folder(spark, "any").rpartition("/")[0])
+    before = set(scratch.names(""))
+    run("query", "rebuild_kpi_daily", small_dir, "--output", tmp_path / "kpis")
+    assert pq.read_table(tmp_path / "kpis").num_rows and set(scratch.names("")) == before
+
+
 def test_refusals_end_with_a_message_and_an_exit_status(tmp_path, capsys):
     assert main(["load-new", str(tmp_path / "mart")]) == 1
     assert "There is no warehouse" in capsys.readouterr().err
