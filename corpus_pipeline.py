@@ -17,7 +17,7 @@ from gaugebook.llm.mixing import mix_documents
 from gaugebook.llm.near_dedup import drop_near_duplicates
 from gaugebook.llm.toxicity import drop_toxic, fit_toxicity_model
 from gaugebook.session import build_session
-from gaugebook.sources.scratch import materialize
+from gaugebook.sources.scratch import materialize, temporary_scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,7 +77,9 @@ def main() -> None:
     parser.add_argument("data_set", help="a folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new Parquet folder for the tokens")
     options = parser.parse_args()
-    run(build_session(), options.data_set).write.parquet(options.output)
+    spark = build_session()
+    with temporary_scratch(spark):
+        run(spark, options.data_set).write.parquet(options.output)
 
 
 if __name__ == "__main__":

@@ -14,6 +14,7 @@ and each group of texts sends its distinct n-grams there to be probed. Both ways
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import batched
 from typing import NamedTuple
 
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 
 from gaugebook.llm.frequency_filter import block_ranges, build_block, count_of, read_levels
 from gaugebook.llm.texts import (
-    PIECE_BYTES,
     chain,
     find_sorted,
     hash_strings,
@@ -97,7 +97,8 @@ def score_texts(
     denominator = model.n_tokens + model.n_distinct + 1
     scorer = _Scorer(_broadcast_common_tokens(model.vocabulary, broadcast_tokens), denominator)
     score = _score_by_broadcast if model.filter_bytes <= broadcast_bytes else _score_by_shuffle
-    with materialized(score(texts, model, scorer).withColumn("row", F.monotonically_increasing_id())) as scored:
+    row = F.monotonically_increasing_id()
+    with score(texts, model, scorer) as scores, materialized(scores.withColumn("row", row)) as scored:
         rare = (
             scored.select("row", F.explode("rare_tokens").alias("token"))
             .join(model.vocabulary, "token")
@@ -223,7 +224,8 @@ class _Scorer(NamedTuple):
         )
 
 
-def _score_by_broadcast(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
+@contextmanager
+def _score_by_broadcast(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> Iterator[DataFrame]:
     sizes = dict(model.blocks.select("block", "size").collect())
     starts = offsets_of([sizes.get(block, 0) // 8 for block in range(model.n_blocks)])
     words = np.zeros(starts[-1], np.uint64)
@@ -235,36 +237,54 @@ def _score_by_broadcast(texts: DataFrame, model: NgramModel, scorer: _Scorer) ->
         ngrams = _ngrams(piece)
         return scorer(ngrams, read_levels(shared.value, ngrams.keys, starts))
 
-    return texts.select("doc_id", map_texts(score, "text", _SCORES_TYPE).alias("scores")).select("doc_id", "scores.*")
+    try:
+        yield texts.select("doc_id", map_texts(score, "text", _SCORES_TYPE).alias("found")).select("doc_id", "found.*")
+    finally:
+        shared.unpersist()
 
 
-def _score_by_shuffle(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> DataFrame:
+@contextmanager
+def _score_by_shuffle(texts: DataFrame, model: NgramModel, scorer: _Scorer) -> Iterator[DataFrame]:
     """Groups of texts ask the blocks about their distinct keys, and get back one byte for each, in the same order."""
-    n_blocks, n_groups = model.n_blocks, _text_bytes(texts) // (2 * PIECE_BYTES) + 1
+    n_blocks = model.n_blocks
 
-    def ask(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        keys = _ngrams(group["text"].combine_chunks()).keys
-        blocks, ranges = zip(*block_ranges(keys, n_blocks))
-        asker, packed = pa.repeat(key[0], len(blocks)), [keys[part].tobytes() for part in ranges]
-        return pa.table({"block": pa.array(blocks, pa.int32()), "group": asker, "words": packed})
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, rows in (pair for batch in batches for pair in zip(batch["group"], batch["rows"])):
+            keys = _ngrams(_unpack(rows)["text"]).keys
+            blocks, ranges = zip(*block_ranges(keys, n_blocks))
+            asker, packed = pa.repeat(group, len(blocks)), [keys[part].tobytes() for part in ranges]
+            yield pa.record_batch({"block": pa.array(blocks, pa.int32()), "group": asker, "words": packed})
 
     def score(group: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = _unpack(group["rows"][0])
         levels = np.frombuffer(b"".join(answers.sort_by("block")["levels"].to_pylist()), np.uint8)
-        scores = pa.Table.from_struct_array(scorer(_ngrams(group["text"].combine_chunks()), levels))
-        return scores.add_column(0, "doc_id", group["doc_id"])
-
-    group = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_groups))
-    grouped = materialize(texts.withColumn("group", group))
-    answers = (
-        grouped.groupBy("group")
-        .applyInArrow(ask, "block int, group bigint, words binary")
-        .unionByName(model.blocks.drop("size"), allowMissingColumns=True)
-        .repartition("block")
-        .sortWithinPartitions("block", "group")
-        .mapInArrow(_answer, "block int, group bigint, levels binary")
-    )
-    doc_id = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}"
-    return grouped.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(score, f"{doc_id}, {_SCORES_TYPE}")
+        return pa.Table.from_struct_array(scorer(_ngrams(rows["text"]), levels)).add_column(0, "doc_id", rows["doc_id"])
+
+    numbered = texts.mapInArrow(_pack, "rows binary").withColumn("group", F.monotonically_increasing_id())
+    with materialized(numbered) as groups:
+        answers = (
+            groups.mapInArrow(ask, "block int, group bigint, words binary")
+            .unionByName(model.blocks.drop("size"), allowMissingColumns=True)
+            .repartition("block")
+            .sortWithinPartitions("block", "group")
+            .mapInArrow(_answer, "block int, group bigint, levels binary")
+        )
+        result_type = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {_SCORES_TYPE}"
+        yield groups.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(score, result_type)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each piece of rows as one compressed value, so that it stays together without a shuffle."""
+    for batch in batches:
+        for piece in pieces(batch["text"]):
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write(batch[piece])
+            yield pa.record_batch({"rows": [packed.getvalue().to_pybytes()]})
+
+
+def _unpack(rows: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_py()).read_next_batch()
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -71,10 +71,10 @@ def test_scores_are_close_to_those_from_exact_counts(spark, model, training, tex
     assert column(score_texts(documents(spark, texts), model), "score") == pytest.approx(expected, rel=0.03, abs=0.4)
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model, texts, monkeypatch):
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, model, texts, configure):
     docs = documents(spark, texts)
     expected = records(score_texts(docs, model))
-    monkeypatch.setattr(lm_scoring, "PIECE_BYTES", 2_000)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     assert model.n_blocks > 5 and records(score_texts(docs, model, broadcast_bytes=0)) == expected
 
 
