@@ -186,7 +186,7 @@ def test_components_join_up_across_chunks(spark, configure):
 def test_a_fully_linked_group_is_shared_among_tasks_and_needs_few_bridges(spark):
     days = spark.range(2_000).selectExpr("0 AS key", "id DIV 2 AS node", "id % 2 AS day")
     windows, points = days.selectExpr("*", "day AS start", "day AS end"), days.withColumnRenamed("day", "second")
-    linked = materialize(repeated_coincidences(windows, points, "key"))
+    linked = materialize(repeated_coincidences(windows, points, "key", tile_nodes=400))
     assert bag(linked.groupBy("node").agg(F.count("*"), F.sum("links")).drop("node")) == {(3, 999): 1_000}
     assert linked.agg(F.avg(F.size("bridges"))).first()[0] < 2
 
