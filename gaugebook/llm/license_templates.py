@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+# Other licences contain the wording of these, so a match counts only where no other does. The last counts least.
+CONTAINED_IN_OTHERS = ("BSD-2-Clause", ALL_RIGHTS_RESERVED)
 
 # SPDX identifiers, with the names under which notices cite them.
 LICENSE_NAMES = {
@@ -21,13 +23,16 @@ LICENSE_NAMES = {
     "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC0-1.0": ("the Creative Commons CC0 1.0 Universal public domain dedication",),
     "EPL-2.0": ("the Eclipse Public License 2.0",),
+    "GFDL-1.3": ("the GNU Free Documentation License, Version 1.3",),
     "GPL-2.0": ("the GNU General Public License, version 2", "the GPL v2"),
     "GPL-3.0": ("the GNU General Public License, version 3", "the GPL v3"),
     "ISC": ("the ISC License",),
+    "LGPL-2.0": ("the GNU Library General Public License, version 2",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the LGPL v3"),
     "MIT": ("the MIT License",),
-    "MPL-2.0": ("the Mozilla Public License, v. 2.0",),
+    "MPL-1.1": ("the Mozilla Public License Version 1.1",),
+    "MPL-2.0": ("the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"),
     "Unlicense": ("the Unlicense",),
 }
 # The sentences in which a notice puts such a name.
@@ -57,6 +62,7 @@ PASSAGES = (
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
         "products derived from this software without specific prior written permission.",
     ),
+    ("GPL-1.0", _GNU_HEADER.format("General", "1")),
     ("GPL-2.0", _GNU_HEADER.format("General", "2")),
     ("GPL-3.0", _GNU_HEADER.format("General", "3")),
     (
@@ -64,7 +70,8 @@ PASSAGES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    ("LGPL-2.1", _GNU_HEADER.format("Lesser General", "2.1")),
+    ("LGPL-2.0", _GNU_HEADER.format("Library General", "2").replace("program", "library")),
+    ("LGPL-2.1", _GNU_HEADER.format("Lesser General", "2.1").replace("program", "library")),
     ("LGPL-3.0", _GNU_HEADER.format("Lesser General", "3")),
     (
         "MIT",

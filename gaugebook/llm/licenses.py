@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.llm.joins import with_group_totals
-from gaugebook.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templates
+from gaugebook.llm.license_templates import CONTAINED_IN_OTHERS, standard_templates
 from gaugebook.llm.texts import plain_text
 from gaugebook.operators.merge import broadcast_if_small
 from gaugebook.sources.scratch import materialize
@@ -31,7 +31,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame | None = None, min_cosi
     Returns ``doc_id``, ``path``, the ``license``, the ``cosine`` of its match, the ``license_path`` of the file that
     states it, and its ``origin``: ``license_file``, ``notice``, ``inherited`` or, with nulls for the rest, ``none``.
 
-    - A text's best match wins, and among equals the first identifier. Any grant beats "All rights reserved".
+    - A text's best match wins, and among equals the first identifier. Those `CONTAINED_IN_OTHERS` come last.
     - A licence file that matches no template is `UNRECOGNISED`. It still hides the licences of the folders above it.
     - Of several licence files in a folder the best match wins, and among equals the first path.
     - A null text states nothing, a null path inherits nothing, and repeated rows get the same answer.
@@ -112,7 +112,8 @@ def _best_matches(passages: DataFrame, templates: DataFrame, min_cosine: float)
         .groupBy("row", "passage", "license", "template")
         .agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 9).alias("cosine"))
     )
-    preference = F.struct(F.col("license") == ALL_RIGHTS_RESERVED, -F.col("cosine"), "license")
+    weakness = F.array_position(F.lit(list(CONTAINED_IN_OTHERS)), F.col("license"))
+    preference = F.struct(weakness, -F.col("cosine"), "license")
     best = F.min_by(F.struct("license", "cosine"), preference).alias("best")
     return cosines.where(F.col("cosine") >= min_cosine).groupBy("row").agg(best).select("row", "best.*")
 

@@ -38,6 +38,7 @@ def test_a_notice_is_found_anywhere_and_mere_talk_of_licences_is_not_one(spark):
         WRAPPED_HEADER: "LGPL-2.1",
         "(c) Someone. All rights reserved.": ALL_RIGHTS_RESERVED,
         f"All rights reserved.\n\n{GRANTS['BSD-2-Clause']}": "BSD-2-Clause",
+        f"{GRANTS['BSD-2-Clause']}\n\n{GRANTS['BSD-3-Clause'].replace('holder', 'owner')}": "BSD-3-Clause",
         "They lost their driving license and drove without permission.": None,
         **dict.fromkeys(ODD_TEXTS),
     }
