@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from gaugebook.llm.texts import Words, expand_words, map_texts, offsets_of, split_words, struct_of
 
-# A worker remembers the ids of up to twice this many words, none longer than CACHED_WORD_LENGTH.
-CACHED_WORDS = 500_000
+# A worker remembers the ids of up to twice this many words, none longer than CACHED_WORD_LENGTH: some 65 MB.
+CACHED_WORDS = 200_000
 CACHED_WORD_LENGTH = 40
 
 # How lower-casing word tokenizers commonly split text, and the characters beyond which Unicode tables may disagree.

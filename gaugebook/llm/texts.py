@@ -52,6 +52,8 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, resu
 
     def of_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
+            # Workers outlive their tasks, and Arrow would hold on to the most that any of them has needed.
+            pa.default_memory_pool().release_unused()
             for piece in pieces(texts):
                 yield function(texts[piece])
 
