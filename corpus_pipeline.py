@@ -15,6 +15,7 @@ from gaugebook.llm.bpe import BpeTokenizer
 from gaugebook.llm.exact_dedup import drop_exact_duplicates
 from gaugebook.llm.mixing import mix_documents
 from gaugebook.llm.near_dedup import drop_near_duplicates
+from gaugebook.llm.texts import bound_batches
 from gaugebook.llm.toxicity import drop_toxic, fit_toxicity_model
 from gaugebook.session import build_session
 from gaugebook.sources.scratch import materialize, temporary_scratch
@@ -22,17 +23,20 @@ from gaugebook.sources.scratch import materialize, temporary_scratch
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model of the data set's labelled documents does not find toxic."""
+    bound_batches(spark)
     model = fit_toxicity_model(queries.read_documents(spark, sf_dir), queries.read_labels(spark, sf_dir))
     return drop_toxic(docs, model)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ only in their white space, the one with the smallest id."""
+    bound_batches(spark)
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by a similarity of 0.8 or more over five-word shingles, the one with the smallest id."""
+    bound_batches(spark)
     return drop_near_duplicates(docs, similarity=0.8, shingle_words=5)
 
 
@@ -43,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's id, language and source, its token ``ids``, their number, and a digest of the text they decode to."""
+    bound_batches(spark)
     tokens = BpeTokenizer(spark, queries.word_tokenizer_path()).round_trip("text")
     return docs.select("doc_id", "lang", "source", tokens.alias("tokens")).select(
         "doc_id",

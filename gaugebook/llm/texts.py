@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -19,6 +19,19 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 PIECE_BYTES = 2 << 20
 PIECE_ROWS = 2048
+# Spark ends a batch with the row that crosses this, so most batches make two full pieces.
+BATCH_BYTES = 4_000_000
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """From now on send Python only a few pieces at a time, unless the session's owner has chosen a size.
+
+    Spark's usual batches are meant for short rows. With texts they take several hundred megabytes of each executor's
+    memory outside its heap, because both the JVM and the worker hold a batch more than once.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
 
 
 def plain_text(text: Column | str) -> Column:
