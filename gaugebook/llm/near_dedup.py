@@ -24,8 +24,11 @@ from gaugebook.operators.components import connected_components
 from gaugebook.operators.merge import broadcast_if_small
 from gaugebook.sources.scratch import materialize, materialized
 
-# The number of centres that a bucket may have grows by this factor from sweep to sweep.
-CENTRE_GROWTH = 32
+# The strays of a bucket that become centres at first, and the factor by which that grows from sweep to sweep.
+FIRST_CENTRES = 2
+CENTRE_GROWTH = 512
+# The members of a bucket's largest component that become centres in each sweep.
+MAIN_CENTRES = 4
 # From this many strays in a bucket on, counting their shared shingles costs less than trying them as centres.
 MANY_STRAYS = 2_000
 # A bucket is dealt into lanes of about this many members, so that no task gets a large one whole.
@@ -87,7 +90,7 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, threshold: Fraction, shingle_
     with materialized(_full_sets(docs, candidates, n_candidates, shingle_words)) as sets:
         outlines = candidates.select("node", F.struct("n_shingles", "parity").alias("outline"))
         links = materialize(_confirmed(_best_centres(buckets, outlines, threshold), sets, threshold))
-        labels, waiting, quota = _components(links), buckets.select("bucket", "node"), CENTRE_GROWTH
+        labels, waiting, quota = _components(links), buckets.select("bucket", "node"), FIRST_CENTRES
         while True:
             members = _with_component(waiting, labels)
             unsettled = materialize(_unsettled_buckets(members))
@@ -159,8 +162,13 @@ def _unsettled_buckets(members: DataFrame) -> DataFrame:
 
 
 def _is_centre(quota: int) -> Column:
-    """True for about ``quota`` of a bucket's strays, and for all of them if it has no more."""
-    return (F.col("component") != F.col("main")) & (uniform("node", F.lit(quota)) * F.col("strays") < quota)
+    """True for about ``quota`` of a bucket's strays, or all if it has no more, and for a few of its other members.
+
+    Those few pick up the strays with many links into the main component, which as centres would list them all.
+    """
+    draw, strays = uniform("node", "bucket", F.lit(quota)), F.col("strays")
+    is_main_centre = (strays > quota) & (draw * (F.col("members") - strays) < MAIN_CENTRES)
+    return F.when(F.col("component") == F.col("main"), is_main_centre).otherwise(draw * strays < quota)
 
 
 def _without_loners(members: DataFrame, outlines: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -126,7 +126,7 @@ def test_pages_of_one_template_are_set_apart_without_trying_each_against_all(spa
     template = prose(random, 100)
     texts = [f"{template} {prose(random, 10, 10**9)}" for _ in range(6_000)]
     assert column(near_duplicates(documents(spark, texts), 0.85), "component_id") == list(range(len(texts)))
-    assert len(centres) == 1 and centres[0] < 2 * near_dedup.CENTRE_GROWTH
+    assert len(centres) == 1 and centres[0] < 30
 
 
 def test_a_hot_group_is_spread_over_all_tasks_when_it_gets_its_totals(spark, configure):
