@@ -33,6 +33,8 @@ MAIN_CENTRES = 4
 MANY_STRAYS = 2_000
 # A bucket is dealt into lanes of about this many members, so that no task gets a large one whole.
 LANE_MEMBERS = 250
+# The candidates for which a sweep writes one file. They are usually a small part of the corpus.
+FILE_CANDIDATES = 10_000
 # The links that one task contracts at a time.
 CHUNK_LINKS = 250_000
 
@@ -87,21 +89,26 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, threshold: Fraction, shingle_
     )
     candidates = materialize(nodes.select("node", "identity", "n_shingles", "parity").join(buckets, "node", "semi"))
     n_candidates = candidates.count()
+    n_files = max(n_candidates // FILE_CANDIDATES, docs.sparkSession.sparkContext.defaultParallelism)
+
+    def store(rows: DataFrame) -> DataFrame:
+        return materialize(rows.coalesce(n_files))
+
     with materialized(_full_sets(docs, candidates, n_candidates, shingle_words)) as sets:
         outlines = candidates.select("node", F.struct("n_shingles", "parity").alias("outline"))
-        links = materialize(_confirmed(_best_centres(buckets, outlines, threshold), sets, threshold))
+        links = store(_confirmed(_best_centres(buckets, outlines, threshold), sets, threshold))
         labels, waiting, quota = _components(links), buckets.select("bucket", "node"), FIRST_CENTRES
         while True:
             members = _with_component(waiting, labels)
-            unsettled = materialize(_unsettled_buckets(members))
+            unsettled = store(_unsettled_buckets(members))
             n_unsettled, most_strays = unsettled.agg(F.count("*"), F.max("strays")).first()
             if not n_unsettled:
                 return labels
             members = members.join(broadcast_if_small(unsettled, n_unsettled), "bucket")
-            members = materialize(members.withColumn("is_centre", _is_centre(quota)).join(outlines, "node"))
-            edges = materialize(_further_stars(members, threshold))
+            members = store(members.withColumn("is_centre", _is_centre(quota)).join(outlines, "node"))
+            edges = store(_further_stars(members, threshold))
             if not edges.isEmpty():
-                links = links.unionByName(materialize(_confirmed(edges, sets, threshold)))
+                links = links.unionByName(store(_confirmed(edges, sets, threshold)))
                 labels = _components(links)
             if most_strays <= quota:
                 return labels
@@ -232,8 +239,9 @@ def _confirmed(edges: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
 def _components(links: DataFrame) -> DataFrame:
     """The ``component`` of each linked ``node``, marked for broadcast if there are few enough."""
     n_links = links.count()
-    chunks = links.toDF("left", "right").repartition(n_links // CHUNK_LINKS + 1)
-    return broadcast_if_small(materialize(connected_components(chunks)), 2 * n_links)
+    n_chunks = n_links // CHUNK_LINKS + 1
+    labels = connected_components(links.toDF("left", "right").repartition(n_chunks))
+    return broadcast_if_small(materialize(labels.coalesce(n_chunks)), 2 * n_links)
 
 
 def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
