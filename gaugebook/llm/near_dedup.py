@@ -33,8 +33,10 @@ MAIN_CENTRES = 4
 MANY_STRAYS = 2_000
 # A bucket is dealt into lanes of about this many members, so that no task gets a large one whole.
 LANE_MEMBERS = 250
-# The candidates for which a sweep writes one file. They are usually a small part of the corpus.
-FILE_CANDIDATES = 10_000
+# The nodes for which a table of candidates, buckets or edges gets one file. These are usually few beside the corpus.
+FILE_NODES = 50_000
+# An outline is about as large as this many of the narrow rows in which the broadcast limit is counted.
+OUTLINE_ROWS = 5
 # The links that one task contracts at a time.
 CHUNK_LINKS = 250_000
 
@@ -76,26 +78,21 @@ def _with_nodes(rows: DataFrame) -> DataFrame:
 
 def _link_nodes(docs: DataFrame, nodes: DataFrame, threshold: Fraction, shingle_words: int) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
-    # Of sets with a common core the smallest resembles the others most, so it is the first centre.
-    size = F.col("n_shingles") + uniform("node")
-    buckets = materialize(
-        with_group_totals(
-            nodes.select("node", size.alias("size"), F.explode("bands").alias("bucket")),
-            ["bucket"],
-            "node",
-            {"centre": F.min_by("node", "size"), "members": F.count("*")},
-            having=F.col("members") > 1,
-        ).drop("members")
-    )
-    candidates = materialize(nodes.select("node", "identity", "n_shingles", "parity").join(buckets, "node", "semi"))
-    n_candidates = candidates.count()
-    n_files = max(n_candidates // FILE_CANDIDATES, docs.sparkSession.sparkContext.defaultParallelism)
+    n_files = max(nodes.count() // FILE_NODES, docs.sparkSession.sparkContext.defaultParallelism)
 
     def store(rows: DataFrame) -> DataFrame:
-        return materialize(rows.coalesce(n_files))
+        # Not `coalesce`: sorts and Python calls keep their memory until the task ends, for every partition it merges.
+        return materialize(rows.repartition(n_files))
 
+    buckets = store(_shared_buckets(nodes))
+    in_buckets = broadcast_if_small(buckets.select("node"), buckets.count())
+    candidates = store(nodes.select("node", "identity", "n_shingles", "parity").join(in_buckets, "node", "semi"))
+    n_candidates = candidates.count()
+    outlines = candidates.select("node", F.struct("n_shingles", "parity").alias("outline"))
+    outlines = broadcast_if_small(outlines, OUTLINE_ROWS * n_candidates)
     with materialized(_full_sets(docs, candidates, n_candidates, shingle_words)) as sets:
-        outlines = candidates.select("node", F.struct("n_shingles", "parity").alias("outline"))
+        if sets.count() > n_candidates:
+            sets = materialize(sets.dropDuplicates(["node"]))
         links = store(_confirmed(_best_centres(buckets, outlines, threshold), sets, threshold))
         labels, waiting, quota = _components(links), buckets.select("bucket", "node"), FIRST_CENTRES
         while True:
@@ -105,7 +102,7 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, threshold: Fraction, shingle_
             if not n_unsettled:
                 return labels
             members = members.join(broadcast_if_small(unsettled, n_unsettled), "bucket")
-            members = store(members.withColumn("is_centre", _is_centre(quota)).join(outlines, "node"))
+            members = materialize(members.withColumn("is_centre", _is_centre(quota)).join(outlines, "node"))
             edges = store(_further_stars(members, threshold))
             if not edges.isEmpty():
                 links = links.unionByName(store(_confirmed(edges, sets, threshold)))
@@ -114,17 +111,33 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, threshold: Fraction, shingle_
                 return labels
             waiting, quota = members.where(~F.col("is_centre")).select("bucket", "node"), quota * CENTRE_GROWTH
             if most_strays > MANY_STRAYS:
-                waiting = materialize(_without_loners(_with_component(waiting, labels), outlines, sets, threshold))
+                waiting = store(_without_loners(_with_component(waiting, labels), outlines, sets, threshold))
+
+
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each ``node`` of each ``bucket`` that has several, with the bucket's first ``centre``."""
+    # Of sets with a common core the smallest resembles the others most, so it is the first centre.
+    size = F.col("n_shingles") + uniform("node")
+    return with_group_totals(
+        nodes.select("node", size.alias("size"), F.explode("bands").alias("bucket")),
+        ["bucket"],
+        "node",
+        {"centre": F.min_by("node", "size"), "members": F.count("*")},
+        having=F.col("members") > 1,
+    ).select("bucket", "node", "centre")
 
 
 def _full_sets(docs: DataFrame, candidates: DataFrame, n_candidates: int, shingle_words: int) -> DataFrame:
-    """The ``shingles`` of the nodes that share a bucket. Reading their texts again is cheaper than storing all sets."""
+    """The ``shingles`` of the nodes that share a bucket, once for each repeat of the node's row.
+
+    Reading their texts again is cheaper than storing all sets.
+    """
 
     def packed_sets(texts: pa.Array) -> pa.Array:
         return pa.array([hashes.tobytes() for hashes in minhash.shingle_sets(texts, shingle_words)], pa.binary())
 
     wanted = broadcast_if_small(candidates.select("identity", "node"), n_candidates)
-    texts = docs.select(row_identity().alias("identity"), "text").join(wanted, "identity").dropDuplicates(["identity"])
+    texts = docs.select(row_identity().alias("identity"), "text").join(wanted, "identity")
     return texts.select("node", map_texts(packed_sets, "text", "binary").alias("shingles"))
 
 
@@ -241,7 +254,7 @@ def _components(links: DataFrame) -> DataFrame:
     n_links = links.count()
     n_chunks = n_links // CHUNK_LINKS + 1
     labels = connected_components(links.toDF("left", "right").repartition(n_chunks))
-    return broadcast_if_small(materialize(labels.coalesce(n_chunks)), 2 * n_links)
+    return broadcast_if_small(materialize(labels.repartition(n_chunks)), 2 * n_links)
 
 
 def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
