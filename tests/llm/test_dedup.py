@@ -129,6 +129,34 @@ def test_pages_of_one_template_are_set_apart_without_trying_each_against_all(spa
     assert len(centres) == 1 and centres[0] < 30
 
 
+def test_links_spread_over_hundreds_of_partitions_fit_in_memory(spark, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "300",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
+    random = Random(6)
+    originals = [prose(random, 60, 10**9) for _ in range(1_500)]
+    texts = originals + [f"{text} more" for text in originals]
+    assert column(near_duplicates(documents(spark, texts)), "component_id") == 2 * list(range(len(originals)))
+
+
+def test_a_repeated_row_is_confirmed_only_once(spark, monkeypatch):
+    confirmed, links = near_dedup._confirmed, []
+
+    def counting(*arguments):
+        links.append(confirmed(*arguments).count())
+        return confirmed(*arguments)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    text = prose(Random(7), 60)
+    rows = 20 * [document(1, text), document(2, f"{text} more")]
+    assert column(near_duplicates(documents(spark, rows)), "component_id") == [1] * len(rows)
+    assert links == [1]
+
+
 def test_a_hot_group_is_spread_over_all_tasks_when_it_gets_its_totals(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(30_000).withColumn("key", F.lit(0) * F.col("id"))
