@@ -61,6 +61,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
     return changed_settings(spark, _not_chosen(spark, settings))
 
 
+def unsorted_writes(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
+    """Let each task keep a file open in each of a few partition folders. Otherwise it sorts all its rows first."""
+    # Spark falls back on the sort as soon as the limit is reached.
+    return changed_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(folders + 1)})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

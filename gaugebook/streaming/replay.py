@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugebook.functions.times import time_literal
 from gaugebook.schema import Table
+from gaugebook.session import unsorted_writes
 from gaugebook.sources.files import Folder
 from gaugebook.sources.landing import land_feed_lines
 from gaugebook.sources.scratch import scratch_folder
@@ -61,7 +62,8 @@ def write_arrival_waves(rows: DataFrame, bounds: Sequence[date | datetime]) -> l
     wave = sum(((F.col("load_dtm") >= time_literal(bound)).cast("int") for bound in bounds), F.lit(0))
     file_rows = max(MIN_FILE_ROWS, rows.count() // (waves * spark.sparkContext.defaultParallelism))
     writer = rows.withColumn("wave", wave).write.option("maxRecordsPerFile", file_rows)
-    writer.partitionBy("wave").parquet(folder.location)
+    with unsorted_writes(spark, waves):
+        writer.partitionBy("wave").parquet(folder.location)
     return [folder.subfolder(f"wave={number}") for number in range(waves)]
 
 

@@ -1,7 +1,8 @@
-"""Reading Spark's query plans."""
+"""Reading Spark's query plans, and what it took to run them."""
 
 import io
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
+from itertools import takewhile
 
 
 def plan_of(rows, mode="formatted"):
@@ -15,3 +16,20 @@ def final_plan_of(rows):
     """Run a query, and return its plan as adaptive execution left it."""
     rows.toArrow()
     return plan_of(rows, "simple").split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def stages_run(spark):
+    """A list that, after the block, holds Spark's figures for each stage that ran in it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_first():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        known = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while known.hasNext():
+            yield known.next()
+
+    last_before, stages = next((stage.stageId() for stage in newest_first()), -1), []
+    yield stages
+    stages.extend(takewhile(lambda stage: stage.stageId() > last_before, newest_first()))
