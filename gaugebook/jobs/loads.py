@@ -38,7 +38,7 @@ from gaugebook.schema import (
     STG_PRODUCTION,
     WAITING_READINGS,
 )
-from gaugebook.sources.scratch import materialize, materialized
+from gaugebook.sources.scratch import materialize, materialized_apart
 from gaugebook.sources.warehouse import Warehouse, distinct_periods
 
 
@@ -94,27 +94,28 @@ def screened_readings(warehouse: Warehouse, staged: DataFrame) -> Iterator[Scree
     """Validate readings once for all the steps of a load."""
     validated = validate_production(staged, warehouse.read(DIM_ASSET), warehouse.read(DIM_DATE))
     waits = (F.col("outcome") == MISSING_DIM_DATE).alias("waits")
-    with _written_down(validated, [*READING_COLUMNS, waits], reading_log_entry()) as rows:
-        waiting = rows.where("waits").withColumn("month_key", to_month_key("prod_dt"))
-        yield _split(rows.drop("waits"))._replace(waiting=waiting)
+    with _written_down(validated, [*READING_COLUMNS, waits], reading_log_entry()) as (rejected, accepted):
+        waiting = rejected.where("waits").withColumn("month_key", to_month_key("prod_dt"))
+        yield Screened(accepted.select(*READING_COLUMNS), rejected.select("load_id", "entry.*"), waiting)
 
 
 @contextmanager
 def screened_incidents(warehouse: Warehouse, staged: DataFrame) -> Iterator[Screened]:
     """Validate incidents once for all the steps of a load."""
     validated = validate_downtime(staged, warehouse.read(DIM_ASSET))
-    with _written_down(validated, INCIDENT_COLUMNS, incident_log_entry()) as rows:
-        yield _split(rows)
+    with _written_down(validated, INCIDENT_COLUMNS, incident_log_entry()) as (rejected, accepted):
+        yield Screened(accepted.select(*INCIDENT_COLUMNS), rejected.select("load_id", "entry.*"))
 
 
-def _written_down(validated: DataFrame, columns: Sequence, entry: Column) -> AbstractContextManager[DataFrame]:
-    """Parsing is the dearest part of a load, so its result is written down. Only rejects keep their raw text."""
-    return materialized(validated.select(*columns, F.when(~is_accepted(), entry).alias("entry")))
+def _written_down(
+    validated: DataFrame, columns: Sequence, entry: Column
+) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
+    """Parsing is the dearest part of a load, so its result is written down: the rejected rows, and the accepted.
 
-
-def _split(rows: DataFrame) -> Screened:
-    is_rejected = F.col("entry.err_msg").isNotNull()
-    return Screened(rows.where(~is_rejected).drop("entry"), rows.where(is_rejected).select("load_id", "entry.*"))
+    Only rejects keep their raw text. They lie apart, so the steps that log them read no other row.
+    """
+    parsed = validated.select(*columns, F.when(~is_accepted(), entry).alias("entry"))
+    return materialized_apart(parsed, F.col("entry").isNotNull())
 
 
 def record_rejects(warehouse: Warehouse, screened: Screened, now: datetime | None = None) -> None:

@@ -9,8 +9,10 @@ An edition is written aside in full, and only then moved into place. The edition
 Nothing is deleted; remove old folders under ``_editions`` when no reader needs them.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.functions.times import run_time
@@ -29,8 +31,11 @@ def publish_reports(warehouse: Warehouse, location: str) -> None:
     edition = places.subfolder(f"_editions/{run_time():%Y%m%dT%H%M%S}-{uuid4().hex}")
     replaced = Folder(spark, f"{edition}/replaced")
     views = reporting_views(warehouse)
-    for name, rows in views.items():
-        rows.write.parquet(f"{edition}/{name}")
+    # Written at the same time, the small views fill the cores that the large one leaves idle.
+    with ThreadPoolExecutor(len(views)) as threads:
+        writes = {name: inheritable_thread_target(spark)(rows.write.parquet) for name, rows in views.items()}
+        for running in [threads.submit(write, f"{edition}/{name}") for name, write in writes.items()]:
+            running.result()
     for name in views:
         if name in places.names(""):
             replaced.receive(f"{places.location}/{name}", name)

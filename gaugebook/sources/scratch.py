@@ -9,9 +9,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from gaugebook.session import changed_settings
+from gaugebook.session import changed_settings, unsorted_writes
 from gaugebook.sources.files import Folder
 
 # The session setting under which `temporary_scratch` keeps its folder.
@@ -61,3 +61,15 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     with Folder(spark, _shared_root(spark)).temporary_subfolder() as folder:
         yield _write_and_read(rows, f"{folder}/rows")
+
+
+@contextmanager
+def materialized_apart(rows: DataFrame, condition: Column) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The rows that meet a condition and the others, `materialized` in one pass but in files of their own."""
+    spark = rows.sparkSession
+    with Folder(spark, _shared_root(spark)).temporary_subfolder() as folder:
+        sides = Folder(spark, f"{folder}/rows")
+        with unsorted_writes(spark, 2):
+            rows.withColumn("is_met", condition.eqNullSafe(True)).write.partitionBy("is_met").parquet(sides.location)
+        reader = spark.read.schema(rows.schema)
+        yield reader.parquet(sides.subfolder("is_met=true")), reader.parquet(sides.subfolder("is_met=false"))

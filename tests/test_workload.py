@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from gaugebook.schema import STG_PRODUCTION
+from gaugebook.jobs import loads
+from gaugebook.schema import ERROR_LOG, STG_PRODUCTION, WAITING_READINGS
 from gaugebook.streaming.replay import write_arrival_waves
 from tests.plans import stages_run
-from tests.rows import bag, frame, raw_reading
+from tests.rows import bag, frame, listed, raw_reading, store
 
 
 def arrivals():
@@ -20,3 +21,19 @@ def test_an_archive_is_cut_into_waves_without_holding_its_rows(spark):
     assert [stage.peakExecutionMemory() for stage in stages if stage.outputRecords()] == [0]
     for wave, folder in enumerate(folders):
         assert bag(spark.read.parquet(folder)) == bag(staged.where(f"load_id % 3 = {wave}"))
+
+
+def stage_mostly_sound_readings(mart):
+    """Stage a thousand sound readings, one of an unknown asset and one of a day that the calendar lacks."""
+    faulty = [raw_reading(-1, "GHOST", "2026-01-01"), raw_reading(-2, "W-1", "2026-01-06")]
+    store(mart, STG_PRODUCTION, [*faulty, *(raw_reading(n, "W-1", "2026-01-01", str(n)) for n in range(1000))])
+
+
+def test_logging_the_rejects_reads_no_accepted_row(spark, mart):
+    stage_mostly_sound_readings(mart)
+    with loads.screened_readings(mart, mart.read(STG_PRODUCTION)) as screened:
+        with stages_run(spark) as stages:
+            loads.record_rejects(mart, screened)
+        assert screened.accepted.count() == 1000
+    assert sum(stage.inputRecords() for stage in stages) < 1000
+    assert (mart.read(ERROR_LOG).count(), listed(mart.read(WAITING_READINGS), "load_id")) == (2, [(-2,)])
