@@ -158,6 +158,7 @@ def upsert_readings(warehouse: Warehouse, readings: DataFrame, keep_newer: bool
         own_days = stored_days - warehouse.attached_partitions(FACT_PRODUCTION)
         patched_days = _lightly_touched({day: census.sizes[day] for day in own_days})
         rivals, rewritten_days, copied = warehouse.read(table, stored_days - patched_days), stored_days, []
+        count = sum(census.sizes.values()) + (rivals.count() if stored_days - patched_days else 0)
         if patched_days:
             late_keys = F.broadcast(readings.where(F.col("date_key").isin(*patched_days)).select(*key))
             matched = warehouse.read(table, patched_days).join(late_keys, key, "left_semi")
@@ -167,7 +168,7 @@ def upsert_readings(warehouse: Warehouse, readings: DataFrame, keep_newer: bool
             copied = [corrected.join(late_keys, key, "left_anti")]
             rewritten_days = stored_days - patched_days | corrected_days
         thinned = keep_latest(readings, key, "load_id") if census.has_hot_key else readings
-        merged = merge_upsert(rivals, thinned, key, "load_id", keep_newer=keep_newer)
+        merged = merge_upsert(rivals, thinned, key, "load_id", keep_newer=keep_newer, count=count)
         warehouse.replace_partitions(FACT_PRODUCTION, union_all([merged, *copied]), rewritten_days, arranged=True)
     return sorted(census.sizes)
 

@@ -1,5 +1,6 @@
 """Combining tables: unions, latest-wins, upserts and lookups."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from gaugebook.session import shuffle_partitions
 HARMLESS_EXCESS = 10_000
 # Rows of a few fixed-width columns that may be broadcast: some tens of megabytes.
 BROADCAST_ROWS = 500_000
+# Narrow rows that one task may sort: a few hundred megabytes.
+SORTED_ROWS = 2_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -52,19 +55,23 @@ def take_census(rows: DataFrame, period: str, keys: Sequence[str]) -> Census:
 
 
 def merge_upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], *versions: str, keep_newer: bool = False
+    target: DataFrame, source: DataFrame, keys: Sequence[str], *versions: str, keep_newer: bool = False, count: int = 0
 ) -> DataFrame:
     """The target after an upsert: a source row replaces the whole row of its key, nulls included, or is added.
 
     Where the source repeats a key, ``versions`` choose among its rows. With ``keep_newer`` they also choose
     between source and target. The one shuffle leaves the rows in sorted ranges of the keys, ready to be
     written. It brings all copies of a key together, so thin a source that has a hot key with `keep_latest`.
+    Given the ``count`` of both sides' rows, there are enough ranges for about `SORTED_ROWS` in each at most.
     """
     both = target.withColumn("_is_new", F.lit(False)).unionByName(
         source.select(*target.columns).withColumn("_is_new", F.lit(True))
     )
     precedence = (*versions, "_is_new") if keep_newer else ("_is_new", *versions)
-    return keep_latest(both.repartitionByRange(*keys), keys, *precedence).drop("_is_new")
+    tasks = math.ceil(count / SORTED_ROWS)
+    needs_more_tasks = tasks > shuffle_partitions(both.sparkSession)
+    ranges = both.repartitionByRange(tasks, *keys) if needs_more_tasks else both.repartitionByRange(*keys)
+    return keep_latest(ranges, keys, *precedence).drop("_is_new")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -2,11 +2,13 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from gaugebook.jobs import loads
-from gaugebook.schema import ERROR_LOG, STG_PRODUCTION, WAITING_READINGS
+from gaugebook.schema import ERROR_LOG, FACT_PRODUCTION, STG_PRODUCTION, WAITING_READINGS
 from gaugebook.streaming.replay import write_arrival_waves
 from tests.plans import stages_run
-from tests.rows import bag, frame, listed, raw_reading, store
+from tests.rows import bag, frame, listed, raw_reading, reading, store
 
 
 def arrivals():
@@ -37,3 +39,15 @@ def test_logging_the_rejects_reads_no_accepted_row(spark, mart):
         assert screened.accepted.count() == 1000
     assert sum(stage.inputRecords() for stage in stages) < 1000
     assert (mart.read(ERROR_LOG).count(), listed(mart.read(WAITING_READINGS), "load_id")) == (2, [(-2,)])
+
+
+def test_a_large_upsert_gets_more_tasks_than_the_session_has_partitions(spark, warehouse, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr("gaugebook.operators.merge.SORTED_ROWS", 100)
+    store(warehouse, FACT_PRODUCTION, [reading(n, "2026-01-01", 1) for n in range(600)])
+    delivery = frame(spark, FACT_PRODUCTION.with_lineage, [(*reading(n, "2026-01-01", 2), n) for n in range(500, 900)])
+    monkeypatch.setattr("gaugebook.jobs.loads.BROADCAST_ROWS", 10)
+    loads.upsert_readings(warehouse, delivery, keep_newer=True)
+    stored = warehouse.read(FACT_PRODUCTION)
+    assert max(bag(stored, F.input_file_name()).values()) <= 150
+    assert bag(stored, "oil_bbl") == {("1.00",): 500, ("2.00",): 400}
