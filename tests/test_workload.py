@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from gaugebook.jobs import loads
-from gaugebook.schema import ERROR_LOG, FACT_PRODUCTION, STG_PRODUCTION, WAITING_READINGS
-from gaugebook.streaming.replay import write_arrival_waves
+from gaugebook.schema import ERROR_LOG, FACT_PRODUCTION, STG_DOWNTIME, STG_PRODUCTION, WAITING_READINGS
+from gaugebook.streaming import alerts
+from gaugebook.streaming.replay import replay_staged_rows, write_arrival_waves
 from tests.plans import stages_run
-from tests.rows import bag, frame, listed, raw_reading, reading, store
+from tests.rows import bag, frame, listed, raw_incident, raw_reading, reading, store
 
 
 def arrivals():
@@ -51,3 +52,20 @@ def test_a_large_upsert_gets_more_tasks_than_the_session_has_partitions(spark, w
     stored = warehouse.read(FACT_PRODUCTION)
     assert max(bag(stored, F.input_file_name()).values()) <= 150
     assert bag(stored, "oil_bbl") == {("1.00",): 500, ("2.00",): 400}
+
+
+def replayed(mart, start, archives):
+    """The warehouse after a replay of the `arrivals`, which no task may hold while it delivers them."""
+    archives = {STG_PRODUCTION: arrivals(), **archives}
+    frames = {table: frame(mart.spark, table, rows).coalesce(1) for table, rows in archives.items()}
+    with stages_run(mart.spark) as stages:
+        filled = replay_staged_rows(mart, start, frames, waves=2)
+    delivery = min((stage for stage in stages if stage.outputRecords()), key=lambda stage: stage.stageId())
+    assert (delivery.outputRecords(), delivery.peakExecutionMemory()) == (9, 0)
+    return filled
+
+
+def test_alerts_are_replayed_without_holding_the_archive(mart):
+    stop = raw_incident(1, "W-1", "2026-01-01 02:00", "2026-01-01 05:00")
+    filled = replayed(mart, alerts.stream_readings_in_downtime, {STG_DOWNTIME: [stop]})
+    assert sorted(listed(filled.read(alerts.DOWNTIME_ALERTS), "reading_load_id")) == [(2,), (3,), (4,)]
