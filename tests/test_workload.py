@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.jobs import loads
 from gaugebook.schema import ERROR_LOG, FACT_PRODUCTION, STG_DOWNTIME, STG_PRODUCTION, WAITING_READINGS
-from gaugebook.streaming import alerts
+from gaugebook.streaming import alerts, reject_rates
 from gaugebook.streaming.replay import replay_staged_rows, write_arrival_waves
 from tests.plans import stages_run
 from tests.rows import bag, frame, listed, raw_incident, raw_reading, reading, store
@@ -69,3 +69,8 @@ def test_alerts_are_replayed_without_holding_the_archive(mart):
     stop = raw_incident(1, "W-1", "2026-01-01 02:00", "2026-01-01 05:00")
     filled = replayed(mart, alerts.stream_readings_in_downtime, {STG_DOWNTIME: [stop]})
     assert sorted(listed(filled.read(alerts.DOWNTIME_ALERTS), "reading_load_id")) == [(2,), (3,), (4,)]
+
+
+def test_reject_rates_are_replayed_without_holding_the_archive(mart):
+    rates = replayed(mart, reject_rates.stream_reject_rates, {}).read(reject_rates.REJECT_RATES)
+    assert bag(rates, "staged_rows", "rejected_rows") == {(3, 0): 18}
