@@ -29,10 +29,9 @@ from gaugebook.schema import (
     TOTAL_TYPE,
     VOLUMES,
 )
-from gaugebook.sources.dataset import read_table, read_tables, working_copy
+from gaugebook.sources.dataset import read_table, read_tables, table_path, working_copy
 from gaugebook.sources.landing import land_feed_lines
 from gaugebook.sources.scratch import materialized, scratch_folder
-from gaugebook.streaming.replay import write_arrival_waves
 
 # What the loads look up and write, besides staging.
 LOAD_TABLES = (DIM_ASSET, DIM_DATE, FACT_PRODUCTION, FACT_DOWNTIME, ERROR_LOG)
@@ -254,15 +253,22 @@ def incremental_load(
     """Load staging as it stood on each run date and at the end, taking only new rows, and return the final KPIs."""
     warehouse = working_copy(spark, data_dir, *LOAD_TABLES)
     kpi.rebuild_kpi_daily(warehouse)
-    arrivals = {table: write_arrival_waves(read_table(spark, data_dir, table), run_dates) for table in FEEDS.values()}
-    for run in range(len(run_dates) + 1):
+    for period in _arrival_periods(run_dates):
         warehouse = warehouse.reopen()
-        for table, folders in arrivals.items():
-            warehouse.attach(table, folders[run])
+        for table in FEEDS.values():
+            warehouse.attach(table, table_path(data_dir, table), period)
         etl.load_new_rows(warehouse)
     return warehouse.read(KPI_DAILY).drop("refresh_dtm")
 
 
+def _arrival_periods(bounds: Sequence[date]) -> list[str]:
+    """SQL conditions for the staged rows that arrived before, between and after some dates."""
+    times = [f"TIMESTAMP_NTZ '{bound}'" for bound in sorted(bound.isoformat() for bound in bounds)]
+    starts = ["true", *(f"load_dtm >= {time}" for time in times)]
+    ends = [*(f"load_dtm < {time}" for time in times), "true"]
+    return [f"{start} AND {end}" for start, end in zip(starts, ends)]
+
+
 KPIS_AFTER_LOAD_SQL = f"FROM {sql.kpis(sql.LOADED_READINGS, sql.LOADED_INCIDENTS)}"
 
 

@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import product
 from threading import RLock
-from typing import Any, TypedDict
+from typing import Any, NotRequired, TypedDict
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -45,6 +45,7 @@ class Part(TypedDict):
     path: str
     attached: bool
     partitions: list[int] | None
+    condition: NotRequired[str]
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -173,9 +174,13 @@ class Warehouse:
         return union_all(frames)
 
     def _scan_attached(self, table: Table, part: Part) -> DataFrame:
-        rows = self.spark.read.schema(table.ddl).parquet(part["path"]).select(*table.names)
+        rows = self._read_outside(table, part["path"], part.get("condition"))
         return rows.where(F.col(table.partition_by).isin(part["partitions"])) if table.partition_by else rows
 
+    def _read_outside(self, table: Table, path: str, condition: str | None) -> DataFrame:
+        rows = self.spark.read.schema(table.ddl).parquet(path).select(*table.names)
+        return rows.where(condition) if condition else rows
+
     def _folders(self, table: Table, part: Part) -> list[str]:
         root = f"{self.location}/{part['path']}"
         if not table.partition_by:
@@ -187,12 +192,15 @@ class Warehouse:
         with self.transaction():
             self._manifest["tables"].setdefault(table.name, [])
 
-    def attach(self, table: Table, path: str) -> None:
-        """Add existing Parquet data to a table without copying it. Later changes leave its files alone."""
+    def attach(self, table: Table, path: str, condition: str | None = None) -> None:
+        """Add existing Parquet data to a table without copying it. Later changes leave its files alone.
+
+        With an SQL ``condition`` on the table's columns, only the rows that meet it are added.
+        """
         partitions = None
         if table.partition_by:
-            partitions = distinct_periods(self.spark.read.schema(table.ddl).parquet(path), table.partition_by)
-        self._add(table, Folder(self.spark, path).location, partitions, attached=True)
+            partitions = distinct_periods(self._read_outside(table, path, condition), table.partition_by)
+        self._add(table, Folder(self.spark, path).location, partitions, attached=True, condition=condition)
 
     def append(self, table: Table, rows: DataFrame, arranged: bool = False) -> None:
         """Add rows that already have the table's columns and types.
@@ -221,13 +229,20 @@ class Warehouse:
         """The partition folders that one write made, each with its value as text."""
         return {f"{path}/{name}": name.partition("=")[2] for name in self._folder.names(path) if "=" in name}
 
-    def _add(self, table: Table, path: str, partitions: list[int] | None, attached: bool = False) -> None:
+    def _add(
+        self,
+        table: Table,
+        path: str,
+        partitions: list[int] | None,
+        attached: bool = False,
+        condition: str | None = None,
+    ) -> None:
         with self.transaction():
             self.create(table)
             if partitions != []:
                 self._manifest["serial"] += 1
                 part = Part(serial=self._manifest["serial"], path=path, attached=attached, partitions=partitions)
-                self._parts(table).append(part)
+                self._parts(table).append(Part(part, condition=condition) if condition else part)
 
     def clear(self, table: Table) -> None:
         """Empty a table."""

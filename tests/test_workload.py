@@ -4,12 +4,33 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from gaugebook.jobs import loads
-from gaugebook.schema import ERROR_LOG, FACT_PRODUCTION, STG_DOWNTIME, STG_PRODUCTION, WAITING_READINGS
+from gaugebook.jobs import etl, loads
+from gaugebook.queries import loads as load_queries
+from gaugebook.schema import (
+    DIM_ASSET,
+    DIM_DATE,
+    ERROR_LOG,
+    FACT_PRODUCTION,
+    MART_TABLES,
+    STG_DOWNTIME,
+    STG_PRODUCTION,
+    WAITING_READINGS,
+)
 from gaugebook.streaming import alerts, reject_rates
 from gaugebook.streaming.replay import replay_staged_rows, write_arrival_waves
 from tests.plans import stages_run
-from tests.rows import bag, frame, listed, raw_incident, raw_reading, reading, store
+from tests.rows import (
+    asset,
+    bag,
+    calendar_day,
+    frame,
+    listed,
+    raw_incident,
+    raw_reading,
+    reading,
+    store,
+    write_data_set,
+)
 
 
 def arrivals():
@@ -74,3 +95,23 @@ def test_alerts_are_replayed_without_holding_the_archive(mart):
 def test_reject_rates_are_replayed_without_holding_the_archive(mart):
     rates = replayed(mart, reject_rates.stream_reject_rates, {}).read(reject_rates.REJECT_RATES)
     assert bag(rates, "staged_rows", "rejected_rows") == {(3, 0): 18}
+
+
+def data_set(folder, *assets):
+    """A data set of some assets and the `arrivals`."""
+    filled = {DIM_ASSET: assets, DIM_DATE: [calendar_day(date(2026, 1, 1))], STG_PRODUCTION: arrivals()}
+    return write_data_set(folder, dict.fromkeys(MART_TABLES, ()) | filled)
+
+
+def test_incremental_runs_read_their_own_staged_rows_where_they_lie(spark, tmp_path, monkeypatch):
+    taken, files, load = [], set(), etl.load_and_refresh
+
+    def noting(warehouse, readings, *arguments):
+        taken.append(sorted(load_id for (load_id,) in listed(readings, "load_id")))
+        files.update(path.rpartition("/")[2] for path in readings.inputFiles())
+        load(warehouse, readings, *arguments)
+
+    monkeypatch.setattr(etl, "load_and_refresh", noting)
+    assert listed(load_queries.incremental_load(spark, data_set(tmp_path, asset(1))), "oil_bbl_day") == [("9.00",)]
+    assert taken == [[0, 3, 6], [1, 4, 7], [2, 5, 8]]
+    assert files == {"stg_production_hourly.parquet"}
