@@ -147,15 +147,21 @@ def upsert_readings(warehouse: Warehouse, readings: DataFrame, keep_newer: bool
 
     A stored day that gets few readings is not shuffled. It is copied without the rows that they replace or, if they
     replace none, keeps its files. A shuffle merges only days that are restated in bulk, or are still attached and
-    so have no files of their own yet.
+    so have no files of their own yet. A day that is loaded again to no effect keeps its files too.
     """
     census = take_census(readings, "date_key", FACT_PRODUCTION.key)
     if not census.sizes:
         return []
     table, key = FACT_PRODUCTION.with_lineage, FACT_PRODUCTION.file_order
+    thinned = keep_latest(readings, key, "load_id") if census.has_hot_key else readings
     with warehouse.transaction():
         stored_days = census.sizes.keys() & set(warehouse.partitions(FACT_PRODUCTION))
         own_days = stored_days - warehouse.attached_partitions(FACT_PRODUCTION)
+        if not keep_newer and (unchanged_days := _unchanged_days(warehouse, thinned, own_days)):
+            if unchanged_days == census.sizes.keys():
+                return sorted(census.sizes)
+            thinned = thinned.where(~F.col("date_key").isin(*unchanged_days))
+            stored_days, own_days = stored_days - unchanged_days, own_days - unchanged_days
         patched_days = _lightly_touched({day: census.sizes[day] for day in own_days})
         rivals, rewritten_days, copied = warehouse.read(table, stored_days - patched_days), stored_days, []
         count = sum(census.sizes.values()) + (rivals.count() if stored_days - patched_days else 0)
@@ -167,12 +173,37 @@ def upsert_readings(warehouse: Warehouse, readings: DataFrame, keep_newer: bool
             rivals = rivals.unionByName(corrected.join(late_keys, key, "left_semi")) if keep_newer else rivals
             copied = [corrected.join(late_keys, key, "left_anti")]
             rewritten_days = stored_days - patched_days | corrected_days
-        thinned = keep_latest(readings, key, "load_id") if census.has_hot_key else readings
         merged = merge_upsert(rivals, thinned, key, "load_id", keep_newer=keep_newer, count=count)
         warehouse.replace_partitions(FACT_PRODUCTION, union_all([merged, *copied]), rewritten_days, arranged=True)
     return sorted(census.sizes)
 
 
+def _unchanged_days(warehouse: Warehouse, readings: DataFrame, days: set[int]) -> set[int]:
+    """The days that are loaded again and already hold the winning reading of each key, equal in every column.
+
+    Rows are compared only on days whose highest stored load id comes again, so new deliveries hardly pay for it.
+    """
+    table, key = FACT_PRODUCTION.with_lineage, FACT_PRODUCTION.file_order
+
+    def both_sides(chosen: set[int]) -> tuple[DataFrame, DataFrame]:
+        loaded = warehouse.read(table, chosen).where(F.col("load_id").isNotNull())
+        return readings.where(F.col("date_key").isin(*chosen)), loaded
+
+    if days:
+        offered, held = (rows.groupBy("date_key").agg(F.max("load_id").alias("newest")) for rows in both_sides(days))
+        days = set(distinct_periods(offered.join(held, ["date_key", "newest"]), "date_key"))
+    if not days:
+        return set()
+    values = F.struct(*(name for name in table.names if name not in key))
+    offered, held = both_sides(days)
+    paired = offered.join(held.select(*key, values.alias("stored")), key, "left")
+    # A row that is older than the stored one counts only if the stored one does not come again.
+    is_stored, is_older = values.eqNullSafe(F.col("stored")), F.col("load_id") < F.col("stored.load_id")
+    stays = F.bool_or(is_stored) & F.bool_and(is_stored | is_older.eqNullSafe(True))
+    changes = paired.groupBy(*key).agg(stays.alias("stays")).where(~F.col("stays"))
+    return days - set(distinct_periods(changes, "date_key"))
+
+
 def _lightly_touched(sizes: Mapping[int, int]) -> set[int]:
     """The days with the fewest incoming rows, for as long as the keys of all these fit one broadcast."""
     days = sorted(sizes, key=sizes.get)

@@ -115,3 +115,22 @@ def test_incremental_runs_read_their_own_staged_rows_where_they_lie(spark, tmp_p
     assert listed(load_queries.incremental_load(spark, data_set(tmp_path, asset(1))), "oil_bbl_day") == [("9.00",)]
     assert taken == [[0, 3, 6], [1, 4, 7], [2, 5, 8]]
     assert files == {"stg_production_hourly.parquet"}
+
+
+def test_loading_readings_again_rewrites_only_the_days_that_change(spark, warehouse):
+    def deliver(*rows):
+        readings = [(*reading(owner, f"2026-01-0{day}", oil, source=None), number) for day, owner, oil, number in rows]
+        days = loads.upsert_readings(warehouse, frame(spark, FACT_PRODUCTION.with_lineage, [*readings, *newest]))
+        assert days == list(range(20260101, 20260106))
+        return [set(warehouse.read(FACT_PRODUCTION, [day]).inputFiles()) for day in days]
+
+    newest = [(*reading(9, f"2026-01-0{day}", 9), 100 + day) for day in range(1, 6)]
+    corrected = [(1, 1, 7, 10), (1, 1, 1, 11)]
+    first = [*corrected, (2, 1, 1, 21), (3, 1, 1, 31), (4, 1, 1, 41)]
+    files, version = deliver(*first), warehouse.version
+    assert deliver(*first) == files and warehouse.version == version
+    other_value, older_alone, newer, new_key = (2, 1, 2, 21), (3, 1, 3, 30), (4, 1, 4, 42), (5, 1, 5, 50)
+    later_files = deliver(*corrected, other_value, older_alone, first[-1], newer, new_key)
+    assert [before == after for before, after in zip(files, later_files)] == [True, False, False, False, False]
+    stored = listed(warehouse.read(FACT_PRODUCTION).where("asset_id = 1"), "date_key", "oil_bbl")
+    assert sorted(stored) == [(20260100 + day, f"{day}.00") for day in range(1, 6)]
