@@ -6,6 +6,7 @@ each got all of their common readings and incidents.
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,9 +52,11 @@ def merge_duplicate_assets(warehouse: Warehouse, now: datetime | None = None) ->
             kpis = conform_schema(daily_kpis(readings.where("stays"), incidents.where("stays")), KPI_DAILY, now)
             # Asking now keeps the ids of dropped incidents from being given out again.
             last_id(warehouse, FACT_DOWNTIME)
-            for table, rows in {FACT_PRODUCTION: readings, FACT_DOWNTIME: incidents, WAITING_READINGS: waiting}.items():
-                _replace_rows_of(warehouse, table, members, rows.where("stays").drop("stays"))
-            _replace_rows_of(warehouse, KPI_DAILY, members, kpis)
+            judged = {FACT_PRODUCTION: readings, FACT_DOWNTIME: incidents, WAITING_READINGS: waiting}
+            kept = {table: rows.where("stays").drop("stays") for table, rows in judged.items()} | {KPI_DAILY: kpis}
+            warehouse.side_by_side(
+                *(partial(_replace_rows_of, table=table, members=members, rows=rows) for table, rows in kept.items())
+            )
             deleted = members.where(F.col("asset_id") != F.col("survivor_id"))
             warehouse.replace_all(DIM_ASSET, warehouse.read(DIM_ASSET).join(deleted, "asset_id", "left_anti"))
             warehouse.append(MERGED_ASSETS, conform_schema(deleted, MERGED_ASSETS, now))

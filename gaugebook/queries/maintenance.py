@@ -213,8 +213,8 @@ def merge_duplicate_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     dropped, one = asset_merge.merge_duplicate_assets(warehouse), F.lit(1)
     tallies = [
         warehouse.read(MERGED_ASSETS).select(F.col("survivor_id").alias("asset_id"), one.alias("merged_assets")),
-        warehouse.read(FACT_PRODUCTION).select("asset_id", one.alias("readings")),
-        warehouse.read(FACT_DOWNTIME).select("asset_id", one.alias("incidents")),
+        warehouse.read(FACT_PRODUCTION).groupBy("asset_id").agg(F.count("*").alias("readings")),
+        warehouse.read(FACT_DOWNTIME).groupBy("asset_id").agg(F.count("*").alias("incidents")),
         warehouse.read(KPI_DAILY).withColumn("kpi_days", one),
         warehouse.read(DIM_ASSET).select("asset_id", one.alias("listed")),
     ]

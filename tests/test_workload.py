@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.jobs import etl, loads
 from gaugebook.queries import loads as load_queries
+from gaugebook.queries import maintenance
 from gaugebook.schema import (
     DIM_ASSET,
     DIM_DATE,
@@ -18,7 +19,7 @@ from gaugebook.schema import (
 )
 from gaugebook.streaming import alerts, reject_rates
 from gaugebook.streaming.replay import replay_staged_rows, write_arrival_waves
-from tests.plans import stages_run
+from tests.plans import plan_of, stages_run
 from tests.rows import (
     asset,
     bag,
@@ -134,3 +135,9 @@ def test_loading_readings_again_rewrites_only_the_days_that_change(spark, wareho
     assert [before == after for before, after in zip(files, later_files)] == [True, False, False, False, False]
     stored = listed(warehouse.read(FACT_PRODUCTION).where("asset_id = 1"), "date_key", "oil_bbl")
     assert sorted(stored) == [(20260100 + day, f"{day}.00") for day in range(1, 6)]
+
+
+def test_facts_are_counted_before_they_meet_the_totals_of_a_merge(spark, tmp_path):
+    totals = maintenance.merge_duplicate_assets(spark, data_set(tmp_path, asset(1), asset(8, " w-1")))
+    assert listed(totals, "asset_id", "merged_assets", "readings", "dropped_readings") == [(1, 1, 9, 9)]
+    assert plan_of(totals, "simple").count("functions=[partial_count(1)]") == 2
