@@ -12,6 +12,7 @@ from gaugebook.jobs.tables import last_id, quarantine
 from gaugebook.operators.constraints import check_width, conform_schema, refuse_violations
 from gaugebook.operators.running import running, total_before
 from gaugebook.schema import FEEDS, QUARANTINED_LINES, Table, record_columns
+from gaugebook.session import default_settings, listing_settings
 from gaugebook.sources.feeds import feed_records, parsed_feed_lines, read_feed_lines, refused_lines
 from gaugebook.sources.scratch import materialized
 from gaugebook.sources.warehouse import Warehouse
@@ -19,7 +20,9 @@ from gaugebook.sources.warehouse import Warehouse
 
 def stage_files(warehouse: Warehouse, folders: Mapping[str, str], now: datetime | None = None) -> None:
     """Stage every CSV file under the folder of each given feed (``production`` or ``downtime``)."""
-    stage_lines(warehouse, read_feed_lines(warehouse.spark.read, folders), list(folders), now)
+    with default_settings(warehouse.spark, listing_settings(warehouse.spark)):
+        lines = read_feed_lines(warehouse.spark.read, folders)
+    stage_lines(warehouse, lines, list(folders), now)
 
 
 def stage_lines(warehouse: Warehouse, lines: DataFrame, feeds: Collection[str], now: datetime | None = None) -> None:

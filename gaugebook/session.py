@@ -31,11 +31,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("gaugebook").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _not_chosen(spark, SQL_SETTINGS).items():
-        spark.conf.set(key, value)
+    set_defaults(spark, SQL_SETTINGS)
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply settings for the rest of the session, except for those that its owner has chosen."""
+    for key, value in _not_chosen(spark, settings).items():
+        spark.conf.set(key, value)
+
+
 def _not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
@@ -67,6 +72,11 @@ def unsorted_writes(spark: SparkSession, folders: int) -> AbstractContextManager
     return changed_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(folders + 1)})
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List files with one task per core. Left to itself, Spark starts one for every path, and each reports back."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from gaugebook.operators.constraints import ConstraintViolation
 from gaugebook.operators.merge import union_all
 from gaugebook.schema import Table
-from gaugebook.session import default_settings
+from gaugebook.session import default_settings, listing_settings
 from gaugebook.sources.files import Folder
 
 logger = logging.getLogger(__name__)
@@ -165,9 +165,7 @@ class Warehouse:
         folders = [folder for part in parts if not part["attached"] for folder in self._folders(table, part)]
         if folders:
             reader = self.spark.read.schema(table.ddl).option("basePath", f"{self.location}/{table.name}")
-            # Left to itself, Spark would start a task for every folder just to list it.
-            cores = str(self.spark.sparkContext.defaultParallelism)
-            with default_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+            with default_settings(self.spark, listing_settings(self.spark)):
                 frames.append(reader.parquet(*folders).select(*table.names))
         if not frames:
             return self.spark.range(1).select(*(F.lit(None).cast(c.type).alias(c.name) for c in table.columns)).limit(0)

@@ -17,7 +17,7 @@ from gaugebook.jobs.etl import load_and_refresh
 from gaugebook.jobs.loads import load_downtime, load_production
 from gaugebook.jobs.staging import stage_lines
 from gaugebook.schema import STG_DOWNTIME, Table, record_names
-from gaugebook.session import changed_settings, default_settings
+from gaugebook.session import changed_settings, default_settings, listing_settings, set_defaults
 from gaugebook.sources.feeds import read_feed_lines
 from gaugebook.sources.warehouse import Warehouse
 from gaugebook.streaming.runner import BATCH_BYTES, start_paired_stream, start_stream, stream_reader
@@ -36,7 +36,11 @@ STATE_ON_DISK = {
 def stream_feed_files(
     warehouse: Warehouse, folders: Mapping[str, str], every: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> StreamingQuery:
-    """Stage each CSV file that arrives in a feed's folder, once, and quarantine its broken lines."""
+    """Stage each CSV file that arrives in a feed's folder, once, and quarantine its broken lines.
+
+    The folders are listed under the session's settings for as long as the stream runs, so `listing_settings` stay set.
+    """
+    set_defaults(warehouse.spark, listing_settings(warehouse.spark))
     lines = read_feed_lines(stream_reader(warehouse.spark, batch_bytes), folders)
     return start_stream(warehouse, "feed_files", lines, partial(stage_lines, warehouse, feeds=list(folders)), every)
 

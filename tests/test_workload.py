@@ -17,7 +17,7 @@ from gaugebook.schema import (
     STG_PRODUCTION,
     WAITING_READINGS,
 )
-from gaugebook.streaming import alerts, reject_rates
+from gaugebook.streaming import alerts, ingest, reject_rates
 from gaugebook.streaming.replay import replay_staged_rows, write_arrival_waves
 from tests.plans import plan_of, stages_run
 from tests.rows import (
@@ -141,3 +141,14 @@ def test_facts_are_counted_before_they_meet_the_totals_of_a_merge(spark, tmp_pat
     totals = maintenance.merge_duplicate_assets(spark, data_set(tmp_path, asset(1), asset(8, " w-1")))
     assert listed(totals, "asset_id", "merged_assets", "readings", "dropped_readings") == [(1, 1, 9, 9)]
     assert plan_of(totals, "simple").count("functions=[partial_count(1)]") == 2
+
+
+def test_a_stream_of_many_files_starts_no_task_per_file(spark, warehouse, tmp_path):
+    files, inbox = 40 + 4 * spark.sparkContext.defaultParallelism, tmp_path / "inbox"
+    for number in range(files):
+        (inbox / str(number)).mkdir(parents=True)
+        (inbox / str(number) / f"{number}.csv").write_text("header\nW-1,2026-01-01,1,0,0,RTU\n")
+    with stages_run(spark) as stages:
+        ingest.stream_feed_files(warehouse, {"production": str(inbox)}).awaitTermination()
+    assert max(stage.numTasks() for stage in stages) < files / 2
+    assert warehouse.read(STG_PRODUCTION).count() == files
