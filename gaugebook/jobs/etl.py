@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 class FeedLoad(NamedTuple):
     """One feed's share of a run: a step that logs its rejects, then a step that loads its other rows."""
 
-    screen: Callable[[Warehouse, DataFrame], AbstractContextManager[loads.Screened]]
+    screen: Callable[[Warehouse, DataFrame, bool], AbstractContextManager[loads.Screened]]
     load: Callable[[Warehouse, DataFrame], object]
     log_step: str
     load_step: str
@@ -68,7 +68,8 @@ def run_etl(
     for feed, load in FEED_LOADS.items():
         if load.load_step in run["done"]:
             continue
-        with load.screen(warehouse, warehouse.read_written(FEEDS[feed], 0, run["staged"][feed])) as screened:
+        staged, rejects_only = warehouse.read_written(FEEDS[feed], 0, run["staged"][feed]), stop_after == load.log_step
+        with load.screen(warehouse, staged, rejects_only) as screened:
             steps = {
                 load.log_step: partial(loads.record_rejects, warehouse, screened, now),
                 load.load_step: partial(load.load, warehouse, screened.accepted),

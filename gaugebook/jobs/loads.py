@@ -90,31 +90,32 @@ def load_downtime(warehouse: Warehouse, staged: DataFrame | None = None, now: da
 
 
 @contextmanager
-def screened_readings(warehouse: Warehouse, staged: DataFrame) -> Iterator[Screened]:
-    """Validate readings once for all the steps of a load."""
+def screened_readings(warehouse: Warehouse, staged: DataFrame, rejects_only: bool = False) -> Iterator[Screened]:
+    """Validate readings once for all the steps of a load. With ``rejects_only``, accepted ones are not kept."""
     validated = validate_production(staged, warehouse.read(DIM_ASSET), warehouse.read(DIM_DATE))
     waits = (F.col("outcome") == MISSING_DIM_DATE).alias("waits")
-    with _written_down(validated, [*READING_COLUMNS, waits], reading_log_entry()) as (rejected, accepted):
+    with _written_down(validated, [*READING_COLUMNS, waits], reading_log_entry(), rejects_only) as (rejected, accepted):
         waiting = rejected.where("waits").withColumn("month_key", to_month_key("prod_dt"))
         yield Screened(accepted.select(*READING_COLUMNS), rejected.select("load_id", "entry.*"), waiting)
 
 
 @contextmanager
-def screened_incidents(warehouse: Warehouse, staged: DataFrame) -> Iterator[Screened]:
-    """Validate incidents once for all the steps of a load."""
+def screened_incidents(warehouse: Warehouse, staged: DataFrame, rejects_only: bool = False) -> Iterator[Screened]:
+    """Validate incidents once for all the steps of a load. With ``rejects_only``, accepted ones are not kept."""
     validated = validate_downtime(staged, warehouse.read(DIM_ASSET))
-    with _written_down(validated, INCIDENT_COLUMNS, incident_log_entry()) as (rejected, accepted):
+    with _written_down(validated, INCIDENT_COLUMNS, incident_log_entry(), rejects_only) as (rejected, accepted):
         yield Screened(accepted.select(*INCIDENT_COLUMNS), rejected.select("load_id", "entry.*"))
 
 
 def _written_down(
-    validated: DataFrame, columns: Sequence, entry: Column
+    validated: DataFrame, columns: Sequence, entry: Column, rejects_only: bool
 ) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
     """Parsing is the dearest part of a load, so its result is written down: the rejected rows, and the accepted.
 
     Only rejects keep their raw text. They lie apart, so the steps that log them read no other row.
     """
-    parsed = validated.select(*columns, F.when(~is_accepted(), entry).alias("entry"))
+    needed = validated.where(~is_accepted()) if rejects_only else validated
+    parsed = needed.select(*columns, F.when(~is_accepted(), entry).alias("entry"))
     return materialized_apart(parsed, F.col("entry").isNotNull())
 
 

@@ -152,3 +152,13 @@ def test_a_stream_of_many_files_starts_no_task_per_file(spark, warehouse, tmp_pa
         ingest.stream_feed_files(warehouse, {"production": str(inbox)}).awaitTermination()
     assert max(stage.numTasks() for stage in stages) < files / 2
     assert warehouse.read(STG_PRODUCTION).count() == files
+
+
+def test_a_run_that_stops_after_logging_writes_down_no_accepted_row(spark, mart):
+    stage_mostly_sound_readings(mart)
+    with stages_run(spark) as stages:
+        etl.run_etl(spark, mart.location, stop_after="log_reading_rejects")
+    assert sum(stage.outputRecords() for stage in stages) < 1000
+    finished = etl.run_etl(spark, mart.location)
+    assert listed(finished.read(FACT_PRODUCTION), "oil_bbl") == [("999.00",)]
+    assert (finished.read(ERROR_LOG).count(), listed(finished.read(WAITING_READINGS), "load_id")) == (2, [(-2,)])
