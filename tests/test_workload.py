@@ -17,7 +17,7 @@ from gaugebook.schema import (
     STG_PRODUCTION,
     WAITING_READINGS,
 )
-from gaugebook.streaming import alerts, ingest, reject_rates
+from gaugebook.streaming import alerts, ingest, reject_rates, sessions
 from gaugebook.streaming.replay import replay_staged_rows, write_arrival_waves
 from tests.plans import plan_of, stages_run
 from tests.rows import (
@@ -162,3 +162,8 @@ def test_a_run_that_stops_after_logging_writes_down_no_accepted_row(spark, mart)
     finished = etl.run_etl(spark, mart.location)
     assert listed(finished.read(FACT_PRODUCTION), "oil_bbl") == [("999.00",)]
     assert (finished.read(ERROR_LOG).count(), listed(finished.read(WAITING_READINGS), "load_id")) == (2, [(-2,)])
+
+
+def test_sessions_are_replayed_without_holding_the_archive(mart):
+    found = replayed(mart, sessions.stream_reporting_sessions, {}).read(sessions.REPORTING_SESSIONS)
+    assert listed(found, "first_dt", "last_dt", "messages") == [("2026-01-01 00:00:00", "2026-01-01 08:00:00", 9)]
