@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.times import DAY_SECONDS, HOUR_SECONDS, period_number
+from gaugebook.operators.merge import BROADCAST_ROWS
 from gaugebook.operators.running import highest_before, running
 
 MAX_ARRAY_LENGTH = 4_096
@@ -103,15 +104,29 @@ def covered_seconds_by_day(intervals: DataFrame, keys: Sequence[str], kinds: Map
     )
 
 
-def join_points_to_intervals(points: DataFrame, intervals: DataFrame, keys: Sequence[str], second: Column) -> DataFrame:
+def count_hours(intervals: DataFrame) -> int:
+    """The clock hours that each non-empty interval reaches into, summed without laying them out."""
+    first, last = period_number(F.col("start"), HOUR_SECONDS), period_number(F.col("end") - 1, HOUR_SECONDS)
+    return intervals.agg(F.sum(last - first + 1)).first()[0] or 0
+
+
+def join_points_to_intervals(
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], second: Column, hours: int | None = None
+) -> DataFrame:
     """Pair each point with every interval of its key that covers it.
 
     Both sides meet per key and clock hour. That spreads a hot key over time, and only an interval's first
     and last hour can hold points that fail to match.
+
+    Spark judges the intervals by their size before they are cut into hours, and would broadcast any number of
+    pieces. The join therefore shuffles, unless their ``hours`` from `count_hours` are known to be few.
     """
+    pieces = split_intervals(intervals, "_hour", HOUR_SECONDS)
+    if hours is None or hours > BROADCAST_ROWS:
+        pieces = pieces.hint("merge")
     timed = points.withColumn("_second", second).withColumn("_hour", period_number(F.col("_second"), HOUR_SECONDS))
     return (
-        timed.join(split_intervals(intervals, "_hour", HOUR_SECONDS), [*keys, "_hour"])
+        timed.join(pieces, [*keys, "_hour"])
         .where((F.col("start") <= F.col("_second")) & (F.col("_second") < F.col("end")))
         .drop("_second", "_hour", "start", "end")
     )

@@ -1,5 +1,6 @@
 """Spark session set-up."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -23,6 +24,15 @@ SQL_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# Under `bounded_tasks`, a shuffle has a partition for every so many rows.
+TASK_ROWS = 500_000
+
+# Adaptive execution merges and splits partitions by their compressed size. Sorting them takes many times as much.
+TASK_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings and any others.
@@ -80,3 +90,12 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bounded_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Size shuffles for a number of rows, so that more rows make more tasks and not larger ones.
+
+    There are never fewer partitions than the session has, and its owner's choices win over the `TASK_SETTINGS`.
+    """
+    tasks = max(shuffle_partitions(spark), math.ceil(rows / TASK_ROWS))
+    return changed_settings(spark, {**_not_chosen(spark, TASK_SETTINGS), "spark.sql.shuffle.partitions": str(tasks)})

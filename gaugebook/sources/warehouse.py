@@ -70,6 +70,12 @@ class Warehouse:
         """A new handle that knows only what is stored, including what other handles have written since."""
         return Warehouse(self.spark, self.location)
 
+    def seen_from(self, spark: SparkSession) -> "Warehouse":
+        """A handle for reading the tables, as this one has them now, under the settings of another session."""
+        handle = copy.copy(self)
+        handle.spark, handle._manifest = spark, copy.deepcopy(self._manifest)
+        return handle
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Make all changes in the block take effect together, or none. Inner blocks join the outer one."""

@@ -1,6 +1,6 @@
 """Alerts for output that an asset reports while an incident says that it is down."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
@@ -11,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugebook.functions.numbers import is_productive
 from gaugebook.functions.times import date_of_key, epoch_seconds, from_epoch_days, to_date_key, to_month_key
 from gaugebook.jobs.tables import append_and_read
-from gaugebook.operators.intervals import clip_to_days, join_points_to_intervals
+from gaugebook.operators.intervals import clip_to_days, count_hours, join_points_to_intervals
+from gaugebook.operators.merge import union_all
 from gaugebook.plans.validation import downtime_fact_rows, is_accepted, validate_downtime, validate_production
 from gaugebook.schema import DIM_ASSET, DIM_DATE, VOLUME_COLUMNS, Table, id_column, time_column
+from gaugebook.session import bounded_tasks
 from gaugebook.sources.warehouse import Warehouse, distinct_periods
 from gaugebook.streaming.runner import start_paired_stream
 
@@ -63,13 +65,14 @@ def _raise_alerts(warehouse: Warehouse, staged_readings: DataFrame, staged_incid
     new_incidents = _watch_incidents(warehouse, staged_incidents)
     reached = _on_days(new_incidents, warehouse.partitions(WATCHED_READINGS))
     earlier_days = distinct_periods(reached, to_date_key(from_epoch_days(F.col("day"))))
-    alerts = _covered(warehouse.read(WATCHED_READINGS, earlier_days), reached)
+    # The joins run in the session of their first rows. In the stream's own, sizing them disturbs no other query.
+    matches = [(warehouse.seen_from(staged_readings.sparkSession).read(WATCHED_READINGS, earlier_days), reached)]
     new_readings = _watch_readings(warehouse, staged_readings)
     if new_days := distinct_periods(new_readings, "date_key"):
         open_months = [month for month in warehouse.partitions(WATCHED_INCIDENTS) if month >= new_days[0] // 100]
         open_incidents = _on_days(warehouse.read(WATCHED_INCIDENTS, open_months), new_days)
-        alerts = alerts.unionByName(_covered(new_readings, open_incidents))
-    warehouse.append(DOWNTIME_ALERTS, alerts.hint("rebalance"))
+        matches.append((new_readings, open_incidents))
+    _append_alerts(warehouse, matches)
 
 
 def _watch_incidents(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -91,6 +94,14 @@ def _on_days(incidents: DataFrame, date_keys: Collection[int]) -> DataFrame:
     return clip_to_days(intervals, [(date_of_key(key) - date(1970, 1, 1)).days for key in date_keys])
 
 
-def _covered(readings: DataFrame, intervals: DataFrame) -> DataFrame:
-    pairs = join_points_to_intervals(readings, intervals, ["asset_id"], epoch_seconds("prod_dt"))
-    return pairs.select(*DOWNTIME_ALERTS.names)
+def _append_alerts(warehouse: Warehouse, matches: Sequence[tuple[DataFrame, DataFrame]]) -> None:
+    """Join each set of readings to its intervals. Both are counted, as a small batch can reach many stored rows."""
+    joined, rows = [], 0
+    for readings, intervals in matches:
+        hours = count_hours(intervals)
+        rows = max(rows, readings.count() + hours)
+        pairs = join_points_to_intervals(readings, intervals, ["asset_id"], epoch_seconds("prod_dt"), hours)
+        joined.append(pairs.select(*DOWNTIME_ALERTS.names))
+    alerts = union_all(joined)
+    with bounded_tasks(alerts.sparkSession, rows):
+        warehouse.append(DOWNTIME_ALERTS, alerts.hint("rebalance"))

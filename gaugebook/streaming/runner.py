@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from gaugebook.schema import STG_DOWNTIME, STG_PRODUCTION, Table
+from gaugebook.session import bounded_tasks
 from gaugebook.sources.warehouse import Warehouse
 
 # A backlog is worked off in batches of about this many input bytes.
@@ -48,6 +49,21 @@ def start_stream(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
+def start_sized_stream(
+    warehouse: Warehouse, name: str, stream: DataFrame, apply_batch: Callable[[DataFrame], object], every: str | None
+) -> StreamingQuery:
+    """`start_stream` for work that shuffles. Each batch is counted first, and a backlog gets the tasks that it needs.
+
+    A batch has the stream's own copy of the session, so other queries keep their settings.
+    """
+
+    def apply_sized(batch: DataFrame) -> None:
+        with bounded_tasks(batch.sparkSession, batch.count()):
+            apply_batch(batch)
+
+    return start_stream(warehouse, name, stream, apply_sized, every)
+
+
 def start_paired_stream(
     warehouse: Warehouse,
     name: str,
@@ -56,7 +72,7 @@ def start_paired_stream(
     apply_batches: Callable[[DataFrame, DataFrame], object],
     every: str | None,
 ) -> StreamingQuery:
-    """`start_stream` for both feeds at once. One query carries them, so they share their progress."""
+    """`start_sized_stream` for both feeds at once. One query carries them, so they share their progress."""
     is_reading = F.col("is_reading")
     both = readings.withColumn("is_reading", F.lit(True)).unionByName(
         incidents.withColumn("is_reading", F.lit(False)), allowMissingColumns=True
@@ -67,4 +83,4 @@ def start_paired_stream(
             batch.where(is_reading).select(*STG_PRODUCTION.names), batch.where(~is_reading).select(*STG_DOWNTIME.names)
         )
 
-    return start_stream(warehouse, name, both, apply_batch, every)
+    return start_sized_stream(warehouse, name, both, apply_batch, every)

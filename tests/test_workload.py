@@ -32,6 +32,7 @@ from tests.rows import (
     store,
     write_data_set,
 )
+from tests.test_streaming import Inbox, catch_up
 
 
 def arrivals():
@@ -167,3 +168,29 @@ def test_a_run_that_stops_after_logging_writes_down_no_accepted_row(spark, mart)
 def test_sessions_are_replayed_without_holding_the_archive(mart):
     found = replayed(mart, sessions.stream_reporting_sessions, {}).read(sessions.REPORTING_SESSIONS)
     assert listed(found, "first_dt", "last_dt", "messages") == [("2026-01-01 00:00:00", "2026-01-01 08:00:00", 9)]
+
+
+def allow_rows_per_task(rows, configure, monkeypatch):
+    """Scale tasks down to a few rows, in a session of one partition that merges none."""
+    configure({"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("gaugebook.session.TASK_ROWS", rows)
+
+
+def most_shuffled_rows_per_task(stages):
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages if stage.shuffleReadRecords())
+
+
+def test_long_incidents_are_matched_in_small_tasks_and_not_broadcast(spark, mart, tmp_path, configure, monkeypatch):
+    allow_rows_per_task(200, configure, monkeypatch)
+    monkeypatch.setattr("gaugebook.operators.intervals.BROADCAST_ROWS", 100)
+    readings, incidents = Inbox(spark, tmp_path, STG_PRODUCTION), Inbox(spark, tmp_path, STG_DOWNTIME)
+    readings.send(*(raw_reading(n, "W-1", f"2026-01-0{n % 5 + 1} {n % 24:02d}:30") for n in range(1200)))
+    catch_up(mart, alerts.stream_readings_in_downtime, readings, incidents)
+    long_stops = [raw_incident(n, "W-2", "2026-01-01", "2026-01-06") for n in range(10)]
+    incidents.send(*long_stops, raw_incident(10, "W-1", "2026-01-01 00:30", "2026-01-01 01:30"))
+    with stages_run(spark) as stages:
+        filled = catch_up(mart, alerts.stream_readings_in_downtime, readings, incidents)
+    assert max(stage.shuffleReadRecords() for stage in stages) == 1200 + 10 * 5 * 24 + 2
+    assert most_shuffled_rows_per_task(stages) <= 200
+    raised = listed(filled.read(alerts.DOWNTIME_ALERTS), "reading_load_id", "incident_load_id")
+    assert sorted(raised) == [(n, 10) for n in range(0, 1200, 120)]
