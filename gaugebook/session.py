@@ -31,6 +31,8 @@ TASK_ROWS = 500_000
 TASK_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    # The rows of a hot key compress better than the rest, so their partition looks less skewed than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
 

@@ -20,7 +20,7 @@ from gaugebook.schema import STG_DOWNTIME, Table, record_names
 from gaugebook.session import changed_settings, default_settings, listing_settings, set_defaults
 from gaugebook.sources.feeds import read_feed_lines
 from gaugebook.sources.warehouse import Warehouse
-from gaugebook.streaming.runner import BATCH_BYTES, start_paired_stream, start_stream, stream_reader
+from gaugebook.streaming.runner import BATCH_BYTES, start_paired_stream, start_sized_stream, start_stream, stream_reader
 
 DISTINCT_INCIDENTS = Table("distinct_incident_messages", STG_DOWNTIME.columns, STG_DOWNTIME.key)
 
@@ -47,12 +47,13 @@ def stream_feed_files(
 
 def stream_production_upsert(warehouse: Warehouse, readings: DataFrame, every: str | None = None) -> StreamingQuery:
     """Upsert a stream of raw readings. A key's highest ``load_id`` wins, whichever batch brings it."""
-    return start_stream(warehouse, "production", readings, partial(load_production, warehouse, keep_newer=True), every)
+    load = partial(load_production, warehouse, keep_newer=True)
+    return start_sized_stream(warehouse, "production", readings, load, every)
 
 
 def stream_downtime_load(warehouse: Warehouse, incidents: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append a stream of raw incidents to the facts, with event ids that continue from batch to batch."""
-    return start_stream(warehouse, "downtime", incidents, partial(load_downtime, warehouse), every)
+    return start_sized_stream(warehouse, "downtime", incidents, partial(load_downtime, warehouse), every)
 
 
 def stream_daily_kpis(

@@ -12,7 +12,7 @@ from gaugebook.plans.validation import is_accepted, one_asset_per_name, validate
 from gaugebook.schema import DIM_ASSET, DIM_DATE, ColumnSpec, Table, id_column, time_column
 from gaugebook.sources.scratch import materialized
 from gaugebook.sources.warehouse import Warehouse, distinct_periods
-from gaugebook.streaming.runner import start_stream
+from gaugebook.streaming.runner import start_sized_stream
 
 COUNTS = ("staged_rows", "rejected_rows")
 
@@ -34,7 +34,8 @@ def stream_reject_rates(
     warehouse: Warehouse, readings: DataFrame, every: str | None = None, window_hours: int = 6
 ) -> StreamingQuery:
     """Keep each source's reject rate in ``reject_rates``, for windows of arrival time that start every hour."""
-    return start_stream(warehouse, "reject_rates", readings, partial(_add_counts, warehouse, window_hours), every)
+    add_counts = partial(_add_counts, warehouse, window_hours)
+    return start_sized_stream(warehouse, "reject_rates", readings, add_counts, every)
 
 
 def _add_counts(warehouse: Warehouse, window_hours: int, staged: DataFrame) -> None:

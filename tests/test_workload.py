@@ -194,3 +194,14 @@ def test_long_incidents_are_matched_in_small_tasks_and_not_broadcast(spark, mart
     assert most_shuffled_rows_per_task(stages) <= 200
     raised = listed(filled.read(alerts.DOWNTIME_ALERTS), "reading_load_id", "incident_load_id")
     assert sorted(raised) == [(n, 10) for n in range(0, 1200, 120)]
+
+
+def test_a_backlog_is_validated_in_small_tasks_when_the_assets_are_not_broadcast(spark, mart, configure, monkeypatch):
+    allow_rows_per_task(100, configure, monkeypatch)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    backlog = frame(spark, STG_PRODUCTION, [raw_reading(n, f"W-{n}", "2026-01-01") for n in range(1000)])
+    with stages_run(spark) as stages:
+        filled = replay_staged_rows(mart, reject_rates.stream_reject_rates, {STG_PRODUCTION: backlog}, waves=1)
+    assert most_shuffled_rows_per_task(stages) < 110
+    assert bag(filled.read(reject_rates.REJECT_RATES), "staged_rows", "rejected_rows") == {(1000, 998): 6}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
