@@ -10,9 +10,10 @@ from gaugebook.functions.times import HOUR_SECONDS, epoch_seconds, from_epoch_se
 from gaugebook.operators.intervals import merge_intervals
 from gaugebook.plans.validation import production_fact_rows, validate_production
 from gaugebook.schema import DIM_ASSET, DIM_DATE, ColumnSpec, Table, id_column, time_column
+from gaugebook.session import bounded_tasks
 from gaugebook.sources.scratch import materialized
 from gaugebook.sources.warehouse import Warehouse
-from gaugebook.streaming.runner import start_stream
+from gaugebook.streaming.runner import start_sized_stream
 
 # A session is filed under the month of its end.
 REPORTING_SESSIONS = Table(
@@ -37,7 +38,7 @@ def stream_reporting_sessions(
     A late reading can lengthen an old session or unite two.
     """
     extend = partial(_extend_sessions, warehouse, gap_hours * HOUR_SECONDS)
-    return start_stream(warehouse, "reporting_sessions", readings, extend, every)
+    return start_sized_stream(warehouse, "reporting_sessions", readings, extend, every)
 
 
 def _extend_sessions(warehouse: Warehouse, gap: int, staged: DataFrame) -> None:
@@ -51,7 +52,8 @@ def _extend_sessions(warehouse: Warehouse, gap: int, staged: DataFrame) -> None:
         stored = warehouse.read(REPORTING_SESSIONS, months).select(
             "asset_id", epoch_seconds("first_dt").alias("start"), epoch_seconds("last_dt").alias("end"), "messages"
         )
-        merged = merge_intervals(added.unionByName(stored), ["asset_id"], F.col("messages"), gap)
+        stretches = added.unionByName(stored)
+        merged = merge_intervals(stretches, ["asset_id"], F.col("messages"), gap)
         last_dt = from_epoch_seconds(F.col("end"))
         sessions = merged.select(
             to_month_key(last_dt).alias("month_key"),
@@ -60,7 +62,9 @@ def _extend_sessions(warehouse: Warehouse, gap: int, staged: DataFrame) -> None:
             last_dt.alias("last_dt"),
             F.col("weight").alias("messages"),
         )
-        warehouse.replace_partitions(REPORTING_SESSIONS, sessions, months)
+        # One late reading brings in all the sessions that ended since, so the size of the batch is no guide here.
+        with bounded_tasks(sessions.sparkSession, stretches.count()):
+            warehouse.replace_partitions(REPORTING_SESSIONS, sessions, months)
 
 
 def _stretches(readings: DataFrame, gap: int) -> DataFrame:

@@ -205,3 +205,18 @@ def test_a_backlog_is_validated_in_small_tasks_when_the_assets_are_not_broadcast
     assert most_shuffled_rows_per_task(stages) < 110
     assert bag(filled.read(reject_rates.REJECT_RATES), "staged_rows", "rejected_rows") == {(1000, 998): 6}
     assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_one_late_reading_merges_many_stored_sessions_in_small_tasks(spark, mart, tmp_path, configure, monkeypatch):
+    allow_rows_per_task(100, configure, monkeypatch)
+    moment = F.lit("2026-01-02").cast("timestamp_ntz")
+    values = {"month_key": F.lit(202601), "asset_id": F.col("id"), "first_dt": moment, "last_dt": moment}
+    stored = spark.range(1000).withColumns({**values, "messages": F.lit(1).cast("bigint")})
+    mart.append(sessions.REPORTING_SESSIONS, stored)
+    readings = Inbox(spark, tmp_path, STG_PRODUCTION)
+    readings.send(raw_reading(1, "W-1", "2026-01-01"))
+    with stages_run(spark) as stages:
+        found = catch_up(mart, sessions.stream_reporting_sessions, readings).read(sessions.REPORTING_SESSIONS)
+    # A task joins its sessions to two sets of daily summaries.
+    assert most_shuffled_rows_per_task(stages) <= 3 * 100
+    assert bag(found, "first_dt", "messages") == {("2026-01-01 00:00:00", 2): 1, ("2026-01-02 00:00:00", 1): 999}
